@@ -1,0 +1,102 @@
+"""The web of products that are bought together: its groups, and each product's centrality."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cartmill.baskets.contents import Baskets
+from cartmill.baskets.pairs import PAIR, frequent_pairs, partner_counts
+from cartmill.errors import ConvergenceError
+from cartmill.operators.components import connected_components
+from cartmill.operators.joins import join_lookup
+from cartmill.operators.skew import HotKeys
+from cartmill.storage.scratch import materialize
+
+DAMPING = 0.85
+# Two products are linked if one in this many of the baskets that hold either holds both.
+_LINK_ONE_IN = 20
+# If no score misses its equation by more than this share of the teleport term, none is off by
+# more than this share of itself.
+_TOLERANCE = 4e-4
+# At this damping each step cuts the error by 44% or more, so far fewer are ever needed.
+_MAX_STEPS = 100
+
+
+def product_groups(baskets: Baskets) -> DataFrame:
+    """Each product with the group that strong links tie it to, and the number of its own links."""
+    either = F.col("carts_a") + F.col("carts_b") - F.col("together")
+    links = frequent_pairs(baskets).where(F.col("together") * _LINK_ONE_IN >= either).select(PAIR)
+    degrees = links.select(F.explode(F.array(*PAIR)).alias("node")).groupBy("node").count()
+    linked = connected_components(links).join(degrees, "node")
+    products = baskets.members.select("product_id").distinct()
+    return products.join(linked, F.col("product_id") == F.col("node"), "left").select(
+        "product_id",
+        F.coalesce("component", "product_id").alias("group_id"),
+        F.coalesce("component_size", F.lit(1)).alias("group_size"),
+        F.coalesce("count", F.lit(0)).alias("links"),
+    )
+
+
+def page_rank(baskets: Baskets) -> DataFrame:
+    """Each product's `neighbours`, and its PageRank `score` with shared baskets as weights.
+
+    With weights W and their row sums S, the scores are proportional to S·y, where y solves
+    (S - 0.85 W)·y = 1. That system is symmetric, so conjugate gradients solve it in about a dozen
+    passes over the baskets where repeated averaging may take fifty.
+    """
+    neighbour_sums = _neighbour_sums(baskets)
+    ones = materialize(partner_counts(baskets)).withColumn("direction", F.lit(1.0))
+    state = materialize(neighbour_sums(ones)).select(
+        "product_id",
+        "neighbours",
+        F.col("neighbour_sum").alias("strength"),
+        F.lit(0.0).alias("solution"),
+        F.lit(1.0).alias("residual"),
+        (1 / F.col("neighbour_sum")).alias("direction"),
+    )
+    strength, solution, residual, direction = map(F.col, state.columns[2:])
+    response = strength * direction - DAMPING * F.col("neighbour_sum")
+
+    for _ in range(_MAX_STEPS):
+        stepped = materialize(neighbour_sums(state))
+        error, curvature = stepped.agg(
+            F.sum(residual * residual / strength), F.sum(direction * response)
+        ).first()
+        length = error / curvature if curvature else 0.0
+        moved = stepped.withColumns(
+            {"solution": solution + length * direction, "residual": residual - length * response}
+        )
+        new_error, worst, total = moved.agg(
+            F.sum(residual * residual / strength), F.max(F.abs(residual)), F.sum(strength * solution)
+        ).first()
+        if worst is None or worst <= _TOLERANCE:
+            return moved.select("product_id", "neighbours", (strength * solution / total).alias("score"))
+        turned = residual / strength + (new_error / error) * direction
+        state = moved.withColumn("direction", turned).select(state.columns)
+    raise ConvergenceError(f"the scores did not settle in {_MAX_STEPS} steps")
+
+
+def _neighbour_sums(baskets: Baskets) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds to each product the weighted sum of its neighbours' `direction`.
+
+    That is the sum over the product's baskets of the basket's total less the product's own value,
+    so no pair of products is ever formed.
+    """
+    members = baskets.members
+    hot_products, hot_carts = HotKeys(members, "product_id"), HotKeys(members, "cart_id")
+
+    def add_to(state: DataFrame) -> DataFrame:
+        valued = join_lookup(members, state.select("product_id", "direction"), hot_products, "inner")
+        totals = valued.groupBy("cart_id").agg(F.sum("direction").alias("total"))
+        around = (
+            join_lookup(members, totals, hot_carts, "inner")
+            .groupBy("product_id")
+            .agg(F.sum("total").alias("total"), F.count("*").alias("carts"))
+        )
+        others = F.col("total") - F.col("carts") * F.col("direction")
+        return state.join(around, "product_id").select(*state.columns, others.alias("neighbour_sum"))
+
+    return add_to

@@ -19,3 +19,7 @@ class KeyViolationError(BadDataError):
 
 class StorageError(CartmillError):
     """A folder or table is missing, or is not in the state that a job needs."""
+
+
+class ConvergenceError(CartmillError):
+    """An iterative computation did not reach the accuracy that it promises."""

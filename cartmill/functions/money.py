@@ -25,6 +25,14 @@ def line_revenue() -> Column:
     return F.col("quantity") * F.col("price")
 
 
+def cart_line_sum() -> Column:
+    """What a raw cart's lines add up to: 0 without lines, null if one lacks quantity or price."""
+    zero = F.lit(0).cast(MONEY_SUM)
+    revenues = F.zip_with("products.quantity", "products.price", lambda count, price: count * price)
+    added = F.aggregate(revenues, zero, lambda total, revenue: (total + revenue).cast(MONEY_SUM))
+    return F.when(F.isnull("products.price"), zero).otherwise(added)
+
+
 def exact_mean(total: Column, count: Column, places: int = 2) -> Column:
     """`total / count` rounded once to `places` decimals, halves away from zero.
 

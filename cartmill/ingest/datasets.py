@@ -19,7 +19,7 @@ from cartmill.sources.records import LINE_ORDER, buyer_ids, cart_lines, flat_pro
 def users_dataset(raw_users: DataFrame, raw_carts: DataFrame) -> DataFrame:
     """Each user's first registry record, and a row with the id alone for unregistered buyers."""
     registry = flat_users(raw_users).select(*USERS.columns, "seq")
-    return fill_gaps(registry, buyer_ids(raw_carts), "user_id", "seq").select(USERS.columns)
+    return fill_gaps([registry, buyer_ids(raw_carts)], "user_id", "seq").select(USERS.columns)
 
 
 def products_dataset(
@@ -33,7 +33,7 @@ def products_dataset(
     catalogue = flat_products(raw_products).where(F.col("price") > min_price)
     sold = products_in_carts(raw_carts, min_price)
     columns = [*PRODUCTS.columns, "seq"]
-    products = fill_gaps(catalogue.select(columns), sold.select(columns), "product_id", "seq")
+    products = fill_gaps([catalogue.select(columns), sold.select(columns)], "product_id", "seq")
     return products.select(PRODUCTS.columns)
 
 

@@ -52,11 +52,11 @@ def land(responses: DataFrame, lake: Folder, *, strict: bool = False) -> None:
         F.when(F.isnull("raw_key"), quarantined).otherwise(landed).alias("line"),
         F.coalesce("raw_key", F.lit(_QUARANTINE)).alias("target"),
     )
-    zone = lake / _LANDING
-    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("target").text(zone.path)
-    for name in zone.names():
-        (zone / name).move_to(_place(zone, unquote(name.removeprefix("target="))))
+    with lake.staging() as staged:
+        zone = staged / _LANDING
+        lines.write.partitionBy("target").text(zone.path)
+        for name in zone.names():
+            (zone / name).move_to(_place(zone, unquote(name.removeprefix("target="))))
 
 
 def read_landed(lake: Folder, collection: str) -> DataFrame:

@@ -11,16 +11,13 @@ from cartmill.storage.csv_files import read_csv, write_csv
 from cartmill.storage.folders import Folder
 from cartmill.storage.warehouse import Warehouse
 
-_CLEAN_FOLDERS = {
-    USERS.name: "clean_data/users",
-    PRODUCTS.name: "clean_data/products",
-    CARTS.name: "clean_data/carts",
-}
+_CLEAN_ZONE = "clean_data"
+_DATASETS = {USERS.name: "users", PRODUCTS.name: "products", CARTS.name: "carts"}
 
 
 def clean_folder(table: Table) -> str:
     """Where, within the lake, the clean CSV files of a base table lie."""
-    return _CLEAN_FOLDERS[table.name]
+    return f"{_CLEAN_ZONE}/{_DATASETS[table.name]}"
 
 
 def store_collection(
@@ -38,7 +35,7 @@ def store_collection(
 
 def write_clean_files(lake: Folder, table: Table, dataset: DataFrame) -> None:
     """Replace the clean CSV files that wait to be loaded into `table`."""
-    write_csv(dataset.select(table.columns), lake / clean_folder(table))
+    write_csv(dataset.select(table.columns), lake / _CLEAN_ZONE, _DATASETS[table.name])
 
 
 def read_clean_files(lake: Folder, table: Table, *, keep_empty_text: bool = False) -> DataFrame:

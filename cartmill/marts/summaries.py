@@ -51,7 +51,7 @@ def summarize_users(user_transactions: DataFrame) -> DataFrame:
 
 def summarize_categories(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's mean cart value over lines and items sold; an overlong one is rejected."""
-    summary = with_category_figures(category_tallies(lines, products))
+    summary = category_figures(category_tallies(lines, products))
     reason = overlong_text(CATEGORY_SALES_SUMMARY.text_columns)
     return summary.select(*CATEGORY_SALES_SUMMARY.columns, reason.alias(REJECT_REASON))
 
@@ -70,10 +70,12 @@ def category_tallies(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def with_category_figures(tallies: DataFrame) -> DataFrame:
-    """Add `total_sales` and `total_items_sold` to rows that hold `LINE_TALLIES`."""
-    mean = exact_mean(F.col("value_sum"), F.col("valued_lines"))
-    return tallies.withColumns({"total_sales": mean.cast(MONEY), "total_items_sold": _items()})
+def category_figures(tallies: DataFrame) -> DataFrame:
+    """Each category's `lines`, `total_sales` and `total_items_sold`, from its `LINE_TALLIES`."""
+    mean = exact_mean(F.col("value_sum"), F.col("valued_lines")).cast(MONEY)
+    return tallies.select(
+        "category", "lines", mean.alias("total_sales"), _items().alias("total_items_sold")
+    )
 
 
 def _items() -> Column:

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import logging
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartmill.errors import BadDataError, KeyViolationError
-from cartmill.operators.joins import join_lookup, measured
+from cartmill.operators.skew import HotKeys
 from cartmill.schemas import Table, text_limit
 
 log = logging.getLogger(__name__)
@@ -25,9 +25,8 @@ def any_null(columns: Iterable[str]) -> Column:
     return reduce(operator.or_, map(F.isnull, columns))
 
 
-def key_violations(rows: DataFrame, key: Iterable[str]) -> DataFrame:
+def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Every key value that is null or repeated, with its `row_count` and `problem`."""
-    key = list(key)
     problem = F.when(any_null(key), "null_key").when(F.col("row_count") > 1, "repeated")
     groups = rows.groupBy(*key).agg(F.count("*").alias("row_count"))
     return groups.withColumn("problem", problem).where(F.col("problem").isNotNull())
@@ -43,23 +42,16 @@ def check_key(rows: DataFrame, table: Table, on_violation: KeyCheck) -> None:
 def report_violations(table: Table, values: int, rows: int, on_violation: KeyCheck) -> None:
     """Log a table's key violations as a warning, or raise them as an error."""
     key = ", ".join(table.key)
-    message = f"{table.name}: {values} values of the key ({key}) are null or repeated, in {rows} rows"
+    message = f"{table.name}: {values} values of ({key}) are null or repeated, in {rows} rows"
     if on_violation != "warn":
         raise KeyViolationError(message)
     log.warning(message)
 
 
-def reject_bad_keys(rows: DataFrame, key: Iterable[str]) -> DataFrame:
-    """Add a `reject_reason` to all rows whose key is null or repeated, every copy included.
-
-    Only the key columns are shuffled, already counted per task. A window over the key would
-    bring all copies of a hot key together.
-    """
-    key = list(key)
-    repeated = key_violations(rows.where(~any_null(key)), key).select(*key, "problem")
-    flagged = join_lookup(rows, measured(repeated), key)
-    reason = F.when(any_null(key), "null_key").when(F.col("problem").isNotNull(), "repeated_key")
-    return flagged.select(*rows.columns, reason.alias(REJECT_REASON))
+def reject_bad_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add a `reject_reason` to all rows whose key is null or repeated, every copy included."""
+    reason = F.when(any_null(key), "null_key").when(F.col("_copies") > 1, "repeated_key")
+    return _with_copies(rows, list(key)).select(*rows.columns, reason.alias(REJECT_REASON))
 
 
 def overlong_text(columns: Iterable[str]) -> Column:
@@ -74,3 +66,15 @@ def fail_on_any(offending: DataFrame, problem: str) -> None:
     example = offending.first()
     if example is not None:
         raise BadDataError(f"{problem}, such as {example.asDict()}")
+
+
+def _with_copies(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Add how many rows share each row's key, with one shuffle that leaves the hot keys out."""
+    copies = F.count("*").over(Window.partitionBy(*key))
+    hot_keys = HotKeys(rows, key)
+    if not hot_keys.exist:
+        return rows.withColumn("_copies", copies)
+    hot, others = hot_keys.split(rows)
+    # One row for each hot key, of which there is a bounded number.
+    counts = F.broadcast(hot.groupBy(*key).agg(F.count("*").alias("_copies")))
+    return others.withColumn("_copies", copies).unionByName(hot.join(counts, key, "left"))

@@ -1,7 +1,7 @@
 """One row per key, chosen by an explicit order.
 
 These are aggregations, so each task reduces its own rows before the shuffle and a key with very
-many rows costs no more than any other. Null is a key like any other.
+many rows costs no more than any other. They work on streams too. Null is a key like any other.
 """
 
 from __future__ import annotations
@@ -20,37 +20,45 @@ def as_list(names: Names) -> list[str]:
 
 def keep_first(rows: DataFrame, key: Names, order: Names, **totals: Column) -> DataFrame:
     """Per key, the whole row that comes first by `order`, with any `totals` over all its rows."""
-    return _pick(rows, key, order, F.min_by, totals)
+    return _pick(rows, as_list(key), as_list(order), F.min_by, totals)
 
 
 def keep_last(rows: DataFrame, key: Names, order: Names, **totals: Column) -> DataFrame:
     """Per key, the whole row that comes last by `order`, with any `totals` over all its rows."""
-    return _pick(rows, key, order, F.max_by, totals)
+    return _pick(rows, as_list(key), as_list(order), F.max_by, totals)
 
 
-def fill_gaps(primary: DataFrame, fallback: DataFrame, key: Names, order: Names) -> DataFrame:
-    """The first `primary` row of each key by `order`, or else its first `fallback` row.
+def keep_unique(rows: DataFrame, key: Names) -> DataFrame:
+    """The rows whose key occurs only once."""
+    values = [F.first(name).alias(name) for name in rows.columns if name not in as_list(key)]
+    groups = rows.groupBy(*as_list(key)).agg(F.count("*").alias("_copies"), *values)
+    return groups.where(F.col("_copies") == 1).select(rows.columns)
 
-    Columns that the fallback lacks are null. Rows are never mixed.
+
+def fill_gaps(sources: Sequence[DataFrame], key: Names, order: Names = ()) -> DataFrame:
+    """Per key, the first row by `order` of the first source that has the key at all.
+
+    Columns that a source lacks are null. Rows are never mixed.
     """
-    ranked = primary.withColumn("_source", F.lit(0)).unionByName(
-        fallback.withColumn("_source", F.lit(1)), allowMissingColumns=True
-    )
+    ranked = sources[0].withColumn("_source", F.lit(0))
+    for rank, source in enumerate(sources[1:], start=1):
+        fallback = source.withColumn("_source", F.lit(rank))
+        ranked = ranked.unionByName(fallback, allowMissingColumns=True)
     return keep_first(ranked, key, ["_source", *as_list(order)]).drop("_source")
 
 
 def _pick(
     rows: DataFrame,
-    key: Names,
-    order: Names,
+    key: list[str],
+    order: list[str],
     choose: Callable[[Column, Column], Column],
     totals: dict[str, Column],
 ) -> DataFrame:
-    keys = as_list(key)
-    others = [name for name in rows.columns if name not in keys]
-    chosen = choose(F.struct(*others), F.struct(*as_list(order))).alias("_row")
-    return (
-        rows.groupBy(*keys)
-        .agg(chosen, *(total.alias(name) for name, total in totals.items()))
-        .select(*keys, "_row.*", *totals)
-    )
+    values = [name for name in rows.columns if name not in key]
+    named_totals = [total.alias(name) for name, total in totals.items()]
+    if len(order) == 1:
+        # Column by column, numbers stay in a hash aggregate and unused columns are never read.
+        picks = [choose(F.col(name), F.col(order[0])).alias(name) for name in values]
+        return rows.groupBy(*key).agg(*picks, *named_totals)
+    pick = choose(F.struct(*values), F.struct(*order)).alias("_row")
+    return rows.groupBy(*key).agg(pick, *named_totals).select(*key, "_row.*", *totals)

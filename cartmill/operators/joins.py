@@ -1,55 +1,70 @@
-"""Joins of many fact rows to a smaller side, where one key may hold much of the facts."""
+"""Joins that stay balanced when one key holds much of the rows."""
 
 from __future__ import annotations
 
-import math
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartmill.operators.dedup import Names, as_list
+from cartmill.operators.dedup import Names
+from cartmill.operators.skew import PIECES, HotKeys, is_small
 from cartmill.session import shuffle_partitions
 from cartmill.storage.scratch import materialize
 
-_JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
-# A key is split into pieces of at most this share of an average shuffle partition.
-_PIECE_OF_PARTITION = 0.25
-_MAX_HOT_KEYS = 10_000
+_LOOKUP_JOINS = ("left", "inner", "left_semi", "left_anti")
+_TILE_SIDE = 1024
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, on: Names, how: str = "left") -> DataFrame:
-    """`facts.join(lookup, on, how)`, without sending all rows of a hot key to one task.
+def join_lookup(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Names | HotKeys,
+    how: str = "left",
+    *,
+    condition: Column | None = None,
+) -> DataFrame:
+    """`facts.join(lookup, on, how)`, without sending all facts of a hot key to one task.
 
-    A side below Spark's broadcast threshold needs no help. Otherwise one pass over the fact keys
-    finds the hot ones; their facts are dealt over several salts and their lookup rows copied to
-    each. Unlike adaptive skew handling, this also works when a side is an aggregate.
+    A lookup that Spark will broadcast needs no help. Otherwise the facts of each hot key are dealt
+    over several salts, and its lookup rows copied to each. Unlike adaptive skew handling, this
+    also works when a side is an aggregate. Give `HotKeys` for `on` to share one search for them
+    among joins, or to search in rows that are cheaper to compute than the facts.
     """
-    if how not in _JOIN_TYPES:
-        raise ValueError(f"how must be one of {_JOIN_TYPES}")
-    keys = as_list(on)
-    hot_keys = None if is_small(lookup) or is_small(facts) else _hot_keys(facts, keys)
-    if hot_keys is None:
-        return facts.join(lookup, keys, how)
-
-    key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
-    salts = F.coalesce("_salts", F.lit(1))
+    if how not in _LOOKUP_JOINS:
+        raise ValueError(f"how must be one of {_LOOKUP_JOINS}")
+    hot_keys = on if isinstance(on, HotKeys) else HotKeys(facts, on)
+    if is_small(lookup) or not hot_keys.exist:
+        return _equi_join(facts, lookup, hot_keys.key, how, condition)
 
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot_keys), key_hash == F.col("_key_hash"), "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return hot_keys.with_pieces(side).select(*side.columns, salt.alias("_salt"))
 
     # The input partition is a salt that splits identical rows too, and that a retried task
     # reproduces; a random one would lose or double rows when an executor is lost.
-    dealt = with_salt(facts, F.spark_partition_id() % salts)
-    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    dealt = salted(facts, F.spark_partition_id() % F.col(PIECES))
+    copied = salted(lookup, _each_below(PIECES))
+    return _equi_join(dealt, copied, [*hot_keys.key, "_salt"], how, condition).drop("_salt")
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join for keys that have many distinct rows on both sides.
+
+    Each key's matches are cut into tiles of about a thousand rows a side, which go to different
+    tasks. The work is still that of the output, so prune both sides first.
+    """
+
+    def bands(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(key).agg(F.ceil(F.count("*") / _TILE_SIDE).alias(name))
+
+    grids = materialize(bands(left, "_rows").join(bands(right, "_columns"), key))
 
+    def placed(side: DataFrame, row: Column, column: Column) -> DataFrame:
+        sized = join_lookup(side, grids, key, "inner")
+        tiled = sized.select(*side.columns, row.alias("_row"), column.alias("_column"))
+        return tiled.repartition(shuffle_partitions(side.sparkSession), key, "_row", "_column")
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    rows = placed(left, F.pmod(F.xxhash64(*left.columns), "_rows"), _each_below("_columns"))
+    columns = placed(right, _each_below("_rows"), F.pmod(F.xxhash64(*right.columns), "_columns"))
+    return rows.join(columns, [key, "_row", "_column"]).drop("_row", "_column")
 
 
 def measured(lookup: DataFrame) -> DataFrame:
@@ -60,15 +75,15 @@ def measured(lookup: DataFrame) -> DataFrame:
     return lookup if is_small(lookup) else materialize(lookup)
 
 
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The hashes of at most `_MAX_HOT_KEYS` oversized keys, each with its number of salts."""
-    pieces = math.ceil(shuffle_partitions(facts.sparkSession) / _PIECE_OF_PARTITION)
-    wanted = min(pieces, _MAX_HOT_KEYS)
-    sketch = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(wanted), F.lit(10 * wanted))
-    total, frequent = facts.agg(F.count("*"), sketch).first()
-    salts = {key_hash: math.ceil(rows * pieces / total) for key_hash, rows in frequent or []}
-    hot = {key_hash: count for key_hash, count in salts.items() if count > 1}
-    if not hot:
-        return None
-    columns = {"_key_hash": list(hot), "_salts": list(hot.values())}
-    return facts.sparkSession.createDataFrame(pa.table(columns), "_key_hash long, _salts int")
+def _equi_join(
+    facts: DataFrame, lookup: DataFrame, key: list[str], how: str, condition: Column | None
+) -> DataFrame:
+    aliases = {name: f"_lookup_{name}" for name in key}
+    matches = [F.col(name) == F.col(alias) for name, alias in aliases.items()]
+    if condition is not None:
+        matches.append(condition)
+    return facts.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def _each_below(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))

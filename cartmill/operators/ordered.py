@@ -1,8 +1,8 @@
 """Running sums, row numbers and neighbouring values over an order, in parallel.
 
 A window function handles each of its groups in one task, which is all the data if there is no
-group and too much of it if one is hot. Here the rows are cut into even ranges of the order, called
-slices. Each slice is scanned by itself and corrected by what the earlier slices carry into it.
+group and too much of it if one is hot. In those cases the rows are cut into even ranges of the
+order, called slices. Each is scanned by itself and corrected by what earlier slices carry into it.
 """
 
 from __future__ import annotations
@@ -14,36 +14,46 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartmill.operators.dedup import Names, as_list
+from cartmill.operators.skew import HotKeys
 from cartmill.session import shuffle_partitions
 from cartmill.storage.scratch import checkpoint, materialize
 
 _SLICE = "_slice"
 # Spark numbers output files with five digits; with more, name order would not be row order.
 _MAX_SORTED_PARTITIONS = 100_000
-_ROWS_PER_PARTITION_ID = 1 << 33
+# monotonically_increasing_id() counts the rows of each partition in its lower 33 bits.
+_IDS_PER_PARTITION = 1 << 33
 
 
 @dataclass(frozen=True)
 class OrderedRows:
     """Rows in ascending `order` within each `group`. The two together must identify a row."""
 
-    sliced: DataFrame
+    _rows: DataFrame
     order: Sequence[str]
-    group: Sequence[str] = ()
+    group: Sequence[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Names, group: Names = ()) -> OrderedRows:
-        """Cut the rows into slices, and store them so that every later pass sees the same cut."""
+    def of(cls, rows: DataFrame, order: Names, group: Names | HotKeys = ()) -> OrderedRows:
+        """Cut the rows into slices, and store them so that every later pass sees the same cut.
+
+        Where groups are many and usually small, give their `HotKeys` for `group`: unless one
+        turns out to be hot, plain windows are used.
+        """
+        if isinstance(group, HotKeys):
+            if not group.exist:
+                return cls(rows, as_list(order), group.key)
+            group = group.key
         order, group = as_list(order), as_list(group)
         ranged = rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
         return cls(materialize(ranged), order, group)
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE)
+        return self._rows.drop(_SLICE)
 
     def where(self, condition: Column) -> OrderedRows:
-        return replace(self, sliced=self.sliced.where(condition))
+        return replace(self, _rows=self._rows.where(condition))
 
     def running_sum(self, **values: Column) -> OrderedRows:
         """Add each value's sum over the group's rows up to and including the current one."""
@@ -89,12 +99,19 @@ class OrderedRows:
             ordered = Window.partitionBy(*group).orderBy(*map(direction, order))
             return ordered.rowsBetween(Window.unboundedPreceding, end)
 
+        def scanned_within(*group: str) -> DataFrame:
+            window = up_to(last_row, group, self.order)
+            return self._rows.withColumns({n: accumulate(v).over(window) for n, v in values.items()})
+
+        if _SLICE not in self._rows.columns:
+            return replace(self, _rows=scanned_within(*self.group))
+
         # A slice continues at most one group of the slices before it, so there is at most one
         # row to carry per slice: few enough to broadcast.
         piece = F.struct(_SLICE, *self.group)
         earlier_slices = up_to(-1, self.group, [_SLICE])
         carries = (
-            self.sliced.groupBy(_SLICE, *self.group)
+            self._rows.groupBy(_SLICE, *self.group)
             .agg(*(summarize(value).alias(name) for name, value in values.items()))
             .select(
                 piece.alias("_piece"),
@@ -103,27 +120,38 @@ class OrderedRows:
             )
             .where(F.col("_earlier_slices") > 0)
         )
-        in_slice = up_to(last_row, [_SLICE, *self.group], self.order)
-        scanned = (
-            self.sliced.withColumns({n: accumulate(v).over(in_slice) for n, v in values.items()})
+        corrected = (
+            scanned_within(_SLICE, *self.group)
             .join(F.broadcast(carries), piece == F.col("_piece"), "left")
             .select(
-                *self.sliced.columns,
+                *self._rows.columns,
                 *(combine(F.col(name), F.col(f"_carry_{name}")).alias(name) for name in values),
             )
         )
-        return replace(self, sliced=scanned)
+        return replace(self, _rows=corrected)
+
+
+def top_per_group(rows: DataFrame, group: Names, count: int, *order: Column | str) -> DataFrame:
+    """The first `count` rows of each group by `order`, with their `place` from 1.
+
+    Spark prunes each task's rows to `count` per group before the shuffle, so a hot group is cheap.
+    """
+    place = F.row_number().over(Window.partitionBy(*as_list(group)).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
 def count_below(rows: DataFrame, value: str, group: Names = ()) -> DataFrame:
-    """For each distinct `value` of a group, how many rows are `equal` to it and how many `below`."""
+    """For each distinct `value` of a group, how many rows are `equal` to it and `below` it."""
     histogram = rows.groupBy(*as_list(group), value).agg(F.count("*").alias("equal"))
     summed = OrderedRows.of(histogram, value, group).running_sum(below=F.col("equal")).rows
     return summed.withColumn("below", F.col("below") - F.col("equal"))
 
 
 def sort_globally(rows: DataFrame, *order: Column) -> DataFrame:
-    """Sort into partitions that are written as files whose names follow the same order."""
+    """Sort into partitions that are written as files whose names follow the same order.
+
+    Rows that tie are cut apart by the partition they came from, however many they are.
+    """
     spread = rows.withColumn("_origin", F.spark_partition_id())
     ranges = [*order, F.col("_origin")]
     if shuffle_partitions(rows.sparkSession) > _MAX_SORTED_PARTITIONS:
@@ -133,19 +161,16 @@ def sort_globally(rows: DataFrame, *order: Column) -> DataFrame:
 
 def sort_and_number(rows: DataFrame, name: str, *order: Column) -> DataFrame:
     """Sort as `sort_globally` does and number the rows from 1, with that one shuffle."""
-    placed = checkpoint(
-        sort_globally(rows, *order).withColumns(
-            {
-                _SLICE: F.spark_partition_id(),
-                name: F.monotonically_increasing_id() % _ROWS_PER_PARTITION_ID,
-            }
-        )
-    )
+    place_in_slice = F.monotonically_increasing_id() % _IDS_PER_PARTITION
+    columns = {_SLICE: F.spark_partition_id(), name: place_in_slice}
+    placed = checkpoint(sort_globally(rows, *order).withColumns(columns))
     earlier_slices = Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition, so the window and the broadcast are both small.
     offsets = (
         placed.groupBy(_SLICE)
         .agg(F.count("*").alias("_rows"))
         .select(_SLICE, F.sum("_rows").over(earlier_slices).alias("_offset"))
     )
     number = F.coalesce("_offset", F.lit(0)) + F.col(name) + 1
-    return placed.join(F.broadcast(offsets), _SLICE, "left").select(number.alias(name), *rows.columns)
+    numbered = placed.join(F.broadcast(offsets), _SLICE, "left")
+    return numbered.select(number.alias(name), *rows.columns)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartmill.functions.text import strip
 from cartmill.operators.dedup import keep_first, keep_last
 
 # The order in which lines arrived, and the order in which records supersede each other.
@@ -79,6 +80,19 @@ def newest_deliveries(raw_carts: DataFrame, *columns: Column | str) -> DataFrame
     return keep_last(raw_carts.select("id", *RECENCY, *columns).dropna(subset="id"), "id", RECENCY)
 
 
+def first_titled_lines(raw_carts: DataFrame) -> DataFrame:
+    """Each sold `product_id` with the stripped `title` of its first line that has one."""
+    lines = cart_lines(raw_carts.select("seq", "products"), ["title"]).dropna()
+    first = keep_first(lines, "product_id", LINE_ORDER)
+    return first.select("product_id", strip("title").alias("title"))
+
+
+def not_in_catalogue(products: DataFrame, raw_products: DataFrame) -> DataFrame:
+    """Of rows that stand for one `product_id` each, those without any catalogue record."""
+    listed = raw_products.select(F.col("id").alias("product_id")).distinct()
+    return products.join(listed, "product_id", "left_anti")
+
+
 def buyer_ids(raw_carts: DataFrame) -> DataFrame:
     """The distinct `user_id` values of the carts, null included."""
     return raw_carts.select("user_id").distinct()

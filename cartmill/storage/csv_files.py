@@ -20,10 +20,11 @@ _DIALECT = {
 _MAX_RECORDS_PER_FILE = 2_000_000
 
 
-def write_csv(rows: DataFrame, folder: Folder) -> None:
-    """Replace the files in `folder`. Their names follow the order of the rows' partitions."""
+def write_csv(rows: DataFrame, parent: Folder, name: str) -> None:
+    """Replace the folder `name` in `parent`. Its files are named in the order of the partitions."""
     options = {**_DIALECT, "lineSep": "\n", "maxRecordsPerFile": _MAX_RECORDS_PER_FILE}
-    rows.write.mode("overwrite").options(**options).csv(folder.path)
+    with parent.staging() as staged:
+        rows.write.options(**options).csv((staged / name).path)
 
 
 def read_csv(folder: Folder, schema: StructType, *, keep_empty_text: bool = False) -> DataFrame:

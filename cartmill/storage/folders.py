@@ -1,10 +1,13 @@
-"""Listing and small marker files on any file system that Spark can write to."""
+"""Listing, renaming and small marker files on any file system that Spark can write to."""
 
 from __future__ import annotations
 
 import json
 import re
+import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -28,16 +31,16 @@ class Folder:
         return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
 
     def exists(self) -> bool:
-        file_system, path = self._hadoop()
+        file_system, path = self.hadoop_path()
         return file_system.exists(path)
 
     def is_file(self) -> bool:
-        file_system, path = self._hadoop()
+        file_system, path = self.hadoop_path()
         return file_system.isFile(path)
 
     def names(self) -> list[str]:
         """The sorted names of the entries, without hidden ones; none if the folder is missing."""
-        file_system, path = self._hadoop()
+        file_system, path = self.hadoop_path()
         if not file_system.exists(path):
             return []
         names = (status.getPath().getName() for status in file_system.listStatus(path))
@@ -45,16 +48,31 @@ class Folder:
 
     def move_to(self, target: Folder) -> None:
         """Rename this entry to `target`, which must not exist."""
-        file_system, path = self._hadoop()
-        _, target_path = target._hadoop()
+        file_system, path = self.hadoop_path()
+        _, target_path = target.hadoop_path()
         file_system.mkdirs(target_path.getParent())
         if file_system.exists(target_path) or not file_system.rename(path, target_path):
             raise StorageError(f"cannot move {self.path} to {target.path}")
 
+    @contextmanager
+    def staging(self) -> Iterator[Folder]:
+        """Yield a hidden folder to fill; afterwards its entries replace their namesakes here.
+
+        Unlike Spark's overwrite mode, a failed write leaves the old entries as they were, and
+        nothing is deleted: what is replaced is kept under `_replaced`.
+        """
+        stamp = f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+        staged = self / "_staging" / stamp
+        yield staged
+        for name in staged.names():
+            if (self / name).exists():
+                (self / name).move_to(self / "_replaced" / stamp / name)
+            (staged / name).move_to(self / name)
+
     def create_json(self, name: str, content: Any) -> None:
         """Create a small JSON file that appears whole or not at all; fail if it exists."""
         draft = self / f"_{uuid.uuid4().hex}"
-        file_system, path = draft._hadoop()
+        file_system, path = draft.hadoop_path()
         stream = file_system.create(path, False)
         try:
             stream.write(json.dumps(content).encode())
@@ -63,13 +81,14 @@ class Folder:
         draft.move_to(self / name)
 
     def read_json(self, name: str) -> Any:
-        file_system, path = (self / name)._hadoop()
+        file_system, path = (self / name).hadoop_path()
         stream = file_system.open(path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def _hadoop(self) -> tuple[Any, Any]:
+    def hadoop_path(self) -> tuple[Any, Any]:
+        """The Hadoop file system and path of this entry."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -23,11 +23,15 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a scratch table: lineage is cut and their real size known."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark).path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Compute the rows once into a scratch table: lineage is cut and their real size known.
+
+    The table's folder is made here, under a new name, and goes when the application ends.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder.path)
+    file_system, own_path = folder.hadoop_path()
+    file_system.deleteOnExit(own_path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

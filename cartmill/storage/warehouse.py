@@ -10,8 +10,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
-from typing import Any
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,27 +19,32 @@ from pyspark.sql.types import StructType
 from cartmill.errors import BadDataError, StorageError
 from cartmill.operators.constraints import REJECT_REASON, KeyCheck, check_key
 from cartmill.operators.joins import join_lookup
+from cartmill.operators.skew import HotKeys
 from cartmill.schemas import COUNT, FLAG, TEXT, Table
+from cartmill.session import no_rows
 from cartmill.storage.folders import Folder
 from cartmill.storage.scratch import output_folder
 
 log = logging.getLogger(__name__)
 
-VERSION = "_version"
 DELETED = "_deleted"
+_PATCH_VERSION = "_patch_version"
 _MAX_PATCHES = 50
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table. Rows in `patches` replace older rows with their `patch_key`."""
+    """One version of a table. Rows in `patches` replace all older rows with their key.
+
+    `progress` says how much of its input the writer had taken in, such as a stream's batch
+    number. As it is published with the rows, a writer that resumes can tell what to skip.
+    """
 
     version: int = 0
-    base: Sequence[str] = ()
-    patches: Sequence[str] = ()
-    patch_key: Sequence[str] = ()
-    rejected: Sequence[str] = ()
-    tags: dict[str, Any] = field(default_factory=dict)
+    base: list[str] = field(default_factory=list)
+    patches: list[str] = field(default_factory=list)
+    rejected: list[str] = field(default_factory=list)
+    progress: int | None = None
 
 
 class Warehouse:
@@ -66,32 +70,36 @@ class Warehouse:
     def has(self, table: Table) -> bool:
         return bool(self._commits(table).names())
 
-    def read(self, table: Table, *, with_version: bool = False) -> DataFrame:
-        """The table's current rows, on request with the version that wrote each."""
-        rows = self._resolve(table, self._published(table))
-        return rows.select(*table.columns, *([VERSION] if with_version else []))
+    def read(self, table: Table) -> DataFrame:
+        """The table's current rows."""
+        return self._live_rows(table, self._published(table))
 
     def read_keys(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The current rows that match `keys`; the others are dropped before any shuffle."""
-        return self._resolve(table, self.latest(table), keys).select(table.columns)
+        """The current rows whose key is among `keys`; none if there is no table yet."""
+        return self._live_rows(table, self.latest(table), keys)
 
     def rejected(self, table: Table) -> DataFrame:
         """The table's quarantine: rows that were kept out of it, each with the reason."""
         folders = self._published(table).rejected
         if not folders:
-            return self._scan(table.extended(**{REJECT_REASON: TEXT}), []).drop(VERSION, DELETED)
-        return self.spark.read.parquet(*self._paths(table, folders)).drop(VERSION)
+            return no_rows(self.spark, table.extended(**{REJECT_REASON: TEXT}).schema)
+        return self.spark.read.parquet(*self._paths(table, folders))
 
     def changes_since(self, table: Table, version: int) -> tuple[DataFrame, DataFrame]:
         """The rows that left the table since `version`, and those that took their place."""
         new = self.latest(table)
         old = Commit(**self._commits(table).read_json(_file_name(version))) if version else Commit()
-        keys = None
-        if old.base == new.base:
-            new = replace(new, base=(), patches=new.patches[len(old.patches) :])
-            keys = self._scan(table, new.patches).select(*new.patch_key or table.key).distinct()
-        left, entered = self._resolve(table, old, keys), self._resolve(table, new)
-        return left.select(table.columns), entered.select(table.columns)
+        if old.base != new.base:
+            return self._live_rows(table, old), self._live_rows(table, new)
+        added = Commit(patches=new.patches[len(old.patches) :])
+        keys = self._scan(table, added.patches).select(*table.key).distinct()
+        return self._live_rows(table, old, keys), self._live_rows(table, added)
+
+    def unused_folders(self, table: Table) -> list[str]:
+        """The paths that earlier versions and failed writes left behind, for retention rules."""
+        commit = self.latest(table)
+        used = {name.split("/")[0] for name in (*commit.base, *commit.patches, *commit.rejected)}
+        return self._paths(table, sorted(set((self.folder / table.name).names()) - used))
 
     def replace(
         self,
@@ -100,7 +108,6 @@ class Warehouse:
         *,
         strict: bool = False,
         key_check: KeyCheck | None = None,
-        tags: dict[str, Any] | None = None,
     ) -> DataFrame:
         """Make `rows` the whole table and return it as stored.
 
@@ -108,98 +115,74 @@ class Warehouse:
         "fail" and the key is null or repeated.
         """
         version = self.latest(table).version + 1
-        accepted, rejected = self._stage(table, rows, version, strict, key_check)
-        self._commit(table, Commit(version, accepted, rejected=rejected, tags=tags or {}))
-        return self._scan(table, accepted).select(table.columns)
+        accepted, rejected = self._stage(table, rows, version)
+        if strict and rejected:
+            (where,) = self._paths(table, rejected)
+            raise BadDataError(f"{table.name} is not published: see the rejected rows in {where}")
+        stored = self._scan(table, accepted).select(table.columns)
+        if key_check:
+            check_key(stored, table, key_check)
+        self._publish(table, Commit(version, accepted, rejected=rejected))
+        return stored
 
-    def append(self, table: Table, rows: DataFrame, *, tags: dict[str, Any] | None = None) -> None:
+    def append(self, table: Table, rows: DataFrame, progress: int | None = None) -> None:
         """Add `rows` to the table."""
         last = self.latest(table)
         accepted, rejected = self._stage(table, rows, last.version + 1)
-        grown = replace(last, base=[*last.base, *accepted], rejected=[*last.rejected, *rejected])
-        self._commit(table, replace(grown, version=last.version + 1, tags=tags or {}))
+        base, rejected = last.base + accepted, last.rejected + rejected
+        self._publish(table, Commit(last.version + 1, base, last.patches, rejected, progress))
 
-    def upsert(
-        self,
-        table: Table,
-        rows: DataFrame,
-        *,
-        on: Sequence[str] | None = None,
-        key_check: KeyCheck | None = None,
-        tags: dict[str, Any] | None = None,
-    ) -> int:
-        """Let `rows` replace all stored rows with their key (or `on`), and return the version.
+    def upsert(self, table: Table, rows: DataFrame, progress: int | None = None) -> None:
+        """Let `rows`, whose keys must not be null, replace all stored rows with the same key.
 
         A row whose `_deleted` column is true only removes. Just the given rows are written;
         every so many upserts, the table is rewritten without the rows that they replaced.
         """
         last = self.latest(table)
-        key = list(on or table.key)
-        if last.patches and key != last.patch_key:
-            raise StorageError(f"{table.name} has been upserted on {last.patch_key}, not on {key}")
         version = last.version + 1
-        written, _ = self._stage(table, rows, version, key_check=key_check)
-        commit = replace(last, version=version, patch_key=key, tags=tags or {})
-        if last.base:
-            commit = replace(commit, patches=[*last.patches, *written])
-        else:
-            commit = replace(commit, base=written)
-        if len(commit.patches) > _MAX_PATCHES:
-            compacted, _ = self._stage(table, self._resolve(table, commit), version)
-            commit = replace(commit, base=compacted, patches=[])
-        self._commit(table, commit)
-        return version
-
-    def _stage(
-        self,
-        table: Table,
-        rows: DataFrame,
-        version: int,
-        strict: bool = False,
-        key_check: KeyCheck | None = None,
-    ) -> tuple[list[str], list[str]]:
-        """Write and check unpublished rows; name the folders of accepted and rejected ones."""
+        stamped = rows.withColumn(_PATCH_VERSION, F.lit(version).cast(COUNT))
+        written, _ = self._stage(table, stamped, version)
+        base, patches = (last.base, last.patches + written) if last.base else (written, [])
+        if len(patches) > _MAX_PATCHES:
+            merged = self._live_rows(table, Commit(version, base, patches))
+            base, patches = self._stage(table, merged, version)[0], []
+        self._publish(table, Commit(version, base, patches, last.rejected, progress))
+
+    def _stage(self, table: Table, rows: DataFrame, version: int) -> tuple[list[str], list[str]]:
+        """Write rows without publishing them; name the folders of accepted and rejected ones."""
         name = f"v{version}-{uuid.uuid4().hex[:12]}"
         folder = self.folder / table.name / name
-        stored = _conform(rows, table)
-        if VERSION not in stored.columns:
-            stored = stored.withColumn(VERSION, F.lit(version).cast(COUNT))
-
-        if REJECT_REASON in stored.columns:
-            verdict = F.col(REJECT_REASON).isNotNull()
-            stored.withColumn("rejected", verdict).write.parquet(folder.path, partitionBy="rejected")
-            parts = folder.names()
-            accepted = [f"{name}/{part}" for part in parts if part == "rejected=false"]
-            rejected = [f"{name}/{part}" for part in parts if part == "rejected=true"]
-        else:
-            stored.write.parquet(folder.path)
-            accepted, rejected = [name], []
-
-        if rejected:
-            (where,) = self._paths(table, rejected)
-            if strict:
-                raise BadDataError(f"{table.name} is not published: see rejected rows in {where}")
-            log.warning("%s: rejected rows are quarantined in %s", table.name, where)
-        if key_check:
-            check_key(self._scan(table, accepted), table, key_check)
-        return accepted, rejected
-
-    def _resolve(self, table: Table, commit: Commit, keys: DataFrame | None = None) -> DataFrame:
-        """The live rows of a commit, or only those that match `keys`."""
-        rows = self._scan(table, [*commit.base, *commit.patches])
+        typed = conform(rows, table)
+        if REJECT_REASON not in typed.columns:
+            typed.write.parquet(folder.path)
+            return [name], []
+
+        sorted_out = typed.withColumn("rejected", F.isnotnull(REJECT_REASON))
+        sorted_out.write.parquet(folder.path, partitionBy="rejected")
+        parts = folder.names()
+        if "rejected=true" in parts:
+            log.warning("%s: rejected rows are in %s/rejected=true", table.name, folder.path)
+        return (
+            [f"{name}/{part}" for part in parts if part == "rejected=false"],
+            [f"{name}/{part}" for part in parts if part == "rejected=true"],
+        )
+
+    def _live_rows(self, table: Table, commit: Commit, keys: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(table, commit.base + commit.patches)
+        hot_keys = HotKeys(rows, table.key)
         if keys is not None:
-            rows = join_lookup(rows, keys, keys.columns, "left_semi")
+            rows = join_lookup(rows, keys, hot_keys, "left_semi")
         if commit.patches:
             patches = self._scan(table, commit.patches)
-            newest = patches.groupBy(*commit.patch_key).agg(F.max(VERSION).alias("_newest"))
-            rows = join_lookup(rows, newest, commit.patch_key)
-            rows = rows.where(F.col("_newest").isNull() | (F.col(VERSION) >= F.col("_newest")))
-        return rows.where(~F.col(DELETED).eqNullSafe(True)).select(*table.columns, VERSION)
+            newest = patches.groupBy(*table.key).agg(F.max(_PATCH_VERSION).alias("_newest"))
+            is_current = F.isnull("_newest") | (F.col(_PATCH_VERSION) == F.col("_newest"))
+            rows = join_lookup(rows, newest, hot_keys).where(is_current)
+        return rows.where(~F.col(DELETED).eqNullSafe(True)).select(table.columns)
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        schema = table.extended(**{VERSION: COUNT, DELETED: FLAG}).schema
+        schema = table.extended(**{_PATCH_VERSION: COUNT, DELETED: FLAG}).schema
         if not folders:
-            return self.spark.range(0).select().to(schema)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*self._paths(table, folders))
 
     def _published(self, table: Table) -> Commit:
@@ -208,7 +191,7 @@ class Warehouse:
             raise StorageError(f"there is no table {table.name} in {self.folder.path}")
         return commit
 
-    def _commit(self, table: Table, commit: Commit) -> None:
+    def _publish(self, table: Table, commit: Commit) -> None:
         self._commits(table).create_json(_file_name(commit.version), asdict(commit))
 
     def _commits(self, table: Table) -> Folder:
@@ -218,12 +201,12 @@ class Warehouse:
         return [(self.folder / table.name / name).path for name in folders]
 
 
-def _file_name(version: int) -> str:
-    return f"{version:012d}.json"
-
-
-def _conform(rows: DataFrame, table: Table) -> DataFrame:
+def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Cast the table's columns to their declared types; a value that overflows is an error."""
     others = [column for column in rows.schema if column.name not in table.columns]
     ordered = rows.select(*table.columns, *(column.name for column in others))
     return ordered.to(StructType([*table.schema, *others]))
+
+
+def _file_name(version: int) -> str:
+    return f"{version:012d}.json"
