@@ -18,40 +18,43 @@ MEMBERSHIP = ["cart_id", "product_id"]
 
 @dataclass(frozen=True)
 class Baskets:
-    """All non-empty baskets, in two parts.
+    """All non-empty baskets, of which there are `count`, in two parts.
 
     `ordinary` has a row per cart, whose sorted `products` array has a proven greatest length.
     `oversized` has a row per cart and product of the other carts, with the `basket_size`; it is
     None if there are none. The split changes how answers are computed, never what they are.
     """
 
+    count: int
     ordinary: DataFrame
     oversized: DataFrame | None
 
     @classmethod
-    def of(cls, lines: DataFrame, max_ordinary_lines: int = MAX_ORDINARY_LINES) -> Baskets:
+    def of(cls, lines: DataFrame) -> Baskets:
         members = lines.select(MEMBERSHIP).dropna()
-        lengths = members.groupBy("cart_id").count()
-        long_carts = measured(lengths.where(F.col("count") > max_ordinary_lines).drop("count"))
+        lengths = members.groupBy("cart_id").agg(F.count("*").alias("lines"))
+        is_long = F.col("lines") > MAX_ORDINARY_LINES
+        count, long_count = lengths.agg(F.count("*"), F.count_if(is_long)).first()
         oversized = None
-        if not long_carts.isEmpty():
+        if long_count:
+            long_carts = measured(lengths.where(is_long).select("cart_id"))
             hot_carts = HotKeys(members, "cart_id")
-            in_long = materialize(join_lookup(members, long_carts, hot_carts, "left_semi").distinct())
-            sizes = in_long.groupBy("cart_id").agg(F.count("*").alias("basket_size"))
-            oversized = materialize(join_lookup(in_long, measured(sizes), "cart_id", "inner"))
+            oversized = _with_sizes(join_lookup(members, long_carts, hot_carts, "left_semi"))
             members = join_lookup(members, long_carts, hot_carts, "left_anti")
         products = F.sort_array(F.collect_set("product_id")).alias("products")
-        return cls(materialize(members.groupBy("cart_id").agg(products)), oversized)
+        return cls(count, materialize(members.groupBy("cart_id").agg(products)), oversized)
 
     @property
-    def members(self) -> DataFrame:
-        """One row per `cart_id` and `product_id`."""
-        members = self.ordinary.select("cart_id", F.explode("products").alias("product_id"))
-        return members if self.oversized is None else members.union(self.oversized.select(MEMBERSHIP))
+    def ordinary_members(self) -> DataFrame:
+        """One row per `cart_id` and `product_id` of the ordinary baskets."""
+        return self.ordinary.select("cart_id", F.explode("products").alias("product_id"))
 
-    def count(self) -> int:
-        oversized = 0 if self.oversized is None else self.oversized.select("cart_id").distinct().count()
-        return self.ordinary.count() + oversized
+    @property
+    def members(self) -> DataFrame:
+        """One row per `cart_id` and `product_id` of all baskets."""
+        if self.oversized is None:
+            return self.ordinary_members
+        return self.ordinary_members.union(self.oversized.select(MEMBERSHIP))
 
     def product_counts(self) -> DataFrame:
         """Each `product_id` with the number of `carts` that hold it."""
@@ -73,3 +76,10 @@ class Baskets:
         largest = materialize(largest.select(MEMBERSHIP))
         others = self.oversized.select(MEMBERSHIP).join(largest, MEMBERSHIP, "left_anti")
         return largest, materialize(others)
+
+
+def _with_sizes(members: DataFrame) -> DataFrame:
+    """The distinct members, each with its `basket_size`."""
+    members = materialize(members.distinct())
+    sizes = members.groupBy("cart_id").agg(F.count("*").alias("basket_size"))
+    return materialize(join_lookup(members, measured(sizes), "cart_id", "inner"))

@@ -4,30 +4,45 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartmill.baskets import network, pairs, product_sets
+from cartmill.baskets import centrality, groups, pairs, product_sets
 from cartmill.baskets.contents import Baskets
 from cartmill.schemas import CARTS
 from cartmill.sources.tables import read_table
 
 
 def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find the pairs of products that share three carts or more, with confidence and lift."""
+    """Find the pairs of products that share three carts or more.
+
+    Returns one row per pair. A confidence is the share of one product's carts that hold the other
+    too, and `lift` is how many times more often they meet than chance would have it.
+    """
     return pairs.association_strengths(_baskets(spark, source_dir))
 
 
 def frequent_product_sets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find all sets of products, of any size, that share enough carts to be sold as a bundle."""
-    return product_sets.frequent_sets(_baskets(spark, source_dir))
+    """Find all sets of products, of any size, that share enough carts to be sold as a bundle.
+
+    Enough is one cart in 5,000, and five at least. Returns one row per set of two or more.
+    """
+    return product_sets.frequent_sets(read_table(spark, source_dir, CARTS))
 
 
 def co_purchase_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Group products by chains of strong co-purchase, which needs no catalogue category."""
-    return network.product_groups(_baskets(spark, source_dir))
+    """Group products by chains of strong co-purchase, which needs no catalogue category.
+
+    A link is strong if both products are in three carts or more, and in a twentieth of those that
+    hold either. Returns one row per sold product; one without links is a group of its own.
+    """
+    return groups.product_groups(_baskets(spark, source_dir))
 
 
 def product_co_purchase_rank(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score each product by how central it is among the products that are bought together."""
-    return network.page_rank(_baskets(spark, source_dir))
+    """Score each product by how central it is among the products that are bought together.
+
+    The score is PageRank, weighted by shared carts and right to within 0.1%. Returns one row per
+    product that ever shared a cart; the scores add up to 1.
+    """
+    return centrality.page_rank(_baskets(spark, source_dir))
 
 
 def _baskets(spark: SparkSession, source_dir: str) -> Baskets:

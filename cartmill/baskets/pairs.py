@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartmill.baskets.contents import Baskets
 from cartmill.functions.money import ratio
 from cartmill.operators.joins import join_in_tiles, join_lookup
+from cartmill.operators.skew import HotKeys
 from cartmill.storage.scratch import materialize
 
 MIN_BASKETS_TOGETHER = 3
@@ -20,22 +21,23 @@ def frequent_pairs(baskets: Baskets, min_baskets: int = MIN_BASKETS_TOGETHER) ->
         counted = baskets.ordinary_companions().groupBy(PAIR).agg(F.count("*").alias("together"))
     else:
         counted = _count_with_oversized(baskets, min_baskets)
-    pairs = materialize(counted.where(F.col("together") >= min_baskets))
-    counts = materialize(baskets.product_counts())
+    pairs = frequent = materialize(counted.where(F.col("together") >= min_baskets))
+    counts = materialize(baskets.product_counts().where(F.col("carts") >= min_baskets))
     for end in ("a", "b"):
         named = counts.toDF(f"product_{end}", f"carts_{end}")
-        pairs = join_lookup(pairs, named, f"product_{end}", "inner")
+        pairs = join_lookup(pairs, named, HotKeys(frequent, f"product_{end}"), "inner")
     return pairs
 
 
 def association_strengths(baskets: Baskets) -> DataFrame:
     """The frequent pairs with the confidence in both directions, and the lift over chance."""
-    together, carts_a, carts_b = (F.col(n).cast("double") for n in ("together", "carts_a", "carts_b"))
+    counts = ("together", "carts_a", "carts_b")
+    together, carts_a, carts_b = (F.col(name).cast("double") for name in counts)
     return frequent_pairs(baskets).withColumns(
         {
             "confidence_ab": ratio(together, carts_a),
             "confidence_ba": ratio(together, carts_b),
-            "lift": ratio(together * baskets.count(), carts_a * carts_b),
+            "lift": ratio(together * baskets.count, carts_a * carts_b),
         }
     )
 
@@ -47,7 +49,8 @@ def partner_counts(baskets: Baskets) -> DataFrame:
     and only neighbours from outside it are listed.
     """
     pairs = baskets.ordinary_companions().select(PAIR).distinct()
-    partners = pairs.union(pairs.select(*reversed(PAIR)))
+    both_ways = F.arrays_zip(F.array(*PAIR), F.array(*reversed(PAIR)))
+    partners = pairs.select(F.inline(both_ways).alias(*PAIR))
     if baskets.oversized is None:
         return partners.groupBy("product_a").count().toDF("product_id", "neighbours")
 

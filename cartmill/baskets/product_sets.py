@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartmill.baskets.contents import Baskets
+from cartmill.baskets.contents import MEMBERSHIP, Baskets
 from cartmill.baskets.pairs import PAIR, baskets_holding, frequent_pairs
 from cartmill.functions.money import ratio
 from cartmill.operators.joins import join_lookup
@@ -26,10 +26,15 @@ _LEAST_BASKETS = 5
 _SET = ["stem", "product_id"]
 
 
-def frequent_sets(baskets: Baskets) -> DataFrame:
+def frequent_sets(lines: DataFrame) -> DataFrame:
     """Every frequent set of two or more products, with the `carts` that hold it and its support."""
-    total = baskets.count()
+    members = lines.select(MEMBERSHIP).dropna()
+    total = members.select("cart_id").distinct().count()
     min_baskets = max(_LEAST_BASKETS, math.ceil(total / _ONE_IN))
+    # A product on too few lines is in no frequent set, and in a large shop that is nearly all.
+    common = members.groupBy("product_id").count().where(F.col("count") >= min_baskets)
+    baskets = Baskets.of(join_lookup(members, materialize(common), "product_id", "left_semi"))
+
     sets, occurrences = _frequent_twos(baskets, min_baskets)
     levels = [sets]
     while not (extensible := materialize(_extensible(occurrences))).isEmpty():

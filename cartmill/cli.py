@@ -1,4 +1,4 @@
-"""The command line: `cartmill list`, and one subcommand per job with that job's own options."""
+"""The command line: `list`, `query`, and one subcommand per job with that job's own options."""
 
 from __future__ import annotations
 
@@ -10,9 +10,13 @@ from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
-from cartmill.catalog import PACKAGES, Job, all_jobs, jobs_of
+from pyspark.sql import DataFrame, SparkSession
+
+from cartmill.catalog import PACKAGES, Job, all_jobs, jobs_of, summary
 from cartmill.errors import CartmillError
+from cartmill.schemas import WAREHOUSE_TABLES
 from cartmill.session import build_session
+from cartmill.storage.warehouse import Warehouse
 from cartmill.streaming.feed import CATCH_UP, Pace
 
 log = logging.getLogger(__name__)
@@ -21,8 +25,11 @@ log = logging.getLogger(__name__)
 _FLAGS = {
     "source_dir": {"required": True, "help": "folder of the input tables"},
     "output_dir": {"required": True, "help": "folder of the lake and the warehouse"},
+    "sql": {"required": True, "help": "a query in Spark SQL"},
     "strict": {"action": "store_true", "help": "fail on bad data instead of setting it aside"},
     "run_id": {"help": "name of the run; give it again to resume"},
+    "min_price": {"type": float, "help": "only products priced above this are kept"},
+    "count": {"type": int, "help": "length of each list"},
     "seed": {"type": int, "help": "the same seed draws the same sample"},
     "cutoff": {"type": date.fromisoformat, "help": "first UTC day that is not learned from"},
     "jdbc_url": {"help": "the database to publish to"},
@@ -48,24 +55,41 @@ def main(argv: Sequence[str] | None = None) -> int:
     if pace := {key: options.pop(key) for key in vars(CATCH_UP) if key in options}:
         options["pace"] = Pace(**pace)
     try:
-        result = all_jobs()[name](spark, **options)
+        result = _commands()[name](spark, **options)
     except CartmillError as error:
         log.error("%s failed: %s", name, error)
         return 1
     if result_dir:
         result.write.parquet(result_dir)
     else:
-        result.show()
+        result.show(truncate=40)
     return 0
 
 
+def query(spark: SparkSession, source_dir: str, sql: str) -> DataFrame:
+    """Run SQL over the base and derived tables that were published in `source_dir`."""
+    Warehouse.at(spark, source_dir).create_views(WAREHOUSE_TABLES)
+    return spark.sql(sql)
+
+
+def _commands() -> dict[str, Job]:
+    return {"query": query, **all_jobs()}
+
+
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cartmill", description="Run one of the shop's jobs.")
+    parser = argparse.ArgumentParser(
+        prog="cartmill",
+        description="Run one of the shop's jobs, or `query` its warehouse.",
+        epilog="`JOB --help` describes a job and its options.",
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    commands.add_parser("list", help="name all jobs; `JOB --help` describes one")
-    for name, job in all_jobs().items():
+    commands.add_parser("list", help="name all jobs")
+    for name, job in _commands().items():
         command = commands.add_parser(
-            name, description=inspect.getdoc(job), argument_default=argparse.SUPPRESS
+            name,
+            description=inspect.getdoc(job),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+            argument_default=argparse.SUPPRESS,
         )
         _add_options(command, job)
     return parser
@@ -87,6 +111,5 @@ def _listing() -> str:
     lines = []
     for package in PACKAGES:
         lines.append(package)
-        for name, job in jobs_of(package).items():
-            lines.append(f"  {name:<31}{inspect.getdoc(job).splitlines()[0]}")
+        lines.extend(f"  {name:<31}{summary(job)}" for name, job in jobs_of(package).items())
     return "\n".join(lines)

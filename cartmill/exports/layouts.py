@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartmill.operators.dedup import keep_unique
-from cartmill.operators.ordered import sort_and_number
-from cartmill.schemas import CARTS
+from cartmill.operators.dedup import distinct_within, keep_unique
+from cartmill.operators.ordered import sort_and_number, sort_globally
+from cartmill.schemas import CARTS, CATEGORY_SALES_SUMMARY, Table
+
+# The folder of the CSV exports, within a job's output folder.
+EXPORTS = "exports"
 
 
 def lines_by_cart_value(lines: DataFrame) -> DataFrame:
@@ -17,16 +20,21 @@ def lines_by_cart_value(lines: DataFrame) -> DataFrame:
     return sort_and_number(valid, "row_no", *order)
 
 
+def in_reading_order(rows: DataFrame, table: Table) -> DataFrame:
+    """A derived table in the order of its key, or the categories from the highest sales down."""
+    leading = [F.desc_nulls_last("total_sales")] if table == CATEGORY_SALES_SUMMARY else []
+    return sort_globally(rows, *leading, *map(F.asc, table.key))
+
+
 def cart_documents(lines: DataFrame) -> DataFrame:
     """One `cart_json` per cart, with its distinct lines nested as the web service nests them.
 
-    A document is a single value, so one cart's distinct lines do meet in one task. Repeated lines
-    are merged before that, over all tasks.
+    A document is a single value, so one cart's distinct lines do meet in one task. The repeated
+    lines of a hot cart are merged before that, over all tasks.
     """
     line = F.struct(F.col("product_id").alias("id"), "quantity", "price")
     carts = (
-        lines.dropna(subset="cart_id")
-        .distinct()
+        distinct_within(lines.dropna(subset="cart_id"), "cart_id")
         .groupBy(F.col("cart_id").alias("id"))
         .agg(
             F.max("user_id").alias("userId"),

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartmill.incremental.totals import catch_up
-from cartmill.marts.summaries import LINE_TALLIES, line_tallies
-from cartmill.operators.joins import join_lookup, measured
+from cartmill.incremental.totals import TotalledTable
+from cartmill.incremental.upserts import DELETED, KeyedTable
+from cartmill.marts.summaries import LINE_TALLIES, category_figures, line_tallies
+from cartmill.operators.joins import join_lookup
+from cartmill.operators.skew import HotKeys
 from cartmill.schemas import ID, INT, MONEY, TEXT, Table, record
 from cartmill.sources.records import cart_lines, line_items, newest_deliveries
-from cartmill.storage.warehouse import DELETED, Warehouse
+from cartmill.storage.warehouse import Warehouse
 
 # The lines that were counted, replaced cart by cart. Each keeps the category that it was counted
 # in, so it is withdrawn from that one even if its product has moved since.
@@ -22,25 +24,35 @@ COUNTED_LINES = Table(
 CATEGORY_TOTALS = Table("category_totals", record(category=TEXT, **LINE_TALLIES), key=("category",))
 
 
-def start_from(warehouse: Warehouse, lines: DataFrame, products: DataFrame) -> None:
-    """Store the totals of `lines`, unless an earlier run has started them."""
-    if not warehouse.has(COUNTED_LINES):
-        warehouse.replace(COUNTED_LINES, _categorized(lines, products).dropna(subset="category"))
-    catch_up(warehouse, COUNTED_LINES, CATEGORY_TOTALS, _tally)
-
-
-def apply_deliveries(warehouse: Warehouse, raw_carts: DataFrame, products: DataFrame) -> None:
-    """Let each delivered cart's newest record take the place of all that the cart had added."""
-    carts = measured(newest_deliveries(raw_carts, "total", line_items(["quantity"]).alias("products")))
-    lines = _categorized(cart_lines(carts, ["quantity"], keep_empty=True), products)
-    warehouse.upsert(COUNTED_LINES, lines.withColumn(DELETED, F.isnull("category")))
-    catch_up(warehouse, COUNTED_LINES, CATEGORY_TOTALS, _tally)
-
-
-def _categorized(lines: DataFrame, products: DataFrame) -> DataFrame:
-    categories = products.select("product_id", "category")
-    return join_lookup(lines, categories, "product_id").select(COUNTED_LINES.columns)
-
-
-def _tally(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("category").agg(*line_tallies())
+class CategorySummary:
+    """The stored summary in `warehouse`, whose lines take their categories from `products`."""
+
+    def __init__(self, warehouse: Warehouse, products: DataFrame):
+        self._categories = products.select("product_id", "category")
+        self._lines = TotalledTable(
+            details=KeyedTable(warehouse, COUNTED_LINES),
+            totals=KeyedTable(warehouse, CATEGORY_TOTALS),
+            tally=lambda lines: lines.groupBy("category").agg(*line_tallies()),
+        )
+
+    def start_from(self, lines: DataFrame) -> None:
+        """Store the summary of `lines`, unless an earlier run has started it."""
+        self._lines.catch_up()
+        if not self._lines.version:
+            counted = join_lookup(lines, self._categories.dropna(), "product_id", "inner")
+            self._lines.upsert(counted, version=1)
+
+    def apply(self, raw_carts: DataFrame) -> None:
+        """Let each delivered cart's newest record take the place of all that the cart had added."""
+        carts = newest_deliveries(raw_carts, "total", line_items(["quantity"]).alias("products"))
+        lines = join_lookup(
+            cart_lines(carts, ["quantity"], keep_empty=True),
+            self._categories,
+            HotKeys(cart_lines(raw_carts, []), "product_id"),
+        )
+        # A line without a category adds nothing, but still withdraws its cart's earlier lines.
+        self._lines.upsert(lines.withColumn(DELETED, F.isnull("category")), self._lines.version + 1)
+
+    def read(self) -> DataFrame:
+        """Each category's `lines`, `total_sales` and `total_items_sold`."""
+        return category_figures(self._lines.totals.read())

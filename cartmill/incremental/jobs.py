@@ -1,16 +1,17 @@
 """Jobs that change stored tables by what is new.
 
 A merge's target is the table in `output_dir`. On the first run there is none, and the table in
-`source_dir` is its starting state; that one is never changed.
+`source_dir` is its starting state; that one is never changed. The newest record of an id is the
+one pulled last and, among those, the last to arrive. Records without an id are not merged.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartmill.incremental import category_totals, history, late_days, merges
+from cartmill.incremental import history, late_days, merges
+from cartmill.incremental.category_totals import CategorySummary
 from cartmill.ingest.datasets import products_dataset
-from cartmill.marts.summaries import category_figures
 from cartmill.schemas import CARTS, PRODUCTS, RAW_CARTS, RAW_PRODUCTS, RAW_USERS, TEXT, USERS, Table
 from cartmill.sources.tables import read_table, read_tables
 from cartmill.storage.scratch import output_folder
@@ -20,7 +21,11 @@ from cartmill.storage.warehouse import Warehouse
 def upsert_users_table(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the newest registry records and all new buyers into users_table, in one commit."""
+    """Merge the newest registry records and all new buyers into users_table, all or nothing.
+
+    Unlike a full refresh, this keeps the users whom this season has not seen, and a cart never
+    blanks a known one. Returns the table; each row was `inserted`, `updated` or left `unchanged`.
+    """
     warehouse = Warehouse.at(spark, output_dir)
     records = read_tables(spark, source_dir, RAW_USERS, RAW_CARTS)
     merged = merges.merge_users(_target(warehouse, source_dir, USERS), *records)
@@ -30,7 +35,11 @@ def upsert_users_table(
 def upsert_products_table(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the newest catalogue records into products_table, dropping what fell to 50 or less."""
+    """Merge the newest priced catalogue records into products_table, all or nothing.
+
+    A product whose price has fallen to 50 or less leaves the table. Returns the table; each row
+    was `inserted`, `updated` or left `unchanged`.
+    """
     warehouse = Warehouse.at(spark, output_dir)
     records = read_table(spark, source_dir, RAW_PRODUCTS)
     merged = merges.merge_products(_target(warehouse, source_dir, PRODUCTS), records)
@@ -40,7 +49,11 @@ def upsert_products_table(
 def merge_cart_lines(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge new and amended carts into carts_table, replacing each delivered cart as a whole."""
+    """Merge new and amended carts into carts_table, all or nothing.
+
+    A delivered cart's newest record takes the place of all its stored lines, so an emptied cart
+    disappears. Returns the table; each line was `inserted`, `replaced` or `kept`.
+    """
     warehouse = Warehouse.at(spark, output_dir)
     records = read_table(spark, source_dir, RAW_CARTS)
     merged = merges.merge_carts(_target(warehouse, source_dir, CARTS), records)
@@ -48,7 +61,11 @@ def merge_cart_lines(
 
 
 def product_table_diff(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Preview a full replace of products_table: what would be added, removed or changed."""
+    """Preview a full replace of products_table from the raw collections, without writing.
+
+    Returns one row per product that would be `added`, `removed` or `changed` in category or price,
+    with the old and new values.
+    """
     stored, *raw = read_tables(spark, source_dir, PRODUCTS, RAW_PRODUCTS, RAW_CARTS)
     return merges.product_changes(stored, products_dataset(*raw))
 
@@ -56,18 +73,28 @@ def product_table_diff(spark: SparkSession, source_dir: str) -> DataFrame:
 def incremental_category_summary(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Correct the stored category summary by the delivered carts alone; a rerun changes nothing."""
-    warehouse = Warehouse.at(spark, output_dir)
+    """Correct the stored category summary by the delivered carts alone.
+
+    The first run stores the summary of carts_table. Every run then withdraws what each delivered
+    cart had added and adds its newest lines, so the same deliveries twice change nothing.
+
+    Returns the summary, which equals one computed afresh from the merged lines.
+    """
     lines, products, raw_carts = read_tables(spark, source_dir, CARTS, PRODUCTS, RAW_CARTS)
-    category_totals.start_from(warehouse, lines, products)
-    category_totals.apply_deliveries(warehouse, raw_carts, products)
-    return category_figures(warehouse.read(category_totals.CATEGORY_TOTALS))
+    summary = CategorySummary(Warehouse.at(spark, output_dir), products)
+    summary.start_from(lines)
+    summary.apply(raw_carts)
+    return summary.read()
 
 
 def user_address_history(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store where each user lived from when until when, so that old sales can be placed."""
+    """Store where each user lived from when until when, so that old sales can be placed.
+
+    Returns the table: one row per unbroken stay at an address, numbered by `version`. Each stay
+    ends where the next begins, and the last, which `is_current`, has no end.
+    """
     periods = history.address_periods(read_table(spark, source_dir, RAW_USERS))
     return Warehouse.at(spark, output_dir).replace(history.ADDRESS_HISTORY, periods)
 
@@ -75,7 +102,10 @@ def user_address_history(
 def product_price_history(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store what each product cost from when until when; products_table keeps one price only."""
+    """Store what each product cost from when until when; products_table keeps one price only.
+
+    Returns the table: one row per unbroken spell at a price, as in `user_address_history`.
+    """
     periods = history.price_periods(read_table(spark, source_dir, RAW_PRODUCTS))
     return Warehouse.at(spark, output_dir).replace(history.PRICE_HISTORY, periods)
 
@@ -83,7 +113,11 @@ def product_price_history(
 def reload_late_days(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store cart lines by day of pulling, then rewrite only the days whose records came late."""
+    """Store cart lines by day of pulling, then rewrite only the days whose records came late.
+
+    A record is late if one of a later day arrived before it. The lines end up in daily_cart_lines
+    as a single full load would leave them. Returns each stored day's lines and revenue.
+    """
     table = output_folder(spark, output_dir) / "daily_cart_lines"
     records = late_days.with_lateness(read_table(spark, source_dir, RAW_CARTS))
     late_days.load_on_time(records, table)

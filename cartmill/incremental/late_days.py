@@ -48,7 +48,7 @@ def repair_late_days(records: DataFrame, table: Folder) -> None:
 def read_days(table: Folder) -> DataFrame:
     if not table.names():
         return no_rows(table.spark, _DAILY_LINES.schema)
-    return table.spark.read.schema(_DAILY_LINES.schema).parquet(table.path)
+    return table.spark.read.schema(_DAILY_LINES.schema).parquet(table.pattern)
 
 
 def day_totals(daily_lines: DataFrame) -> DataFrame:

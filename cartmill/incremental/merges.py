@@ -39,12 +39,12 @@ def merge_products(target: DataFrame, raw_products: DataFrame) -> DataFrame:
 def merge_carts(target: DataFrame, raw_carts: DataFrame) -> DataFrame:
     """The lines of each delivered cart's newest record, and all lines of the other carts."""
     delivered = raw_carts.select(F.col("id").alias("cart_id")).distinct()
-    kept = join_lookup(target, delivered, "cart_id", "left_anti").withColumn("change", F.lit("kept"))
+    kept = join_lookup(target, delivered, "cart_id", "left_anti")
     known = target.select(F.col("cart_id").alias("id")).distinct()
     newest = newest_deliveries(raw_carts, "user_id", "total", line_items().alias("products"))
     added = newest.join(known.withColumn("change", F.lit("replaced")), "id", "left")
-    lines = cart_lines(added.fillna("inserted", "change"))
-    return kept.unionByName(lines.select(*CARTS.columns, "change"))
+    lines = cart_lines(added.fillna("inserted", "change")).select(*CARTS.columns, "change")
+    return kept.withColumn("change", F.lit("kept")).unionByName(lines)
 
 
 def product_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -6,39 +6,53 @@ The columns of a totals table are its key and then sums, of which the first coun
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartmill.schemas import Table
+from cartmill.incremental.upserts import DELETED, KeyedTable
 from cartmill.storage.scratch import materialize
-from cartmill.storage.warehouse import DELETED, Warehouse
 
 
-def add_to_totals(warehouse: Warehouse, totals: Table, amounts: DataFrame, progress: int) -> None:
+def add_to_totals(totals: KeyedTable, amounts: DataFrame, version: int) -> None:
     """Add `amounts` to the stored sums of their keys; a key whose count falls to 0 is removed."""
-    sums = [F.sum(name).alias(name) for name in totals.value_columns]
-    updated = amounts.groupBy(*totals.key).agg(*sums)
-    if warehouse.has(totals):
+    key, values = totals.table.key, totals.table.value_columns
+    sums = [F.sum(name).alias(name) for name in values]
+    updated = amounts.groupBy(*key).agg(*sums)
+    if totals.version:
         net = materialize(updated)
-        stored = warehouse.read_keys(totals, net.select(*totals.key))
-        updated = net.unionByName(stored).groupBy(*totals.key).agg(*sums)
-    is_gone = F.col(totals.value_columns[0]) == 0
-    warehouse.upsert(totals, updated.withColumn(DELETED, is_gone), progress)
+        updated = net.unionByName(totals.read(net.select(*key))).groupBy(*key).agg(*sums)
+    totals.upsert(updated.withColumn(DELETED, F.col(values[0]) == 0), version)
 
 
-def catch_up(
-    warehouse: Warehouse, details: Table, totals: Table, tally: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Correct `totals` by the rows that entered and left `details` since it last was.
+@dataclass(frozen=True)
+class TotalledTable:
+    """A table of `details`, and the `totals` that `tally` makes of any set of its rows.
 
-    The totals remember which version of the details they reflect. So a run that stops between
-    writing the one and the other is completed by the next, and nothing is counted twice.
+    Both take the same version numbers. So a run that stops between writing the one and the other
+    is completed by the next, and nothing is counted twice.
     """
-    reflected = warehouse.latest(totals).progress
-    current = warehouse.latest(details).version
-    if reflected == current:
-        return
-    left, entered = map(tally, warehouse.changes_since(details, reflected or 0))
-    withdrawn = left.withColumns({name: -F.col(name) for name in totals.value_columns})
-    add_to_totals(warehouse, totals, entered.unionByName(withdrawn), current)
+
+    details: KeyedTable
+    totals: KeyedTable
+    tally: Callable[[DataFrame], DataFrame]
+
+    @property
+    def version(self) -> int:
+        """The last version that both tables have."""
+        return self.totals.version
+
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        """Upsert the details, and correct the totals by the rows that left and entered."""
+        self.catch_up()
+        self.details.upsert(rows, version)
+        self.catch_up()
+
+    def catch_up(self) -> None:
+        """Apply the details' last change to the totals, if they lack it."""
+        version = self.details.version
+        if self.totals.version < version:
+            left, entered = map(self.tally, self.details.last_change())
+            negated = {name: -F.col(name) for name in self.totals.table.value_columns}
+            add_to_totals(self.totals, entered.unionByName(left.withColumns(negated)), version)

@@ -22,6 +22,18 @@ def users_dataset(raw_users: DataFrame, raw_carts: DataFrame) -> DataFrame:
     return fill_gaps([registry, buyer_ids(raw_carts)], "user_id", "seq").select(USERS.columns)
 
 
+def unregistered_buyers(raw_users: DataFrame, raw_carts: DataFrame) -> DataFrame:
+    """The ids that `users_dataset` adds from the carts, with their `cart_records` and when seen."""
+    buyers = raw_carts.dropna(subset="user_id").groupBy("user_id")
+    seen = buyers.agg(
+        F.count("*").alias("cart_records"),
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
+    )
+    registered = raw_users.select(F.col("id").alias("user_id")).distinct()
+    return seen.join(registered, "user_id", "left_anti")
+
+
 def products_dataset(
     raw_products: DataFrame, raw_carts: DataFrame, min_price: float = MIN_PRODUCT_PRICE
 ) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cartmill.ingest import datasets, landing, loading
 from cartmill.schemas import (
-    API_RESPONSES,
     CARTS,
     CLEAN_CSV_LINES,
+    MIN_PRODUCT_PRICE,
     PRODUCTS,
     RAW_CARTS,
     RAW_PRODUCTS,
@@ -26,7 +26,7 @@ from cartmill.sources.responses import (
     Collection,
     in_arrival_order,
 )
-from cartmill.sources.tables import read_table, read_tables
+from cartmill.sources.tables import read_responses, read_table, read_tables
 from cartmill.storage.scratch import output_folder
 from cartmill.storage.warehouse import Warehouse
 
@@ -36,19 +36,27 @@ def land_raw_collections(
 ) -> DataFrame:
     """Land every good response as raw JSON, named after its URL, and quarantine failed pulls.
 
-    Returns what became of each response. In strict mode one bad response lands nothing.
+    A response is good if its status is 200 and its body is one well-formed JSON value. Keeping
+    these as they came lets any later step be redone without asking the service again. A rerun
+    replaces what was landed; in strict mode one bad response fails the job and lands nothing.
+
+    Returns one row per response: its outcome, where it landed and how many records it holds.
     """
-    responses = read_table(spark, source_dir, API_RESPONSES)
-    landing.land(responses, output_folder(spark, output_dir), strict=strict)
-    return landing.triage(responses).select(
-        "response_id", "collection", "outcome", "raw_key", "record_count"
-    )
+    lake = output_folder(spark, output_dir)
+    landing.land(read_responses(spark, source_dir), lake, strict=strict)
+    return landing.read_log(lake)
 
 
 def read_users_json(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Parse the users responses into flat records; a value of the wrong JSON type becomes null."""
+    """Parse the users responses into flat records; a value of the wrong JSON type becomes null.
+
+    The records are stored as parsed_users. A response that failed, is not JSON or has no `users`
+    array is quarantined; in strict mode that fails the job, and so does a source without users.
+
+    Returns one row per record, located by its response and its position there.
+    """
     records = _parse(spark, source_dir, output_dir, USER_RECORDS, strict)
     return flat_users(in_arrival_order(records)).select("seq.*", *USERS.columns)
 
@@ -56,7 +64,13 @@ def read_users_json(
 def read_products_json(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Parse the catalogue responses into records, with prices rounded from their written digits."""
+    """Parse the catalogue responses into records, with prices rounded from their written digits.
+
+    The records are stored as parsed_products, whatever their price. Wrong types, unusable
+    responses and strict mode are handled as in `read_users_json`.
+
+    Returns one row per record, located by its response and its position there.
+    """
     records = _parse(spark, source_dir, output_dir, PRODUCT_RECORDS, strict)
     return records.withColumnRenamed("id", "product_id").drop("fetched_at")
 
@@ -64,7 +78,13 @@ def read_products_json(
 def read_carts_json(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Parse the carts responses into lines with their positions; an empty cart keeps one row."""
+    """Parse the carts responses into lines that remember their position.
+
+    The carts are stored, still nested, as parsed_carts. Wrong types, unusable responses and strict
+    mode are handled as in `read_users_json`.
+
+    Returns one row per line; a cart without lines keeps one row, with a null `line_pos`.
+    """
     fields = ("title", "thumbnail", "quantity", "price")
     records = _parse(spark, source_dir, output_dir, CART_RECORDS, strict)
     return cart_lines(records, fields, keep_empty=True).select(
@@ -82,29 +102,71 @@ def read_carts_json(
 def build_users_dataset(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the clean users files: one row per registered user or buyer, first record winning."""
+    """Write the clean users files: one row per registered user or buyer.
+
+    A user's first registry record wins as a whole. A buyer whom the registry lacks gets a row with
+    the id alone, since dropping them would lose their sales from every join.
+
+    Returns the rows as read back from clean_data/users.
+    """
     users = datasets.users_dataset(*read_tables(spark, source_dir, RAW_USERS, RAW_CARTS))
     return _write_clean(spark, output_dir, USERS, users)
 
 
+def stub_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the buyers whom the users dataset holds by id only, to ask the registry about them.
+
+    Returns one row per unregistered buyer, with their cart records and when these were pulled.
+    """
+    return datasets.unregistered_buyers(*read_tables(spark, source_dir, RAW_USERS, RAW_CARTS))
+
+
 def build_products_dataset(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    strict: bool = False,
+    min_price: float = MIN_PRODUCT_PRICE,
 ) -> DataFrame:
     """Write the clean products files: products priced above 50, from the catalogue or the carts.
 
-    In strict mode an image URL that is too short to name a category fails the job.
+    Of the records above `min_price`, a product's first in the catalogue wins. Without one, its
+    first such cart line describes it, as in `products_seen_in_carts`. In strict mode an image URL
+    that is too short to name a category fails the job.
+
+    Returns the rows as read back from clean_data/products.
     """
     raw_products, raw_carts = read_tables(spark, source_dir, RAW_PRODUCTS, RAW_CARTS)
     if strict:
         datasets.require_thumbnail_categories(raw_carts)
-    products = datasets.products_dataset(raw_products, raw_carts)
+    products = datasets.products_dataset(raw_products, raw_carts, min_price)
     return _write_clean(spark, output_dir, PRODUCTS, products)
 
 
+def products_seen_in_carts(
+    spark: SparkSession, source_dir: str, *, min_price: float = MIN_PRODUCT_PRICE
+) -> DataFrame:
+    """Describe products from cart lines alone, as a stand-in for a catalogue that lacks them.
+
+    A line has no brand, so its stripped title serves as both name and brand. The category is read
+    from the URL of its image.
+
+    Returns one row per product id, from its first line priced above `min_price`.
+    """
+    raw_carts = read_table(spark, source_dir, RAW_CARTS)
+    return datasets.products_in_carts(raw_carts, min_price).select(PRODUCTS.columns)
+
+
 def build_cart_lines_dataset(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the clean cart files: one row per line, with the cart's id, user and total on it."""
+    """Write the clean cart files: one row per line, with the cart's id, user and total on it.
+
+    Every line of every delivery is kept as it is, so later steps decide what to reject.
+
+    Returns the rows as read back from clean_data/carts.
+    """
     lines = datasets.cart_lines_dataset(read_table(spark, source_dir, RAW_CARTS))
     return _write_clean(spark, output_dir, CARTS, lines)
 
@@ -112,21 +174,39 @@ def build_cart_lines_dataset(
 def load_users_table(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Replace users_table with the clean CSV records, quarantining those that do not parse."""
+    """Replace users_table with the clean CSV records, quarantining those that do not parse.
+
+    Types are declared and never guessed, so a postal code keeps its leading zeros and a city
+    called NA stays one. Null and repeated ids are loaded too, with a warning.
+
+    Returns the loaded table.
+    """
     return _load(spark, source_dir, output_dir, USERS, strict)
 
 
 def load_products_table(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Replace products_table with the clean CSV records, quarantining those that do not parse."""
+    """Replace products_table with the clean CSV records, quarantining those that do not parse.
+
+    Prices are rounded to cents from their written digits. Null and repeated ids are loaded too,
+    with a warning.
+
+    Returns the loaded table.
+    """
     return _load(spark, source_dir, output_dir, PRODUCTS, strict)
 
 
 def load_carts_table(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Replace carts_table with the clean CSV records, quarantining those that do not parse."""
+    """Replace carts_table with the clean CSV records, quarantining those that do not parse.
+
+    Amounts are rounded to cents from their written digits. Lines whose cart and product are null
+    or repeated are loaded too, with a warning.
+
+    Returns the loaded table.
+    """
     return _load(spark, source_dir, output_dir, CARTS, strict)
 
 
@@ -137,7 +217,7 @@ def _parse(
     collection: Collection,
     strict: bool,
 ) -> DataFrame:
-    responses = read_table(spark, source_dir, API_RESPONSES)
+    responses = read_responses(spark, source_dir)
     warehouse = Warehouse.at(spark, output_dir)
     return loading.store_collection(warehouse, responses, collection, strict=strict)
 

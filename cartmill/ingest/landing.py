@@ -2,6 +2,7 @@
 
     landing/raw/users.json/part-*.txt    {"response_id":7,"url":…,"fetched_at":…,"body":{…}}
     landing/quarantine/part-*.txt        the same, with the outcome and the body as a string
+    landing/log/part-*.txt               what became of each response, without its body
 
 Each response is one line, so that the files split among tasks however large they grow.
 """
@@ -10,66 +11,58 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cartmill.operators.constraints import fail_on_any
-from cartmill.schemas import API_RESPONSES, TEXT
+from cartmill.errors import BadDataError
+from cartmill.schemas import API_RESPONSES, ID, INT, TEXT, record
+from cartmill.session import no_rows
 from cartmill.sources.responses import HTTP_OK, open_envelopes
 from cartmill.storage.folders import Folder
 
-_LANDING = "landing"
-_QUARANTINE = "quarantine"
+_LANDING, _QUARANTINE, _LOG = "landing", "quarantine", "log"
+_LOG_ENTRY = record(response_id=ID, collection=TEXT, outcome=TEXT, raw_key=TEXT, record_count=INT)
+_ORIGIN = ("response_id", "url", "fetched_at")
 _BODY_KEY = ',"body":'
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-
-
-def triage(responses: DataFrame) -> DataFrame:
-    """Add each response's `collection`, `outcome`, `raw_key` and `record_count`."""
-    return open_envelopes(responses).select(
-        *responses.columns,
-        "collection",
-        F.coalesce("fault", F.lit("landed")).alias("outcome"),
-        F.when(F.isnull("fault"), F.format_string("raw/%s.json", "collection")).alias("raw_key"),
-        F.array_size(F.try_variant_get("content", "$", "array<variant>")).alias("record_count"),
-    )
+# Names fit for a folder: short, printable ASCII without a colon, and not those of hidden files.
+_PLAIN_NAME = r"\A(?![_.])[\p{Print}&&[^:]]{1,75}\z"
 
 
 def land(responses: DataFrame, lake: Folder, *, strict: bool = False) -> None:
-    """Replace the lake's raw zone and quarantine with `responses`, in one pass over them."""
-    triaged = triage(responses)
-    if strict:
-        unfit = triaged.where(F.isnull("raw_key")).select("response_id", "url", "outcome")
-        fail_on_any(unfit, "nothing was landed, because some responses are bad")
-
-    origin = ("response_id", "url", "fetched_at")
-    head = F.to_json(F.struct(*origin), _JSON_OPTIONS)
-    # In well-formed JSON a line end can only stand between tokens, where a blank does as well.
-    one_line_body = F.replace(F.replace("body", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    landed = F.concat(F.left(head, F.length(head) - 1), F.lit(_BODY_KEY), one_line_body, F.lit("}"))
-    quarantined = F.to_json(F.struct(*origin, "status_code", "outcome", "body"), _JSON_OPTIONS)
-    lines = triaged.select(
-        F.when(F.isnull("raw_key"), quarantined).otherwise(landed).alias("line"),
-        F.coalesce("raw_key", F.lit(_QUARANTINE)).alias("target"),
+    """Replace the lake's raw zone, quarantine and log with `responses`, parsing each body once.
+
+    In strict mode one response that would be quarantined leaves the lake as it was.
+    """
+    triaged = _triage(responses)
+    is_landed = F.col("outcome") == "landed"
+    quarantined = _as_json(*_ORIGIN, "status_code", "outcome", "body")
+    lines = F.array(
+        F.when(is_landed, _line(_raw_folder(F.col("collection")), _landed_json())).otherwise(
+            _line(F.lit(_QUARANTINE), quarantined)
+        ),
+        _line(F.lit(_LOG), _as_json(*_LOG_ENTRY.fieldNames())),
     )
     with lake.staging() as staged:
         zone = staged / _LANDING
-        lines.write.partitionBy("target").text(zone.path)
+        triaged.select(F.inline(lines)).write.partitionBy("target").text(zone.path)
         for name in zone.names():
-            (zone / name).move_to(_place(zone, unquote(name.removeprefix("target="))))
+            (zone / name).move_to(zone / unquote(name.removeprefix("target=")))
+        if strict and (zone / _QUARANTINE).exists():
+            raise BadDataError(f"nothing was landed: see {(zone / _QUARANTINE).path}")
 
 
 def read_landed(lake: Folder, collection: str) -> DataFrame:
     """The landed responses of one collection, with the columns of `api_responses`."""
+    (folder,) = lake.spark.sql("VALUES (0)").select(_raw_folder(F.lit(collection))).first()
     line = F.col("value")
     head = F.concat(F.substring_index(line, _BODY_KEY, 1), F.lit("}"))
     tail = F.substr(line, F.instr(line, _BODY_KEY) + len(_BODY_KEY))
     origin = F.from_json(head, API_RESPONSES.schema, _JSON_OPTIONS)
-    lines = _read_lines(_place(lake / _LANDING, f"raw/{collection}.json"))
+    lines = _read_lines(lake / _LANDING / folder)
     return lines.select(origin.alias("origin"), tail.alias("tail")).select(
-        "origin.response_id",
-        "origin.url",
-        "origin.fetched_at",
+        *(f"origin.{name}" for name in _ORIGIN),
         F.lit(HTTP_OK).alias("status_code"),
         F.left("tail", F.length("tail") - 1).alias("body"),
     )
@@ -77,17 +70,52 @@ def read_landed(lake: Folder, collection: str) -> DataFrame:
 
 def read_quarantined(lake: Folder) -> DataFrame:
     """The responses that were not landed, each with its `outcome`."""
-    schema = API_RESPONSES.extended(outcome=TEXT).schema
-    lines = _read_lines(lake / _LANDING / _QUARANTINE)
-    return lines.select(F.from_json("value", schema, _JSON_OPTIONS).alias("line")).select("line.*")
+    return _read_json(lake / _LANDING / _QUARANTINE, API_RESPONSES.extended(outcome=TEXT).schema)
+
+
+def read_log(lake: Folder) -> DataFrame:
+    """Each response's `collection`, `outcome`, `raw_key` and `record_count`."""
+    return _read_json(lake / _LANDING / _LOG, _LOG_ENTRY)
+
+
+def _triage(responses: DataFrame) -> DataFrame:
+    return open_envelopes(responses).select(
+        *responses.columns,
+        "collection",
+        F.coalesce("fault", F.lit("landed")).alias("outcome"),
+        F.when(F.isnull("fault"), F.format_string("raw/%s.json", "collection")).alias("raw_key"),
+        F.array_size(F.try_variant_get("content", "$", "array<variant>")).alias("record_count"),
+    )
+
+
+def _raw_folder(collection: Column) -> Column:
+    """A collection's folder. It is named by a digest if its own name is not fit for one."""
+    name = F.when(collection.rlike(_PLAIN_NAME), collection).otherwise(F.sha2(collection, 256))
+    return F.format_string("raw/%s.json", name)
+
+
+def _landed_json() -> Column:
+    """The response's origin and its body as written, on one line."""
+    head = _as_json(*_ORIGIN)
+    # In well-formed JSON a line end can only stand between tokens, where a blank does as well.
+    body = F.replace(F.replace("body", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    return F.concat(F.left(head, F.length(head) - 1), F.lit(_BODY_KEY), body, F.lit("}"))
+
+
+def _as_json(*columns: str) -> Column:
+    return F.to_json(F.struct(*columns), _JSON_OPTIONS)
+
+
+def _line(target: Column, text: Column) -> Column:
+    return F.struct(target.alias("target"), text.alias("text"))
 
 
-def _place(zone: Folder, key: str) -> Folder:
-    """The folder for a key. Hadoop paths cannot hold a colon, so that stays escaped."""
-    return zone / key.replace(":", "%3A")
+def _read_json(folder: Folder, schema: StructType) -> DataFrame:
+    parsed = F.from_json("value", schema, _JSON_OPTIONS)
+    return _read_lines(folder).select(parsed.alias("line")).select("line.*")
 
 
 def _read_lines(folder: Folder) -> DataFrame:
     if not folder.exists():
-        return folder.spark.range(0).select(F.lit("").alias("value"))
+        return no_rows(folder.spark, record(value=TEXT))
     return folder.spark.read.text(folder.pattern)

@@ -16,7 +16,8 @@ typed AS (
         TRY_CAST(regexp_extract(f[3], '^-?[0-9]+(\.0)?$') AS BIGINT) AS product_id,
         TRY_CAST(regexp_extract(f[4], '^-?[0-9]+(\.0)?$') AS INT) AS quantity,
         TRY_CAST(regexp_extract(f[5], '^-?[0-9]+(\.[0-9]+)?$') AS DECIMAL(10, 2)) AS price,
-        TRY_CAST(regexp_extract(f[6], '^-?[0-9]+(\.[0-9]+)?$') AS DECIMAL(10, 2)) AS total_cart_value
+        TRY_CAST(regexp_extract(f[6], '^-?[0-9]+(\.[0-9]+)?$') AS DECIMAL(10, 2))
+            AS total_cart_value
     FROM fields
 )
 SELECT * EXCLUDE (f)

@@ -2,7 +2,8 @@
 WITH product_records AS (
     SELECT response_id, generate_subscripts(records, 1)::INT - 1 AS pos, unnest(records) AS r
     FROM (
-        SELECT response_id, json_extract(if(json_valid(body), body, NULL), '$.products[*]') AS records
+        SELECT response_id, json_extract(if(json_valid(body), body, NULL), '$.products[*]')
+            AS records
         FROM api_responses
         WHERE status_code = 200 AND url LIKE '%/products'
     )

@@ -1,4 +1,4 @@
-"""Jobs that rebuild one derived table each from the base tables.
+"""Jobs that rebuild one derived table each from the base tables, and return it as stored.
 
 Rows that a table cannot hold go to its quarantine with the reason; in strict mode they fail the
 job instead, and the table stays as it was.
@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartmill.marts import publishing
-from cartmill.schemas import CARTS, PRODUCTS, USERS
+from cartmill.marts import publishing, transactions
+from cartmill.schemas import CARTS, ENRICHED_TRANSACTIONS, PRODUCTS, USER_TRANSACTIONS, USERS
 from cartmill.sources.tables import read_tables
 from cartmill.storage.warehouse import Warehouse
 
@@ -17,14 +17,23 @@ from cartmill.storage.warehouse import Warehouse
 def user_transactions(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Rebuild user_transactions: every cart line with its buyer's details."""
+    """Rebuild user_transactions: every cart line with its buyer's details.
+
+    The key is user, cart and product. A line is rejected if its key is incomplete, if another line
+    shares it, if its buyer is not in users_table, or if one of the buyer's texts is too long.
+    """
     return _rebuild_user_transactions(Warehouse.at(spark, output_dir), source_dir, strict)
 
 
 def enriched_transactions(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Rebuild enriched_transactions: every cart line with its product's details."""
+    """Rebuild enriched_transactions: every cart line with its product's details.
+
+    Lines of unknown products stay, without details, and a line without a price takes the list
+    price. The key is cart and product. A line is rejected if its key is incomplete, if another
+    line shares it, or if one of the product's texts is too long.
+    """
     lines, products = read_tables(spark, source_dir, CARTS, PRODUCTS)
     warehouse = Warehouse.at(spark, output_dir)
     return publishing.publish_enriched_transactions(warehouse, lines, products, strict=strict)
@@ -33,16 +42,24 @@ def enriched_transactions(
 def user_summaries(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Rebuild user_transactions and from it user_summaries: mean cart value and items per buyer."""
+    """Rebuild user_transactions and from it user_summaries: one row per buyer.
+
+    `total_spend` is not a sum but the mean of the cart totals over the buyer's lines, rounded to
+    three decimals and then to two. For what buyers really spent, see `user_true_spend`.
+    """
     warehouse = Warehouse.at(spark, output_dir)
-    transactions = _rebuild_user_transactions(warehouse, source_dir, strict)
-    return publishing.publish_user_summaries(warehouse, transactions, strict=strict)
+    lines = _rebuild_user_transactions(warehouse, source_dir, strict)
+    return publishing.publish_user_summaries(warehouse, lines, strict=strict)
 
 
 def category_sales_summary(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Rebuild category_sales_summary: mean cart value and items sold per category."""
+    """Rebuild category_sales_summary: one row per category that has lines.
+
+    `total_sales` is not a sum but the mean of the cart totals over the category's lines, repeated
+    ones included. For what categories really earned, see `top_categories`.
+    """
     lines, products = read_tables(spark, source_dir, CARTS, PRODUCTS)
     warehouse = Warehouse.at(spark, output_dir)
     return publishing.publish_category_summary(warehouse, lines, products, strict=strict)
@@ -51,10 +68,28 @@ def category_sales_summary(
 def cart_details(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Rebuild user_transactions and from it cart_details: its lines, keyed by cart and product."""
+    """Rebuild user_transactions and from it cart_details: its lines without the buyers' details.
+
+    The key is just cart and product, so a line that is billed to two users is rejected for both.
+    """
     warehouse = Warehouse.at(spark, output_dir)
-    transactions = _rebuild_user_transactions(warehouse, source_dir, strict)
-    return publishing.publish_cart_details(warehouse, transactions, strict=strict)
+    lines = _rebuild_user_transactions(warehouse, source_dir, strict)
+    return publishing.publish_cart_details(warehouse, lines, strict=strict)
+
+
+def line_rejections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Preview what the two transaction tables would reject, and the revenue at stake.
+
+    Nothing is written. Each table's outcomes add up to all lines of carts_table.
+
+    Returns one row per table and outcome, which is `accepted` or the reason for rejection.
+    """
+    lines, users, products = read_tables(spark, source_dir, CARTS, USERS, PRODUCTS)
+    by_buyer = transactions.with_buyer_details(lines, users)
+    by_product = transactions.enriched_lines(lines, products)
+    return transactions.rejection_totals(by_buyer, USER_TRANSACTIONS).union(
+        transactions.rejection_totals(by_product, ENRICHED_TRANSACTIONS)
+    )
 
 
 def _rebuild_user_transactions(warehouse: Warehouse, source_dir: str, strict: bool) -> DataFrame:

@@ -5,15 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartmill.functions.money import line_revenue, money_sum
 from cartmill.operators.constraints import REJECT_REASON, overlong_text, reject_bad_keys
 from cartmill.operators.joins import join_lookup
-from cartmill.schemas import CART_DETAILS, ENRICHED_TRANSACTIONS, PRODUCTS, USER_TRANSACTIONS, USERS
+from cartmill.operators.skew import HotKeys
+from cartmill.schemas import (
+    CART_DETAILS,
+    ENRICHED_TRANSACTIONS,
+    PRODUCTS,
+    USER_TRANSACTIONS,
+    USERS,
+    Table,
+)
 
 
 def with_buyer_details(lines: DataFrame, users: DataFrame) -> DataFrame:
     """Every line with its buyer's details. A line whose buyer is not among `users` is rejected."""
     buyers = users.withColumns({"_known": F.lit(True), "_fault": overlong_text(USERS.text_columns)})
-    joined = join_lookup(reject_bad_keys(lines, USER_TRANSACTIONS.key), buyers, "user_id")
+    keyed = reject_bad_keys(lines, USER_TRANSACTIONS.key)
+    joined = join_lookup(keyed, buyers, HotKeys(lines, "user_id"))
     reason = F.coalesce(REJECT_REASON, F.when(F.isnull("_known"), "unknown_user"), "_fault")
     return joined.select(*USER_TRANSACTIONS.columns, reason.alias(REJECT_REASON))
 
@@ -36,3 +46,11 @@ def enriched_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
 def line_details(user_transactions: DataFrame) -> DataFrame:
     """The rows of cart_details, whose key is narrower: a line billed to two users is rejected."""
     return reject_bad_keys(user_transactions.select(CART_DETAILS.columns), CART_DETAILS.key)
+
+
+def rejection_totals(judged_lines: DataFrame, table: Table) -> DataFrame:
+    """The `lines` and `revenue` of each `outcome`: a reason for rejection, or `accepted`."""
+    outcome = F.coalesce(REJECT_REASON, F.lit("accepted")).alias("outcome")
+    return judged_lines.groupBy(F.lit(table.name).alias("table_name"), outcome).agg(
+        F.count("*").alias("lines"), money_sum(line_revenue()).alias("revenue")
+    )

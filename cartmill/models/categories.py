@@ -83,6 +83,6 @@ def _likeliest(products: DataFrame, examples: DataFrame, categories: DataFrame)
 
 
 def _words() -> Column:
-    """The distinct words of `title`. Upper-casing first gives ß and SS the same lower case."""
-    folded = F.lower(F.upper("title"))
-    return F.array_distinct(F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}]+"), 0))
+    """The distinct words of `title`, in one case. Going through both makes ẞ, ß and SS the same."""
+    words = F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{M}]+"), 0)
+    return F.array_distinct(F.transform(words, F.upper))

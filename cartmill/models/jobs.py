@@ -25,43 +25,68 @@ from cartmill.sources.tables import read_table, read_tables
 
 
 def predict_missing_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Predict from its title the category of each sold product that the catalogue lacks."""
+    """Predict from its title the category of each sold product that the catalogue lacks.
+
+    The catalogue's own titles are the examples. Image URLs play no part, so this still works where
+    they are missing or odd. Returns one row per product, with a `confidence` from 0 to 1.
+    """
     raw_products, raw_carts = read_tables(spark, source_dir, RAW_PRODUCTS, RAW_CARTS)
     untracked = not_in_catalogue(first_titled_lines(raw_carts), raw_products)
     return categories.classify(untracked, categories.labelled_titles(raw_products))
 
 
 def recommend_products(
-    spark: SparkSession, source_dir: str, *, cutoff: date = date(2025, 5, 12)
+    spark: SparkSession, source_dir: str, *, cutoff: date = date(2025, 5, 12), count: int = 10
 ) -> DataFrame:
-    """Recommend to each buyer ten products that go with their purchases and are new to them."""
-    return recommendations.recommend(read_table(spark, source_dir, RAW_CARTS), cutoff)
+    """Recommend to each buyer ten products that go with their purchases and are new to them.
+
+    Returns `count` rows per buyer by `place`, or fewer if they have bought nearly everything.
+    """
+    return recommendations.recommend(read_table(spark, source_dir, RAW_CARTS), cutoff, count)
 
 
 def buyer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Split the buyers into eight segments by their mix of categories."""
+    """Split the buyers into eight segments by the share of their lines in each category.
+
+    Returns one row per buyer of categorized products, with the `segment` and the squared
+    `distance` of their shares from the segment's mean.
+    """
     return segments.segment_buyers(*read_tables(spark, source_dir, CARTS, PRODUCTS))
 
 
 def repeat_purchase_score(
     spark: SparkSession, source_dir: str, *, cutoff: date = date(2025, 5, 5)
 ) -> DataFrame:
-    """Estimate each buyer's chance of buying again in the four weeks from the cut-off."""
+    """Estimate each buyer's chance of buying again in the four weeks from the cut-off.
+
+    It follows from how often and how lately they bought. Returns one row per earlier buyer.
+    """
     return repeat_purchase.repeat_probabilities(read_table(spark, source_dir, RAW_CARTS), cutoff)
 
 
 def category_demand_forecast(
     spark: SparkSession, source_dir: str, *, cutoff: date = date(2025, 5, 19)
 ) -> DataFrame:
-    """Forecast each category's cart lines for each of the fourteen days from the cut-off."""
+    """Forecast each category's cart lines for each of the fourteen days from the cut-off.
+
+    Returns one row per day and category that had lines before, from its trend and its weekdays.
+    """
     return demand.forecast_demand(*read_tables(spark, source_dir, RAW_CARTS, PRODUCTS), cutoff)
 
 
 def estimate_missing_ages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate the age of buyers who have none from what they buy, and of a held-out fifth."""
+    """Estimate from what they buy the age of buyers who have none from 16 to 100.
+
+    Returns one row for each of them, in the `role` of `missing`. A fifth of the buyers of known
+    age is never learned from and is returned as `holdout`, so that the error can be measured.
+    """
     return ages.estimate_ages(*read_tables(spark, source_dir, USERS, CARTS, PRODUCTS))
 
 
 def unusual_carts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score every cart record by how rare its size, quantities, prices and total are."""
+    """Score every cart record by how rare its size, quantities, prices and total are.
+
+    Returns one row per record, with its traits, its `score`, the `main_reason` for it and whether
+    it `needs_review` before it distorts the summaries.
+    """
     return outliers.score_carts(*read_tables(spark, source_dir, RAW_CARTS, RAW_PRODUCTS))

@@ -74,7 +74,8 @@ def _traits(raw_carts: DataFrame, raw_products: DataFrame) -> DataFrame:
 
 
 def _percent_off(stated: Column, expected: Column) -> Column:
-    return F.when(stated == expected, 0.0).otherwise(100 * F.abs(ratio(stated - expected, expected)))
+    share = F.abs(ratio(stated - expected, expected))
+    return F.when(stated == expected, 0.0).otherwise(100 * share)
 
 
 def _size_class(trait: str) -> Column:

@@ -32,7 +32,7 @@ _RANKS_PER_BLOCK = 1000
 
 
 def recommend(raw_carts: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
-    """For each buyer, `count` products with their `place` and `score`, from carts before `cutoff`."""
+    """Each buyer's `count` products, with `place` and `score`, from the carts before `cutoff`."""
     known = raw_carts.where(F.col("fetched_at") < utc_midnight(cutoff))
     lines = cart_lines(known, []).dropna(subset=["user_id", "product_id"])
     purchases = materialize(lines.select("user_id", "product_id").distinct())
@@ -65,14 +65,13 @@ def _popularity(purchases: DataFrame, buyer_count: int) -> DataFrame:
 
 def _rules(baskets: Baskets, popular: DataFrame) -> DataFrame:
     """By how much, as `gain`, an `owned` product raises the chance of another in the same cart."""
-    total = baskets.count()
     directions = (
         F.struct(
             F.col(f"product_{owned}").alias("owned"),
             F.col(f"product_{other}").alias("product_id"),
             (
                 F.col("together") / (F.col(f"carts_{owned}") + _PRIOR_CARTS)
-                - ratio(F.col(f"carts_{other}"), F.lit(total))
+                - ratio(F.col(f"carts_{other}"), F.lit(baskets.count))
             )
             .cast(_SCORE)
             .alias("gain"),
@@ -93,4 +92,5 @@ def _most_popular(buyers: DataFrame, popular: DataFrame, count: int) -> DataFram
     starts = F.explode(F.sequence(F.lit(1), last_rank, F.lit(_RANKS_PER_BLOCK)))
     blocks = buyers.withColumn("start", starts).repartition("user_id", "start")
     ranks = F.sequence("start", F.least(F.col("start") + _RANKS_PER_BLOCK - 1, last_rank))
-    return join_lookup(blocks.select("user_id", F.explode(ranks).alias("rank")), popular, "rank", "inner")
+    wanted = blocks.select("user_id", F.explode(ranks).alias("rank"))
+    return join_lookup(wanted, popular, "rank", "inner")

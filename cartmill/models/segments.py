@@ -18,7 +18,8 @@ def segment_buyers(lines: DataFrame, products: DataFrame, count: int = SEGMENTS)
     """Each buyer's `lines`, `segment`, and squared `distance` from the segment's mean profile."""
     counts = category_lines(lines, products)
     buyers = _clustered(materialize(taste_vectors(counts)), count)
-    shares = join_lookup(counts.withColumnRenamed("lines", "in_category"), buyers, "user_id", "inner")
+    in_categories = counts.withColumnRenamed("lines", "in_category")
+    shares = join_lookup(in_categories, buyers, "user_id", "inner")
     shares = shares.withColumn("share", F.col("in_category") / F.col("lines"))
 
     # One row per segment in both of the tables that are broadcast.

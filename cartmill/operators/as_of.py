@@ -35,7 +35,8 @@ def _by_periods(facts: DataFrame, versions: DataFrame, key: str, time: str) -> D
     until = F.lead(time).over(Window.partitionBy(key).orderBy(time))
     periods = versions.withColumn("_until", until).withColumnRenamed(time, "_since")
     not_ended = F.isnull("_until") | (F.col(time) < F.col("_until"))
-    return join_lookup(facts, periods, key, condition=(F.col("_since") <= F.col(time)) & not_ended)
+    in_period = (F.col("_since") <= F.col(time)) & not_ended
+    return join_lookup(facts, periods, key, condition=in_period).drop("_since", "_until")
 
 
 def _by_merging(

@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartmill.operators.joins import join_lookup
+from cartmill.operators.skew import HotKeys
 from cartmill.storage.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` of the two-column `edges`, with its component's smallest node and its size.
+    """Each `node` of the two-column `edges`, with its `component` and the `component_size`.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins its
-    neighbour with the lowest hash, and the joined nodes form the next, smaller graph. Even a long
-    chain takes only logarithmically many steps, and no node's neighbours are ever gathered.
+    A component is named by its smallest node. The method is randomised contraction (Bögeholz,
+    Brand and Todor, 2020): every node joins its neighbour with the lowest hash, and the joined
+    nodes form the next, smaller graph. Even a long chain takes only logarithmically many steps,
+    and no node's neighbours are ever gathered.
     """
     edges = materialize(edges.toDF("a", "b"))
     steps = []
@@ -45,10 +47,11 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct edges between different leaders."""
+    led = edges
     for end in ("a", "b"):
-        edges = join_lookup(edges, leaders.toDF(end, f"leader_{end}"), end, "inner")
+        led = join_lookup(led, leaders.toDF(end, f"leader_{end}"), HotKeys(edges, end), "inner")
     ends = ("leader_a", "leader_b")
-    ordered = edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    ordered = led.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 

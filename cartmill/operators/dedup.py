@@ -1,7 +1,8 @@
 """One row per key, chosen by an explicit order.
 
 These are aggregations, so each task reduces its own rows before the shuffle and a key with very
-many rows costs no more than any other. They work on streams too. Null is a key like any other.
+many rows costs no more than any other. They work on streams too. Null is a key like any other;
+the order must tell all rows of a key apart.
 """
 
 from __future__ import annotations
@@ -11,11 +12,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Names = str | Sequence[str]
-
-
-def as_list(names: Names) -> list[str]:
-    return [names] if isinstance(names, str) else list(names)
+from cartmill.operators.names import Names, as_list
+from cartmill.operators.skew import HotKeys
 
 
 def keep_first(rows: DataFrame, key: Names, order: Names, **totals: Column) -> DataFrame:
@@ -47,6 +45,16 @@ def fill_gaps(sources: Sequence[DataFrame], key: Names, order: Names = ()) -> Da
     return keep_first(ranked, key, ["_source", *as_list(order)]).drop("_source")
 
 
+def distinct_within(rows: DataFrame, key: Names) -> DataFrame:
+    """The distinct rows of a table, left where grouping them by `key` needs no second shuffle.
+
+    If a key is hot they are spread by all their columns instead, and the grouping does shuffle.
+    """
+    if HotKeys(rows, key).exist:
+        return rows.distinct()
+    return rows.repartition(*as_list(key)).distinct()
+
+
 def _pick(
     rows: DataFrame,
     key: list[str],

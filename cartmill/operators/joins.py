@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartmill.operators.dedup import Names
+from cartmill.operators.names import Names
 from cartmill.operators.skew import PIECES, HotKeys, is_small
 from cartmill.session import shuffle_partitions
 from cartmill.storage.scratch import materialize

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cartmill.operators.dedup import Names, as_list
+from cartmill.operators.names import Names, as_list
 from cartmill.operators.skew import HotKeys
 from cartmill.session import shuffle_partitions
 from cartmill.storage.scratch import checkpoint, materialize
@@ -65,6 +65,16 @@ class OrderedRows:
             last_row=Window.currentRow,
         )
 
+    def running_max(self, **values: Column) -> OrderedRows:
+        """Add each value's maximum over the group's rows up to and including the current one."""
+        return self._scan(
+            values,
+            summarize=F.max,
+            accumulate=F.max,
+            combine=F.greatest,
+            last_row=Window.currentRow,
+        )
+
     def previous(self, **values: Column) -> OrderedRows:
         """Add each value as it was in the nearest earlier row of the group where it is not null."""
         return self._nearest(values, backwards=False)
@@ -93,6 +103,11 @@ class OrderedRows:
         last_row: int,
         backwards: bool = False,
     ) -> OrderedRows:
+        """Add each value, `accumulate`d over the rows up to `last_row`, relative to the current.
+
+        `summarize` reduces a slice to the one value that later slices need of it, and `combine`
+        merges what a row has from its own slice with what earlier ones carry in.
+        """
         direction = F.desc if backwards else F.asc
 
         def up_to(end: int, group: Sequence[str], order: Sequence[str]) -> WindowSpec:
@@ -101,7 +116,8 @@ class OrderedRows:
 
         def scanned_within(*group: str) -> DataFrame:
             window = up_to(last_row, group, self.order)
-            return self._rows.withColumns({n: accumulate(v).over(window) for n, v in values.items()})
+            scanned = {name: accumulate(value).over(window) for name, value in values.items()}
+            return self._rows.withColumns(scanned)
 
         if _SLICE not in self._rows.columns:
             return replace(self, _rows=scanned_within(*self.group))

@@ -5,31 +5,37 @@ from __future__ import annotations
 import math
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartmill.operators.dedup import Names, as_list
+from cartmill.operators.names import Names, as_list
 from cartmill.session import shuffle_partitions
 
 PIECES = "_pieces"
 
 # A key is hot if it would fill more than this share of an average shuffle partition.
 _HOT_SHARE_OF_PARTITION = 0.25
-_MAX_HOT_KEYS = 10_000
+# Keys are counted in about this much of their columns, and in this share of the rows at least.
+_PROBE_BYTES = 512 * 1024
+_MIN_PROBE_SHARE = 0.001
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimizer expects the rows to have."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 class HotKeys:
     """The values of `key` that hold too many of `rows` for one task.
 
-    They are looked for once, on first use, by a frequency sketch over the key columns. The sketch
-    only steers how rows are spread over tasks; no result depends on its estimates.
+    They are looked for once, on first use, by counting the keys of a small share of the rows. That
+    only steers how all the rows are spread over tasks; no result depends on it.
     """
 
     def __init__(self, rows: DataFrame, key: Names):
@@ -41,7 +47,7 @@ class HotKeys:
         return self._pieces_by_hash is not None
 
     def with_pieces(self, rows: DataFrame) -> DataFrame:
-        """Add `_pieces`: over how many tasks each row's key should be spread, 1 unless it is hot."""
+        """Add `_pieces`: over how many tasks to spread each row's key, 1 unless it is hot."""
         if not self.exist:
             return rows.withColumn(PIECES, F.lit(1))
         typed = (F.col(name).cast(self._rows.schema[name].dataType) for name in self.key)
@@ -56,19 +62,19 @@ class HotKeys:
 
     @cached_property
     def _pieces_by_hash(self) -> DataFrame | None:
-        """At most `_MAX_HOT_KEYS` rows, so it is safe to broadcast; None if no key is hot."""
+        """One row per hot key, or None if there is none.
+
+        Each hot key holds more than one of `all_pieces` equal shares, so there are fewer such keys
+        than that, however many rows there are: few enough to collect and to broadcast.
+        """
         if is_small(self._rows):
             return None
         spark = self._rows.sparkSession
         all_pieces = math.ceil(shuffle_partitions(spark) / _HOT_SHARE_OF_PARTITION)
-        most = min(all_pieces, _MAX_HOT_KEYS)
-        sketch = F.call_function(
-            "approx_top_k", F.xxhash64(*self.key), F.lit(most), F.lit(10 * most)
-        )
-        total, frequent = self._rows.agg(F.count("*"), sketch).first()
-        hot = [
-            {"_key_hash": key_hash, PIECES: math.ceil(count * all_pieces / total)}
-            for key_hash, count in frequent or []
-            if count * all_pieces > total
-        ]
-        return spark.createDataFrame(pa.Table.from_pylist(hot)) if hot else None
+        keys = self._rows.select(self.key)
+        share = min(1.0, max(_MIN_PROBE_SHARE, _PROBE_BYTES / max(estimated_bytes(keys), 1)))
+        probed = keys.sample(share, seed=0).select(F.xxhash64(*self.key).alias("_key_hash"))
+        counts = probed.groupBy("_key_hash").count()
+        pieces = F.ceil(F.col("count") * all_pieces / counts.agg(F.sum("count")).scalar())
+        hot = counts.select("_key_hash", pieces.alias(PIECES)).where(F.col(PIECES) > 1).toArrow()
+        return spark.createDataFrame(hot) if hot.num_rows else None

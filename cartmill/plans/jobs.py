@@ -1,4 +1,7 @@
-"""Jobs that run many stages. Give a `run_id` again to resume that run where it stopped."""
+"""Jobs that run many stages. Give a `run_id` again to resume that run where it stopped.
+
+A stage that fails is tried once more after five seconds, unless bad input made it fail.
+"""
 
 from __future__ import annotations
 
@@ -7,21 +10,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartmill.plans.refresh import control_totals, stages_from_raw, stages_from_responses
+from cartmill.exports.layouts import EXPORTS
+from cartmill.plans import refresh
 from cartmill.plans.stages import Journal, leading_to, run_stages
 from cartmill.schemas import (
-    API_RESPONSES,
     BASE_TABLES,
     CATEGORY_SALES_SUMMARY,
     DERIVED_TABLES,
     USER_SUMMARIES,
+    WAREHOUSE_TABLES,
     Table,
 )
-from cartmill.sources.tables import read_table
+from cartmill.sources.tables import read_responses
+from cartmill.storage.csv_files import read_csv
 from cartmill.storage.warehouse import Warehouse
 
-_ALL_TABLES = (*BASE_TABLES, *DERIVED_TABLES)
-
 
 def daily_full_refresh(
     spark: SparkSession,
@@ -33,13 +36,16 @@ def daily_full_refresh(
 ) -> DataFrame:
     """The daily run: from API responses, through raw JSON and clean files, to all eight tables.
 
-    Returns each table's row count and sum of money, as control totals.
+    Lands and parses the responses, writes the three clean datasets, loads the base tables from
+    them and rebuilds the five derived tables. Each table is replaced as soon as its inputs are.
+
+    Returns each table's row count and sum of money as stored, to serve as control totals.
     """
     warehouse = Warehouse.at(spark, output_dir)
-    responses = read_table(spark, source_dir, API_RESPONSES)
-    stages = stages_from_responses(warehouse, responses, strict=strict)
+    responses = read_responses(spark, source_dir)
+    stages = refresh.stages_from_responses(warehouse, responses, strict=strict)
     run_stages(stages, Journal(warehouse.folder, run_id))
-    return control_totals(warehouse, _ALL_TABLES)
+    return refresh.control_totals(WAREHOUSE_TABLES, warehouse.read)
 
 
 def daily_refresh_restart(
@@ -51,17 +57,19 @@ def daily_refresh_restart(
 ) -> DataFrame:
     """Stop a refresh after its base tables, and resume it from nothing but what was stored.
 
-    Returns each table's row count and the attempt that published it. Once the run is complete,
-    further attempts under the same `run_id` change nothing.
+    This rehearses recovery on the raw collections. Once the run is complete, further attempts
+    under the same `run_id` change nothing.
+
+    Returns each table's row count and the attempt that published it.
     """
     warehouse = Warehouse.at(spark, output_dir)
     lake = warehouse.folder
     _refresh_from_raw(spark, source_dir, lake.path, BASE_TABLES, run_id)
-    _refresh_from_raw(spark, source_dir, lake.path, _ALL_TABLES, run_id)
+    _refresh_from_raw(spark, source_dir, lake.path, WAREHOUSE_TABLES, run_id)
 
     finished = Journal(lake, run_id).finished()
     attempts = F.create_map(*(F.lit(part) for entry in finished.items() for part in entry))
-    return control_totals(warehouse, _ALL_TABLES).select(
+    return refresh.control_totals(WAREHOUSE_TABLES, warehouse.read).select(
         "table_name", attempts[F.col("table_name")].alias("attempt"), "row_count"
     )
 
@@ -74,7 +82,10 @@ def raw_to_user_summaries(
     strict: bool = False,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Run the user branch alone: users, cart lines, user_transactions and user_summaries."""
+    """Run the user branch alone: users, cart lines, user_transactions and user_summaries.
+
+    Starts from the raw users and carts, and needs no catalogue. Returns user_summaries.
+    """
     warehouse = _refresh_from_raw(spark, source_dir, output_dir, [USER_SUMMARIES], run_id, strict)
     return warehouse.read(USER_SUMMARIES)
 
@@ -87,11 +98,38 @@ def raw_to_category_summary(
     strict: bool = False,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Run the product branch alone: products, cart lines and category_sales_summary."""
+    """Run the product branch alone: products, cart lines and category_sales_summary.
+
+    Starts from the raw catalogue and carts, and needs no registry. Returns the summary.
+    """
     target = CATEGORY_SALES_SUMMARY
     return _refresh_from_raw(spark, source_dir, output_dir, [target], run_id, strict).read(target)
 
 
+def export_derived_tables(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    strict: bool = False,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Rebuild the five derived tables from the base tables, and hand them out as sorted CSV.
+
+    Stored tables have no order. Their exports run by key, and the categories from the highest
+    sales down, when the files are read in the order of their names.
+
+    Returns each export's row count and sum of money, as read back from the files.
+    """
+    warehouse = Warehouse.at(spark, output_dir)
+    stages = refresh.stages_to_exports(warehouse, source_dir, strict=strict)
+    run_stages(stages, Journal(warehouse.folder, run_id))
+    exports = warehouse.folder / EXPORTS
+    return refresh.control_totals(
+        DERIVED_TABLES, lambda table: read_csv(exports / table.name, table.schema)
+    )
+
+
 def _refresh_from_raw(
     spark: SparkSession,
     source_dir: str,
@@ -102,7 +140,7 @@ def _refresh_from_raw(
 ) -> Warehouse:
     """Make one attempt at bringing `targets`, and the tables they need, up to date."""
     warehouse = Warehouse.at(spark, output_dir)
-    stages = stages_from_raw(warehouse, source_dir, strict=strict)
+    stages = refresh.stages_from_raw(warehouse, source_dir, strict=strict)
     wanted = leading_to(stages, (table.name for table in targets))
     run_stages(wanted, Journal(warehouse.folder, run_id))
     return warehouse

@@ -1,26 +1,29 @@
 """The stages of a full refresh. A stage that publishes a table is named after it.
 
     responses ─> landing ─> parsed_* ─> clean files ─┐
-                                                     ├─> base tables ─> derived tables
+                                                     ├─> base tables ─> derived tables ─> exports
     raw collections ─────────────────────────────────┘
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartmill.exports import layouts
 from cartmill.functions.money import money_sum
 from cartmill.ingest import datasets, landing, loading
 from cartmill.marts import publishing
 from cartmill.plans.stages import Stage
 from cartmill.schemas import (
+    BASE_TABLES,
     CART_DETAILS,
     CARTS,
     CATEGORY_SALES_SUMMARY,
+    DERIVED_TABLES,
     ENRICHED_TRANSACTIONS,
     MONEY,
     PRODUCTS,
@@ -40,7 +43,8 @@ from cartmill.sources.responses import (
     Collection,
     in_arrival_order,
 )
-from cartmill.sources.tables import read_tables
+from cartmill.sources.tables import read_table, read_tables
+from cartmill.storage.csv_files import write_csv
 from cartmill.storage.warehouse import Warehouse
 
 _LANDING = "landing"
@@ -102,12 +106,28 @@ def stages_from_raw(warehouse: Warehouse, source_dir: str, *, strict: bool = Fal
     ]
 
 
-def control_totals(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
-    """Each stored table's `row_count` and `money_sum`, the sum of its first amount column."""
+def stages_to_exports(
+    warehouse: Warehouse, source_dir: str, *, strict: bool = False
+) -> list[Stage]:
+    """Replace the five derived tables from the base tables in `source_dir`, and export each."""
+    base = {table.name: read_table(warehouse.spark, source_dir, table) for table in BASE_TABLES}
+
+    def export(table: Table) -> Stage:
+        def run() -> None:
+            rows = layouts.in_reading_order(warehouse.read(table), table)
+            write_csv(rows, warehouse.folder / layouts.EXPORTS, table.name)
+
+        return Stage(f"{table.name}_export", run, [table.name])
+
+    return [*_derived_stages(warehouse, strict, base), *map(export, DERIVED_TABLES)]
+
+
+def control_totals(tables: Sequence[Table], read: Callable[[Table], DataFrame]) -> DataFrame:
+    """Each table's `row_count` and `money_sum`, the sum of its first amount column."""
 
     def totals(table: Table) -> DataFrame:
         amount = next((F.col(f.name) for f in table.schema if f.dataType == MONEY), F.lit(0))
-        return warehouse.read(table).agg(
+        return read(table).agg(
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("row_count"),
             money_sum(amount).alias("money_sum"),
@@ -116,12 +136,20 @@ def control_totals(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
     return reduce(DataFrame.union, map(totals, tables))
 
 
-def _derived_stages(warehouse: Warehouse, strict: bool) -> list[Stage]:
+def _derived_stages(
+    warehouse: Warehouse, strict: bool, given: Mapping[str, DataFrame] | None = None
+) -> list[Stage]:
+    """The five derived tables' stages. Each waits for the inputs that are not `given`."""
+    given = given or {}
+
+    def read(table: Table) -> DataFrame:
+        return given[table.name] if table.name in given else warehouse.read(table)
+
     def derive(table: Table, publish: Callable[..., DataFrame], *inputs: Table) -> Stage:
         def run() -> None:
-            publish(warehouse, *map(warehouse.read, inputs), strict=strict)
+            publish(warehouse, *map(read, inputs), strict=strict)
 
-        return Stage(table.name, run, [needed.name for needed in inputs])
+        return Stage(table.name, run, [each.name for each in inputs if each.name not in given])
 
     return [
         derive(USER_TRANSACTIONS, publishing.publish_user_transactions, CARTS, USERS),

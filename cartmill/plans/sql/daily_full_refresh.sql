@@ -10,7 +10,8 @@ WITH user_records AS (
 product_records AS (
     SELECT response_id, generate_subscripts(records, 1)::INT - 1 AS pos, unnest(records) AS r
     FROM (
-        SELECT response_id, json_extract(if(json_valid(body), body, NULL), '$.products[*]') AS records
+        SELECT response_id, json_extract(if(json_valid(body), body, NULL), '$.products[*]')
+            AS records
         FROM api_responses
         WHERE status_code = 200 AND url LIKE '%/products'
     )
@@ -38,7 +39,8 @@ parsed_users AS (
         if(json_type(r, '$.lastName') = 'VARCHAR', r ->> '$.lastName', NULL) AS last_name,
         if(json_type(r, '$.gender') = 'VARCHAR', r ->> '$.gender', NULL) AS gender,
         if(json_type(r, '$.age') LIKE '%BIGINT', TRY_CAST(r ->> '$.age' AS INT), NULL) AS age,
-        if(json_type(r, '$.address.address') = 'VARCHAR', r ->> '$.address.address', NULL) AS street,
+        if(json_type(r, '$.address.address') = 'VARCHAR', r ->> '$.address.address', NULL)
+            AS street,
         if(json_type(r, '$.address.city') = 'VARCHAR', r ->> '$.address.city', NULL) AS city,
         if(json_type(r, '$.address.postalCode') = 'VARCHAR', r ->> '$.address.postalCode', NULL)
             AS postal_code
@@ -46,7 +48,8 @@ parsed_users AS (
 ),
 parsed_products AS (
     SELECT [response_id, pos] AS seq,
-        if(json_type(r, '$.id') LIKE '%BIGINT', TRY_CAST(r ->> '$.id' AS BIGINT), NULL) AS product_id,
+        if(json_type(r, '$.id') LIKE '%BIGINT', TRY_CAST(r ->> '$.id' AS BIGINT), NULL)
+            AS product_id,
         if(json_type(r, '$.title') = 'VARCHAR', r ->> '$.title', NULL) AS title,
         if(json_type(r, '$.category') = 'VARCHAR', r ->> '$.category', NULL) AS category,
         if(json_type(r, '$.brand') = 'VARCHAR', r ->> '$.brand', NULL) AS brand,
@@ -59,7 +62,8 @@ lines AS (
         if(json_type(r, '$.userId') LIKE '%BIGINT', TRY_CAST(r ->> '$.userId' AS BIGINT), NULL)
             AS user_id,
         TRY_CAST((r -> '$.total')::VARCHAR AS DECIMAL(10, 2)) AS total_cart_value,
-        if(json_type(l, '$.id') LIKE '%BIGINT', TRY_CAST(l ->> '$.id' AS BIGINT), NULL) AS product_id,
+        if(json_type(l, '$.id') LIKE '%BIGINT', TRY_CAST(l ->> '$.id' AS BIGINT), NULL)
+            AS product_id,
         if(json_type(l, '$.title') = 'VARCHAR', l ->> '$.title', NULL) AS title,
         if(json_type(l, '$.thumbnail') = 'VARCHAR', l ->> '$.thumbnail', NULL) AS thumbnail,
         if(json_type(l, '$.quantity') LIKE '%BIGINT', TRY_CAST(l ->> '$.quantity' AS INT), NULL)

@@ -1,16 +1,17 @@
-"""Run the stages of a plan, each after those it needs, and remember which have finished."""
+"""Run the stages of a refresh, each after those it needs, and remember which have finished."""
 
 from __future__ import annotations
 
 import logging
-import time
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from time import sleep
 
 from pyspark import inheritable_thread_target
 
+from cartmill.errors import BadDataError, SchemaError
 from cartmill.storage.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -28,25 +29,28 @@ class Stage:
 
 
 class Journal:
-    """The stored record of one run: its attempts, and which of them finished each stage."""
+    """The stored record of one run: a marker `_runs/<run_id>/<attempt>/<stage>` for each stage."""
 
     def __init__(self, lake: Folder, run_id: str | None = None):
         self.run_id = run_id or uuid.uuid4().hex
         self.spark = lake.spark
-        self._attempts = lake / "_runs" / self.run_id / "attempts"
-        self._finished = lake / "_runs" / self.run_id / "finished"
+        self._folder = lake / "_runs" / self.run_id
 
     def finished(self) -> dict[str, int]:
         """The attempt that finished each stage so far."""
-        return {name: self._finished.read_json(name)["attempt"] for name in self._finished.names()}
+        return {
+            stage: int(attempt)
+            for attempt in self._folder.names()
+            for stage in (self._folder / attempt).names()
+        }
 
     def begin_attempt(self) -> int:
-        attempt = len(self._attempts.names()) + 1
-        self._attempts.create_json(str(attempt), {"started": time.time()})
+        attempt = len(self._folder.names()) + 1
+        (self._folder / str(attempt)).mark("_started")
         return attempt
 
     def record(self, stage: Stage, attempt: int) -> None:
-        self._finished.create_json(stage.name, {"attempt": attempt, "finished": time.time()})
+        (self._folder / str(attempt)).mark(stage.name)
 
 
 def leading_to(stages: Sequence[Stage], targets: Iterable[str]) -> list[Stage]:
@@ -58,30 +62,24 @@ def leading_to(stages: Sequence[Stage], targets: Iterable[str]) -> list[Stage]:
     return [stage for stage in stages if stage.name in wanted]
 
 
-def run_stages(
-    stages: Sequence[Stage], journal: Journal, retry_delay: float = RETRY_DELAY_SECONDS
-) -> None:
+def run_stages(stages: Sequence[Stage], journal: Journal) -> None:
     """Run the stages that the journal lacks; `stages` lists each after those it needs.
 
-    Independent stages share the cluster at the same time. A stage that fails is tried once more;
-    if it fails again, those that need it never start, the others finish, and its error is raised.
+    Independent stages share the cluster at the same time. If one fails for good, those that need
+    it never start, the others finish, and its error is raised.
     """
     finished = journal.finished()
     pending = [stage for stage in stages if stage.name not in finished]
     if not pending:
         return
     attempt = journal.begin_attempt()
+    log.info("run %s, attempt %d: %d stages to go", journal.run_id, attempt, len(pending))
 
     def run(stage: Stage, inputs: list[Future]) -> None:
         for needed in inputs:
             needed.result()
         journal.spark.sparkContext.setJobDescription(stage.name)
-        try:
-            stage.run()
-        except Exception:
-            log.exception("%s failed; trying again in %s seconds", stage.name, retry_delay)
-            time.sleep(retry_delay)
-            stage.run()
+        _run_with_one_retry(stage)
         journal.record(stage, attempt)
         log.info("run %s, attempt %d: %s finished", journal.run_id, attempt, stage.name)
 
@@ -93,3 +91,15 @@ def run_stages(
             started[stage.name] = pool.submit(task, stage, inputs)
     for outcome in started.values():
         outcome.result()
+
+
+def _run_with_one_retry(stage: Stage) -> None:
+    try:
+        stage.run()
+    except (BadDataError, SchemaError):
+        # The input is at fault, and will be no better in a moment.
+        raise
+    except Exception:
+        log.exception("%s failed; trying again in %s seconds", stage.name, RETRY_DELAY_SECONDS)
+        sleep(RETRY_DELAY_SECONDS)
+        stage.run()

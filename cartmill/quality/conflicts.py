@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartmill.functions.money import cart_line_sum, money_sum, sum_or_zero
+from cartmill.functions.structs import differing_fields
 from cartmill.operators.dedup import keep_first
 from cartmill.operators.joins import join_lookup
 from cartmill.operators.skew import HotKeys
@@ -75,12 +76,11 @@ def _differences(records: DataFrame, collection: str, fields: Sequence[str]) ->
     kept = first.where(F.col("records") > 1).select(
         "key", F.col("seq").alias("kept_seq"), F.col("values").alias("kept")
     )
-    changed = (F.when(~F.col("values")[f].eqNullSafe(F.col("kept")[f]), f) for f in fields)
     differing = join_lookup(records, kept, "key", "inner").where(F.col("values") != F.col("kept"))
     return differing.select(
         F.lit(collection).alias("collection"),
         "seq",
         "id",
         "kept_seq",
-        F.concat_ws(",", *changed).alias("changed"),
+        differing_fields("values", "kept", fields).alias("changed"),
     )

@@ -1,4 +1,4 @@
-"""Jobs that report on the quality of the data."""
+"""Jobs that report on the quality of the data. They write no tables."""
 
 from __future__ import annotations
 
@@ -6,9 +6,16 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartmill.quality import accounts, conflicts, coverage, integrity, profiles, source_health
+from cartmill.quality import (
+    accounts,
+    conflicts,
+    coverage,
+    deliveries,
+    integrity,
+    profiles,
+    source_health,
+)
 from cartmill.schemas import (
-    API_RESPONSES,
     BASE_TABLES,
     CARTS,
     PRODUCTS,
@@ -17,20 +24,26 @@ from cartmill.schemas import (
     RAW_USERS,
     USERS,
 )
-from cartmill.sources.tables import read_table, read_tables
+from cartmill.sources.tables import read_responses, read_table, read_tables
 
 
 def key_violations(spark: SparkSession, source_dir: str, *, strict: bool = False) -> DataFrame:
     """List every null or repeated key of the base tables and the raw carts.
 
     Violations are logged as warnings; in strict mode any of them raises `KeyViolationError`.
+
+    Returns one row per table and offending key, with the number of rows that have it.
     """
     tables = ((table, read_table(spark, source_dir, table)) for table in (*BASE_TABLES, RAW_CARTS))
     return integrity.audit_keys(tables, "fail" if strict else "warn")
 
 
 def declared_type_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find texts and item counts too large for the declared column types, before a load does."""
+    """Find texts and item counts too large for a database's column types, before an insert does.
+
+    Returns one row per text that exceeds its column's length, and per user whose quantities add up
+    to more than 32 bits hold, with what was `found` and what is `allowed`.
+    """
     users, products, lines = read_tables(spark, source_dir, USERS, PRODUCTS, CARTS)
     return (
         integrity.overlong_values(users, USERS)
@@ -40,61 +53,124 @@ def declared_type_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def foreign_key_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the users and products on cart lines that their tables lack, rightly or not."""
+    """List the users and products on cart lines that their own tables lack.
+
+    products_table leaves cheap products out on purpose, so a missing one that never sold above 50
+    is marked as `expected`. Returns one row per missing id, with its lines and carts.
+    """
     return integrity.orphans(*read_tables(spark, source_dir, CARTS, USERS, PRODUCTS))
 
 
 def registry_cart_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Tell registered buyers from users who never bought and buyers who never registered."""
+    """Tell registered buyers from users who never bought and buyers who never registered.
+
+    Returns one row per user of either raw collection, with their records, carts and lines.
+    """
     return coverage.registry_coverage(*read_tables(spark, source_dir, RAW_USERS, RAW_CARTS))
 
 
 def untracked_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List sold products that the catalogue lacks, and whether the clean dataset takes them in."""
+    """List sold products that the catalogue lacks, so that its keepers can add them.
+
+    Returns one row per product: name and category as its first line tells them, its sales, and
+    whether it `is_added` to the clean dataset for having sold above 50.
+    """
     return coverage.untracked(*read_tables(spark, source_dir, RAW_PRODUCTS, RAW_CARTS))
 
 
 def thumbnail_category_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Measure how often the category in an image's URL is the one that the catalogue gives."""
+    """Measure how often the category in an image's URL is the one that the catalogue gives.
+
+    Products without a catalogue record rely on that rule. Returns a confusion table over the lines
+    of the others: one row per pair of categories, with its lines and products.
+    """
     return coverage.category_agreement(*read_tables(spark, source_dir, RAW_PRODUCTS, RAW_CARTS))
 
 
 def price_filter_impact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show what other price thresholds than 50 would leave with and without product details."""
+    """Show what other price thresholds than 50 would leave with and without product details.
+
+    Returns one row per threshold: the products above it anywhere, and the lines and revenue that
+    they cover and that are lost.
+    """
     return coverage.threshold_impact(*read_tables(spark, source_dir, RAW_PRODUCTS, RAW_CARTS))
 
 
 def cart_total_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the carts whose stated total is not the sum of their lines, or cannot be checked."""
+    """List the cart records whose stated total is not the sum of their lines, to the cent.
+
+    Returns one row per such record. Its `problem` is `incomplete` if a line lacks its quantity or
+    price, `no_total` if the record states none, and otherwise `mismatch`.
+    """
     return conflicts.total_mismatches(read_table(spark, source_dir, RAW_CARTS))
 
 
 def dedup_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show the changes to users and products that are lost by keeping each id's first record."""
+    """Show the changes to users and products that are lost by keeping each id's first record.
+
+    Returns one row per discarded record that is no plain copy, with the fields that it `changed`.
+    """
     return conflicts.discarded_differences(*read_tables(spark, source_dir, RAW_USERS, RAW_PRODUCTS))
 
 
+def cart_amendments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the carts that were delivered again with another buyer, total or lines.
+
+    The trend reports count a cart as it first arrived and the merges as it was last pulled; these
+    carts are why they disagree. Returns one row per cart, with what `changed` and by how much.
+    """
+    return deliveries.amended_carts(read_table(spark, source_dir, RAW_CARTS))
+
+
+def arrival_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measure how many days late raw records arrive, to know when a day's figures are final.
+
+    Returns one row per collection and delay, with the share of records that have arrived by then.
+    """
+    tables = {"users": RAW_USERS, "products": RAW_PRODUCTS, "carts": RAW_CARTS}
+    return deliveries.delays({name: read_table(spark, source_dir, t) for name, t in tables.items()})
+
+
 def cart_price_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find products sold off their list price, and what that did to revenue."""
+    """Find products sold off their list price, and what that did to revenue.
+
+    Returns one row per such product, over its distinct priced lines. Its `revenue_gap` is negative
+    where discounts outweigh surcharges.
+    """
     return conflicts.price_differences(*read_tables(spark, source_dir, CARTS, PRODUCTS))
 
 
 def duplicate_account_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cluster accounts that share a last name and postal code, and a first name or a street."""
+    """Cluster accounts that probably belong to one person or household, whatever their ids.
+
+    Two accounts are linked by the same last name and postal code together with the same first name
+    or street, in any case and padding. Returns one row per linked account, with its cluster.
+    """
     return accounts.account_clusters(read_table(spark, source_dir, USERS))
 
 
 def column_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Profile each column of the base tables: nulls, blanks, distinct values and longest text."""
+    """Profile the base tables after a load: nulls, blanks, distinct values and the longest text.
+
+    Returns one row per column. All counts are exact.
+    """
     cells = (profiles.cells(read_table(spark, source_dir, table), table) for table in BASE_TABLES)
     return profiles.profile(reduce(DataFrame.union, cells))
 
 
 def source_pull_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count failed pulls per collection and day, and those that a retry within a minute made good."""
-    return source_health.pull_report(read_table(spark, source_dir, API_RESPONSES))
+    """Count the pulls that failed, and those of them that a retry made good.
+
+    A failure is recovered if the same URL answered with 200 between 5 and 60 seconds later.
+    Returns one row per collection and UTC day, which is `healthy` if all its failures were.
+    """
+    return source_health.pull_report(read_responses(spark, source_dir))
 
 
 def json_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count the keys and JSON types of the service's records, to catch fields that change."""
-    return source_health.key_census(read_table(spark, source_dir, API_RESPONSES))
+    """Count the keys and JSON types of the service's records, to catch fields that change.
+
+    The parsers turn a renamed or retyped field into nulls without a word; this shows it. Returns
+    one row per collection, key and type: how many records have it or lack the key, and when.
+    """
+    return source_health.key_census(read_responses(spark, source_dir))

@@ -19,7 +19,9 @@ def cells(rows: DataFrame, table: Table) -> DataFrame:
     weightless = rows.sparkSession.range(1).select(F.lit(0).alias("weight"))
     weighted = rows.withColumn("weight", F.lit(1)).unionByName(weightless, allowMissingColumns=True)
     return weighted.select(
-        F.lit(table.name).alias("table_name"), F.inline(F.array(*map(_cell, table.schema))), "weight"
+        F.lit(table.name).alias("table_name"),
+        F.inline(F.array(*map(_cell, table.schema))),
+        "weight",
     )
 
 

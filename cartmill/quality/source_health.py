@@ -27,7 +27,8 @@ def pull_report(responses: DataFrame) -> DataFrame:
     failures = _with_recovery(pulls.where("failed"), successes)
     return (
         failures.unionByName(successes, allowMissingColumns=True)
-        .groupBy(last_url_piece("url").alias("collection"), utc_day("fetched_at").alias("pull_date"))
+        .withColumns({"collection": last_url_piece("url"), "pull_date": utc_day("fetched_at")})
+        .groupBy("collection", "pull_date")
         .agg(
             F.count("*").alias("pulls"),
             F.count_if("failed").alias("failed"),
@@ -64,8 +65,15 @@ def key_census(responses: DataFrame) -> DataFrame:
     return (
         census.dropna(subset="json_key")
         .join(totals, "collection")
-        .withColumn("lacking", F.col("total") - having)
-        .select("collection", "json_key", "json_type", "records", "lacking", "first_seen", "last_seen")
+        .select(
+            "collection",
+            "json_key",
+            "json_type",
+            "records",
+            (F.col("total") - having).alias("lacking"),
+            "first_seen",
+            "last_seen",
+        )
     )
 
 

@@ -1 +1 @@
-"""Better values for the gaps that cleaning leaves: brands, line prices and buyers' details."""
+"""Better values for what cleaning leaves open: brands, prices, buyers' details and spellings."""

@@ -1,28 +1,51 @@
-"""Jobs that fill gaps from other sources."""
+"""Jobs that fill gaps from other sources, and say of each value where it came from."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartmill.repairs import gaps
-from cartmill.schemas import RAW_CARTS, RAW_PRODUCTS, RAW_USERS, USERS
+from cartmill.repairs import gaps, spellings
+from cartmill.schemas import PRODUCTS, RAW_CARTS, RAW_PRODUCTS, RAW_USERS, USERS
 from cartmill.sources.tables import read_tables
 from cartmill.storage.warehouse import Warehouse
 
 
 def recover_untracked_brands(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give products known only from carts a real brand, where their title starts with one."""
+    """Give products known only from carts a real brand, where their title starts with one.
+
+    The longest catalogue brand that makes up the title's first words wins, in any case; without
+    one, the title goes on standing in. Returns one row per product, and whether it was `recovered`.
+    """
     return gaps.brands_from_titles(*read_tables(spark, source_dir, RAW_PRODUCTS, RAW_CARTS))
 
 
 def price_at_cart_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Price the lines that lack a price as the catalogue did when their cart was pulled."""
+    """Price the lines that lack a price as the catalogue did when their cart was pulled.
+
+    A price from after the cart is never used. Returns one row per raw line, with the catalogue
+    price of its moment and the `price_source`: `line`, `catalogue` or `none`.
+    """
     return gaps.prices_at_pull_time(*read_tables(spark, source_dir, RAW_CARTS, RAW_PRODUCTS))
 
 
 def backfill_stub_users(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replace users_table, giving unregistered buyers the details that last season knew of them."""
+    """Replace users_table, giving unregistered buyers the details that last season knew of them.
+
+    Returns the table: one row per user of this season, all of whose details come from one
+    `source`, which is `registry`, `history` or, if neither knows any, `stub`.
+    """
     users = gaps.users_with_history(*read_tables(spark, source_dir, RAW_USERS, RAW_CARTS, USERS))
     return Warehouse.at(spark, output_dir).replace(gaps.BACKFILLED_USERS, users)
+
+
+def spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Map stray spellings of cities and categories to the usual one.
+
+    Reports compare names exactly, so `Luggage` and `luggage` each get a row. Returns one row per
+    spelling that differs from a commoner one only in case or padding, with that `preferred` one.
+    """
+    users, products = read_tables(spark, source_dir, USERS, PRODUCTS)
+    cities = spellings.spelling_counts(users, "city")
+    return spellings.corrections(cities.union(spellings.spelling_counts(products, "category")))

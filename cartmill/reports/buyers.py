@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartmill.functions.money import exact_mean, money_sum, sum_or_zero
+from cartmill.operators.as_of import join_as_of
+from cartmill.operators.dedup import keep_last
 from cartmill.operators.joins import join_lookup
 from cartmill.operators.ordered import count_below
 from cartmill.operators.subtotals import with_subtotals
 from cartmill.reports.facts import buyer_totals, dated_carts, whole_carts
 from cartmill.schemas import INT, MONEY, MONEY_SUM, TEXT
+from cartmill.sources.records import RECENCY, first_deliveries, flat_users
 from cartmill.storage.scratch import materialize
 
 _UNKNOWN = "unknown"
@@ -44,6 +47,24 @@ def spend_by_city(lines: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_city_of_the_time(raw_carts: DataFrame, raw_users: DataFrame) -> DataFrame:
+    """Buyers, carts and sales by the city that the registry last gave when each cart was pulled."""
+    registry = flat_users(raw_users).select("user_id", *RECENCY, "city").dropna(subset="user_id")
+    # In a struct, a record without a city ends the stay in the previous one like any other.
+    homes = registry.withColumn("home", F.struct("city")).drop("city")
+    homes = keep_last(homes, ["user_id", "fetched_at"], "seq")
+    carts = materialize(first_deliveries(raw_carts, "user_id", "total", "fetched_at"))
+    return (
+        join_as_of(carts, homes, key="user_id", time="fetched_at", value="home")
+        .groupBy("home.city")
+        .agg(
+            F.count_distinct("user_id").alias("buyers"),
+            F.count("*").alias("carts"),
+            money_sum("total").alias("sales"),
+        )
+    )
+
+
 def ranked_spend(lines: DataFrame, users: DataFrame) -> DataFrame:
     """Each buyer's totals and rank by spend, which buyers who spent the same share."""
     details = users.select("user_id", "first_name", "city")
@@ -77,7 +98,7 @@ def spend_by_age_and_gender(lines: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def rfm_scores(raw_carts: DataFrame) -> DataFrame:
-    """Each buyer's recency, frequency and spend, scored 1 to 5 by the share of buyers below them."""
+    """Each buyer's recency, frequency and spend, scored by the share of buyers below them."""
     buyers = materialize(
         dated_carts(raw_carts)
         .dropna(subset="user_id")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cartmill.functions.dates import utc_day
 from cartmill.functions.money import line_revenue, money_sum, sum_or_zero
+from cartmill.operators.dedup import distinct_within
 from cartmill.operators.joins import join_lookup
 from cartmill.operators.skew import HotKeys
 from cartmill.schemas import MONEY_SUM
@@ -20,8 +21,7 @@ from cartmill.sources.records import first_deliveries
 def whole_carts(lines: DataFrame) -> DataFrame:
     """One row per cart, with its `user_id`, `value` and `items`."""
     return (
-        lines.dropna(subset="cart_id")
-        .distinct()
+        distinct_within(lines.dropna(subset="cart_id"), "cart_id")
         .groupBy("cart_id")
         .agg(
             F.max("user_id").alias("user_id"),

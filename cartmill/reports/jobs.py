@@ -1,4 +1,9 @@
-"""Jobs that answer one business question each."""
+"""Jobs that answer one business question each. They write no tables.
+
+Those that read carts_table count a repeated line once and a cart's total once. Revenue is quantity
+times price, at the list price where a line has none. Those that read the raw carts count each cart
+as it first arrived, on the UTC day of its pull. Names are compared exactly.
+"""
 
 from __future__ import annotations
 
@@ -10,72 +15,128 @@ from cartmill.sources.tables import read_table, read_tables
 
 
 def season_total_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Total the season's sales, counting each cart once and not once per line."""
+    """Total the season's sales, counting each cart once and not once per line.
+
+    Returns one row, with carts, buyers, sales, items and the mean value of a cart.
+    """
     return buyers.season_totals(read_table(spark, source_dir, CARTS))
 
 
 def purchasing_users_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count the buyers of each city, with what they spent and how many items they bought."""
+    """Count the buyers of each city, with what they spent and how many items they bought.
+
+    Returns one row per city; the buyers of no known city share the row of the null one.
+    """
     return buyers.spend_by_city(*read_tables(spark, source_dir, CARTS, USERS))
 
 
+def sales_by_city_at_cart_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Place each raw cart where its buyer lived at the time, though they may have moved since.
+
+    Returns one row per city. Carts from before their buyer's first registry record, and those of
+    unregistered buyers, share the row of the null one.
+    """
+    return buyers.sales_by_city_of_the_time(*read_tables(spark, source_dir, RAW_CARTS, RAW_USERS))
+
+
 def user_true_spend(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rank buyers by the sum of their carts, which user_summaries' mean does not show."""
+    """Rank buyers by the sum of their carts, which the mean in user_summaries does not show.
+
+    Returns one row per buyer. Rank 1 spent the most, and equal spend shares a rank.
+    """
     return buyers.ranked_spend(*read_tables(spark, source_dir, CARTS, USERS))
 
 
 def sales_by_age_and_gender(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Break buyers, carts and spend down by age band and gender, with all subtotals."""
+    """Break buyers, carts and spend down by decade of age and gender, with all subtotals.
+
+    Missing values and ages outside 1 to 120 are `unknown`. In the result, null stands for all.
+    """
     return buyers.spend_by_age_and_gender(*read_tables(spark, source_dir, CARTS, USERS))
 
 
 def buyer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score each buyer from 1 to 5 for how lately, how often and how much they bought."""
+    """Score each buyer from 1 to 5 for how lately, how often and how much they bought.
+
+    A buyer earns a point for each fifth of all buyers that did strictly worse, so equal values get
+    equal scores. Returns one row per buyer of the raw carts.
+    """
     return buyers.rfm_scores(read_table(spark, source_dir, RAW_CARTS))
 
 
-def top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the ten categories with the most revenue."""
-    return products.best_categories(*read_tables(spark, source_dir, CARTS, PRODUCTS))
+def top_categories(spark: SparkSession, source_dir: str, *, count: int = 10) -> DataFrame:
+    """List the ten categories with the most revenue.
+
+    Returns `count` rows by `place`, each with its share of the revenue of all categories.
+    """
+    return products.best_categories(*read_tables(spark, source_dir, CARTS, PRODUCTS), count)
 
 
 def category_brand_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Roll revenue up from brands to categories to the season, unknown products included."""
+    """Roll revenue up from brands to categories to the season, unknown products included.
+
+    Returns rows at the `level` of a brand, a category and the total. Lines, units and revenue add
+    up from level to level; distinct buyers do not.
+    """
     return products.revenue_by_category_and_brand(*read_tables(spark, source_dir, CARTS, PRODUCTS))
 
 
-def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the three products with the most revenue in each category."""
-    return products.best_products(*read_tables(spark, source_dir, CARTS, PRODUCTS))
+def top_products_per_category(spark: SparkSession, source_dir: str, *, count: int = 3) -> DataFrame:
+    """List the three products with the most revenue in each category.
+
+    Returns `count` rows per category by `place`; of two that earned the same, the lower id leads.
+    """
+    return products.best_products(*read_tables(spark, source_dir, CARTS, PRODUCTS), count)
 
 
 def top_category_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Name the category that earns the most in each city."""
+    """Name the category that earns the most in each city.
+
+    Returns one row per known city, with that category's revenue beside the city's whole revenue.
+    """
     return products.best_category_by_city(*read_tables(spark, source_dir, CARTS, USERS, PRODUCTS))
 
 
 def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Class products as A, B or C: those behind 80% of revenue, the next 15%, and the rest."""
+    """Class products as A, B or C: those behind 80% of revenue, the next 15%, and the rest.
+
+    Returns one row per product that earned anything, with its `place` and the running revenue.
+    """
     return products.abc_classes(*read_tables(spark, source_dir, CARTS, PRODUCTS))
 
 
 def daily_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Track each day's sales, with the sums of the last seven days and of the season so far."""
+    """Track each day's sales, with the sums of the last seven days and of the season so far.
+
+    Returns one row per calendar day from the first cart to the last; idle days show zeros.
+    """
     return trends.daily_sales(read_table(spark, source_dir, RAW_CARTS))
 
 
 def buyer_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Follow each week's first-time buyers through the later weeks of the season."""
+    """Follow each week's first-time buyers through the later weeks of the season.
+
+    Weeks start on Monday. Returns one row per cohort and week in which some of it bought, with the
+    share of the cohort that did.
+    """
     return trends.retention_cohorts(read_table(spark, source_dir, RAW_CARTS))
 
 
 def season_over_season_categories(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compare each category's revenue in the raw carts with that in the warehouse."""
+    """Compare each category's revenue this season, in the raw carts, with that in the warehouse.
+
+    Both seasons use the same categories, this season's where it has them. A raw cart that amends
+    a stored one is not a new sale. Returns one row per category, with its relative `growth`.
+    """
     tables = read_tables(spark, source_dir, CARTS, PRODUCTS, RAW_CARTS, RAW_PRODUCTS)
     return trends.category_growth(*tables)
 
 
 def buyers_won_and_lost(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count each city's buyers who returned from last season, are new, or have stayed away."""
+    """Count each city's buyers who returned from last season, are new, or have stayed away.
+
+    A buyer lives where this season's registry first says, or else where users_table does. Returns
+    one row per city, in which each buyer counts once.
+    """
     tables = read_tables(spark, source_dir, CARTS, USERS, RAW_CARTS, RAW_USERS)
     return trends.buyer_turnover(*tables)

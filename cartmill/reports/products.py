@@ -32,6 +32,7 @@ def best_categories(lines: DataFrame, products: DataFrame, count: int = 10) -> D
             F.count_distinct("cart_id").alias("carts"),
         )
     )
+    total = categories.agg(F.sum("revenue")).scalar()
     order = (F.desc("revenue"), F.asc("category"))
     return (
         categories.orderBy(*order)
@@ -39,7 +40,7 @@ def best_categories(lines: DataFrame, products: DataFrame, count: int = 10) -> D
         .select(
             F.row_number().over(Window.orderBy(*order)).alias("place"),
             *categories.columns,
-            ratio(F.col("revenue"), categories.agg(F.sum("revenue")).scalar()).alias("revenue_share"),
+            ratio(F.col("revenue"), total).alias("revenue_share"),
         )
     )
 

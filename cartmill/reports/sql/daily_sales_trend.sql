@@ -6,7 +6,8 @@ WITH carts AS (
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1
 ),
 calendar AS (
-    SELECT unnest(generate_series(min(pull_date), max(pull_date), INTERVAL 1 DAY))::DATE AS pull_date
+    SELECT unnest(generate_series(min(pull_date), max(pull_date), INTERVAL 1 DAY))::DATE
+        AS pull_date
     FROM carts
 ),
 days AS (

@@ -119,10 +119,12 @@ def buyer_turnover(
         .agg(F.bool_or(~F.col("is_new")).alias("before"), F.bool_or("is_new").alias("now"))
     )
     registered = keep_first(flat_users(raw_users), "user_id", "seq")
+    new_cities = registered.select("user_id", F.col("city").alias("new_city"))
+    old_cities = users.select("user_id", F.col("city").alias("old_city"))
     before, now = F.col("before"), F.col("now")
     return (
-        buyers.join(registered.select("user_id", F.col("city").alias("new_city")), "user_id", "left")
-        .join(users.select("user_id", F.col("city").alias("old_city")), "user_id", "left")
+        buyers.join(new_cities, "user_id", "left")
+        .join(old_cities, "user_id", "left")
         .groupBy(F.coalesce("new_city", "old_city").alias("city"))
         .agg(
             F.count_if(before & now).alias("returning_buyers"),

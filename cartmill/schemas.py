@@ -191,3 +191,4 @@ DERIVED_TABLES = (
     CATEGORY_SALES_SUMMARY,
     CART_DETAILS,
 )
+WAREHOUSE_TABLES = (*BASE_TABLES, *DERIVED_TABLES)

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A task writes accepted and rejected rows side by side, instead of sorting them apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Recording the Python line of every expression triples the time that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _LOCAL_DEFAULTS = {
@@ -22,7 +24,7 @@ _LOCAL_DEFAULTS = {
     "spark.driver.memory": "8g",
     "spark.sql.shuffle.partitions": "8",
 }
-_settings_lock = threading.RLock()
+_setting_locks: dict[str, threading.RLock] = {}
 
 
 def build_session(
@@ -32,15 +34,15 @@ def build_session(
     chosen = dict(_DEFAULTS)
     if master:
         chosen["spark.master"] = master
-        if _is_local_master(master):
+        if _is_in_process(master):
             chosen.update(_LOCAL_DEFAULTS)
     chosen.update(settings or {})
     return SparkSession.builder.appName("cartmill").config(map=chosen).getOrCreate()
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run in this one process, so that they share its disk."""
-    return _is_local_master(spark.sparkContext.master)
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own JVM."""
+    return _is_in_process(spark.sparkContext.master)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -51,26 +53,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-    return spark.range(1).select(nulls).limit(0)
+    nulls = [f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in schema]
+    return spark.range(1).selectExpr(*nulls).limit(0)
 
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside the block, and give the caller's own back afterwards."""
-    with _settings_lock:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        for name, value in settings.items():
+    """Apply SQL settings inside the block, and give the caller's own back afterwards.
+
+    Threads that change the same setting take turns.
+    """
+    with ExitStack() as restore:
+        for name, value in sorted(settings.items()):
+            restore.enter_context(_setting_locks.setdefault(name, threading.RLock()))
+            before = spark.conf.get(name, None)
+            if before is None:
+                restore.callback(spark.conf.unset, name)
+            else:
+                restore.callback(spark.conf.set, name, before)
             spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+        yield
 
 
-def _is_local_master(master: str) -> bool:
+def _is_in_process(master: str) -> bool:
     return master == "local" or master.startswith("local[")

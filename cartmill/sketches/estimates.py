@@ -24,20 +24,26 @@ _HLL_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# Tracking this many keys, a count is off by under 0.04% of all rows. Reporting from 0.45% on thus
+# Tracking this many keys, a count is off by under 0.03% of all rows. Reporting from 0.45% on thus
 # finds every key with 0.5% of the rows and none with under 0.4%.
-_TRACKED_KEYS = 10_000
+_TRACKED_KEYS = 20_000
 _HEAVY_SHARE = 0.0045
-_MOST_HEAVY_KEYS = 256
+# The tasks' sketches are merged in this many groups first, so that no task has to merge them all.
+_TASK_GROUPS = 256
 
 
 def distinct_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's exact lines and estimated buyers and carts; null is a category too."""
     categorized = join_lookup(lines, products.select("product_id", "category"), "product_id")
-    return categorized.groupBy("category").agg(
+    sketches = categorized.groupBy("category", _task_group()).agg(
         F.count("*").alias("lines"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", _HLL_BITS)).alias("approx_buyers"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("cart_id", _HLL_BITS)).alias("approx_carts"),
+        F.hll_sketch_agg("user_id", _HLL_BITS).alias("buyers"),
+        F.hll_sketch_agg("cart_id", _HLL_BITS).alias("carts"),
+    )
+    return sketches.groupBy("category").agg(
+        F.sum("lines").alias("lines"),
+        _distinct_count(F.hll_union_agg("buyers")).alias("approx_buyers"),
+        _distinct_count(F.hll_union_agg("carts")).alias("approx_carts"),
     )
 
 
@@ -57,9 +63,9 @@ def rolling_buyers(sketches: DataFrame) -> DataFrame:
     return sketches.select(
         "pull_date",
         "records",
-        F.hll_sketch_estimate("buyers").alias("buyers_day"),
-        F.hll_sketch_estimate(merged.over(to_date.rangeBetween(-6, 0))).alias("buyers_7_days"),
-        F.hll_sketch_estimate(merged.over(to_date)).alias("buyers_to_date"),
+        _distinct_count(F.col("buyers")).alias("buyers_day"),
+        _distinct_count(merged.over(to_date.rangeBetween(-6, 0))).alias("buyers_7_days"),
+        _distinct_count(merged.over(to_date)).alias("buyers_to_date"),
     )
 
 
@@ -92,22 +98,37 @@ def cart_value_quantiles(lines: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def heavy_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The values that fill half a percent of a column or more, from one pass and no shuffle of rows."""
+    """The values that fill half a percent of a column or more. Only sketches are shuffled."""
 
     def census(column: str) -> Column:
-        frequent = F.call_function(
-            "approx_top_k", F.col(column), F.lit(_MOST_HEAVY_KEYS), F.lit(_TRACKED_KEYS)
-        )
+        size = F.lit(_TRACKED_KEYS)
         return F.struct(
             F.lit(column).alias("column_name"),
-            frequent.alias("frequent"),
-            F.count(column).alias("total_lines"),
+            F.call_function("approx_top_k", F.col(column), size, size).alias("frequent"),
+            F.count(column).alias("lines"),
         )
 
+    sketches = rows.groupBy(_task_group()).agg(F.array(*map(census, columns)).alias("columns"))
+    total = F.sum("lines").over(Window.partitionBy("column_name"))
     return (
-        rows.agg(F.array(*map(census, columns)).alias("columns"))
-        .select(F.inline("columns"))
-        .select("column_name", F.inline("frequent").alias("key_value", "approx_lines"), "total_lines")
+        sketches.select(F.inline("columns"))
+        .withColumn("total_lines", total)
+        .select("column_name", "total_lines", F.inline("frequent").alias("key_value", "lines"))
         .dropna(subset="key_value")
+        .groupBy("column_name", "key_value")
+        .agg(F.sum("lines").alias("approx_lines"), F.max("total_lines").alias("total_lines"))
         .where(F.col("approx_lines") >= F.col("total_lines") * _HEAVY_SHARE)
     )
+
+
+def _task_group() -> Column:
+    return (F.spark_partition_id() % _TASK_GROUPS).alias("task_group")
+
+
+def _distinct_count(sketch: Column) -> Column:
+    """A sketch's estimate, which depends on the set of values alone.
+
+    A sketch that was never merged also reckons with the order in which it saw them. Merging it with
+    itself forgets that, so repeating or repartitioning the rows cannot change the estimate.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -11,33 +11,52 @@ from cartmill.storage.warehouse import Warehouse
 
 
 def approx_buyers_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate each category's distinct buyers and carts, to within 5%."""
+    """Estimate each category's distinct buyers and carts, to within 5%, in 32 KB per category.
+
+    Returns one row per category; lines without one share the row of the null category.
+    """
     return estimates.distinct_by_category(*read_tables(spark, source_dir, CARTS, PRODUCTS))
 
 
 def approx_rolling_buyers(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a small sketch of each day's buyers, and estimate longer periods from those alone."""
+    """Store a small sketch of each day's buyers, and estimate longer periods from those alone.
+
+    Returns one row per UTC day with carts: its distinct buyers, those of the last seven days and
+    those of the season so far, each to within 5%.
+    """
     sketches = estimates.daily_buyer_sketches(read_table(spark, source_dir, RAW_CARTS))
     stored = Warehouse.at(spark, output_dir).replace(estimates.DAILY_BUYERS, sketches)
     return estimates.rolling_buyers(stored)
 
 
 def approx_cart_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate each city's median, 90th and 99th percentile of cart value."""
+    """Estimate each city's median, 90th and 99th percentile of cart value.
+
+    A few huge carts distort a mean but not these. Returns one row per city; each estimate is the
+    value of a real cart whose rank is within 1% of the exact one.
+    """
     return estimates.cart_value_quantiles(*read_tables(spark, source_dir, CARTS, USERS))
 
 
 def approx_heavy_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find the users and products on at least half a percent of all lines: best sellers and skew."""
+    """Find the users and products on at least half a percent of all lines: best sellers and skew.
+
+    Returns one row per such id, and none for an id under 0.4%. Its count of lines is off by less
+    than 0.1% of all lines.
+    """
     return estimates.heavy_keys(read_table(spark, source_dir, CARTS), ["user_id", "product_id"])
 
 
 def sample_carts_by_city(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, seed: int = 0
 ) -> DataFrame:
-    """Draw a repeatable, weighted tenth of every city's carts, and store all their lines."""
+    """Draw a repeatable tenth of every city's carts, and store all their lines for analysts.
+
+    The tenth is rounded up, so even the smallest city is in sampled_cart_lines. Returns one row
+    per drawn cart, with the `weight` that scales the sample back up to its city.
+    """
     lines, users = read_tables(spark, source_dir, CARTS, USERS)
     warehouse = Warehouse.at(spark, output_dir)
     sample = sampling.draw_by_city(estimates.carts_with_city(lines, users), seed)

@@ -62,7 +62,8 @@ def cart_lines(
     explode = F.posexplode_outer if keep_empty else F.posexplode
     carts = raw_carts.withColumnsRenamed({"id": "cart_id", "total": "total_cart_value"})
     cart_columns = [name for name in carts.columns if name != "products"]
-    return carts.select(*cart_columns, explode(line_items(fields)).alias("line_pos", "line")).select(
+    lines = carts.select(*cart_columns, explode(line_items(fields)).alias("line_pos", "line"))
+    return lines.select(
         *cart_columns,
         "line_pos",
         F.col("line.id").alias("product_id"),

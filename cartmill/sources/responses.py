@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from cartmill.functions.json_values import member, typed, unpack, with_document
-from cartmill.functions.text import file_stem, last_url_piece
+from cartmill.functions.text import last_url_piece
 from cartmill.operators.constraints import REJECT_REASON
 from cartmill.schemas import CART_LINE, ID, INSTANT, INT, MONEY, TEXT, Table, record
 
 HTTP_OK = 200
+_PLACE = record(response_id=ID, record_pos=INT, fetched_at=INSTANT)
+# What the quarantine keeps of an unusable response.
+_EVIDENCE = ("url", "body")
 
 
 @dataclass(frozen=True)
@@ -27,8 +30,7 @@ class Collection:
     @property
     def parsed(self) -> Table:
         """The collection's records under their raw names, located by response and position."""
-        place = record(response_id=ID, record_pos=INT, fetched_at=INSTANT)
-        schema = StructType([*place, *self.raw_schema])
+        schema = StructType([*_PLACE, *self.raw_schema])
         return Table(f"parsed_{self.name}", schema, key=("response_id", "record_pos"))
 
 
@@ -99,40 +101,25 @@ def parse_records(responses: DataFrame, collection: Collection) -> DataFrame:
         "records", unpack(F.col("content"), ArrayType(collection.json_schema))
     )
     reason = F.coalesce("fault", F.when(F.isnull("records"), "wrong_envelope"))
-    rows = envelopes.select(
+    # A good body is let go before its records are exploded, or it would be copied onto each.
+    judged = envelopes.withColumns(
+        {REJECT_REASON: reason, **{n: F.when(reason.isNotNull(), F.col(n)) for n in _EVIDENCE}}
+    )
+    rows = judged.select(
         "response_id",
         "fetched_at",
-        reason.alias(REJECT_REASON),
-        *(F.when(reason.isNotNull(), F.col(name)).alias(name) for name in ("url", "body")),
+        REJECT_REASON,
+        *_EVIDENCE,
         F.posexplode_outer("records").alias("record_pos", "record"),
-    ).where(F.col("record_pos").isNotNull() | F.col(REJECT_REASON).isNotNull())
+    ).where(F.isnotnull("record_pos") | F.isnotnull(REJECT_REASON))
     values = (
         typed(F.col("record")[key.name], key.dataType).cast(column.dataType).alias(column.name)
         for key, column in zip(collection.json_schema, collection.raw_schema, strict=True)
     )
-    return rows.select(
-        "response_id", "record_pos", "fetched_at", *values, REJECT_REASON, "url", "body"
-    )
+    return rows.select(*_PLACE.fieldNames(), *values, REJECT_REASON, *_EVIDENCE)
 
 
 def in_arrival_order(parsed: DataFrame) -> DataFrame:
     """Parsed records as a raw collection, whose `seq` is the response and the position in it."""
     place = ("response_id", "record_pos")
     return parsed.withColumn("seq", F.struct(*place)).drop(*place)
-
-
-def read_envelope_files(spark: SparkSession, path: str) -> DataFrame:
-    """Saved envelopes, one per file such as `raw/users.json`, as successful responses.
-
-    The file's name gives the collection, and its modification time the order of arrival.
-    """
-    files = spark.read.text(path, wholetext=True)
-    saved_at = F.col("_metadata.file_modification_time")
-    tie_break = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(1_000_000))
-    return files.select(
-        (F.unix_millis(saved_at) * 1_000_000 + tie_break).alias("response_id"),
-        F.concat(F.lit("/"), file_stem("_metadata.file_name")).alias("url"),
-        saved_at.alias("fetched_at"),
-        F.lit(HTTP_OK).alias("status_code"),
-        F.col("value").alias("body"),
-    )

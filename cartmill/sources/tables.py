@@ -5,13 +5,19 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from cartmill.errors import SchemaError
-from cartmill.schemas import Table
+from cartmill.functions.text import file_stem
+from cartmill.schemas import API_RESPONSES, Table
+from cartmill.sources.responses import HTTP_OK
 from cartmill.storage.folders import Folder
 from cartmill.storage.warehouse import Warehouse
 
+# Files saved in the same millisecond are told apart by a hash of their path, up to this.
+_FILES_PER_MILLISECOND = 1_000_000
+
 
 def read_table(spark: SparkSession, source_dir: str, table: Table) -> DataFrame:
     """Read `<source_dir>/<name>.parquet`, or the table of that name that a job published there.
@@ -22,14 +28,25 @@ def read_table(spark: SparkSession, source_dir: str, table: Table) -> DataFrame:
     files = parquet_files(folder, table)
     if not files.exists():
         return Warehouse(folder).read(table)
-    require_columns(spark.read.parquet(files.path).schema, table)
-    return spark.read.schema(table.schema).parquet(files.path).select(table.columns)
+    as_stored = spark.read.parquet(files.pattern)
+    if as_stored.schema == table.schema:
+        return as_stored
+    require_columns(as_stored.schema, table)
+    return spark.read.schema(table.schema).parquet(files.pattern).select(table.columns)
 
 
 def read_tables(spark: SparkSession, source_dir: str, *tables: Table) -> list[DataFrame]:
     return [read_table(spark, source_dir, table) for table in tables]
 
 
+def read_responses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The table `api_responses` or, if there is none, the envelopes saved in `<source_dir>/raw`."""
+    folder = Folder(spark, source_dir)
+    if not parquet_files(folder, API_RESPONSES).exists() and (folder / "raw").exists():
+        return _read_envelope_files(folder / "raw")
+    return read_table(spark, source_dir, API_RESPONSES)
+
+
 def parquet_files(folder: Folder, table: Table) -> Folder:
     """The Parquet file, or folder of Parquet files, that holds an input table."""
     return folder / f"{table.name}.parquet"
@@ -43,6 +60,22 @@ def require_columns(found: StructType, table: Table) -> None:
         raise SchemaError(f"{table.name} lacks the columns {', '.join(missing)}")
 
 
+def _read_envelope_files(folder: Folder) -> DataFrame:
+    """One successful response per file, such as `users.json` or `carts.page-2.json`.
+
+    The file's name gives the collection, and the time of saving the order of arrival.
+    """
+    saved_at = F.col("_metadata.file_modification_time")
+    tie_break = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(_FILES_PER_MILLISECOND))
+    return folder.spark.read.text(folder.pattern, wholetext=True).select(
+        (F.unix_millis(saved_at) * _FILES_PER_MILLISECOND + tie_break).alias("response_id"),
+        F.concat(F.lit("/"), file_stem("_metadata.file_name")).alias("url"),
+        saved_at.alias("fetched_at"),
+        F.lit(HTTP_OK).alias("status_code"),
+        F.col("value").alias("body"),
+    )
+
+
 def _leaf_paths(kind: DataType, path: str = "") -> Iterator[str]:
     if isinstance(kind, StructType):
         for field in kind:

@@ -41,4 +41,4 @@ def read_csv(folder: Folder, schema: StructType, *, keep_empty_text: bool = Fals
     if keep_empty_text:
         # Unquoted empty fields are always null; with this mark no text is taken for null too.
         options["nullValue"] = uuid.uuid4().hex
-    return folder.spark.read.schema(schema).options(**options).csv(folder.path)
+    return folder.spark.read.schema(schema).options(**options).csv(folder.pattern)

@@ -1,13 +1,13 @@
-"""Listing, renaming and small marker files on any file system that Spark can write to."""
+"""Listing, renaming and marker files on any file system that Spark can write to."""
 
 from __future__ import annotations
 
-import json
 import re
 import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -27,31 +27,46 @@ class Folder:
 
     @property
     def pattern(self) -> str:
-        """The path for readers, which take characters such as `?` and `[` for wildcards."""
+        """The path for Spark's readers, which take characters such as `?` and `[` for wildcards."""
         return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
 
+    @property
+    def path_without_scheme(self) -> str:
+        return self._hadoop_path.toUri().getPath()
+
     def exists(self) -> bool:
-        file_system, path = self.hadoop_path()
-        return file_system.exists(path)
+        return self._file_system.exists(self._hadoop_path)
 
     def is_file(self) -> bool:
-        file_system, path = self.hadoop_path()
-        return file_system.isFile(path)
+        return self._file_system.isFile(self._hadoop_path)
 
     def names(self) -> list[str]:
         """The sorted names of the entries, without hidden ones; none if the folder is missing."""
-        file_system, path = self.hadoop_path()
-        if not file_system.exists(path):
+        if not self.exists():
             return []
-        names = (status.getPath().getName() for status in file_system.listStatus(path))
+        entries = self._file_system.listStatus(self._hadoop_path)
+        names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._file_system.mkdirs(self._hadoop_path)
+
+    def mark(self, name: str) -> None:
+        """Create an empty file in the folder. That is atomic even on an object store."""
+        self._file_system.create((self / name)._hadoop_path, False).close()
+
+    def new_temporary(self, prefix: str) -> Folder:
+        """An entry under a new, random name. What is put there goes when the application ends."""
+        temporary = self / f"{prefix}-{uuid.uuid4().hex}"
+        temporary.create()
+        self._file_system.deleteOnExit(temporary._hadoop_path)
+        return temporary
+
     def move_to(self, target: Folder) -> None:
         """Rename this entry to `target`, which must not exist."""
-        file_system, path = self.hadoop_path()
-        _, target_path = target.hadoop_path()
-        file_system.mkdirs(target_path.getParent())
-        if file_system.exists(target_path) or not file_system.rename(path, target_path):
+        self._file_system.mkdirs(target._hadoop_path.getParent())
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise StorageError(f"cannot move {self.path} to {target.path}")
 
     @contextmanager
@@ -64,31 +79,16 @@ class Folder:
         stamp = f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
         staged = self / "_staging" / stamp
         yield staged
+        present = set(self.names())
         for name in staged.names():
-            if (self / name).exists():
+            if name in present:
                 (self / name).move_to(self / "_replaced" / stamp / name)
             (staged / name).move_to(self / name)
 
-    def create_json(self, name: str, content: Any) -> None:
-        """Create a small JSON file that appears whole or not at all; fail if it exists."""
-        draft = self / f"_{uuid.uuid4().hex}"
-        file_system, path = draft.hadoop_path()
-        stream = file_system.create(path, False)
-        try:
-            stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
-        draft.move_to(self / name)
-
-    def read_json(self, name: str) -> Any:
-        file_system, path = (self / name).hadoop_path()
-        stream = file_system.open(path)
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
-
-    def hadoop_path(self) -> tuple[Any, Any]:
-        """The Hadoop file system and path of this entry."""
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    @cached_property
+    def _hadoop_path(self) -> Any:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self) -> Any:
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -4,34 +4,27 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartmill.errors import StorageError
-from cartmill.session import is_local
 from cartmill.storage.folders import Folder
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
-    """A new folder inside the shared one that `spark.checkpoint.dir` names."""
-    return Folder(spark, _shared_path(spark)) / f"cartmill-{uuid.uuid4().hex}"
-
-
 def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
-    """Where a job writes: `output_dir`, or a new scratch folder for a trial run without one."""
-    return scratch_folder(spark) if output_dir is None else Folder(spark, output_dir)
+    """Where a job writes: `output_dir`, or for a trial run a new folder in the shared one."""
+    if output_dir is None:
+        return Folder(spark, _shared_path(spark)) / f"cartmill-trial-{uuid.uuid4().hex}"
+    return Folder(spark, output_dir)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a scratch table: lineage is cut and their real size known.
-
-    The table's folder is made here, under a new name, and goes when the application ends.
-    """
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder.path)
-    file_system, own_path = folder.hadoop_path()
-    file_system.deleteOnExit(own_path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    """Compute the rows once into a scratch table: lineage is cut and their real size is known."""
+    spark = rows.sparkSession
+    table = _scratch_space(spark, _shared_path(spark)) / uuid.uuid4().hex
+    rows.write.parquet(table.path)
+    return spark.read.schema(rows.schema).parquet(table.pattern)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -42,12 +35,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@cache
+def _scratch_space(spark: SparkSession, shared_path: str) -> Folder:
+    """The session's own folder for scratch tables, which is made here and goes with it."""
+    return Folder(spark, shared_path).new_temporary("cartmill-scratch")
+
+
 def _shared_path(spark: SparkSession) -> str:
+    """The folder that `spark.checkpoint.dir` names; a temporary one will do on a single machine."""
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if path:
         return path
-    if not is_local(spark):
+    if not context.master.startswith("local"):
         raise StorageError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cartmill-"))
     return context.getCheckpointDir()

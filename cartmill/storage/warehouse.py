@@ -1,16 +1,19 @@
-"""Parquet tables whose changes are published whole or not at all.
+"""Parquet tables that are written, checked, and only then published.
 
-Every write goes to a new folder, is checked there, and only then becomes part of the table,
-through one small commit file that lists the table's folders. Readers follow the latest commit, so
-they never see a half-written table, and a failed job leaves the previous version in place.
+    users_table/0000000002-whole-3f2a9c1d/rejected=false/    the rows of one write
+    users_table/0000000002-whole-3f2a9c1d/rejected=true/     its quarantine
+    users_table/_published/0000000002-whole-3f2a9c1d         an empty marker, created last
+
+A write counts only once it has its marker. So readers never see half a table, a failed job leaves
+the previous version in place, and no folder has to be renamed or deleted.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,40 +21,40 @@ from pyspark.sql.types import StructType
 
 from cartmill.errors import BadDataError, StorageError
 from cartmill.operators.constraints import REJECT_REASON, KeyCheck, check_key
-from cartmill.operators.joins import join_lookup
-from cartmill.operators.skew import HotKeys
-from cartmill.schemas import COUNT, FLAG, TEXT, Table
+from cartmill.schemas import TEXT, Table
 from cartmill.session import no_rows
 from cartmill.storage.folders import Folder
 from cartmill.storage.scratch import output_folder
 
 log = logging.getLogger(__name__)
 
-DELETED = "_deleted"
-_PATCH_VERSION = "_patch_version"
-_MAX_PATCHES = 50
+_MARKERS = "_published"
+_ACCEPTED, _REJECTED = "rejected=false", "rejected=true"
 
 
-@dataclass(frozen=True)
-class Commit:
-    """One version of a table. Rows in `patches` replace all older rows with their key.
+class _Write(NamedTuple):
+    """A folder that holds the whole table, or rows to add to the writes before it."""
 
-    `progress` says how much of its input the writer had taken in, such as a stream's batch
-    number. As it is published with the rows, a writer that resumes can tell what to skip.
-    """
+    version: int
+    is_whole: bool
+    name: str
 
-    version: int = 0
-    base: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
-    rejected: list[str] = field(default_factory=list)
-    progress: int | None = None
+    @classmethod
+    def new(cls, version: int, is_whole: bool) -> _Write:
+        kind = "whole" if is_whole else "added"
+        return cls(version, is_whole, f"{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
+
+    @classmethod
+    def named(cls, name: str) -> _Write:
+        version, kind, _ = name.split("-")
+        return cls(int(version), kind == "whole", name)
 
 
 class Warehouse:
     """The tables under one folder. Each table has one writer at a time.
 
     Rows given to `replace` or `append` may carry a `reject_reason`. Those that have one go to the
-    table's quarantine, in the same pass and the same commit as the others go to the table.
+    table's quarantine, in the same pass as the others go to the table.
     """
 
     def __init__(self, folder: Folder):
@@ -60,46 +63,43 @@ class Warehouse:
 
     @classmethod
     def at(cls, spark: SparkSession, output_dir: str | None) -> Warehouse:
+        """The warehouse in `output_dir`, or a new one for a trial run."""
         return cls(output_folder(spark, output_dir))
 
-    def latest(self, table: Table) -> Commit:
-        """The table's current commit; its version is 0 if nothing was published yet."""
-        names = self._commits(table).names()
-        return Commit(**self._commits(table).read_json(names[-1])) if names else Commit()
+    def versions(self, table: Table) -> list[int]:
+        """The versions that make up the table: its last replacement, then what was appended."""
+        return [write.version for write in self._current_writes(table)]
+
+    def version(self, table: Table) -> int:
+        """The table's latest version; 0 if nothing was published yet."""
+        return max(self.versions(table), default=0)
 
     def has(self, table: Table) -> bool:
-        return bool(self._commits(table).names())
+        return self.version(table) > 0
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows."""
-        return self._live_rows(table, self._published(table))
+        writes = self._current_writes(table)
+        if not writes:
+            raise StorageError(f"there is no table {table.name} in {self.folder.path}")
+        return self._scan(table, writes)
 
-    def read_keys(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The current rows whose key is among `keys`; none if there is no table yet."""
-        return self._live_rows(table, self.latest(table), keys)
+    def read_versions(self, table: Table, versions: Collection[int]) -> DataFrame:
+        """The rows that some of the table's `versions` hold."""
+        return self._scan(table, [w for w in self._current_writes(table) if w.version in versions])
 
     def rejected(self, table: Table) -> DataFrame:
-        """The table's quarantine: rows that were kept out of it, each with the reason."""
-        folders = self._published(table).rejected
-        if not folders:
+        """The table's quarantine: the rows that were kept out of it, each with the reason."""
+        folders = (self._place(table, write) / _REJECTED for write in self._current_writes(table))
+        paths = [folder.pattern for folder in folders if folder.exists()]
+        if not paths:
             return no_rows(self.spark, table.extended(**{REJECT_REASON: TEXT}).schema)
-        return self.spark.read.parquet(*self._paths(table, folders))
-
-    def changes_since(self, table: Table, version: int) -> tuple[DataFrame, DataFrame]:
-        """The rows that left the table since `version`, and those that took their place."""
-        new = self.latest(table)
-        old = Commit(**self._commits(table).read_json(_file_name(version))) if version else Commit()
-        if old.base != new.base:
-            return self._live_rows(table, old), self._live_rows(table, new)
-        added = Commit(patches=new.patches[len(old.patches) :])
-        keys = self._scan(table, added.patches).select(*table.key).distinct()
-        return self._live_rows(table, old, keys), self._live_rows(table, added)
-
-    def unused_folders(self, table: Table) -> list[str]:
-        """The paths that earlier versions and failed writes left behind, for retention rules."""
-        commit = self.latest(table)
-        used = {name.split("/")[0] for name in (*commit.base, *commit.patches, *commit.rejected)}
-        return self._paths(table, sorted(set((self.folder / table.name).names()) - used))
+        return self.spark.read.parquet(*paths)
+
+    def create_views(self, tables: Iterable[Table]) -> None:
+        """Let the session's SQL use those of the tables that exist, as they stand now."""
+        for table in filter(self.has, tables):
+            self.read(table).createOrReplaceTempView(table.name)
 
     def replace(
         self,
@@ -108,105 +108,62 @@ class Warehouse:
         *,
         strict: bool = False,
         key_check: KeyCheck | None = None,
+        version: int | None = None,
     ) -> DataFrame:
-        """Make `rows` the whole table and return it as stored.
+        """Make `rows` the whole table, as `version` or the next one, and return it as stored.
 
         Nothing is published if `strict` is set and a row is rejected, or if `key_check` is
         "fail" and the key is null or repeated.
         """
-        version = self.latest(table).version + 1
-        accepted, rejected = self._stage(table, rows, version)
-        if strict and rejected:
-            (where,) = self._paths(table, rejected)
-            raise BadDataError(f"{table.name} is not published: see the rejected rows in {where}")
-        stored = self._scan(table, accepted).select(table.columns)
+        write = _Write.new(version or self.version(table) + 1, is_whole=True)
+        self._write(table, write, rows, strict)
+        stored = self._scan(table, [write])
         if key_check:
             check_key(stored, table, key_check)
-        self._publish(table, Commit(version, accepted, rejected=rejected))
+        self._markers(table).mark(write.name)
         return stored
 
-    def append(self, table: Table, rows: DataFrame, progress: int | None = None) -> None:
-        """Add `rows` to the table."""
-        last = self.latest(table)
-        accepted, rejected = self._stage(table, rows, last.version + 1)
-        base, rejected = last.base + accepted, last.rejected + rejected
-        self._publish(table, Commit(last.version + 1, base, last.patches, rejected, progress))
-
-    def upsert(self, table: Table, rows: DataFrame, progress: int | None = None) -> None:
-        """Let `rows`, whose keys must not be null, replace all stored rows with the same key.
+    def append(self, table: Table, rows: DataFrame, version: int) -> None:
+        """Add `rows` as `version`, unless the table has it; a writer may safely repeat itself."""
+        if version > self.version(table):
+            write = _Write.new(version, is_whole=False)
+            self._write(table, write, rows, strict=False)
+            self._markers(table).mark(write.name)
 
-        A row whose `_deleted` column is true only removes. Just the given rows are written;
-        every so many upserts, the table is rewritten without the rows that they replaced.
-        """
-        last = self.latest(table)
-        version = last.version + 1
-        stamped = rows.withColumn(_PATCH_VERSION, F.lit(version).cast(COUNT))
-        written, _ = self._stage(table, stamped, version)
-        base, patches = (last.base, last.patches + written) if last.base else (written, [])
-        if len(patches) > _MAX_PATCHES:
-            merged = self._live_rows(table, Commit(version, base, patches))
-            base, patches = self._stage(table, merged, version)[0], []
-        self._publish(table, Commit(version, base, patches, last.rejected, progress))
-
-    def _stage(self, table: Table, rows: DataFrame, version: int) -> tuple[list[str], list[str]]:
-        """Write rows without publishing them; name the folders of accepted and rejected ones."""
-        name = f"v{version}-{uuid.uuid4().hex[:12]}"
-        folder = self.folder / table.name / name
-        typed = conform(rows, table)
+    def _write(self, table: Table, write: _Write, rows: DataFrame, strict: bool) -> None:
+        place, typed = self._place(table, write), conform(rows, table)
         if REJECT_REASON not in typed.columns:
-            typed.write.parquet(folder.path)
-            return [name], []
+            typed.write.parquet((place / _ACCEPTED).path)
+            return
 
         sorted_out = typed.withColumn("rejected", F.isnotnull(REJECT_REASON))
-        sorted_out.write.parquet(folder.path, partitionBy="rejected")
-        parts = folder.names()
-        if "rejected=true" in parts:
-            log.warning("%s: rejected rows are in %s/rejected=true", table.name, folder.path)
-        return (
-            [f"{name}/{part}" for part in parts if part == "rejected=false"],
-            [f"{name}/{part}" for part in parts if part == "rejected=true"],
-        )
-
-    def _live_rows(self, table: Table, commit: Commit, keys: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(table, commit.base + commit.patches)
-        hot_keys = HotKeys(rows, table.key)
-        if keys is not None:
-            rows = join_lookup(rows, keys, hot_keys, "left_semi")
-        if commit.patches:
-            patches = self._scan(table, commit.patches)
-            newest = patches.groupBy(*table.key).agg(F.max(_PATCH_VERSION).alias("_newest"))
-            is_current = F.isnull("_newest") | (F.col(_PATCH_VERSION) == F.col("_newest"))
-            rows = join_lookup(rows, newest, hot_keys).where(is_current)
-        return rows.where(~F.col(DELETED).eqNullSafe(True)).select(table.columns)
-
-    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        schema = table.extended(**{_PATCH_VERSION: COUNT, DELETED: FLAG}).schema
-        if not folders:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*self._paths(table, folders))
-
-    def _published(self, table: Table) -> Commit:
-        commit = self.latest(table)
-        if not commit.version:
-            raise StorageError(f"there is no table {table.name} in {self.folder.path}")
-        return commit
+        sorted_out.write.parquet(place.path, partitionBy="rejected")
+        (place / _ACCEPTED).create()
+        if (quarantine := place / _REJECTED).exists():
+            if strict:
+                raise BadDataError(f"{table.name} is not published: see {quarantine.path}")
+            log.warning("%s: rejected rows are in %s", table.name, quarantine.path)
 
-    def _publish(self, table: Table, commit: Commit) -> None:
-        self._commits(table).create_json(_file_name(commit.version), asdict(commit))
+    def _scan(self, table: Table, writes: Sequence[_Write]) -> DataFrame:
+        if not writes:
+            return no_rows(self.spark, table.schema)
+        paths = ((self._place(table, write) / _ACCEPTED).pattern for write in writes)
+        return self.spark.read.schema(table.schema).parquet(*paths)
 
-    def _commits(self, table: Table) -> Folder:
-        return self.folder / table.name / "_commits"
+    def _current_writes(self, table: Table) -> list[_Write]:
+        writes = sorted(map(_Write.named, self._markers(table).names()))
+        last_whole = max((i for i, write in enumerate(writes) if write.is_whole), default=0)
+        return writes[last_whole:]
 
-    def _paths(self, table: Table, folders: Sequence[str]) -> list[str]:
-        return [(self.folder / table.name / name).path for name in folders]
+    def _place(self, table: Table, write: _Write) -> Folder:
+        return self.folder / table.name / write.name
+
+    def _markers(self, table: Table) -> Folder:
+        return self.folder / table.name / _MARKERS
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
-    """Cast the table's columns to their declared types; a value that overflows is an error."""
+    """Put the table's columns first, in their declared types; an overflow is an error."""
     others = [column for column in rows.schema if column.name not in table.columns]
     ordered = rows.select(*table.columns, *(column.name for column in others))
     return ordered.to(StructType([*table.schema, *others]))
-
-
-def _file_name(version: int) -> str:
-    return f"{version:012d}.json"

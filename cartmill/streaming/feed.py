@@ -1,4 +1,8 @@
-"""Streams from a folder of arriving files into warehouse tables, exactly once."""
+"""Streams from a folder of arriving files into warehouse tables, exactly once.
+
+Spark replays a batch that it had not finished when a stream stopped. Batch `n` is therefore stored
+as version `n + 1` of its table, and a version that the table has already is not stored again.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +11,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartmill.incremental.totals import TotalledTable
+from cartmill.incremental.upserts import KeyedTable
 from cartmill.schemas import Table
-from cartmill.session import no_rows, session_settings
+from cartmill.session import session_settings
 from cartmill.sources.tables import parquet_files
 from cartmill.storage.folders import Folder
 from cartmill.storage.warehouse import Warehouse
 
+Transform = Callable[[DataFrame], DataFrame]
+WriteVersion = Callable[[DataFrame, int], None]
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # State grows with the number of carts, so unless the session says otherwise it is not on the heap.
 _STATE_ON_DISK = {
@@ -38,7 +47,7 @@ class Feed:
     """Reads tables in `source_dir` as streams, and keeps tables in `output_dir` current.
 
     A stream's checkpoint lies in the folder of the table that it feeds, so running a job again
-    with the same `output_dir` resumes it.
+    with the same `output_dir` resumes it. Each way of feeding returns once the stream has stopped.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, output_dir: str | None, pace: Pace):
@@ -50,60 +59,53 @@ class Feed:
         """The table's Parquet files as a stream with its declared schema."""
         files = parquet_files(self.source, table)
         # The file source wants a folder or a pattern, so a single file is named by a pattern.
-        path = f"{self.source.pattern}/{{{table.name}}}.parquet" if files.is_file() else files.path
+        single_file = f"{self.source.pattern}/{{{table.name}}}.parquet"
         reader = self.source.spark.readStream.schema(table.schema)
-        return reader.option("maxFilesPerTrigger", self.pace.files_per_batch).parquet(path)
+        reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
+        return reader.parquet(single_file if files.is_file() else files.pattern)
 
-    def append(self, table: Table, stream: DataFrame, rows: Callable[[DataFrame], DataFrame]) -> None:
-        """Add the `rows` that each batch of a stateless stream gives to the table."""
+    def append(self, table: Table, stream: DataFrame, rows: Transform) -> DataFrame:
+        """Add to the table the `rows` that each batch of a stateless stream gives."""
         self.once_per_batch(
-            table, stream, lambda batch, number: self.warehouse.append(table, rows(batch), number)
+            table, stream, lambda batch, version: self.warehouse.append(table, rows(batch), version)
         )
-
-    def once_per_batch(
-        self, table: Table, stream: DataFrame, write: Callable[[DataFrame, int], None]
-    ) -> None:
-        """Call `write` for each batch that the table lacks; it commits the batch's number last."""
-
-        def write_if_new(batch: DataFrame, number: int) -> None:
-            if not self.has_batch(table, number):
-                write(batch, number)
-
-        self._run(table, stream, "append", write_if_new)
-
-    def upsert(self, table: Table, aggregate: DataFrame, then: Callable[[], None] | None = None) -> None:
-        """Store the rows of a streaming aggregate as they change, and `then` whatever follows.
-
-        A replayed batch stores the same rows under the same keys, so it need not be skipped.
-        """
-
-        def write(changed: DataFrame, number: int) -> None:
-            self.warehouse.upsert(table, changed.select(table.columns), number)
-            if then:
-                then()
-
-        self._run(table, aggregate, "update", write)
-
-    def has_batch(self, table: Table, number: int) -> bool:
-        progress = self.warehouse.latest(table).progress
-        return progress is not None and progress >= number
-
-    def stored(self, table: Table) -> DataFrame:
-        """The table as it stands; empty if nothing has arrived yet."""
-        if self.warehouse.has(table):
-            return self.warehouse.read(table)
-        return no_rows(self.warehouse.spark, table.schema)
-
-    def _run(
-        self, table: Table, stream: DataFrame, mode: str, write: Callable[[DataFrame, int], None]
-    ) -> None:
-        checkpoint = self.warehouse.folder / table.name / "_checkpoint"
-        writer = stream.writeStream.outputMode(mode).foreachBatch(write)
+        return self.appended(table)
+
+    def upsert(self, table: Table, aggregate: DataFrame) -> DataFrame:
+        """Store the rows of a streaming aggregate as they change."""
+        stored = KeyedTable(self.warehouse, table)
+        self._run(table, aggregate, "update", _once(stored.upsert, lambda: stored.version))
+        return stored.read()
+
+    def total(
+        self, details: Table, aggregate: DataFrame, totals: Table, tally: Transform
+    ) -> DataFrame:
+        """Store the rows of a streaming aggregate, and keep their `tally` current in `totals`."""
+        stored = TotalledTable(
+            KeyedTable(self.warehouse, details), KeyedTable(self.warehouse, totals), tally
+        )
+        stored.catch_up()
+        write = _once(stored.upsert, lambda: stored.details.version)
+        self._run(details, aggregate, "update", write)
+        return stored.totals.read()
+
+    def once_per_batch(self, table: Table, stream: DataFrame, write: WriteVersion) -> None:
+        """Call `write` for each batch whose version the table lacks; it writes that table last."""
+        self._run(table, stream, "append", _once(write, lambda: self.warehouse.version(table)))
+
+    def appended(self, table: Table) -> DataFrame:
+        """All that was appended to the table; nothing if no batch has arrived yet."""
+        return self.warehouse.read_versions(table, self.warehouse.versions(table))
+
+    def _run(self, table: Table, stream: DataFrame, mode: str, write: WriteVersion) -> None:
+        writer = stream.writeStream.outputMode(mode)
+        writer = writer.foreachBatch(lambda batch, number: write(batch, number + 1))
         if self.pace.poll_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.pace.poll_seconds} seconds")
         spark = stream.sparkSession
+        checkpoint = self.warehouse.folder / table.name / "_checkpoint"
         settings = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
         with session_settings(spark, settings):
             query = writer.start(checkpointLocation=checkpoint.path)
@@ -111,3 +113,14 @@ class Feed:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+def _once(write: WriteVersion, stored_version: Callable[[], int]) -> WriteVersion:
+    def write_if_new(batch: DataFrame, version: int) -> None:
+        if version > stored_version():
+            write(batch, version)
+        else:
+            # The batch is stored already, but the stream's state only advances by computing it.
+            batch.write.format("noop").mode("append").save()
+
+    return write_if_new

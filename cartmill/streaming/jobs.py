@@ -9,7 +9,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartmill.incremental.totals import add_to_totals, catch_up
+from cartmill.incremental.totals import add_to_totals
+from cartmill.incremental.upserts import KeyedTable
 from cartmill.marts.summaries import LINE_TALLIES, category_figures, category_tallies
 from cartmill.schemas import API_RESPONSES, PRODUCTS, RAW_CARTS, RAW_USERS, TEXT, Table, record
 from cartmill.sources.records import cart_lines
@@ -25,84 +26,109 @@ LIVE_CATEGORY_TOTALS = Table(
 def stream_cart_json_ingest(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Turn arriving carts responses into stored lines, and quarantine the unusable ones."""
+    """Turn arriving carts responses into stored lines, and quarantine the unusable ones.
+
+    Values are read as in `read_carts_json`. Returns ingested_cart_lines: one row per line, located
+    by its response, its cart's position there and its own in the cart.
+    """
     feed = Feed(spark, source_dir, output_dir, pace)
-    feed.append(lines.INGESTED_LINES, feed.read(API_RESPONSES), lines.ingested_lines)
-    return feed.stored(lines.INGESTED_LINES)
+    return feed.append(lines.INGESTED_LINES, feed.read(API_RESPONSES), lines.ingested_lines)
 
 
 def stream_enriched_transactions(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Store each arriving cart line with its product's details from products_table."""
+    """Store each arriving cart line with its product's details, and the list price if need be.
+
+    products_table is read anew for each batch, so a refresh of it takes effect without a restart.
+    Returns enriched_cart_lines: one row per line of every record, with none rejected.
+    """
 
     def enrich(raw_carts: DataFrame) -> DataFrame:
         return lines.enriched_lines(raw_carts, read_table(spark, source_dir, PRODUCTS))
 
     feed = Feed(spark, source_dir, output_dir, pace)
-    feed.append(lines.ENRICHED_LINES, feed.read(RAW_CARTS), enrich)
-    return feed.stored(lines.ENRICHED_LINES)
+    return feed.append(lines.ENRICHED_LINES, feed.read(RAW_CARTS), enrich)
 
 
 def stream_dedup_carts(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each cart's first record, however late it is read, and count the cart's deliveries."""
+    """Keep each cart's record with the lowest `seq`, however late it is read.
+
+    Returns first_cart_records: one row per cart, with the number of its `deliveries`.
+    """
     feed = Feed(spark, source_dir, output_dir, pace)
-    feed.upsert(winners.FIRST_CARTS, winners.first_carts(feed.read(RAW_CARTS)))
-    return feed.stored(winners.FIRST_CARTS)
+    return feed.upsert(winners.FIRST_CARTS, winners.first_carts(feed.read(RAW_CARTS)))
 
 
 def stream_users_gapfill(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep a users table from both streams; a registry record replaces a buyer's stub."""
+    """Keep a users table from the registry and cart streams, whichever runs ahead.
+
+    A buyer `is_stub`, known by id only, until their first registry record arrives. Returns
+    live_users: one row per user.
+    """
     feed = Feed(spark, source_dir, output_dir, pace)
-    feed.upsert(winners.LIVE_USERS, winners.live_users(feed.read(RAW_USERS), feed.read(RAW_CARTS)))
-    return feed.stored(winners.LIVE_USERS)
+    users = winners.live_users(feed.read(RAW_USERS), feed.read(RAW_CARTS))
+    return feed.upsert(winners.LIVE_USERS, users)
 
 
 def stream_category_sales(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the category sales summary current, by adding each batch's tallies to the stored ones."""
+    """Keep the category sales summary current, by adding each batch's tallies to the stored ones.
+
+    Every delivered line counts. Returns one row per category, as in `category_sales_summary`.
+    """
+    feed = Feed(spark, source_dir, output_dir, pace)
+    totals = KeyedTable(feed.warehouse, LIVE_CATEGORY_TOTALS)
 
-    def add(raw_carts: DataFrame, number: int) -> None:
+    def add(raw_carts: DataFrame, version: int) -> None:
         tallies = category_tallies(cart_lines(raw_carts), read_table(spark, source_dir, PRODUCTS))
-        add_to_totals(feed.warehouse, LIVE_CATEGORY_TOTALS, tallies, number)
+        add_to_totals(totals, tallies, version)
 
-    feed = Feed(spark, source_dir, output_dir, pace)
     feed.once_per_batch(LIVE_CATEGORY_TOTALS, feed.read(RAW_CARTS), add)
-    return category_figures(feed.stored(LIVE_CATEGORY_TOTALS))
+    return category_figures(totals.read())
 
 
 def stream_user_spend(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each buyer's spend current as carts arrive, are amended or pass to another user."""
+    """Keep each buyer's spend current as carts arrive, are amended or pass to another user.
+
+    Only the record of a cart that was pulled last counts; it takes back what an older one added.
+    Returns user_spend: one row per user who still has a cart.
+    """
     feed = Feed(spark, source_dir, output_dir, pace)
-    carts, spend = winners.NEWEST_CARTS, winners.USER_SPEND
-    correct_spend = partial(catch_up, feed.warehouse, carts, spend, winners.spend_per_user)
-    feed.upsert(carts, winners.newest_carts(feed.read(RAW_CARTS)), then=correct_spend)
-    return feed.stored(spend)
+    carts = winners.newest_carts(feed.read(RAW_CARTS))
+    return feed.total(winners.NEWEST_CARTS, carts, winners.USER_SPEND, winners.spend_per_user)
 
 
 def stream_hourly_sales(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep totals per hour of pulling, correcting past hours when their records come late."""
+    """Keep totals per UTC hour of pulling, correcting past hours when their records come late.
+
+    A cart counts once in each hour in which it was pulled, by its first record there. Returns
+    hourly_sales: one row per hour that has carts.
+    """
     feed = Feed(spark, source_dir, output_dir, pace)
-    carts, sales = winners.HOURLY_CARTS, winners.HOURLY_SALES
-    correct_sales = partial(catch_up, feed.warehouse, carts, sales, winners.sales_per_hour)
-    feed.upsert(carts, winners.hourly_carts(feed.read(RAW_CARTS)), then=correct_sales)
-    return feed.stored(sales)
+    carts = winners.hourly_carts(feed.read(RAW_CARTS))
+    return feed.total(winners.HOURLY_CARTS, carts, winners.HOURLY_SALES, winners.sales_per_hour)
 
 
 def stream_late_user_details(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Pair each cart with its buyer's registry records of the next week, whichever is read first."""
+    """Pair each cart with its buyer's registry records of the next week, whichever is read first.
+
+    People often register or move just after buying, and their stored sales can then be given the
+    newer details. Returns late_user_details: one row per pair of records, with the wait between.
+    """
     feed = Feed(spark, source_dir, output_dir, pace)
     records = late_details.buyer_records(feed.read(RAW_CARTS), feed.read(RAW_USERS))
-    feed.once_per_batch(late_details.LATE_DETAILS, records, partial(late_details.store_batch, feed))
-    return feed.stored(late_details.LATE_DETAILS)
+    store = partial(late_details.store_batch, feed.warehouse)
+    feed.once_per_batch(late_details.LATE_DETAILS, records, store)
+    return feed.appended(late_details.LATE_DETAILS)

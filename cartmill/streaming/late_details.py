@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cartmill.functions.dates import DAY, SECOND, period_number
 from cartmill.operators.joins import join_lookup
 from cartmill.schemas import COUNT, FLAG, ID, TEXT, Table, record
-from cartmill.streaming.feed import Feed
+from cartmill.storage.warehouse import Warehouse
 
 _LONGEST_WAIT = 7 * DAY
 
@@ -41,17 +41,15 @@ def buyer_records(raw_carts: DataFrame, raw_users: DataFrame) -> DataFrame:
     return carts.unionByName(users, allowMissingColumns=True).dropna(subset="user_id")
 
 
-def store_batch(feed: Feed, records: DataFrame, number: int) -> None:
+def store_batch(warehouse: Warehouse, records: DataFrame, batch: int) -> None:
     """Log a batch's records, then store the pairs that they complete."""
-    if not feed.has_batch(SEEN_RECORDS, number):
-        feed.warehouse.append(SEEN_RECORDS, records.withColumn("batch", F.lit(number)), number)
-    pairs = _completed_pairs(feed.warehouse.read(SEEN_RECORDS), number)
-    feed.warehouse.append(LATE_DETAILS, pairs, number)
+    warehouse.append(SEEN_RECORDS, records.withColumn("batch", F.lit(batch)), batch)
+    warehouse.append(LATE_DETAILS, _completed_pairs(warehouse.read(SEEN_RECORDS), batch), batch)
 
 
-def _completed_pairs(seen: DataFrame, number: int) -> DataFrame:
-    """The pairs whose later-arriving record came in batch `number`."""
-    is_new, is_cart = F.col("batch") == number, F.col("is_cart")
+def _completed_pairs(seen: DataFrame, batch: int) -> DataFrame:
+    """The pairs whose later-arriving record came in `batch`."""
+    is_new, is_cart = F.col("batch") == batch, F.col("is_cart")
     earliest, latest = seen.where(is_new).agg(F.min("micros"), F.max("micros")).first()
     # Literal bounds let the scan skip the log's other files by their statistics.
     reach = ((earliest or 0) - _LONGEST_WAIT, (latest or 0) + _LONGEST_WAIT)
@@ -77,4 +75,5 @@ def _pairs(carts: DataFrame, users: DataFrame) -> DataFrame:
     wait = F.col("user_micros") - F.col("micros")
     in_time = wait.between(1, _LONGEST_WAIT)
     pairs = join_lookup(carts, users, ["user_id", "week"], "inner", condition=in_time)
-    return pairs.withColumn("wait_seconds", period_number(wait, SECOND)).select(LATE_DETAILS.columns)
+    timed = pairs.withColumn("wait_seconds", period_number(wait, SECOND))
+    return timed.select(LATE_DETAILS.columns)
