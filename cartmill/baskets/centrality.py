@@ -21,18 +21,17 @@ from cartmill.operators.skew import HotKeys
 from cartmill.storage.scratch import materialize
 
 DAMPING = 0.85
-# If no product's equation is missed by more than this, no solution is off by more than this share
-# of itself. Scaling the scores to a sum of 1 at most doubles that, which leaves them within 0.1%.
-_TOLERANCE = 4e-4
+# If no product's equation is missed by more than this, no score is off by more than this share of
+# itself.
+_TOLERANCE = 9e-4
 # At this damping each step cuts the error by 44% or more, so far fewer are ever needed.
 _MAX_STEPS = 100
 
-_STATE = ("product_id", "neighbours", "strength", "solution", "residual", "direction")
-
 
 def page_rank(baskets: Baskets) -> DataFrame:
     """Each product that shares a basket, with its number of `neighbours` and its `score`."""
-    strength, solution, residual, direction = map(F.col, _STATE[2:])
+    strength, solution = F.col("strength"), F.col("solution")
+    residual, direction = F.col("residual"), F.col("direction")
     response = strength * direction - DAMPING * F.col("neighbour_sum")
     error_sum, curvature_sum = F.sum(residual * residual / strength), F.sum(direction * response)
     progress = (error_sum, F.max(F.abs(residual)), F.sum(strength * solution))
@@ -56,13 +55,22 @@ def page_rank(baskets: Baskets) -> DataFrame:
 
 
 def _first_state(baskets: Baskets) -> DataFrame:
+    """Start from scores in proportion to strength. Their sum is right, and every step keeps it."""
     sized = baskets.ordinary.select("products", F.size("products").alias("basket_size"))
     members = sized.select(F.explode("products").alias("product_id"), "basket_size")
     if baskets.oversized is not None:
         members = members.union(baskets.oversized.select(members.columns))
     strengths = members.groupBy("product_id").agg(F.sum(F.col("basket_size") - 1).alias("strength"))
-    start = {"solution": F.lit(0.0), "residual": F.lit(1.0), "direction": 1 / F.col("strength")}
-    return materialize(partner_counts(baskets).join(strengths, "product_id")).withColumns(start)
+    products = materialize(partner_counts(baskets).join(strengths, "product_id"))
+    mean_strength = products.agg(F.avg("strength")).first()[0] or 1.0
+    residual = 1 - F.col("strength") / mean_strength
+    return products.withColumns(
+        {
+            "solution": F.lit(1 / ((1 - DAMPING) * mean_strength)),
+            "residual": residual,
+            "direction": residual / F.col("strength"),
+        }
+    )
 
 
 @contextmanager

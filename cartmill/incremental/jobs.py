@@ -116,12 +116,13 @@ def reload_late_days(
     """Store cart lines by day of pulling, then rewrite only the days whose records came late.
 
     A record is late if one of a later day arrived before it. The lines end up in daily_cart_lines
-    as a single full load would leave them. Returns each stored day's lines and revenue.
+    as a single full load would leave them, and a later run writes only the days that have gained
+    lines since. Returns each stored day's lines and revenue.
     """
     table = output_folder(spark, output_dir) / "daily_cart_lines"
     records = late_days.with_lateness(read_table(spark, source_dir, RAW_CARTS))
-    late_days.load_on_time(records, table)
-    late_days.repair_late_days(records, table)
+    late_days.load_new_days(records, table)
+    late_days.repair_days(records, table)
     return late_days.day_totals(late_days.read_days(table))
 
 

@@ -1,11 +1,16 @@
-"""Cart lines in one folder per day of pulling, and the repair of days whose records came late."""
+"""Cart lines in one folder per day of pulling, and the repair of days whose records came late.
+
+What is collected or windowed here has one row per calendar day, however many carts there are.
+"""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartmill.functions.dates import utc_day
+from cartmill.functions.dates import utc_day, utc_midnight
 from cartmill.functions.money import line_revenue, money_sum
 from cartmill.operators.joins import join_lookup, measured
 from cartmill.schemas import CARTS, DAY, FLAG, ID, INT
@@ -17,32 +22,33 @@ _DAILY_LINES = CARTS.extended(seq=ID, line_pos=INT, is_late=FLAG, pull_date=DAY)
 
 
 def with_lateness(raw_carts: DataFrame) -> DataFrame:
-    """Add each record's `pull_date`, whether it `is_late`, and whether its day `needs_repair`.
+    """Add each record's `pull_date`, and whether it `is_late`: it arrived after its day closed.
 
-    A day closes when the first record of any later day arrives. Finding that takes one row per
-    calendar day, where a running maximum would take all records in order.
+    A day closes when the first record of any later day arrives. Finding that takes each day's first
+    arrival, where a running maximum would take all records in order.
     """
     records = raw_carts.withColumn("pull_date", utc_day("fetched_at"))
     later_days = Window.orderBy(F.desc("pull_date")).rowsBetween(Window.unboundedPreceding, -1)
-    days = records.groupBy("pull_date").agg(
-        F.min(F.min("seq")).over(later_days).alias("closed_at"),
-        F.max(F.when(line_count() > 0, F.col("seq"))).alias("last_lines_at"),
-    )
-    return join_lookup(records, measured(days), "pull_date", "inner").select(
-        *records.columns,
-        (F.col("seq") > F.col("closed_at")).eqNullSafe(True).alias("is_late"),
-        (F.col("last_lines_at") > F.col("closed_at")).eqNullSafe(True).alias("needs_repair"),
-    )
+    days = records.groupBy("pull_date").agg(F.min(F.min("seq")).over(later_days).alias("closed_at"))
+    is_late = (F.col("seq") > F.col("closed_at")).eqNullSafe(True)
+    dated = join_lookup(records, measured(days), "pull_date", "inner")
+    return dated.select(*records.columns, is_late.alias("is_late"))
 
 
-def load_on_time(records: DataFrame, table: Folder) -> None:
-    """Store each day's lines as they stood when the day closed."""
-    _replace_days(records.where(~F.col("is_late")), table)
+def load_new_days(records: DataFrame, table: Folder) -> None:
+    """Store the days that the table lacks, each as it stood when it closed."""
+    is_stored = F.col("pull_date").isin(list(_stored_lines(table)))
+    _replace_days(records.where(~is_stored & ~F.col("is_late")), table)
 
 
-def repair_late_days(records: DataFrame, table: Folder) -> None:
-    """Write the days that have late lines again, whole. The other days' files are not touched."""
-    _replace_days(records.where("needs_repair"), table)
+def repair_days(records: DataFrame, table: Folder) -> None:
+    """Write the days again, whole, that have more lines than are stored. No other file changes."""
+    stored = _stored_lines(table)
+    due = records.groupBy("pull_date").agg(F.sum(line_count())).collect()
+    if days := [day for day, lines in due if lines > stored.get(day, 0)]:
+        # Late records are mostly recent, and a bound on the instant lets the scan skip old files.
+        recent = records.where(F.col("fetched_at") >= utc_midnight(min(days)))
+        _replace_days(recent.where(F.col("pull_date").isin(days)), table)
 
 
 def read_days(table: Folder) -> DataFrame:
@@ -61,6 +67,10 @@ def day_totals(daily_lines: DataFrame) -> DataFrame:
     )
 
 
+def _stored_lines(table: Folder) -> dict[date, int]:
+    return dict(read_days(table).groupBy("pull_date").count().collect())
+
+
 def _replace_days(records: DataFrame, table: Folder) -> None:
     # Records arrive almost in order of time, so each task meets few days without a shuffle.
     lines = cart_lines(records).select(_DAILY_LINES.columns)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from cartmill.functions.money import line_revenue, money_sum
 from cartmill.operators.constraints import REJECT_REASON, overlong_text, reject_bad_keys
-from cartmill.operators.joins import join_lookup
-from cartmill.operators.skew import HotKeys
+from cartmill.operators.joins import join_grouped, join_lookup
 from cartmill.schemas import (
     CART_DETAILS,
     ENRICHED_TRANSACTIONS,
@@ -22,25 +21,24 @@ from cartmill.schemas import (
 def with_buyer_details(lines: DataFrame, users: DataFrame) -> DataFrame:
     """Every line with its buyer's details. A line whose buyer is not among `users` is rejected."""
     buyers = users.withColumns({"_known": F.lit(True), "_fault": overlong_text(USERS.text_columns)})
-    keyed = reject_bad_keys(lines, USER_TRANSACTIONS.key)
-    joined = join_lookup(keyed, buyers, HotKeys(lines, "user_id"))
+    key = USER_TRANSACTIONS.key
+    joined = join_grouped(lines, buyers, "user_id", group=key, step=reject_bad_keys)
     reason = F.coalesce(REJECT_REASON, F.when(F.isnull("_known"), "unknown_user"), "_fault")
     return joined.select(*USER_TRANSACTIONS.columns, reason.alias(REJECT_REASON))
 
 
-def with_product_details(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Every line with its product's details, if any, and the list price where it has no price."""
-    details = products.withColumnsRenamed({"name": "product_name", "price": "_list_price"})
-    joined = join_lookup(lines, details, "product_id")
-    return joined.withColumn("price", F.coalesce("price", "_list_price")).drop("_list_price")
-
-
 def enriched_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The rows of enriched_transactions. Lines of unknown products stay, without details."""
-    checked = products.withColumn("_fault", overlong_text(PRODUCTS.text_columns))
-    joined = with_product_details(reject_bad_keys(lines, ENRICHED_TRANSACTIONS.key), checked)
+    details = _details(products.withColumn("_fault", overlong_text(PRODUCTS.text_columns)))
+    key = ENRICHED_TRANSACTIONS.key
+    joined = join_grouped(lines, details, "product_id", group=key, step=reject_bad_keys)
     reason = F.coalesce(REJECT_REASON, "_fault")
-    return joined.select(*ENRICHED_TRANSACTIONS.columns, reason.alias(REJECT_REASON))
+    return _priced(joined).select(*ENRICHED_TRANSACTIONS.columns, reason.alias(REJECT_REASON))
+
+
+def with_product_details(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Every line enriched as in `enriched_lines`, but with no key or length checked."""
+    return _priced(join_lookup(lines, _details(products), "product_id"))
 
 
 def line_details(user_transactions: DataFrame) -> DataFrame:
@@ -54,3 +52,12 @@ def rejection_totals(judged_lines: DataFrame, table: Table) -> DataFrame:
     return judged_lines.groupBy(F.lit(table.name).alias("table_name"), outcome).agg(
         F.count("*").alias("lines"), money_sum(line_revenue()).alias("revenue")
     )
+
+
+def _details(products: DataFrame) -> DataFrame:
+    return products.withColumnsRenamed({"name": "product_name", "price": "_list_price"})
+
+
+def _priced(lines: DataFrame) -> DataFrame:
+    """Let the list price stand in where a line has none."""
+    return lines.withColumn("price", F.coalesce("price", "_list_price")).drop("_list_price")

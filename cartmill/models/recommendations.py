@@ -18,12 +18,13 @@ from cartmill.functions.dates import utc_midnight
 from cartmill.functions.money import ratio, sum_or_zero
 from cartmill.operators.joins import join_lookup
 from cartmill.operators.ordered import OrderedRows, top_per_group
+from cartmill.session import shuffle_partitions
 from cartmill.sources.records import cart_lines
 from cartmill.storage.scratch import materialize
 
 # A rule must add this much to a product's chance. A product's confidences add up to its mean
-# basket size, so it has at most a hundred rules for each line of its mean basket.
-_MIN_GAIN = 0.01
+# basket size, so it has at most fifty rules for each line of its mean basket.
+_MIN_GAIN = 0.02
 # Imagined carts without any companion, which temper the rules of rarely sold products.
 _PRIOR_CARTS = 10
 # Scores are added up in fixed point, so that the lists do not depend on the order of summing.
@@ -90,7 +91,8 @@ def _most_popular(buyers: DataFrame, popular: DataFrame, count: int) -> DataFram
     """
     last_rank = F.col("bought") + count
     starts = F.explode(F.sequence(F.lit(1), last_rank, F.lit(_RANKS_PER_BLOCK)))
-    blocks = buyers.withColumn("start", starts).repartition("user_id", "start")
+    tasks = shuffle_partitions(buyers.sparkSession)
+    blocks = buyers.withColumn("start", starts).repartition(tasks, "user_id", "start")
     ranks = F.sequence("start", F.least(F.col("start") + _RANKS_PER_BLOCK - 1, last_rank))
     wanted = blocks.select("user_id", F.explode(ranks).alias("rank"))
     return join_lookup(wanted, popular, "rank", "inner")

@@ -6,8 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartmill.operators.joins import join_lookup
-from cartmill.operators.skew import HotKeys
+from cartmill.operators.joins import join_distinct
 from cartmill.storage.scratch import materialize
 
 _MAX_DIMENSIONS = 64
@@ -16,8 +15,7 @@ _MAX_DIMENSIONS = 64
 def category_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """How many distinct `lines` each `user_id` has in each known `category`."""
     categories = products.select("product_id", "category").dropna()
-    bought = lines.dropna(subset="user_id")
-    categorized = join_lookup(bought.distinct(), categories, HotKeys(bought, "product_id"), "inner")
+    categorized = join_distinct(lines.dropna(subset="user_id"), categories, "product_id", "inner")
     return materialize(categorized.groupBy("user_id", "category").agg(F.count("*").alias("lines")))
 
 

@@ -16,8 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the two-column `edges`, with its `component` and the `component_size`.
 
     A component is named by its smallest node. The method is randomised contraction (Bögeholz,
-    Brand and Todor, 2020): every node joins its neighbour with the lowest hash, and the joined
-    nodes form the next, smaller graph. Even a long chain takes only logarithmically many steps,
+    Brand and Todor, 2020): every node follows the one with the lowest hash near it, and these
+    leaders form the next, smaller graph. Even a long chain takes only logarithmically many steps,
     and no node's neighbours are ever gathered.
     """
     edges = materialize(edges.toDF("a", "b"))
@@ -35,14 +35,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    a_leads = F.xxhash64("a", F.lit(seed)) <= F.xxhash64("b", F.lit(seed))
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(a_leads, F.col("a")).otherwise(F.col("b")).alias("leader"),
-    )
-    lowest = F.min_by("leader", F.xxhash64("leader", F.lit(seed)))
-    return offers.groupBy("node").agg(lowest.alias("leader"))
+    """For each node, the one with the lowest hash at most two edges away.
+
+    With one edge only, each step would no more than halve a star; with two it is gone at once.
+    """
+
+    def lowest(offers: DataFrame) -> DataFrame:
+        best = F.min_by("leader", F.xxhash64("leader", F.lit(seed)))
+        return offers.groupBy("node").agg(best.alias("leader"))
+
+    both_ways = F.arrays_zip(F.array("a", "b"), F.array("b", "a"))
+    links = edges.select(F.inline(both_ways).alias("node", "neighbour"))
+    near = lowest(links.select("node", F.explode(F.array("node", "neighbour")).alias("leader")))
+    return lowest(join_lookup(links, near.toDF("neighbour", "leader"), "neighbour", "inner"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

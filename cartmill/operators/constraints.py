@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartmill.errors import BadDataError, KeyViolationError
+from cartmill.operators.names import Names
 from cartmill.operators.skew import HotKeys
 from cartmill.schemas import Table, text_limit
 
@@ -48,10 +49,11 @@ def report_violations(table: Table, values: int, rows: int, on_violation: KeyChe
     log.warning(message)
 
 
-def reject_bad_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def reject_bad_keys(rows: DataFrame, key: Names | HotKeys) -> DataFrame:
     """Add a `reject_reason` to all rows whose key is null or repeated, every copy included."""
-    reason = F.when(any_null(key), "null_key").when(F.col("_copies") > 1, "repeated_key")
-    return _with_copies(rows, list(key)).select(*rows.columns, reason.alias(REJECT_REASON))
+    hot_keys = HotKeys.of(rows, key)
+    reason = F.when(any_null(hot_keys.key), "null_key").when(F.col("_copies") > 1, "repeated_key")
+    return _with_copies(rows, hot_keys).select(*rows.columns, reason.alias(REJECT_REASON))
 
 
 def overlong_text(columns: Iterable[str]) -> Column:
@@ -68,10 +70,10 @@ def fail_on_any(offending: DataFrame, problem: str) -> None:
         raise BadDataError(f"{problem}, such as {example.asDict()}")
 
 
-def _with_copies(rows: DataFrame, key: list[str]) -> DataFrame:
+def _with_copies(rows: DataFrame, hot_keys: HotKeys) -> DataFrame:
     """Add how many rows share each row's key, with one shuffle that leaves the hot keys out."""
+    key = hot_keys.key
     copies = F.count("*").over(Window.partitionBy(*key))
-    hot_keys = HotKeys(rows, key)
     if not hot_keys.exist:
         return rows.withColumn("_copies", copies)
     hot, others = hot_keys.split(rows)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from cartmill.session import shuffle_partitions
 from cartmill.storage.scratch import materialize
 
 _LOOKUP_JOINS = ("left", "inner", "left_semi", "left_anti")
+_SALT = "_salt"
 _TILE_SIDE = 1024
 
 
@@ -29,20 +32,45 @@ def join_lookup(
     also works when a side is an aggregate. Give `HotKeys` for `on` to share one search for them
     among joins, or to search in rows that are cheaper to compute than the facts.
     """
-    if how not in _LOOKUP_JOINS:
-        raise ValueError(f"how must be one of {_LOOKUP_JOINS}")
-    hot_keys = on if isinstance(on, HotKeys) else HotKeys(facts, on)
+    hot_keys = HotKeys.of(facts, on)
     if is_small(lookup) or not hot_keys.exist:
         return _equi_join(facts, lookup, hot_keys.key, how, condition)
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return hot_keys.with_pieces(side).select(*side.columns, salt.alias("_salt"))
-
     # The input partition is a salt that splits identical rows too, and that a retried task
     # reproduces; a random one would lose or double rows when an executor is lost.
-    dealt = salted(facts, F.spark_partition_id() % F.col(PIECES))
-    copied = salted(lookup, _each_below(PIECES))
-    return _equi_join(dealt, copied, [*hot_keys.key, "_salt"], how, condition).drop("_salt")
+    dealt = _salted(facts, hot_keys, F.spark_partition_id() % F.col(PIECES))
+    return _join_salted(dealt, lookup, hot_keys, how, condition)
+
+
+def join_grouped(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Names,
+    how: str = "left",
+    *,
+    group: Names,
+    step: Callable[[DataFrame, HotKeys], DataFrame],
+) -> DataFrame:
+    """Apply a `step` that works on each `group` of facts, and then join them, in one shuffle.
+
+    `group` includes the join's key. Salting by its hash spreads a hot key and still keeps each
+    group in one task, so the step and the join can share their partitions. If a group is itself
+    hot, they shuffle one after the other.
+    """
+    hot_keys, hot_groups = HotKeys(facts, on), HotKeys(facts, group)
+    if is_small(lookup) or hot_groups.exist:
+        return join_lookup(step(facts, hot_groups), lookup, hot_keys, how)
+    salted_key = [*hot_keys.key, _SALT]
+    salted_group = salted_key + [name for name in hot_groups.key if name not in salted_key]
+    dealt = _salted(facts, hot_keys, F.pmod(F.xxhash64(*hot_groups.key), PIECES))
+    grouped = step(dealt.repartition(*salted_key), HotKeys.none(salted_group))
+    return _join_salted(grouped, lookup, hot_keys, how)
+
+
+def join_distinct(facts: DataFrame, lookup: DataFrame, on: Names, how: str = "left") -> DataFrame:
+    """`facts.distinct().join(lookup, on, how)`, balanced and with one shuffle of the facts."""
+    return join_grouped(
+        facts, lookup, on, how, group=facts.columns, step=lambda rows, _: rows.distinct()
+    )
 
 
 def join_in_tiles(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -75,9 +103,26 @@ def measured(lookup: DataFrame) -> DataFrame:
     return lookup if is_small(lookup) else materialize(lookup)
 
 
+def _salted(side: DataFrame, hot_keys: HotKeys, salt: Column) -> DataFrame:
+    return hot_keys.with_pieces(side).select(*side.columns, salt.alias(_SALT))
+
+
+def _join_salted(
+    dealt: DataFrame,
+    lookup: DataFrame,
+    hot_keys: HotKeys,
+    how: str,
+    condition: Column | None = None,
+) -> DataFrame:
+    copied = _salted(lookup, hot_keys, _each_below(PIECES))
+    return _equi_join(dealt, copied, [*hot_keys.key, _SALT], how, condition).drop(_SALT)
+
+
 def _equi_join(
     facts: DataFrame, lookup: DataFrame, key: list[str], how: str, condition: Column | None
 ) -> DataFrame:
+    if how not in _LOOKUP_JOINS:
+        raise ValueError(f"how must be one of {_LOOKUP_JOINS}")
     aliases = {name: f"_lookup_{name}" for name in key}
     matches = [F.col(name) == F.col(alias) for name, alias in aliases.items()]
     if condition is not None:

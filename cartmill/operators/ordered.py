@@ -25,13 +25,41 @@ _MAX_SORTED_PARTITIONS = 100_000
 _IDS_PER_PARTITION = 1 << 33
 
 
+@dataclass(frozen=True)
+class _Scan:
+    """A window function that can be computed slice by slice."""
+
+    # The aggregate over the rows from the start up to `last_row`, counted from the current one.
+    accumulate: Callable[[Column], Column]
+    # Reduces a whole slice to the one value that later slices need of it.
+    summarize: Callable[[Column], Column]
+    # Merges what a row has from its own slice with what earlier slices carry in.
+    combine: Callable[[Column, Column], Column]
+    last_row: int = Window.currentRow
+    backwards: bool = False
+
+    def window(self, group: Sequence[str], order: Sequence[str]) -> WindowSpec:
+        direction = F.desc if self.backwards else F.asc
+        ordered = Window.partitionBy(*group).orderBy(*map(direction, order))
+        return ordered.rowsBetween(Window.unboundedPreceding, self.last_row)
+
+
+_SUM = _Scan(F.sum, F.sum, combine=lambda own, carried: F.coalesce(own + carried, own, carried))
+_MAX = _Scan(F.max, F.max, combine=F.greatest)
+
+
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows in ascending `order` within each `group`. The two together must identify a row."""
+    """Rows in ascending `order` within each `group`. The two together must identify a row.
+
+    Each scan adds columns. Its values are taken from the rows as `of` or the last `where` left
+    them, so scans in a row share one shuffle and do not see each other's columns.
+    """
 
-    _rows: DataFrame
     order: Sequence[str]
     group: Sequence[str]
+    _source: DataFrame
+    _scanned: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, order: Names, group: Names | HotKeys = ()) -> OrderedRows:
@@ -42,109 +70,89 @@ class OrderedRows:
         """
         if isinstance(group, HotKeys):
             if not group.exist:
-                return cls(rows, as_list(order), group.key)
+                return cls(as_list(order), group.key, rows, rows)
             group = group.key
         order, group = as_list(order), as_list(group)
         ranged = rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(materialize(ranged), order, group)
+        stored = materialize(ranged)
+        # Hashing the slices' numbers would give some tasks several slices and others none.
+        one_slice_per_task = stored.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
+        return cls(order, group, stored, one_slice_per_task)
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_SLICE)
+        return self._scanned.drop(_SLICE)
+
+    def total(self, value: Column | str) -> Column:
+        """The sum of a value over all rows, for use in an expression."""
+        return self._source.agg(F.sum(value)).scalar()
 
     def where(self, condition: Column) -> OrderedRows:
-        return replace(self, _rows=self._rows.where(condition))
+        kept = self._scanned.where(condition)
+        return replace(self, _source=kept, _scanned=kept)
 
     def running_sum(self, **values: Column) -> OrderedRows:
         """Add each value's sum over the group's rows up to and including the current one."""
-        return self._scan(
-            values,
-            summarize=F.sum,
-            accumulate=F.sum,
-            combine=lambda own, carried: F.coalesce(own + carried, own, carried),
-            last_row=Window.currentRow,
-        )
+        return self._scan(_SUM, values)
+
+    def remaining_sum(self, **values: Column) -> OrderedRows:
+        """Add each value's sum over the group's rows from the current one on."""
+        return self._scan(replace(_SUM, backwards=True), values)
 
     def running_max(self, **values: Column) -> OrderedRows:
         """Add each value's maximum over the group's rows up to and including the current one."""
-        return self._scan(
-            values,
-            summarize=F.max,
-            accumulate=F.max,
-            combine=F.greatest,
-            last_row=Window.currentRow,
-        )
+        return self._scan(_MAX, values)
 
     def previous(self, **values: Column) -> OrderedRows:
         """Add each value as it was in the nearest earlier row of the group where it is not null."""
-        return self._nearest(values, backwards=False)
+        return self._scan(self._nearest(backwards=False), values)
 
     def following(self, **values: Column) -> OrderedRows:
         """Add each value as it is in the nearest later row of the group where it is not null."""
-        return self._nearest(values, backwards=True)
-
-    def _nearest(self, values: dict[str, Column], backwards: bool) -> OrderedRows:
-        at_edge = F.min_by if backwards else F.max_by
-        return self._scan(
-            values,
-            summarize=lambda v: at_edge(v, F.when(v.isNotNull(), F.struct(*self.order))),
-            accumulate=lambda v: F.last(v, ignorenulls=True),
+        return self._scan(self._nearest(backwards=True), values)
+
+    def _nearest(self, backwards: bool) -> _Scan:
+        at_edge, place = F.min_by if backwards else F.max_by, F.struct(*self.order)
+        return _Scan(
+            accumulate=lambda value: F.last(value, ignorenulls=True),
+            summarize=lambda value: at_edge(value, F.when(value.isNotNull(), place)),
             combine=F.coalesce,
             last_row=-1,
             backwards=backwards,
         )
 
-    def _scan(
-        self,
-        values: dict[str, Column],
-        summarize: Callable[[Column], Column],
-        accumulate: Callable[[Column], Column],
-        combine: Callable[[Column, Column], Column],
-        last_row: int,
-        backwards: bool = False,
-    ) -> OrderedRows:
-        """Add each value, `accumulate`d over the rows up to `last_row`, relative to the current.
-
-        `summarize` reduces a slice to the one value that later slices need of it, and `combine`
-        merges what a row has from its own slice with what earlier ones carry in.
+    def _scan(self, scan: _Scan, values: dict[str, Column]) -> OrderedRows:
+        slices = [_SLICE] if _SLICE in self._source.columns else []
+        window = scan.window([*slices, *self.group], self.order)
+        scanned = self._scanned.withColumns(
+            {name: scan.accumulate(value).over(window) for name, value in values.items()}
+        )
+        if slices:
+            carries = F.broadcast(self._carries(scan, values))
+            is_carried_into = F.struct(_SLICE, *self.group) == F.col("_into")
+            scanned = scanned.join(carries, is_carried_into, "left").select(
+                *self._scanned.columns,
+                *(scan.combine(F.col(name), F.col("_carry")[name]).alias(name) for name in values),
+            )
+        return replace(self, _scanned=scanned)
+
+    def _carries(self, scan: _Scan, values: dict[str, Column]) -> DataFrame:
+        """The `_carry` of earlier slices `_into` each slice and group that continues them.
+
+        A slice continues at most one group, so there is at most one row per slice to broadcast.
         """
-        direction = F.desc if backwards else F.asc
-
-        def up_to(end: int, group: Sequence[str], order: Sequence[str]) -> WindowSpec:
-            ordered = Window.partitionBy(*group).orderBy(*map(direction, order))
-            return ordered.rowsBetween(Window.unboundedPreceding, end)
-
-        def scanned_within(*group: str) -> DataFrame:
-            window = up_to(last_row, group, self.order)
-            scanned = {name: accumulate(value).over(window) for name, value in values.items()}
-            return self._rows.withColumns(scanned)
-
-        if _SLICE not in self._rows.columns:
-            return replace(self, _rows=scanned_within(*self.group))
-
-        # A slice continues at most one group of the slices before it, so there is at most one
-        # row to carry per slice: few enough to broadcast.
-        piece = F.struct(_SLICE, *self.group)
-        earlier_slices = up_to(-1, self.group, [_SLICE])
-        carries = (
-            self._rows.groupBy(_SLICE, *self.group)
-            .agg(*(summarize(value).alias(name) for name, value in values.items()))
+        earlier = replace(scan, last_row=-1).window(self.group, [_SLICE])
+        carry = (scan.accumulate(F.col(name)).over(earlier).alias(name) for name in values)
+        return (
+            self._source.groupBy(_SLICE, *self.group)
+            .agg(*(scan.summarize(value).alias(name) for name, value in values.items()))
             .select(
-                piece.alias("_piece"),
-                F.count("*").over(earlier_slices).alias("_earlier_slices"),
-                *(accumulate(F.col(n)).over(earlier_slices).alias(f"_carry_{n}") for n in values),
+                F.struct(_SLICE, *self.group).alias("_into"),
+                F.struct(*carry).alias("_carry"),
+                F.count("*").over(earlier).alias("_earlier_slices"),
             )
             .where(F.col("_earlier_slices") > 0)
         )
-        corrected = (
-            scanned_within(_SLICE, *self.group)
-            .join(F.broadcast(carries), piece == F.col("_piece"), "left")
-            .select(
-                *self._rows.columns,
-                *(combine(F.col(name), F.col(f"_carry_{name}")).alias(name) for name in values),
-            )
-        )
-        return replace(self, _rows=corrected)
 
 
 def top_per_group(rows: DataFrame, group: Names, count: int, *order: Column | str) -> DataFrame:

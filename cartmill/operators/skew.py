@@ -38,10 +38,20 @@ class HotKeys:
     only steers how all the rows are spread over tasks; no result depends on it.
     """
 
-    def __init__(self, rows: DataFrame, key: Names):
+    def __init__(self, rows: DataFrame | None, key: Names):
         self.key = as_list(key)
         self._rows = rows
 
+    @classmethod
+    def of(cls, rows: DataFrame, key: Names | HotKeys) -> HotKeys:
+        """The hot keys of the rows, unless the caller brings some."""
+        return key if isinstance(key, HotKeys) else cls(rows, key)
+
+    @classmethod
+    def none(cls, key: Names) -> HotKeys:
+        """For a key that is known to have no hot values."""
+        return cls(None, key)
+
     @property
     def exist(self) -> bool:
         return self._pieces_by_hash is not None
@@ -49,7 +59,7 @@ class HotKeys:
     def with_pieces(self, rows: DataFrame) -> DataFrame:
         """Add `_pieces`: over how many tasks to spread each row's key, 1 unless it is hot."""
         if not self.exist:
-            return rows.withColumn(PIECES, F.lit(1))
+            return rows.withColumn(PIECES, F.lit(1).cast("long"))
         typed = (F.col(name).cast(self._rows.schema[name].dataType) for name in self.key)
         is_hot = F.xxhash64(*typed) == F.col("_key_hash")
         marked = rows.join(F.broadcast(self._pieces_by_hash), is_hot, "left")
@@ -67,7 +77,7 @@ class HotKeys:
         Each hot key holds more than one of `all_pieces` equal shares, so there are fewer such keys
         than that, however many rows there are: few enough to collect and to broadcast.
         """
-        if is_small(self._rows):
+        if self._rows is None or is_small(self._rows):
             return None
         spark = self._rows.sparkSession
         all_pieces = math.ceil(shuffle_partitions(spark) / _HOT_SHARE_OF_PARTITION)

@@ -139,7 +139,7 @@ category_tallies AS (
 ),
 user_figures AS (
     SELECT user_id, first_name,
-        ((sign(mills) * (((2 * abs(mills) + n) // (2 * n) + 5) // 10))::BIGINT * 0.01)::DECIMAL(10, 2)
+        (sign(mills) * (((2 * abs(mills) + n) // (2 * n) + 5) // 10))::BIGINT * 0.01
             AS total_spend,
         total_items, age, city
     FROM user_tallies

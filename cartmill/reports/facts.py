@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from cartmill.functions.dates import utc_day
 from cartmill.functions.money import line_revenue, money_sum, sum_or_zero
 from cartmill.operators.dedup import distinct_within
-from cartmill.operators.joins import join_lookup
-from cartmill.operators.skew import HotKeys
+from cartmill.operators.joins import join_distinct
 from cartmill.schemas import MONEY_SUM
 from cartmill.sources.records import first_deliveries
 
@@ -49,7 +48,7 @@ def buyer_totals(lines: DataFrame) -> DataFrame:
 def line_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each distinct line with its `category`, `brand` and `revenue`, at list price if need be."""
     details = products.select("product_id", "category", "brand", F.col("price").alias("list_price"))
-    joined = join_lookup(lines.distinct(), details, HotKeys(lines, "product_id"))
+    joined = join_distinct(lines, details, "product_id")
     return joined.withColumn("revenue", F.col("quantity") * F.coalesce("price", "list_price"))
 
 
@@ -59,8 +58,7 @@ def product_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
     Units without a price are valued at the list price after summing, so no line is joined.
     """
     sold = (
-        lines.dropna(subset="product_id")
-        .distinct()
+        distinct_within(lines.dropna(subset="product_id"), ["product_id", "user_id"])
         .groupBy("product_id")
         .agg(
             sum_or_zero(line_revenue()).alias("priced_revenue"),

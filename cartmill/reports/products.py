@@ -103,7 +103,7 @@ def abc_classes(lines: DataFrame, products: DataFrame) -> DataFrame:
         earners.select("product_id", "revenue", (-F.col("revenue")).alias("shortfall")),
         ["shortfall", "product_id"],
     )
-    total = ordered.rows.agg(F.sum("revenue")).scalar()
+    total = ordered.total("revenue")
     earlier = F.col("running_revenue") - F.col("revenue")
     abc_class = (
         F.when(earlier < total * _CLASS_A_SHARE, "A")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartmill.incremental.upserts import KeyedTable
 from cartmill.schemas import CARTS, PRODUCTS, RAW_CARTS, USERS
 from cartmill.sketches import estimates, sampling
 from cartmill.sources.tables import read_table, read_tables
@@ -23,12 +24,16 @@ def approx_rolling_buyers(
 ) -> DataFrame:
     """Store a small sketch of each day's buyers, and estimate longer periods from those alone.
 
+    The days in the source replace their stored sketches and all others stay, so a later run needs
+    only the carts of recent, whole days.
+
     Returns one row per UTC day with carts: its distinct buyers, those of the last seven days and
     those of the season so far, each to within 5%.
     """
     sketches = estimates.daily_buyer_sketches(read_table(spark, source_dir, RAW_CARTS))
-    stored = Warehouse.at(spark, output_dir).replace(estimates.DAILY_BUYERS, sketches)
-    return estimates.rolling_buyers(stored)
+    stored = KeyedTable(Warehouse.at(spark, output_dir), estimates.DAILY_BUYERS)
+    stored.upsert(sketches, stored.version + 1)
+    return estimates.rolling_buyers(stored.read())
 
 
 def approx_cart_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

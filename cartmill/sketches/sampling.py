@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from cartmill.operators.joins import join_lookup, measured
+from cartmill.operators.joins import join_lookup
 from cartmill.operators.ordered import OrderedRows
-from cartmill.operators.skew import HotKeys
 from cartmill.schemas import CARTS, COUNT, ID, TEXT, Table, record
 
 SAMPLED_CARTS = Table(
@@ -27,25 +26,13 @@ def draw_by_city(carts: DataFrame, seed: int, one_in: int = 10) -> DataFrame:
     The carts with the lowest hash of their id are drawn, so the sample depends on the seed alone
     and not on how the input is ordered or split.
     """
-    # In a struct, the null city is a stratum that joins like any other.
-    lots = carts.select(
-        F.struct("city").alias("stratum"),
-        F.xxhash64(F.lit(seed), "cart_id").alias("lot"),
-        "cart_id",
-        "lines",
-    )
-    ordered = OrderedRows.of(lots, ["lot", "cart_id"], "stratum")
-    strata = ordered.rows.groupBy("stratum").agg(
-        F.count("*").alias("stratum_carts"), F.ceil(F.count("*") / one_in).alias("quota")
-    )
-    placed = ordered.running_sum(place=F.lit(1)).rows
-    sized = join_lookup(placed, measured(strata), HotKeys(ordered.rows, "stratum"), "inner")
-    return sized.where(F.col("place") <= F.col("quota")).select(
-        "cart_id",
-        "stratum.city",
-        "lines",
-        "stratum_carts",
-        (F.col("stratum_carts") / F.col("quota")).alias("weight"),
+    lots = carts.select("cart_id", "city", "lines", F.xxhash64(F.lit(seed), "cart_id").alias("lot"))
+    ordered = OrderedRows.of(lots, ["lot", "cart_id"], "city")
+    placed = ordered.running_sum(place=F.lit(1)).remaining_sum(remaining=F.lit(1)).rows
+    size = F.col("place") + F.col("remaining") - 1
+    quota = F.ceil(size / one_in)
+    return placed.where(F.col("place") <= quota).select(
+        "cart_id", "city", "lines", size.alias("stratum_carts"), (size / quota).alias("weight")
     )
 
 

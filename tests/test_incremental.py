@@ -96,12 +96,14 @@ def test_a_repair_rewrites_only_the_days_with_late_lines(spark, output, warehous
     ]
     raw_carts, table = frame(spark, RAW_CARTS, carts), warehouse.folder
     records = late_days.with_lateness(raw_carts)
-    late_days.load_on_time(records, table)
+    late_days.load_new_days(records, table)
     loaded = set(output.glob("pull_date=*/*.parquet"))
-    for _ in range(2):
-        late_days.repair_late_days(records, table)
+    late_days.repair_days(records, table)
+    repaired = set(output.glob("pull_date=*/*.parquet"))
+    assert {file.parent.name for file in loaded ^ repaired} == {"pull_date=2025-03-03"}
 
-    rewritten = loaded ^ set(output.glob("pull_date=*/*.parquet"))
-    assert {file.parent.name for file in rewritten} == {"pull_date=2025-03-03"}
+    late_days.load_new_days(records, table)
+    late_days.repair_days(records, table)
+    assert set(output.glob("pull_date=*/*.parquet")) == repaired
     full_load = cart_lines(raw_carts).select(CARTS.columns)
     assert_rows(late_days.read_days(table).select(CARTS.columns), rows(full_load))

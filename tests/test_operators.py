@@ -85,6 +85,16 @@ def test_a_salted_join_spreads_the_hot_key(spark, facts):
     assert largest_partition(joins.join_lookup(facts, lookup, "key")) < 300
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("columns", [["key", "number"], ["key"]], ids=["hot_key", "hot_copies"])
+def test_a_join_of_distinct_rows_equals_a_plain_one(spark, facts, columns):
+    twice = facts.union(facts).select(columns)
+    lookup = frame(spark, "key bigint, name string", [(HOT, "a"), (5, "c")])
+    joined = joins.join_distinct(twice, lookup, "key")
+    assert_rows(joined, rows(twice.distinct().join(lookup, "key", "left")))
+    assert largest_partition(joined) < 300
+
+
 def test_joins_that_would_repeat_lookup_rows_are_refused(facts):
     with pytest.raises(ValueError, match="how must be"):
         joins.join_lookup(facts, facts, "key", "full")
@@ -109,10 +119,11 @@ def test_scans_over_slices_equal_window_functions(facts, group):
         F.max(value).over(window),
         F.last(value, ignorenulls=True).over(earlier),
         F.first(value, ignorenulls=True).over(later),
+        F.sum(value).over(window.rowsBetween(0, Window.unboundedFollowing)),
     )
     ordered = OrderedRows.of(facts, "number", group)
     scanned = ordered.running_sum(a=value).running_max(b=value).previous(c=value).following(d=value)
-    assert_rows(scanned.rows, rows(expected))
+    assert_rows(scanned.remaining_sum(e=value).rows, rows(expected))
 
 
 @pytest.mark.usefixtures("as_if_large")

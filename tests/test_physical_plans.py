@@ -7,8 +7,17 @@ import pytest
 from cartmill.catalog import jobs_of
 from cartmill.ingest.datasets import cart_lines_dataset, products_dataset, users_dataset
 from cartmill.marts.summaries import summarize_categories
-from cartmill.reports.facts import whole_carts
-from cartmill.schemas import API_RESPONSES, CARTS, PRODUCTS, RAW_CARTS, RAW_PRODUCTS, RAW_USERS
+from cartmill.marts.transactions import enriched_lines, with_buyer_details
+from cartmill.reports.facts import line_sales, whole_carts
+from cartmill.schemas import (
+    API_RESPONSES,
+    CARTS,
+    PRODUCTS,
+    RAW_CARTS,
+    RAW_PRODUCTS,
+    RAW_USERS,
+    USERS,
+)
 from cartmill.sources.responses import CART_RECORDS, parse_records
 from cartmill.sources.tables import read_table
 
@@ -54,6 +63,15 @@ def test_carts_are_deduplicated_and_totalled_with_one_shuffle(read, plan):
     assert plan(whole_carts(read(CARTS))).count(") Exchange") == 1
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("join", "table"),
+    [(with_buyer_details, USERS), (enriched_lines, PRODUCTS), (line_sales, PRODUCTS)],
+)
+def test_lines_are_checked_and_joined_with_one_shuffle_of_each_side(read, plan, join, table):
+    assert plan(join(read(CARTS), read(table))).count(") Exchange") == 2
+
+
 @pytest.mark.parametrize("job", jobs_of("reports").values())
 def test_reports_stay_in_the_jvm_and_join_by_equal_keys(spark, sample_shop, plan, job):
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan(job(spark, sample_shop)))

@@ -10,6 +10,7 @@ from cartmill.schemas import CARTS, PRODUCTS, USERS
 from cartmill.sketches import estimates, jobs, sampling
 from cartmill.sources.tables import read_tables
 from tests.compare import assert_rows, rows, run_sql
+from tests.shop import at, raw_cart
 
 CARTS_WITH_CITY = """
     SELECT cart_id, city, lines, value
@@ -65,6 +66,15 @@ def test_rolling_buyers(spark, source):
     assert_estimates(jobs.approx_rolling_buyers(spark, source), run_sql(exact, source))
 
 
+def test_rolling_buyers_remember_days_that_have_left_the_source(spark, shop, output):
+    def run(day, buyers):
+        carts = [raw_cart(n, n, buyer, None, fetched_at=at(day)) for n, buyer in enumerate(buyers)]
+        return jobs.approx_rolling_buyers(spark, shop(raw_carts=carts), str(output))
+
+    run(0, [1, 2, 2, None])
+    assert_rows(run(7, [2, 3]), [(at(0).date(), 3, 2, 2, 2), (at(7).date(), 2, 2, 2, 3)])
+
+
 def test_quantiles_are_cart_values_within_a_percent_of_their_rank(spark, source):
     sql = f"SELECT city, list(value ORDER BY value) FROM ({CARTS_WITH_CITY}) WHERE value NOT NULL"
     cities = dict(rows(run_sql(f"{sql} GROUP BY city", source)))
