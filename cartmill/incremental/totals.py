@@ -12,18 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartmill.incremental.upserts import DELETED, KeyedTable
-from cartmill.storage.scratch import materialize
+from cartmill.storage.scratch import materialized
 
 
 def add_to_totals(totals: KeyedTable, amounts: DataFrame, version: int) -> None:
     """Add `amounts` to the stored sums of their keys; a key whose count falls to 0 is removed."""
     key, values = totals.table.key, totals.table.value_columns
-    sums = [F.sum(name).alias(name) for name in values]
-    updated = amounts.groupBy(*key).agg(*sums)
-    if totals.version:
-        net = materialize(updated)
-        updated = net.unionByName(totals.read(net.select(*key))).groupBy(*key).agg(*sums)
-    totals.upsert(updated.withColumn(DELETED, F.col(values[0]) == 0), version)
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in values))
+
+    def store(sums: DataFrame) -> None:
+        totals.upsert(sums.withColumn(DELETED, F.col(values[0]) == 0), version)
+
+    if not totals.version:
+        store(summed(amounts))
+        return
+    with materialized(summed(amounts)) as net:
+        store(summed(net.unionByName(totals.read(net.select(*key)))))
 
 
 @dataclass(frozen=True)

@@ -1,15 +1,17 @@
 """Each category's cart lines per day, as a trend over weeks times a pattern over weekdays.
 
-A category with few lines is too noisy to show either, so its own trend and pattern are blended
-with those of the whole shop, the more so the fewer lines it has.
+Days and weeks are counted from the cut-off, so those of the history are negative. A category with
+few lines is too noisy to show a trend or a pattern, so its own are blended with those of the whole
+shop, the more so the fewer lines it has.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartmill.functions.dates import utc_day, utc_midnight
@@ -18,55 +20,61 @@ from cartmill.sources.records import cart_lines
 from cartmill.storage.scratch import materialize
 
 _WEEK = 7
+_WEEKDAYS = [f"weekday_{number}" for number in range(_WEEK)]
+# A week counts half as much as the one this many weeks after it.
 _HALF_LIFE_WEEKS = 8
 # With this many recent lines, a category's own trend and pattern weigh as much as the shop's.
 _SHOP_LINES = 20_000
 
 
+@dataclass(frozen=True)
+class _Weeks:
+    """The whole weeks of the history: their number, and the moments of their weights."""
+
+    count: int
+    total_weight: float
+    middle: float
+    variance: float
+
+    @classmethod
+    def after(cls, first_day: int) -> _Weeks:
+        """The weeks after the history's first day, which is rarely a full one; one at least."""
+        count = max(1, (-first_day - 1) // _WEEK)
+        weeks = np.arange(-count, 0)
+        weights = 0.5 ** (-weeks / _HALF_LIFE_WEEKS)
+        middle = np.average(weeks, weights=weights)
+        variance = np.average((weeks - middle) ** 2, weights=weights)
+        return cls(count, float(weights.sum()), float(middle), float(variance))
+
+    def weight(self, week: Column) -> Column:
+        return F.when(week >= -self.count, F.pow(F.lit(0.5), -week / _HALF_LIFE_WEEKS)).otherwise(0)
+
+
 def forecast_demand(
     raw_carts: DataFrame, products: DataFrame, cutoff: date, days: int = 14
 ) -> DataFrame:
     """A `forecast` per category for each of the `days` from `cutoff` on, from the days before."""
     history = materialize(_daily_demand(raw_carts, products, cutoff))
     (first_day,) = history.agg(F.min("day")).first()
-    # Whole weeks before the cut-off, leaving out the first day, which is rarely a full one.
-    weeks = np.arange(-max(1, (-(first_day or 0) - 1) // _WEEK), 0)
-    weights = 0.5 ** (-weeks / _HALF_LIFE_WEEKS)
-    middle = float(np.average(weeks, weights=weights))
-    variance = float(np.average((weeks - middle) ** 2, weights=weights))
-
-    week = F.floor(F.col("day") / _WEEK)
-    weight = F.when(week >= int(weeks[0]), F.pow(F.lit(0.5), -week / _HALF_LIFE_WEEKS)).otherwise(0)
-    # Each shape is a weighted mean over lines: weekly growth, then the share of each weekday.
-    shapes = {
-        "growth": (week - middle) * (1 / variance if len(weeks) > 2 else 0),
-        **{f"weekday_{k}": (F.pmod("day", F.lit(_WEEK)) == k).cast("int") for k in range(_WEEK)},
-    }
-    sums = [F.sum(weight * F.col("lines")).alias("mass")]
-    sums += [F.sum(weight * F.col("lines") * shape).alias(name) for name, shape in shapes.items()]
+    weeks = _Weeks.after(first_day or 0)
+    sums = _weighted_sums(weeks)
     shop = history.agg(*sums).first()
+    categories = history.groupBy("category").agg(F.sum("lines").alias("history_lines"), *sums)
 
-    def blended(name: str) -> Column:
-        usual = shop[name] / shop.mass if shop.mass else 0.0
-        return (F.col(name) + usual * _SHOP_LINES) / (F.col("mass") + _SHOP_LINES)
-
-    weekly = F.col("mass") / float(weights.sum()) * (1 + blended("growth") * (week - middle))
-    weekday_share = F.array(*(blended(f"weekday_{k}") for k in range(_WEEK)))[F.col("day") % _WEEK]
-    return (
-        history.groupBy("category")
-        .agg(F.sum("lines").alias("history_lines"), *sums)
-        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-        .select(
-            "category",
-            F.date_add(F.lit(cutoff), "day").alias("forecast_date"),
-            "history_lines",
-            F.round(F.greatest(weekly * weekday_share, F.lit(0.0)), 4).alias("forecast"),
-        )
+    mean_week = F.col("weighted_lines") / weeks.total_weight
+    trend = 1 + _blended("growth", shop) * (_week() - weeks.middle)
+    weekday_share = F.array(*(_blended(name, shop) for name in _WEEKDAYS))[_weekday()]
+    forecast = F.greatest(mean_week * trend * weekday_share, F.lit(0.0))
+    return categories.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1)))).select(
+        "category",
+        F.date_add(F.lit(cutoff), "day").alias("forecast_date"),
+        "history_lines",
+        F.round(forecast, 4).alias("forecast"),
     )
 
 
 def _daily_demand(raw_carts: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
-    """The `lines` per `category` and `day`, which is -1 for the day before the cut-off."""
+    """The `lines` per `category` and `day`."""
     lines = cart_lines(raw_carts.where(F.col("fetched_at") < utc_midnight(cutoff)), [])
     categories = products.select("product_id", "category").dropna()
     return (
@@ -74,3 +82,33 @@ def _daily_demand(raw_carts: DataFrame, products: DataFrame, cutoff: date) -> Da
         .groupBy("category", F.datediff(utc_day("fetched_at"), F.lit(cutoff)).alias("day"))
         .agg(F.count("*").alias("lines"))
     )
+
+
+def _weighted_sums(weeks: _Weeks) -> list[Column]:
+    """Sums that, divided by `weighted_lines`, give the weekly `growth` and each weekday's share.
+
+    The growth is the least-squares slope of the weeks' lines, relative to their mean. Two weeks are
+    too few to tell it from noise.
+    """
+    lines = F.col("lines") * weeks.weight(_week())
+    slope = (_week() - weeks.middle) / weeks.variance if weeks.count > 2 else F.lit(0)
+    on_weekdays = (
+        F.sum(F.when(_weekday() == number, lines).otherwise(0)).alias(name)
+        for number, name in enumerate(_WEEKDAYS)
+    )
+    growth = F.sum(lines * slope).alias("growth")
+    return [F.sum(lines).alias("weighted_lines"), growth, *on_weekdays]
+
+
+def _blended(name: str, shop: Row) -> Column:
+    """A category's growth or weekday share, drawn towards that of the whole shop."""
+    usual = shop[name] / shop.weighted_lines if shop.weighted_lines else 0.0
+    return (F.col(name) + usual * _SHOP_LINES) / (F.col("weighted_lines") + _SHOP_LINES)
+
+
+def _week() -> Column:
+    return F.floor(F.col("day") / _WEEK)
+
+
+def _weekday() -> Column:
+    return F.pmod("day", F.lit(_WEEK))

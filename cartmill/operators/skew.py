@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartmill.operators.names import Names, as_list
@@ -15,6 +15,8 @@ PIECES = "_pieces"
 
 # A key is hot if it would fill more than this share of an average shuffle partition.
 _HOT_SHARE_OF_PARTITION = 0.25
+# One task gets through this much sooner than its hot keys could be looked for.
+_TRIVIAL_BYTES = 2 * 1024 * 1024
 # Keys are counted in about this much of their columns, and in this share of the rows at least.
 _PROBE_BYTES = 512 * 1024
 _MIN_PROBE_SHARE = 0.001
@@ -27,8 +29,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
 
 
 class HotKeys:
@@ -77,9 +78,11 @@ class HotKeys:
         Each hot key holds more than one of `all_pieces` equal shares, so there are fewer such keys
         than that, however many rows there are: few enough to collect and to broadcast.
         """
-        if self._rows is None or is_small(self._rows):
+        if self._rows is None:
             return None
         spark = self._rows.sparkSession
+        if estimated_bytes(self._rows) <= min(_TRIVIAL_BYTES, _broadcast_limit(spark)):
+            return None
         all_pieces = math.ceil(shuffle_partitions(spark) / _HOT_SHARE_OF_PARTITION)
         keys = self._rows.select(self.key)
         share = min(1.0, max(_MIN_PROBE_SHARE, _PROBE_BYTES / max(estimated_bytes(keys), 1)))
@@ -88,3 +91,7 @@ class HotKeys:
         pieces = F.ceil(F.col("count") * all_pieces / counts.agg(F.sum("count")).scalar())
         hot = counts.select("_key_hash", pieces.alias(PIECES)).where(F.col(PIECES) > 1).toArrow()
         return spark.createDataFrame(hot) if hot.num_rows else None
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

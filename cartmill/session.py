@@ -9,19 +9,23 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_DEFAULTS = {
+_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     # A task writes accepted and rejected rows side by side, instead of sorting them apart first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
-    # Recording the Python line of every expression triples the time that building a plan takes.
+    # A refresh, or one batch of a stream, generates more code than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_LOCAL_DEFAULTS = {
+_LOCAL_SETTINGS = {
     "spark.driver.host": "127.0.0.1",
     "spark.driver.bindAddress": "127.0.0.1",
     "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.shuffle.partitions": "8",
 }
 _setting_locks: dict[str, threading.RLock] = {}
@@ -31,11 +35,11 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session; without `master`, that of spark-submit or Spark's defaults applies."""
-    chosen = dict(_DEFAULTS)
+    chosen = dict(_SETTINGS)
     if master:
         chosen["spark.master"] = master
         if _is_in_process(master):
-            chosen.update(_LOCAL_DEFAULTS)
+            chosen.update(_LOCAL_SETTINGS)
     chosen.update(settings or {})
     return SparkSession.builder.appName("cartmill").config(map=chosen).getOrCreate()
 

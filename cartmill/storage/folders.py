@@ -42,11 +42,15 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the entries, without hidden ones; none if the folder is missing."""
-        if not self.exists():
-            return []
-        entries = self._file_system.listStatus(self._hadoop_path)
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self.names_from_last())
+
+    def names_from_last(self) -> Iterator[str]:
+        """The same names in descending order, fetched from the JVM only as far as they are used."""
+        everything = Folder(self.spark, f"{self.pattern}/*")._hadoop_path
+        for entry in reversed(self._file_system.globStatus(everything)):
+            name = entry.getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name
 
     def create(self) -> None:
         """Make the folder, unless it exists."""
@@ -56,13 +60,6 @@ class Folder:
         """Create an empty file in the folder. That is atomic even on an object store."""
         self._file_system.create((self / name)._hadoop_path, False).close()
 
-    def new_temporary(self, prefix: str) -> Folder:
-        """An entry under a new, random name. What is put there goes when the application ends."""
-        temporary = self / f"{prefix}-{uuid.uuid4().hex}"
-        temporary.create()
-        self._file_system.deleteOnExit(temporary._hadoop_path)
-        return temporary
-
     def move_to(self, target: Folder) -> None:
         """Rename this entry to `target`, which must not exist."""
         self._file_system.mkdirs(target._hadoop_path.getParent())
@@ -92,3 +89,22 @@ class Folder:
     @cached_property
     def _file_system(self) -> Any:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class TemporaryFolder(Folder):
+    """A folder that is made here, under a new name, and goes when the application ends.
+
+    This is the only kind of folder that the library ever removes.
+    """
+
+    def __init__(self, parent: Folder):
+        super().__init__(parent.spark, f"{parent.path}/cartmill-scratch-{uuid.uuid4().hex}")
+        self.create()
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+    def __enter__(self) -> TemporaryFolder:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)
+        self._file_system.delete(self._hadoop_path, True)

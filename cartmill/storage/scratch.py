@@ -4,50 +4,54 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartmill.errors import StorageError
-from cartmill.storage.folders import Folder
+from cartmill.storage.folders import Folder, TemporaryFolder
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
     """Where a job writes: `output_dir`, or for a trial run a new folder in the shared one."""
     if output_dir is None:
-        return Folder(spark, _shared_path(spark)) / f"cartmill-trial-{uuid.uuid4().hex}"
+        return _shared_folder(spark) / f"cartmill-trial-{uuid.uuid4().hex}"
     return Folder(spark, output_dir)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table: lineage is cut and their real size is known."""
-    spark = rows.sparkSession
-    table = _scratch_space(spark, _shared_path(spark)) / uuid.uuid4().hex
-    rows.write.parquet(table.path)
-    return spark.read.schema(rows.schema).parquet(table.pattern)
+    return _stored_in(TemporaryFolder(_shared_folder(rows.sparkSession)), rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """A scratch table that lasts only for the block, so that a long stream leaves none behind."""
+    with TemporaryFolder(_shared_folder(rows.sparkSession)) as folder:
+        yield _stored_in(folder, rows)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a reliable checkpoint, which keeps their partitions and order."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(_shared_path(rows.sparkSession))
+        context.setCheckpointDir(_shared_folder(rows.sparkSession).path)
     return rows.checkpoint()
 
 
-@cache
-def _scratch_space(spark: SparkSession, shared_path: str) -> Folder:
-    """The session's own folder for scratch tables, which is made here and goes with it."""
-    return Folder(spark, shared_path).new_temporary("cartmill-scratch")
+def _stored_in(folder: TemporaryFolder, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(folder.path, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.pattern)
 
 
-def _shared_path(spark: SparkSession) -> str:
+def _shared_folder(spark: SparkSession) -> Folder:
     """The folder that `spark.checkpoint.dir` names; a temporary one will do on a single machine."""
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if path:
-        return path
-    if not context.master.startswith("local"):
-        raise StorageError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cartmill-"))
-    return context.getCheckpointDir()
+    if not path:
+        if not context.master.startswith("local"):
+            raise StorageError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="cartmill-"))
+        path = context.getCheckpointDir()
+    return Folder(spark, path)

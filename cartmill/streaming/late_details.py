@@ -19,7 +19,7 @@ _LONGEST_WAIT = 7 * DAY
 
 SEEN_RECORDS = Table(
     "seen_buyer_records",
-    record(batch=COUNT, is_cart=FLAG, seq=ID, user_id=ID, micros=COUNT, cart_id=ID, city=TEXT),
+    record(is_cart=FLAG, seq=ID, user_id=ID, micros=COUNT, cart_id=ID, city=TEXT),
     key=("is_cart", "seq"),
 )
 LATE_DETAILS = Table(
@@ -41,22 +41,22 @@ def buyer_records(raw_carts: DataFrame, raw_users: DataFrame) -> DataFrame:
     return carts.unionByName(users, allowMissingColumns=True).dropna(subset="user_id")
 
 
-def store_batch(warehouse: Warehouse, records: DataFrame, batch: int) -> None:
+def store_batch(warehouse: Warehouse, records: DataFrame, version: int) -> None:
     """Log a batch's records, then store the pairs that they complete."""
-    warehouse.append(SEEN_RECORDS, records.withColumn("batch", F.lit(batch)), batch)
-    warehouse.append(LATE_DETAILS, _completed_pairs(warehouse.read(SEEN_RECORDS), batch), batch)
+    warehouse.append(SEEN_RECORDS, records, version)
+    new = warehouse.read_versions(SEEN_RECORDS, [version])
+    old = warehouse.read_versions(SEEN_RECORDS, range(version))
+    warehouse.append(LATE_DETAILS, _completed_pairs(new, old), version)
 
 
-def _completed_pairs(seen: DataFrame, batch: int) -> DataFrame:
-    """The pairs whose later-arriving record came in `batch`."""
-    is_new, is_cart = F.col("batch") == batch, F.col("is_cart")
-    earliest, latest = seen.where(is_new).agg(F.min("micros"), F.max("micros")).first()
+def _completed_pairs(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The pairs of which at least one record is `new`."""
+    earliest, latest = new.agg(F.min("micros"), F.max("micros")).first()
     # Literal bounds let the scan skip the log's other files by their statistics.
     reach = ((earliest or 0) - _LONGEST_WAIT, (latest or 0) + _LONGEST_WAIT)
-    near = seen.where(F.col("micros").between(*reach))
-    return _pairs(near.where(is_cart & is_new), near.where(~is_cart)).union(
-        _pairs(near.where(is_cart & ~is_new), near.where(~is_cart & is_new))
-    )
+    near, is_cart = old.where(F.col("micros").between(*reach)), F.col("is_cart")
+    with_new_carts = _pairs(new.where(is_cart), near.union(new).where(~is_cart))
+    return with_new_carts.union(_pairs(near.where(is_cart), new.where(~is_cart)))
 
 
 def _pairs(carts: DataFrame, users: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Tables and files are replaced whole or not at all, and nothing that was there is deleted."""
 
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -15,7 +17,7 @@ from cartmill.session import session_settings
 from cartmill.sources.tables import read_table
 from cartmill.storage.csv_files import read_csv, write_csv
 from cartmill.storage.folders import Folder
-from cartmill.storage.scratch import materialize, output_folder
+from cartmill.storage.scratch import materialize, materialized, output_folder
 from cartmill.storage.warehouse import Warehouse, conform
 from tests.compare import assert_rows
 from tests.odd_shop import TEXTS
@@ -130,6 +132,13 @@ def test_scratch_tables_lie_in_the_shared_folder(spark, notes):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scratch_table_for_a_block_goes_with_it(notes):
+    with materialized(notes((1, "a"))) as stored:
+        (file,) = (Path(urlparse(uri).path) for uri in stored.inputFiles())
+        assert file.exists()
+    assert not file.parent.exists() and file.parent.parent.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(StorageError, match="spark.checkpoint.dir"):
