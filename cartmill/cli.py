@@ -59,6 +59,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except CartmillError as error:
         log.error("%s failed: %s", name, error)
         return 1
+    except KeyboardInterrupt:
+        log.info("%s was stopped; what it had published stays", name)
+        return 130
     if result_dir:
         result.write.parquet(result_dir)
     else:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartmill.operators.dedup import distinct_within, keep_unique
+from cartmill.operators.constraints import REJECT_REASON, reject_bad_keys
+from cartmill.operators.dedup import distinct_within
 from cartmill.operators.ordered import sort_and_number, sort_globally
 from cartmill.schemas import CARTS, CATEGORY_SALES_SUMMARY, Table
 
@@ -15,7 +16,8 @@ EXPORTS = "exports"
 
 def lines_by_cart_value(lines: DataFrame) -> DataFrame:
     """The lines with a buyer and a valid key, numbered from the most valuable cart down."""
-    valid = keep_unique(lines.dropna(subset=CARTS.key), CARTS.key).dropna(subset="user_id")
+    is_valid = F.isnull(REJECT_REASON) & F.isnotnull("user_id")
+    valid = reject_bad_keys(lines, CARTS.key).where(is_valid).select(CARTS.columns)
     order = (F.desc_nulls_last("total_cart_value"), F.asc("cart_id"), F.asc("product_id"))
     return sort_and_number(valid, "row_no", *order)
 

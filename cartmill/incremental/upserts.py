@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartmill.operators.joins import join_lookup
@@ -62,14 +62,20 @@ class KeyedTable:
         return rows.select(*self.table.columns, F.lit(version).alias(_VERSION), deleted)
 
     def _newest_rows(self, versions: Sequence[int], keys: DataFrame | None = None) -> DataFrame:
-        rows = self._warehouse.read_versions(self._stored, versions)
+        in_range = F.lit(True) if keys is None or not versions else self._range_of(keys)
+        rows = self._warehouse.read_versions(self._stored, versions).where(in_range)
         hot_keys = HotKeys(rows, self.table.key)
         if keys is not None:
             rows = join_lookup(rows, keys, hot_keys, "left_semi")
         if len(versions) > 1:
             # The first version is most of the table and replaces nothing, so it is not grouped.
-            changes = self._warehouse.read_versions(self._stored, versions[1:])
+            changes = self._warehouse.read_versions(self._stored, versions[1:]).where(in_range)
             newest = changes.groupBy(*self.table.key).agg(F.max(_VERSION).alias("_newest"))
             is_current = F.isnull("_newest") | (F.col(_VERSION) == F.col("_newest"))
             rows = join_lookup(rows, newest, hot_keys).where(is_current)
         return rows.where(~F.col(DELETED)).select(self.table.columns)
+
+    def _range_of(self, keys: DataFrame) -> Column:
+        """Literal bounds of the keys. Ids and hours grow with time, so scans skip old files."""
+        leading = F.col(self.table.key[0])
+        return leading.between(*map(F.lit, keys.agg(F.min(leading), F.max(leading)).first()))

@@ -1,15 +1,15 @@
-"""One row per key, chosen by an explicit order.
+"""One row per key, chosen by an explicit order, and one copy of each row.
 
-These are aggregations, so each task reduces its own rows before the shuffle and a key with very
-many rows costs no more than any other. They work on streams too. Null is a key like any other;
-the order must tell all rows of a key apart.
+Each task reduces its own rows before the shuffle, so a key with very many rows costs no more than
+any other. Null is a key like any other, and an order must tell all rows of a key apart. Choosing by
+key is an aggregation, and so works on streams too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartmill.operators.names import Names, as_list
@@ -26,13 +26,6 @@ def keep_last(rows: DataFrame, key: Names, order: Names, **totals: Column) -> Da
     return _pick(rows, as_list(key), as_list(order), F.max_by, totals)
 
 
-def keep_unique(rows: DataFrame, key: Names) -> DataFrame:
-    """The rows whose key occurs only once."""
-    values = [F.first(name).alias(name) for name in rows.columns if name not in as_list(key)]
-    groups = rows.groupBy(*as_list(key)).agg(F.count("*").alias("_copies"), *values)
-    return groups.where(F.col("_copies") == 1).select(rows.columns)
-
-
 def fill_gaps(sources: Sequence[DataFrame], key: Names, order: Names = ()) -> DataFrame:
     """Per key, the first row by `order` of the first source that has the key at all.
 
@@ -45,14 +38,24 @@ def fill_gaps(sources: Sequence[DataFrame], key: Names, order: Names = ()) -> Da
     return keep_first(ranked, key, ["_source", *as_list(order)]).drop("_source")
 
 
+def without_copies(rows: DataFrame, leading: Names = ()) -> DataFrame:
+    """`rows.distinct()` for rows that mostly are distinct, where sorting beats a hash table.
+
+    The sort is by the `leading` columns first, so that a join on them can reuse it.
+    """
+    columns = list(dict.fromkeys([*as_list(leading), *rows.columns]))
+    copy = F.row_number().over(Window.partitionBy(columns).orderBy(columns[0]))
+    return rows.withColumn("_copy", copy).where(F.col("_copy") == 1).drop("_copy")
+
+
 def distinct_within(rows: DataFrame, key: Names) -> DataFrame:
     """The distinct rows of a table, left where grouping them by `key` needs no second shuffle.
 
     If a key is hot they are spread by all their columns instead, and the grouping does shuffle.
     """
-    if HotKeys(rows, key).exist:
-        return rows.distinct()
-    return rows.repartition(*as_list(key)).distinct()
+    if not HotKeys(rows, key).exist:
+        rows = rows.repartition(*as_list(key))
+    return without_copies(rows)
 
 
 def _pick(

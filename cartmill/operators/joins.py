@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartmill.operators.dedup import without_copies
 from cartmill.operators.names import Names
 from cartmill.operators.skew import PIECES, HotKeys, is_small
 from cartmill.session import shuffle_partitions
@@ -54,7 +55,7 @@ def join_grouped(
 
     `group` includes the join's key. Salting by its hash spreads a hot key and still keeps each
     group in one task, so the step and the join can share their partitions. If a group is itself
-    hot, they shuffle one after the other.
+    hot, they shuffle one after the other. The step is given the columns to group by, as `HotKeys`.
     """
     hot_keys, hot_groups = HotKeys(facts, on), HotKeys(facts, group)
     if is_small(lookup) or hot_groups.exist:
@@ -68,9 +69,11 @@ def join_grouped(
 
 def join_distinct(facts: DataFrame, lookup: DataFrame, on: Names, how: str = "left") -> DataFrame:
     """`facts.distinct().join(lookup, on, how)`, balanced and with one shuffle of the facts."""
-    return join_grouped(
-        facts, lookup, on, how, group=facts.columns, step=lambda rows, _: rows.distinct()
-    )
+
+    def distinct(rows: DataFrame, columns: HotKeys) -> DataFrame:
+        return without_copies(rows, leading=columns.key)
+
+    return join_grouped(facts, lookup, on, how, group=facts.columns, step=distinct)
 
 
 def join_in_tiles(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -73,11 +73,11 @@ class OrderedRows:
                 return cls(as_list(order), group.key, rows, rows)
             group = group.key
         order, group = as_list(order), as_list(group)
-        ranged = rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
-        stored = materialize(ranged)
+        slices = shuffle_partitions(rows.sparkSession)
+        ranged = rows.repartitionByRange(slices, *group, *order)
+        stored = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
         # Hashing the slices' numbers would give some tasks several slices and others none.
-        one_slice_per_task = stored.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
-        return cls(order, group, stored, one_slice_per_task)
+        return cls(order, group, stored, stored.repartitionById(slices, _SLICE))
 
     @property
     def rows(self) -> DataFrame:

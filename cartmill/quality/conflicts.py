@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartmill.functions.money import cart_line_sum, money_sum, sum_or_zero
 from cartmill.functions.structs import differing_fields
-from cartmill.operators.dedup import keep_first
+from cartmill.operators.dedup import keep_first, without_copies
 from cartmill.operators.joins import join_lookup
 from cartmill.operators.skew import HotKeys
 from cartmill.schemas import MIN_PRODUCT_PRICE, MONEY_SUM, USERS
@@ -48,7 +48,7 @@ def discarded_differences(raw_users: DataFrame, raw_products: DataFrame) -> Data
 def price_differences(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Products with lines that are not at the list price, and the revenue gained or lost by it."""
     priced = lines.dropna(subset=["product_id", "price"])
-    per_price = priced.distinct().groupBy("product_id", "price")
+    per_price = without_copies(priced).groupBy("product_id", "price")
     sales = per_price.agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
     list_prices = products.select("product_id", F.col("price").alias("list_price")).dropna()
     gap = F.col("price") - F.col("list_price")

@@ -11,7 +11,7 @@ from cartmill.operators.dedup import keep_last
 from cartmill.operators.joins import join_lookup
 from cartmill.operators.ordered import count_below
 from cartmill.operators.subtotals import with_subtotals
-from cartmill.reports.facts import buyer_totals, dated_carts, whole_carts
+from cartmill.reports.facts import buyer_totals, dated_carts, distinct_lines, whole_carts
 from cartmill.schemas import INT, MONEY, MONEY_SUM, TEXT
 from cartmill.sources.records import RECENCY, first_deliveries, flat_users
 from cartmill.storage.scratch import materialize
@@ -23,7 +23,7 @@ _TOP_SCORE = 5
 
 def season_totals(lines: DataFrame) -> DataFrame:
     """One row with the season's carts, buyers, sales, items and mean cart value."""
-    return whole_carts(lines).agg(
+    return whole_carts(distinct_lines(lines)).agg(
         F.count("*").alias("carts"),
         F.count_distinct("user_id").alias("buyers"),
         money_sum("value").alias("total_sales"),
@@ -35,7 +35,7 @@ def season_totals(lines: DataFrame) -> DataFrame:
 def spend_by_city(lines: DataFrame, users: DataFrame) -> DataFrame:
     """Buyers, carts, spend and items per city; buyers of no known city share the null one."""
     return (
-        buyer_totals(lines)
+        buyer_totals(distinct_lines(lines))
         .join(users, "user_id", "left")
         .groupBy("city")
         .agg(
@@ -68,7 +68,7 @@ def sales_by_city_of_the_time(raw_carts: DataFrame, raw_users: DataFrame) -> Dat
 def ranked_spend(lines: DataFrame, users: DataFrame) -> DataFrame:
     """Each buyer's totals and rank by spend, which buyers who spent the same share."""
     details = users.select("user_id", "first_name", "city")
-    buyers = materialize(details.join(buyer_totals(lines), "user_id", "right"))
+    buyers = materialize(details.join(buyer_totals(distinct_lines(lines)), "user_id", "right"))
     descending = buyers.withColumn("shortfall", -F.col("total_spend"))
     ranks = count_below(descending, "shortfall").select(
         "shortfall", (F.col("below") + 1).alias("spend_rank")

@@ -17,10 +17,18 @@ from cartmill.schemas import MONEY_SUM
 from cartmill.sources.records import first_deliveries
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each line of a cart once, ready to be grouped by cart."""
+    return distinct_within(lines.dropna(subset="cart_id"), "cart_id")
+
+
 def whole_carts(lines: DataFrame) -> DataFrame:
-    """One row per cart, with its `user_id`, `value` and `items`."""
+    """One row per cart, with its `user_id`, `value` and `items`.
+
+    Only the items depend on whether the lines are `distinct_lines`.
+    """
     return (
-        distinct_within(lines.dropna(subset="cart_id"), "cart_id")
+        lines.dropna(subset="cart_id")
         .groupBy("cart_id")
         .agg(
             F.max("user_id").alias("user_id"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartmill.functions.dates import week_start
 from cartmill.functions.money import line_revenue, money_sum, ratio, sum_or_zero
-from cartmill.operators.dedup import fill_gaps, keep_first
+from cartmill.operators.dedup import fill_gaps, keep_first, without_copies
 from cartmill.operators.joins import join_lookup
 from cartmill.reports.facts import dated_carts, stored_cart_ids
 from cartmill.schemas import MONEY_SUM
@@ -93,7 +93,7 @@ def category_growth(
     categories = fill_gaps([listed, products.select("product_id", "category")], "product_id", "seq")
     before, now = F.col("revenue_before"), F.col("revenue_now")
     return (
-        per_product(lines.distinct(), "before")
+        per_product(without_copies(lines), "before")
         .unionByName(per_product(new_lines, "now"), allowMissingColumns=True)
         .join(categories, "product_id", "left")
         .groupBy("category")

@@ -14,7 +14,7 @@ from cartmill.operators import joins
 from cartmill.operators.as_of import SHORT_HISTORY, join_as_of
 from cartmill.operators.components import connected_components
 from cartmill.operators.constraints import check_key, reject_bad_keys
-from cartmill.operators.dedup import distinct_within, fill_gaps, keep_first, keep_last, keep_unique
+from cartmill.operators.dedup import distinct_within, fill_gaps, keep_first, keep_last
 from cartmill.operators.ordered import OrderedRows, count_below, sort_and_number
 from cartmill.operators.skew import HotKeys
 from cartmill.operators.subtotals import with_subtotals
@@ -52,11 +52,6 @@ def test_a_later_source_only_adds_keys(spark):
     assert_rows(fill_gaps([primary, fallback], "key", "seq"), [(1, 9, None), (2, 2, None)])
 
 
-def test_keep_unique_drops_every_copy(spark):
-    records = frame(spark, "key int, value int", [(1, 5), (1, 5), (2, None), (3, 1), (3, 2)])
-    assert_rows(keep_unique(records, "key"), [(2, None)])
-
-
 @pytest.mark.usefixtures("any_size")
 def test_distinct_within_equals_distinct(facts):
     repeated = facts.drop("number")

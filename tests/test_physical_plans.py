@@ -8,7 +8,8 @@ from cartmill.catalog import jobs_of
 from cartmill.ingest.datasets import cart_lines_dataset, products_dataset, users_dataset
 from cartmill.marts.summaries import summarize_categories
 from cartmill.marts.transactions import enriched_lines, with_buyer_details
-from cartmill.reports.facts import line_sales, whole_carts
+from cartmill.operators.dedup import without_copies
+from cartmill.reports.facts import distinct_lines, line_sales, whole_carts
 from cartmill.schemas import (
     API_RESPONSES,
     CARTS,
@@ -60,7 +61,12 @@ def test_lines_are_tallied_before_they_meet_their_products(read, plan):
 
 
 def test_carts_are_deduplicated_and_totalled_with_one_shuffle(read, plan):
-    assert plan(whole_carts(read(CARTS))).count(") Exchange") == 1
+    assert plan(whole_carts(distinct_lines(read(CARTS)))).count(") Exchange") == 1
+
+
+def test_copies_are_dropped_before_the_shuffle(read, plan):
+    tree, _ = plan(without_copies(read(CARTS))).split("\n\n", 1)
+    assert "WindowGroupLimit" in tree.partition("Exchange")[2]
 
 
 @pytest.mark.usefixtures("as_if_large")
