@@ -21,12 +21,14 @@ class Baskets:
     """All non-empty baskets, of which there are `count`, in two parts.
 
     `ordinary` has a row per cart, whose sorted `products` array has a proven greatest length.
-    `oversized` has a row per cart and product of the other carts, with the `basket_size`; it is
-    None if there are none. The split changes how answers are computed, never what they are.
+    `oversized` has a row per cart and product of the `oversized_count` others, with the
+    `basket_size`; it is None if there are none. The split changes how answers are computed, never
+    what they are.
     """
 
     count: int
     ordinary: DataFrame
+    oversized_count: int
     oversized: DataFrame | None
 
     @classmethod
@@ -42,7 +44,8 @@ class Baskets:
             oversized = _with_sizes(join_lookup(members, long_carts, hot_carts, "left_semi"))
             members = join_lookup(members, long_carts, hot_carts, "left_anti")
         products = F.sort_array(F.collect_set("product_id")).alias("products")
-        return cls(count, materialize(members.groupBy("cart_id").agg(products)), oversized)
+        ordinary = materialize(members.groupBy("cart_id").agg(products))
+        return cls(count, ordinary, long_count, oversized)
 
     @property
     def ordinary_members(self) -> DataFrame:

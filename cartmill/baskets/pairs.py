@@ -48,16 +48,17 @@ def partner_counts(baskets: Baskets) -> DataFrame:
     All others in a product's largest basket are its neighbours, so that basket counts by its size
     and only neighbours from outside it are listed.
     """
-    pairs = baskets.ordinary_companions().select(PAIR).distinct()
-    both_ways = F.arrays_zip(F.array(*PAIR), F.array(*reversed(PAIR)))
-    partners = pairs.select(F.inline(both_ways).alias(*PAIR))
+    pairs = baskets.ordinary_companions().select(PAIR)
     if baskets.oversized is None:
-        return partners.groupBy("product_a").count().toDF("product_id", "neighbours")
+        ends = pairs.distinct().select(F.explode(F.array(*PAIR)).alias("product_id"))
+        return ends.groupBy("product_id").agg(F.count("*").alias("neighbours"))
 
     largest, others = baskets.split_oversized(1)
     everyone = _as("product_b", baskets.oversized)
-    met_in_others = join_in_tiles(_as("product_a", others), everyone, "cart_id").select(PAIR)
-    listed = materialize(partners.union(met_in_others).distinct())
+    met_in_others = join_in_tiles(_as("product_a", others), everyone, "cart_id")
+    pairs = pairs.union(met_in_others.select(F.least(*PAIR), F.greatest(*PAIR)))
+    both_ways = F.arrays_zip(F.array(*PAIR), F.array(*reversed(PAIR)))
+    listed = materialize(pairs.distinct()).select(F.inline(both_ways).alias(*PAIR))
     placed = join_lookup(listed, _as("product_a", largest), "product_a")
     outside = join_lookup(placed, everyone, everyone.columns, "left_anti")
     inside = largest.join(baskets.oversized, largest.columns)
@@ -91,6 +92,7 @@ def _count_with_oversized(baskets: Baskets, min_baskets: int) -> DataFrame:
         .unionByName(baskets.ordinary_companions())
         .groupBy(PAIR)
         .agg(F.count("*").alias("together"))
+        .where(F.col("together") + baskets.oversized_count >= min_baskets)
     )
     in_largest_of_a = baskets_holding(proposed.select(PAIR), largest, baskets.oversized)
     in_largest_of_b_only = baskets_holding(proposed.select(*reversed(PAIR)), largest, others)

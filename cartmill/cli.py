@@ -1,4 +1,4 @@
-"""The command line: `list`, `query`, and one subcommand per job with that job's own options."""
+"""The command line: `list`, `query`, `register`, and one subcommand for each job."""
 
 from __future__ import annotations
 
@@ -12,8 +12,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartmill.catalog import PACKAGES, Job, all_jobs, jobs_of, summary
 from cartmill.errors import CartmillError
+from cartmill.job_list import PACKAGES, Job, all_jobs, jobs_of, summary
 from cartmill.schemas import WAREHOUSE_TABLES
 from cartmill.session import build_session
 from cartmill.storage.warehouse import Warehouse
@@ -26,6 +26,7 @@ _FLAGS = {
     "source_dir": {"required": True, "help": "folder of the input tables"},
     "output_dir": {"required": True, "help": "folder of the lake and the warehouse"},
     "sql": {"required": True, "help": "a query in Spark SQL"},
+    "database": {"required": True, "help": "a database of Spark's catalog"},
     "strict": {"action": "store_true", "help": "fail on bad data instead of setting it aside"},
     "run_id": {"help": "name of the run; give it again to resume"},
     "min_price": {"type": float, "help": "only products priced above this are kept"},
@@ -71,18 +72,32 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def query(spark: SparkSession, source_dir: str, sql: str) -> DataFrame:
     """Run SQL over the base and derived tables that were published in `source_dir`."""
-    Warehouse.at(spark, source_dir).create_views(WAREHOUSE_TABLES)
+    warehouse = Warehouse.at(spark, source_dir)
+    for table in filter(warehouse.has, WAREHOUSE_TABLES):
+        warehouse.read(table).createOrReplaceTempView(table.name)
     return spark.sql(sql)
 
 
+def register(spark: SparkSession, source_dir: str, database: str) -> DataFrame:
+    """Enter the tables published in `source_dir` into Spark's catalog, for other tools to query.
+
+    Run it after each refresh, to move the catalog on to the new versions.
+    """
+    warehouse = Warehouse.at(spark, source_dir)
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+    for table in filter(warehouse.has, WAREHOUSE_TABLES):
+        warehouse.register(table, database)
+    return spark.sql("SHOW TABLES IN IDENTIFIER(?)", [database])
+
+
 def _commands() -> dict[str, Job]:
-    return {"query": query, **all_jobs()}
+    return {"query": query, "register": register, **all_jobs()}
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="cartmill",
-        description="Run one of the shop's jobs, or `query` its warehouse.",
+        description="Run one of the shop's jobs, or `query` or `register` its tables.",
         epilog="`JOB --help` describes a job and its options.",
     )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")

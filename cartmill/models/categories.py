@@ -16,7 +16,7 @@ from cartmill.storage.scratch import materialize
 # The count that a word is credited with in a category where it was never seen.
 _SMOOTHING = 0.1
 # Evidence is added up in fixed point, so that equal titles tie exactly in any order of summing.
-_EVIDENCE = "decimal(12,8)"
+_EVIDENCE = "decimal(8,6)"
 
 
 def labelled_titles(raw_products: DataFrame) -> DataFrame:
@@ -50,36 +50,48 @@ def classify(products: DataFrame, examples: DataFrame) -> DataFrame:
 
 
 def _likeliest(products: DataFrame, examples: DataFrame, categories: DataFrame) -> DataFrame:
-    word = F.explode(_words()).alias("word")
-    # One row of each word is marked, so that summing the marks counts distinct known words.
+    """Each product's least surprising `category`, with its probability as the `confidence`."""
+    model = materialize(_word_evidence(examples))
+    least_surprise = F.min("surprise").over(Window.partitionBy("product_id"))
+    odds = F.exp(least_surprise - F.col("surprise"))
+    return keep_first(
+        _surprises(products, model, categories).withColumn("odds", odds),
+        "product_id",
+        ["surprise", "category"],
+        confidence=1 / F.sum("odds"),
+    )
+
+
+def _word_evidence(examples: DataFrame) -> DataFrame:
+    """The `evidence` that a `word` gives for a `category`, over one that never had the word.
+
+    One row of each word has a `mark` of 1, so that summing the marks counts distinct words.
+    """
     is_marked = F.row_number().over(Window.partitionBy("word").orderBy("category")) == 1
-    model = materialize(
-        examples.select("category", word)
+    return (
+        examples.select("category", F.explode(_words()).alias("word"))
         .groupBy("word", "category")
         .agg(F.log1p(F.count("*") / _SMOOTHING).cast(_EVIDENCE).alias("evidence"))
         .withColumn("mark", is_marked.cast("int"))
     )
-    (vocabulary,) = model.agg(F.coalesce(F.sum("mark"), F.lit(0))).first()
 
+
+def _surprises(products: DataFrame, model: DataFrame, categories: DataFrame) -> DataFrame:
+    """The `surprise`, or negative log-probability, of each category that a title's words know."""
+    (vocabulary,) = model.agg(F.coalesce(F.sum("mark"), F.lit(0))).first()
+    words = products.select("product_id", F.explode(_words()).alias("word"))
     candidates = (
-        join_lookup(products.select("product_id", word), model, "word", "inner")
+        join_lookup(words, model, "word", "inner")
         .groupBy("product_id", "category")
         .agg(F.sum("evidence").alias("evidence"), F.sum("mark").alias("marks"))
     )
-    per_product = Window.partitionBy("product_id")
+    # Every known word first costs what an unseen one would, and then gets its evidence back.
+    known_words = F.sum("marks").over(Window.partitionBy("product_id"))
     cost_per_word = F.log(F.col("words") + _SMOOTHING * vocabulary)
-    known_words = F.sum("marks").over(per_product)
     surprise = known_words * cost_per_word - F.col("evidence") - F.log("titles")
-    scored = join_lookup(candidates, categories, "category", "inner").select(
+    return join_lookup(candidates, categories, "category", "inner").select(
         "product_id", "category", surprise.alias("surprise")
     )
-    odds = F.exp(F.min("surprise").over(per_product) - F.col("surprise"))
-    return keep_first(
-        scored.withColumn("odds", odds),
-        "product_id",
-        ["surprise", "category"],
-        confidence=1 / F.sum("odds"),
-    )
 
 
 def _words() -> Column:

@@ -1,7 +1,7 @@
 """Jobs that learn from the tables and predict.
 
 Those that look ahead learn only from records pulled before their `cutoff`. The defaults lie within
-the 2025 spring season, which leaves the weeks after them to judge the predictions by.
+the 2025 spring season, which leaves the weeks after them to measure the predictions by.
 """
 
 from __future__ import annotations

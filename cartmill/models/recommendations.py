@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartmill.baskets.contents import Baskets
@@ -27,8 +27,9 @@ from cartmill.storage.scratch import materialize
 _MIN_GAIN = 0.02
 # Imagined carts without any companion, which temper the rules of rarely sold products.
 _PRIOR_CARTS = 10
-# Scores are added up in fixed point, so that the lists do not depend on the order of summing.
-_SCORE = "decimal(14,12)"
+# Gains are added up in fixed point, so that the lists do not depend on the order of summing. Up to
+# eight digits, Spark sums decimals as plain integers.
+_GAIN = "decimal(8,7)"
 _RANKS_PER_BLOCK = 1000
 
 
@@ -47,7 +48,7 @@ def recommend(raw_carts: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
         .unionByName(purchases.withColumn("is_bought", F.lit(True)), allowMissingColumns=True)
         .groupBy("user_id", "product_id")
         .agg(
-            (F.max("popularity") + sum_or_zero("gain")).cast("double").alias("score"),
+            (F.max("popularity") + sum_or_zero("gain")).alias("score"),
             F.count("is_bought").alias("purchases"),
         )
         .where(F.col("purchases") == 0)
@@ -60,26 +61,23 @@ def _popularity(purchases: DataFrame, buyer_count: int) -> DataFrame:
     """Each product's share of all buyers, and its `rank` by that share."""
     products = purchases.groupBy("product_id").agg((-F.count("*")).alias("shortfall"))
     ranked = OrderedRows.of(products, ["shortfall", "product_id"]).running_sum(rank=F.lit(1)).rows
-    share = ratio(-F.col("shortfall"), F.lit(buyer_count)).cast(_SCORE)
+    share = ratio(-F.col("shortfall"), F.lit(buyer_count))
     return materialize(ranked.select("product_id", "rank", share.alias("popularity")))
 
 
 def _rules(baskets: Baskets, popular: DataFrame) -> DataFrame:
     """By how much, as `gain`, an `owned` product raises the chance of another in the same cart."""
-    directions = (
-        F.struct(
+
+    def rule(owned: str, other: str) -> Column:
+        with_owned = F.col("together") / (F.col(f"carts_{owned}") + _PRIOR_CARTS)
+        anyway = ratio(F.col(f"carts_{other}"), F.lit(baskets.count))
+        return F.struct(
             F.col(f"product_{owned}").alias("owned"),
             F.col(f"product_{other}").alias("product_id"),
-            (
-                F.col("together") / (F.col(f"carts_{owned}") + _PRIOR_CARTS)
-                - ratio(F.col(f"carts_{other}"), F.lit(baskets.count))
-            )
-            .cast(_SCORE)
-            .alias("gain"),
+            (with_owned - anyway).cast(_GAIN).alias("gain"),
         )
-        for owned, other in ("ab", "ba")
-    )
-    rules = frequent_pairs(baskets).select(F.inline(F.array(*directions)))
+
+    rules = frequent_pairs(baskets).select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
     strong = rules.where(F.col("gain") >= _MIN_GAIN)
     return materialize(join_lookup(strong, popular.drop("rank"), "product_id", "inner"))
 

@@ -30,6 +30,10 @@ class Folder:
         """The path for Spark's readers, which take characters such as `?` and `[` for wildcards."""
         return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
 
+    @property
+    def qualified_path(self) -> str:
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     @property
     def path_without_scheme(self) -> str:
         return self._hadoop_path.toUri().getPath()

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,10 +96,16 @@ class Warehouse:
             return no_rows(self.spark, table.extended(**{REJECT_REASON: TEXT}).schema)
         return self.spark.read.parquet(*paths)
 
-    def create_views(self, tables: Iterable[Table]) -> None:
-        """Let the session's SQL use those of the tables that exist, as they stand now."""
-        for table in filter(self.has, tables):
-            self.read(table).createOrReplaceTempView(table.name)
+    def register(self, table: Table, database: str) -> None:
+        """Point an external table in Spark's catalog at the table as it was last replaced."""
+        writes = self._current_writes(table)
+        if len(writes) != 1:
+            raise StorageError(f"{table.name} is not one whole write in {self.folder.path}")
+        location = (self._place(table, writes[0]) / _ACCEPTED).qualified_path
+        names = {"table": f"{database}.{table.name}", "location": location}
+        definition = f"({table.schema.toDDL()}) USING parquet LOCATION :location"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) {definition}", names)
+        self.spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :location", names)
 
     def replace(
         self,

@@ -6,7 +6,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from cartmill.catalog import equivalent_sql
+from cartmill.job_list import equivalent_sql
 from tests.shop import INPUT_TABLES
 
 

@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from cartmill.catalog import jobs_of
 from cartmill.ingest.datasets import cart_lines_dataset, products_dataset, users_dataset
+from cartmill.job_list import jobs_of
 from cartmill.marts.summaries import summarize_categories
 from cartmill.marts.transactions import enriched_lines, with_buyer_details
 from cartmill.operators.dedup import without_copies

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cartmill.catalog import jobs_of
+from cartmill.job_list import jobs_of
 from cartmill.storage.folders import Folder
 from cartmill.streaming import jobs, late_details, lines, winners
 from cartmill.streaming.feed import Pace
