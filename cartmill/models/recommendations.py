@@ -59,9 +59,10 @@ def recommend(raw_carts: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
 
 def _popularity(purchases: DataFrame, buyer_count: int) -> DataFrame:
     """Each product's share of all buyers, and its `rank` by that share."""
-    products = purchases.groupBy("product_id").agg((-F.count("*")).alias("shortfall"))
-    ranked = OrderedRows.of(products, ["shortfall", "product_id"]).running_sum(rank=F.lit(1)).rows
-    share = ratio(-F.col("shortfall"), F.lit(buyer_count))
+    products = purchases.groupBy("product_id").agg((-F.count("*")).alias("minus_buyers"))
+    ordered = OrderedRows.of(products, ["minus_buyers", "product_id"])
+    ranked = ordered.running_sum(rank=F.lit(1)).rows
+    share = ratio(-F.col("minus_buyers"), F.lit(buyer_count))
     return materialize(ranked.select("product_id", "rank", share.alias("popularity")))
 
 

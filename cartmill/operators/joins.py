@@ -28,13 +28,16 @@ def join_lookup(
 ) -> DataFrame:
     """`facts.join(lookup, on, how)`, without sending all facts of a hot key to one task.
 
-    A lookup that Spark will broadcast needs no help. Otherwise the facts of each hot key are dealt
-    over several salts, and its lookup rows copied to each. Unlike adaptive skew handling, this
-    also works when a side is an aggregate. Give `HotKeys` for `on` to share one search for them
-    among joins, or to search in rows that are cheaper to compute than the facts.
+    A lookup within the session's broadcast threshold is broadcast. Otherwise the facts of each hot
+    key are dealt over several salts, and its lookup rows copied to each. Unlike adaptive skew
+    handling, this also works when a side is an aggregate. Give `HotKeys` for `on` to share one
+    search for them among joins, or to search in rows that are cheaper to compute than the facts.
     """
     hot_keys = HotKeys.of(facts, on)
-    if is_small(lookup) or not hot_keys.exist:
+    if is_small(lookup):
+        # Spark takes exploded facts to be as small as their arrays, and might broadcast those.
+        return _equi_join(facts, F.broadcast(lookup), hot_keys.key, how, condition)
+    if not hot_keys.exist:
         return _equi_join(facts, lookup, hot_keys.key, how, condition)
     # The input partition is a salt that splits identical rows too, and that a retried task
     # reproduces; a random one would lose or double rows when an executor is lost.

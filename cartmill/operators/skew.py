@@ -20,6 +20,8 @@ _TRIVIAL_BYTES = 2 * 1024 * 1024
 # Keys are counted in about this much of their columns, and in this share of the rows at least.
 _PROBE_BYTES = 512 * 1024
 _MIN_PROBE_SHARE = 0.001
+# A key that is seen less often than this is not hot, however few rows were looked at.
+_MIN_SIGHTINGS = 4
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -89,7 +91,8 @@ class HotKeys:
         probed = keys.sample(share, seed=0).select(F.xxhash64(*self.key).alias("_key_hash"))
         counts = probed.groupBy("_key_hash").count()
         pieces = F.ceil(F.col("count") * all_pieces / counts.agg(F.sum("count")).scalar())
-        hot = counts.select("_key_hash", pieces.alias(PIECES)).where(F.col(PIECES) > 1).toArrow()
+        is_hot = (F.col(PIECES) > 1) & (F.col("count") >= _MIN_SIGHTINGS)
+        hot = counts.withColumn(PIECES, pieces).where(is_hot).drop("count").toArrow()
         return spark.createDataFrame(hot) if hot.num_rows else None
 
 

@@ -38,10 +38,9 @@ def brands_from_titles(raw_products: DataFrame, raw_carts: DataFrame) -> DataFra
         "opening", F.lower(F.expr("substring_index(title, ' ', words)"))
     )
     matches = join_lookup(openings, brands.withColumn("opening", F.lower("brand")), "opening")
-    ranked = matches.select(
-        "product_id", "title", "brand", F.coalesce(-F.length("brand"), F.lit(0)).alias("shortness")
-    )
-    return keep_first(ranked, "product_id", ["shortness", "brand"]).select(
+    minus_length = F.coalesce(-F.length("brand"), F.lit(0)).alias("minus_length")
+    ranked = matches.select("product_id", "title", "brand", minus_length)
+    return keep_first(ranked, "product_id", ["minus_length", "brand"]).select(
         "product_id",
         F.col("title").alias("name"),
         F.coalesce("brand", "title").alias("brand"),

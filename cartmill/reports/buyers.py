@@ -69,11 +69,11 @@ def ranked_spend(lines: DataFrame, users: DataFrame) -> DataFrame:
     """Each buyer's totals and rank by spend, which buyers who spent the same share."""
     details = users.select("user_id", "first_name", "city")
     buyers = materialize(details.join(buyer_totals(distinct_lines(lines)), "user_id", "right"))
-    descending = buyers.withColumn("shortfall", -F.col("total_spend"))
-    ranks = count_below(descending, "shortfall").select(
-        "shortfall", (F.col("below") + 1).alias("spend_rank")
+    descending = buyers.withColumn("minus_spend", -F.col("total_spend"))
+    ranks = count_below(descending, "minus_spend").select(
+        "minus_spend", (F.col("below") + 1).alias("spend_rank")
     )
-    return join_lookup(descending, ranks, "shortfall", "inner").drop("shortfall")
+    return join_lookup(descending, ranks, "minus_spend", "inner").drop("minus_spend")
 
 
 def spend_by_age_and_gender(lines: DataFrame, users: DataFrame) -> DataFrame:

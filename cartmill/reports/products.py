@@ -88,20 +88,20 @@ def best_category_by_city(lines: DataFrame, users: DataFrame, products: DataFram
         .agg(money_sum("revenue").alias("revenue"), F.count("*").alias("buyers"))
     )
     return keep_first(
-        per_category.withColumn("shortfall", -F.col("revenue")),
+        per_category.withColumn("minus_revenue", -F.col("revenue")),
         "city",
-        ["shortfall", "category"],
+        ["minus_revenue", "category"],
         city_revenue=money_sum("revenue"),
         categories=F.count("*").cast(INT),
-    ).drop("shortfall")
+    ).drop("minus_revenue")
 
 
 def abc_classes(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The products that earned anything, in order of revenue, classed by the running share."""
     earners = product_sales(lines, products).where(F.col("revenue") > 0)
     ordered = OrderedRows.of(
-        earners.select("product_id", "revenue", (-F.col("revenue")).alias("shortfall")),
-        ["shortfall", "product_id"],
+        earners.select("product_id", "revenue", (-F.col("revenue")).alias("minus_revenue")),
+        ["minus_revenue", "product_id"],
     )
     total = ordered.total("revenue")
     earlier = F.col("running_revenue") - F.col("revenue")

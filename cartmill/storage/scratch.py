@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -14,9 +13,9 @@ from cartmill.storage.folders import Folder, TemporaryFolder
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
-    """Where a job writes: `output_dir`, or for a trial run a new folder in the shared one."""
+    """Where a job writes: `output_dir`, or for a trial run a folder that goes with the session."""
     if output_dir is None:
-        return _shared_folder(spark) / f"cartmill-trial-{uuid.uuid4().hex}"
+        return TemporaryFolder(_shared_folder(spark))
     return Folder(spark, output_dir)
 
 

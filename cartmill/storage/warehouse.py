@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,10 @@ _ACCEPTED, _REJECTED = "rejected=false", "rejected=true"
 
 
 class _Write(NamedTuple):
-    """A folder that holds the whole table, or rows to add to the writes before it."""
+    """A folder that holds the whole table, or rows to add to the writes before it.
+
+    Names sort by version, and a whole write after the added one of the same version.
+    """
 
     version: int
     is_whole: bool
@@ -72,7 +75,7 @@ class Warehouse:
 
     def version(self, table: Table) -> int:
         """The table's latest version; 0 if nothing was published yet."""
-        return max(self.versions(table), default=0)
+        return next((write.version for write in self._writes_from_last(table)), 0)
 
     def has(self, table: Table) -> bool:
         return self.version(table) > 0
@@ -157,9 +160,14 @@ class Warehouse:
         return self.spark.read.schema(table.schema).parquet(*paths)
 
     def _current_writes(self, table: Table) -> list[_Write]:
-        writes = sorted(map(_Write.named, self._markers(table).names()))
-        last_whole = max((i for i, write in enumerate(writes) if write.is_whole), default=0)
-        return writes[last_whole:]
+        return sorted(self._writes_from_last(table))
+
+    def _writes_from_last(self, table: Table) -> Iterator[_Write]:
+        """The published writes, from the newest back to the last whole one."""
+        for write in map(_Write.named, self._markers(table).names_from_last()):
+            yield write
+            if write.is_whole:
+                return
 
     def _place(self, table: Table, write: _Write) -> Folder:
         return self.folder / table.name / write.name

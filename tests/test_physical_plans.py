@@ -9,6 +9,7 @@ from cartmill.job_list import jobs_of
 from cartmill.marts.summaries import summarize_categories
 from cartmill.marts.transactions import enriched_lines, with_buyer_details
 from cartmill.operators.dedup import without_copies
+from cartmill.operators.joins import join_lookup
 from cartmill.reports.facts import distinct_lines, line_sales, whole_carts
 from cartmill.schemas import (
     API_RESPONSES,
@@ -19,6 +20,7 @@ from cartmill.schemas import (
     RAW_USERS,
     USERS,
 )
+from cartmill.session import session_settings
 from cartmill.sources.responses import CART_RECORDS, parse_records
 from cartmill.sources.tables import read_table
 
@@ -64,6 +66,17 @@ def test_carts_are_deduplicated_and_totalled_with_one_shuffle(read, plan):
     assert plan(whole_carts(distinct_lines(read(CARTS)))).count(") Exchange") == 1
 
 
+def test_a_lookup_is_broadcast_only_within_the_threshold(spark, read, plan):
+    lines, products = read(CARTS), read(PRODUCTS)
+
+    def broadcasts_products(threshold):
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            joined = plan(join_lookup(lines, products, "product_id"))
+        return bool(re.search(r"BroadcastExchange\nInput .*category", joined))
+
+    assert broadcasts_products("1MB") and not broadcasts_products("1KB")
+
+
 def test_copies_are_dropped_before_the_shuffle(read, plan):
     tree, _ = plan(without_copies(read(CARTS))).split("\n\n", 1)
     assert "WindowGroupLimit" in tree.partition("Exchange")[2]
