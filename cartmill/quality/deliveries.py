@@ -1,4 +1,4 @@
-"""How raw records arrive: carts that are delivered again, and records that come late."""
+"""How raw records arrive: carts that come again, records that come late, and odd volumes."""
 
 from __future__ import annotations
 
@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 from cartmill.functions.dates import utc_day
 from cartmill.functions.money import ratio
 from cartmill.functions.structs import differing_fields
+from cartmill.operators.days import fill_idle_days
 from cartmill.operators.joins import join_lookup, measured
 from cartmill.operators.ordered import OrderedRows
 from cartmill.schemas import MONEY_SUM
 from cartmill.sources.records import RECENCY, line_items
 
 _CART_CONTENT = ("user_id", "total", "products")
+# A day is expected to be like the same weekday of this many weeks before. It is unusual if it is
+# off both by this share, and by this many standard deviations of a count that is left to chance.
+_WEEKS_COMPARED = 4
+_UNUSUAL_SHARE = 0.25
+_UNUSUAL_DEVIATIONS = 4
 
 
 def amended_carts(raw_carts: DataFrame) -> DataFrame:
@@ -49,12 +55,7 @@ def delays(collections: Mapping[str, DataFrame]) -> DataFrame:
 
     A record is late by the days from its own day of pulling to the newest one that had arrived.
     """
-    pull_date = utc_day("fetched_at").alias("pull_date")
-    dated = (
-        rows.select(F.lit(name).alias("collection"), "seq", pull_date)
-        for name, rows in collections.items()
-    )
-    arrivals = OrderedRows.of(reduce(DataFrame.union, dated), "seq", "collection")
+    arrivals = OrderedRows.of(_dated(collections), "seq", "collection")
     counts = (
         arrivals.running_max(newest_date=F.col("pull_date"))
         .rows.groupBy("collection", F.datediff("newest_date", "pull_date").alias("days_late"))
@@ -64,3 +65,30 @@ def delays(collections: Mapping[str, DataFrame]) -> DataFrame:
     collection = Window.partitionBy("collection")
     arrived = F.sum("records").over(collection.orderBy("days_late"))
     return counts.withColumn("share_arrived", ratio(arrived, F.sum("records").over(collection)))
+
+
+def volumes(collections: Mapping[str, DataFrame]) -> DataFrame:
+    """Each collection's `records` per calendar day, what was `expected`, and if it `is_unusual`.
+
+    The expectation is a median, so one odd day does not make the following weeks look odd. The
+    first day is no guide at all: it brings everything that existed before.
+    """
+    counts = _dated(collections).groupBy("collection", "pull_date")
+    days = fill_idle_days(counts.agg(F.count("*").alias("records")), "pull_date", "collection")
+    first_day = F.min("pull_date").over(Window.partitionBy("collection"))
+    days = days.withColumn("guide", F.when(F.col("pull_date") > first_day, F.col("records")))
+    same_weekday = Window.partitionBy("collection", F.weekday("pull_date")).orderBy("pull_date")
+    expected = F.percentile("guide", 0.5).over(same_weekday.rowsBetween(-_WEEKS_COMPARED, -1))
+    margin = F.greatest(expected * _UNUSUAL_SHARE, F.sqrt(expected + 1) * _UNUSUAL_DEVIATIONS)
+    is_unusual = (F.abs(F.col("records") - expected) > margin).eqNullSafe(True)
+    return days.withColumns({"expected": expected, "is_unusual": is_unusual}).drop("guide")
+
+
+def _dated(collections: Mapping[str, DataFrame]) -> DataFrame:
+    """The `collection`, `seq` and `pull_date` of every record."""
+    pull_date = utc_day("fetched_at").alias("pull_date")
+    dated = (
+        rows.select(F.lit(name).alias("collection"), "seq", pull_date)
+        for name, rows in collections.items()
+    )
+    return reduce(DataFrame.union, dated)

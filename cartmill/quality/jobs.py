@@ -127,8 +127,16 @@ def arrival_delays(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Returns one row per collection and delay, with the share of records that have arrived by then.
     """
-    tables = {"users": RAW_USERS, "products": RAW_PRODUCTS, "carts": RAW_CARTS}
-    return deliveries.delays({name: read_table(spark, source_dir, t) for name, t in tables.items()})
+    return deliveries.delays(_raw_collections(spark, source_dir))
+
+
+def daily_volume_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flag the days on which a collection brought far more or fewer records than usual.
+
+    A pull can succeed and still be incomplete, which no status code shows. Returns one row per
+    collection and calendar day, compared with the same weekday of the four weeks before.
+    """
+    return deliveries.volumes(_raw_collections(spark, source_dir))
 
 
 def cart_price_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -167,6 +175,15 @@ def source_pull_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return source_health.pull_report(read_responses(spark, source_dir))
 
 
+def repeated_responses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the responses that only repeat what the same URL had already sent.
+
+    The daily run loads their lines twice, and the derived tables then reject both copies. Returns
+    one row per repeat, with the response that first brought its body.
+    """
+    return source_health.repeats(read_responses(spark, source_dir))
+
+
 def json_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the keys and JSON types of the service's records, to catch fields that change.
 
@@ -174,3 +191,8 @@ def json_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     one row per collection, key and type: how many records have it or lack the key, and when.
     """
     return source_health.key_census(read_responses(spark, source_dir))
+
+
+def _raw_collections(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    tables = {"users": RAW_USERS, "products": RAW_PRODUCTS, "carts": RAW_CARTS}
+    return {name: read_table(spark, source_dir, table) for name, table in tables.items()}

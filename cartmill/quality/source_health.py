@@ -1,4 +1,4 @@
-"""How the web service behaves: failed pulls, and drift in the shape of its records."""
+"""How the web service behaves: failed and repeated pulls, and drift in the shape of its records."""
 
 from __future__ import annotations
 
@@ -38,6 +38,26 @@ def pull_report(responses: DataFrame) -> DataFrame:
     )
 
 
+def repeats(responses: DataFrame) -> DataFrame:
+    """The successful responses that bring a URL's body again, with the first that brought it.
+
+    Bodies are compared by their SHA-256 digests, so each is read once and none is shuffled.
+    """
+    content = ["url", "digest"]
+    bodies = responses.where(succeeded() & F.isnotnull("body"))
+    digests = materialize(bodies.select("response_id", "url", F.sha2("body", 256).alias("digest")))
+    repeated = (
+        digests.groupBy(content)
+        .agg(F.min("response_id").alias("first_response_id"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    return (
+        join_lookup(digests, repeated, content, "inner")
+        .where(F.col("response_id") > F.col("first_response_id"))
+        .select("response_id", last_url_piece("url").alias("collection"), "first_response_id")
+    )
+
+
 def key_census(responses: DataFrame) -> DataFrame:
     """How many records have each key with each JSON type, how many lack it, and when."""
     known = responses.where(reduce(operator.or_, map(is_from, COLLECTIONS)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartmill.functions.dates import week_start
 from cartmill.functions.money import line_revenue, money_sum, ratio, sum_or_zero
+from cartmill.operators.days import fill_idle_days
 from cartmill.operators.dedup import fill_gaps, keep_first, without_copies
 from cartmill.operators.joins import join_lookup
 from cartmill.reports.facts import dated_carts, stored_cart_ids
@@ -27,27 +28,15 @@ def daily_sales(raw_carts: DataFrame) -> DataFrame:
     """
     busy_days = (
         dated_carts(raw_carts)
-        .groupBy(F.col("pull_date").alias("busy_day"))
+        .groupBy("pull_date")
         .agg(
             F.count("*").alias("carts"),
             F.count_distinct("user_id").alias("buyers"),
             money_sum("total").alias("sales"),
         )
     )
-    days_to_next = F.datediff(F.lead("busy_day").over(Window.orderBy("busy_day")), "busy_day")
-    days = (
-        busy_days.withColumn("span", F.coalesce(days_to_next, F.lit(1)))
-        .withColumn("days_idle", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
-        .select(
-            F.date_add("busy_day", "days_idle").alias("pull_date"),
-            *(
-                F.when(F.col("days_idle") == 0, F.col(name)).otherwise(0).alias(name)
-                for name in ("carts", "buyers", "sales")
-            ),
-        )
-    )
     by_date = Window.orderBy("pull_date")
-    return days.withColumns(
+    return fill_idle_days(busy_days, "pull_date").withColumns(
         {
             "sales_7_days": F.sum("sales").over(by_date.rowsBetween(-6, 0)),
             "season_to_date": F.sum("sales").over(by_date),

@@ -96,6 +96,19 @@ def test_a_delay_is_counted_from_the_newest_day_that_had_arrived(spark, shop):
     assert_rows(result, [("users", 0, 3, 0.75), ("users", 2, 1, 1.0)])
 
 
+def test_a_day_without_records_is_unusual_only_if_its_weekday_was_busy(spark, shop):
+    days = [0] * 500 + [7] * 40 + [14] * 45 + [22]
+    registry = [raw_user(seq, seq, fetched_at=at(day)) for seq, day in enumerate(days)]
+    unusual = jobs.daily_volume_check(spark, shop(raw_users=registry)).where("is_unusual")
+    assert_rows(unusual, [("users", at(21).date(), 0, 42.5, True)])
+
+
+def test_a_repeat_has_the_url_and_body_of_an_earlier_success(spark, shop):
+    pulls = [("users", 500), ("users", 200), ("carts", 200), ("users", 200)]
+    responses = [response(n, name, "{}", status) for n, (name, status) in enumerate(pulls)]
+    assert_rows(jobs.repeated_responses(spark, shop(api_responses=responses)), [(3, "users", 1)])
+
+
 def test_accounts_are_linked_through_chains_but_not_by_empty_text(spark, shop):
     users = [
         *(user(3, "Ada", street="1 Way"), user(2, " ADA", street="2 Way")),
