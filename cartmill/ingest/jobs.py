@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cartmill.ingest import datasets, landing, loading
 from cartmill.schemas import (
     CARTS,
-    CLEAN_CSV_LINES,
     MIN_PRODUCT_PRICE,
     PRODUCTS,
     RAW_CARTS,
@@ -17,7 +16,6 @@ from cartmill.schemas import (
     USERS,
     Table,
 )
-from cartmill.sources.csv_records import parse_csv_records
 from cartmill.sources.records import cart_lines, flat_users
 from cartmill.sources.responses import (
     CART_RECORDS,
@@ -233,6 +231,5 @@ def _write_clean(
 def _load(
     spark: SparkSession, source_dir: str, output_dir: str | None, table: Table, strict: bool
 ) -> DataFrame:
-    csv_lines = read_table(spark, source_dir, CLEAN_CSV_LINES)
-    records = parse_csv_records(csv_lines, loading.clean_folder(table), table)
+    records = loading.waiting_records(spark, source_dir, table)
     return loading.load_base_table(Warehouse.at(spark, output_dir), table, records, strict=strict)

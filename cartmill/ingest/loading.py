@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cartmill.errors import BadDataError
-from cartmill.schemas import CARTS, PRODUCTS, USERS, Table
+from cartmill.schemas import CARTS, CLEAN_CSV_LINES, PRODUCTS, USERS, Table
+from cartmill.sources.csv_records import parse_csv_files, parse_csv_records
 from cartmill.sources.responses import Collection, parse_records
+from cartmill.sources.tables import parquet_files, read_table
 from cartmill.storage.csv_files import read_csv, write_csv
 from cartmill.storage.folders import Folder
 from cartmill.storage.warehouse import Warehouse
@@ -42,6 +44,16 @@ def read_clean_files(lake: Folder, table: Table, *, keep_empty_text: bool = Fals
     return read_csv(lake / clean_folder(table), table.schema, keep_empty_text=keep_empty_text)
 
 
+def waiting_records(spark: SparkSession, source_dir: str, table: Table) -> DataFrame:
+    """A base table's records in `clean_csv_lines` or, without that table, in its clean files."""
+    source = Folder(spark, source_dir)
+    files = source / clean_folder(table)
+    if files.exists() and not parquet_files(source, CLEAN_CSV_LINES).exists():
+        return parse_csv_files(files, table)
+    csv_lines = read_table(spark, source_dir, CLEAN_CSV_LINES)
+    return parse_csv_records(csv_lines, clean_folder(table), table)
+
+
 def load_base_table(
     warehouse: Warehouse, table: Table, rows: DataFrame, *, strict: bool = False
 ) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Records of clean CSV files that are held one per row, and so can be parsed in parallel."""
+"""Clean CSV records, typed as a table declares.
+
+A record that cannot be loaded gets a `reject_reason`, and keeps its text and place.
+"""
 
 from __future__ import annotations
 
@@ -7,32 +10,54 @@ from pyspark.sql import functions as F
 
 from cartmill.functions.csv_fields import parse_value, split_record, unquote
 from cartmill.operators.constraints import REJECT_REASON
-from cartmill.schemas import Table
+from cartmill.schemas import INT, TEXT, Table, record
+from cartmill.storage.csv_files import read_csv
+from cartmill.storage.folders import Folder
 
 _ORIGIN = ("file_path", "line_no", "line_text")
 
 
 def parse_csv_records(csv_lines: DataFrame, folder: str, table: Table) -> DataFrame:
-    """The records of the files in `folder`, headers aside, typed as the table declares.
-
-    A record that cannot be loaded has a `reject_reason`, and keeps its text and place.
-    """
+    """The records of the files in `folder`, headers aside, from a table that has one per row."""
     records = csv_lines.where(F.col("file_path").startswith(f"{folder}/") & (F.col("line_no") > 1))
+    fault = F.coalesce(
+        F.when(F.isnull("_fields"), "malformed"),
+        F.when(F.array_size("_fields") != len(table.columns), "wrong_field_count"),
+    )
     texts = records.withColumn("_fields", split_record(F.col("line_text"))).select(
+        *(unquote(F.get("_fields", i)).alias(name) for i, name in enumerate(table.columns)),
+        fault.alias(REJECT_REASON),
         *_ORIGIN,
-        F.array_size("_fields").alias("_field_count"),
-        *(unquote(F.get("_fields", i)).alias(f"_{name}") for i, name in enumerate(table.columns)),
     )
-    values = texts.withColumns(
-        {field.name: parse_value(F.col(f"_{field.name}"), field.dataType) for field in table.schema}
+    return _typed(texts, table)
+
+
+def parse_csv_files(folder: Folder, table: Table) -> DataFrame:
+    """The records of CSV files. A wrong header or number of fields fails the read."""
+    fields = read_csv(folder, record(**dict.fromkeys(table.columns, TEXT)))
+    texts = fields.withColumns(
+        {
+            REJECT_REASON: F.lit(None).cast(TEXT),
+            "file_path": F.col("_metadata.file_path"),
+            "line_no": F.lit(None).cast(INT),
+            "line_text": F.to_csv(F.struct(*table.columns), {"escape": '"'}),
+        }
+    )
+    return _typed(texts, table)
+
+
+def _typed(texts: DataFrame, table: Table) -> DataFrame:
+    """Give the fields their types, and reject the records with a number that does not parse."""
+    numbers = [field for field in table.schema if field.dataType != TEXT]
+    values = texts.withColumnsRenamed({field.name: f"_{field.name}" for field in numbers})
+    values = values.withColumns(
+        {field.name: parse_value(F.col(f"_{field.name}"), field.dataType) for field in numbers}
     )
-    numbers = [name for name in table.columns if name not in table.text_columns]
-    reason = F.coalesce(
-        F.when(F.isnull("_field_count"), "malformed"),
-        F.when(F.col("_field_count") != len(table.columns), "wrong_field_count"),
-        *(F.when(F.isnull(name) & F.isnotnull(f"_{name}"), f"bad_{name}") for name in numbers),
+    unparsed = (
+        F.when(F.isnull(field.name) & F.isnotnull(f"_{field.name}"), f"bad_{field.name}")
+        for field in numbers
     )
-    return values.withColumn(REJECT_REASON, reason).select(
+    return values.withColumn(REJECT_REASON, F.coalesce(REJECT_REASON, *unparsed)).select(
         *table.columns,
         REJECT_REASON,
         *(F.when(F.isnotnull(REJECT_REASON), F.col(name)).alias(name) for name in _ORIGIN),

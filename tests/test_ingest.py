@@ -189,3 +189,13 @@ def test_loading_quarantines_bad_records_and_warns_of_keys(spark, shop, output,
         warehouse.rejected(USERS).select("line_no", "reject_reason"),
         [(4, "wrong_field_count"), (5, "malformed"), (6, "bad_user_id")],
     )
+
+
+def test_clean_files_can_be_loaded_as_they_lie(spark, output, warehouse):
+    records = [",".join(USERS.columns), '1,"Ada\nEve",,,28.0,,NA,0123', "2,Eve,,,n/a,,,"]
+    (output / "clean_data" / "users").mkdir(parents=True)
+    (output / "clean_data" / "users" / "all.csv").write_text("\r\n".join(records))
+    result = jobs.load_users_table(spark, str(output), str(output))
+    assert_rows(result, [(1, "Ada\nEve", None, None, 28, None, "NA", "0123")])
+    rejected = warehouse.rejected(USERS).select("line_text", "reject_reason")
+    assert_rows(rejected, [(records[2], "bad_age")])
