@@ -6,9 +6,9 @@ as version `n + 1` of its table, and a version that the table has already is not
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -115,7 +115,7 @@ class Feed:
         try:
             # An endless stream is awaited in Python, where Ctrl-C can interrupt it cleanly.
             while self.pace.poll_seconds is not None and query.isActive:
-                time.sleep(1)
+                sleep(1)
             query.awaitTermination()
         finally:
             query.stop()

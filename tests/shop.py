@@ -95,11 +95,12 @@ def write_tables(folder, files=1, **rows_by_table):
 
 
 def add_file(folder, name, rows):
-    """Let one more file of an input table arrive."""
+    """Let one more file of an input table arrive, whole, so that a running stream can read it."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    path = table / f"part-{len(list(table.iterdir()))}.parquet"
-    pq.write_table(_arrow_table(INPUT_TABLES[name].schema, rows), path)
+    number = len(list(table.iterdir()))
+    pq.write_table(_arrow_table(INPUT_TABLES[name].schema, rows), table / "_arriving")
+    (table / "_arriving").rename(table / f"part-{number}.parquet")
 
 
 def _arrow_table(schema, rows):
