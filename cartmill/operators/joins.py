@@ -60,7 +60,7 @@ def join_grouped(
     group in one task, so the step and the join can share their partitions. If a group is itself
     hot, they shuffle one after the other. The step is given the columns to group by, as `HotKeys`.
     """
-    hot_keys, hot_groups = HotKeys(facts, on), HotKeys(facts, group)
+    hot_keys, hot_groups = HotKeys.together(facts, on, group)
     if is_small(lookup) or hot_groups.exist:
         return join_lookup(step(facts, hot_groups), lookup, hot_keys, how)
     salted_key = [*hot_keys.key, _SALT]
@@ -70,13 +70,19 @@ def join_grouped(
     return _join_salted(grouped, lookup, hot_keys, how)
 
 
-def join_distinct(facts: DataFrame, lookup: DataFrame, on: Names, how: str = "left") -> DataFrame:
-    """`facts.distinct().join(lookup, on, how)`, balanced and with one shuffle of the facts."""
+def join_distinct(
+    facts: DataFrame, lookup: DataFrame, on: Names, how: str = "left", *, near_key: Names = ()
+) -> DataFrame:
+    """`facts.distinct().join(lookup, on, how)`, balanced and with one shuffle of the facts.
+
+    `near_key` names a few columns, those of `on` among them, that nearly identify a row. The search
+    for hot keys then reads only those.
+    """
 
     def distinct(rows: DataFrame, columns: HotKeys) -> DataFrame:
         return without_copies(rows, leading=columns.key)
 
-    return join_grouped(facts, lookup, on, how, group=facts.columns, step=distinct)
+    return join_grouped(facts, lookup, on, how, group=near_key or facts.columns, step=distinct)
 
 
 def join_in_tiles(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from functools import cached_property
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +47,16 @@ class HotKeys:
     def __init__(self, rows: DataFrame | None, key: Names):
         self.key = as_list(key)
         self._rows = rows
+        self._probe = _Probe(rows, [self.key])
+
+    @classmethod
+    def together(cls, rows: DataFrame, *keys: Names) -> list[HotKeys]:
+        """The hot values of several keys, all found in one pass over their columns."""
+        each = [cls(rows, key) for key in keys]
+        probe = _Probe(rows, [hot_keys.key for hot_keys in each])
+        for hot_keys in each:
+            hot_keys._probe = probe
+        return each
 
     @classmethod
     def of(cls, rows: DataFrame, key: Names | HotKeys) -> HotKeys:
@@ -75,25 +88,46 @@ class HotKeys:
 
     @cached_property
     def _pieces_by_hash(self) -> DataFrame | None:
-        """One row per hot key, or None if there is none.
+        """One row per hot key, or None if there is none."""
+        hot = self._probe.hot_values(self.key)
+        return self._rows.sparkSession.createDataFrame(hot) if hot else None
+
+
+@dataclass(frozen=True)
+class _Probe:
+    """A count of the values that each of `keys` has in a sample of the rows."""
+
+    rows: DataFrame | None
+    keys: list[list[str]]
+
+    def hot_values(self, key: list[str]) -> pa.Table | None:
+        if self._all_hot_values is None:
+            return None
+        own = self._all_hot_values.filter(pc.field("key") == self.keys.index(key))
+        return own.select(["_key_hash", PIECES])
+
+    @cached_property
+    def _all_hot_values(self) -> pa.Table | None:
+        """Each hot value holds more than one of `all_pieces` equal shares.
 
-        Each hot key holds more than one of `all_pieces` equal shares, so there are fewer such keys
-        than that, however many rows there are: few enough to collect and to broadcast.
+        So a key has fewer of them than that, however many rows there are: few enough to collect and
+        to broadcast.
         """
-        if self._rows is None:
+        if self.rows is None:
             return None
-        spark = self._rows.sparkSession
-        if estimated_bytes(self._rows) <= min(_TRIVIAL_BYTES, _broadcast_limit(spark)):
+        spark = self.rows.sparkSession
+        if estimated_bytes(self.rows) <= min(_TRIVIAL_BYTES, _broadcast_limit(spark)):
             return None
         all_pieces = math.ceil(shuffle_partitions(spark) / _HOT_SHARE_OF_PARTITION)
-        keys = self._rows.select(self.key)
-        share = min(1.0, max(_MIN_PROBE_SHARE, _PROBE_BYTES / max(estimated_bytes(keys), 1)))
-        probed = keys.sample(share, seed=0).select(F.xxhash64(*self.key).alias("_key_hash"))
-        counts = probed.groupBy("_key_hash").count()
-        pieces = F.ceil(F.col("count") * all_pieces / counts.agg(F.sum("count")).scalar())
+        columns = self.rows.select(*dict.fromkeys(name for key in self.keys for name in key))
+        share = min(1.0, max(_MIN_PROBE_SHARE, _PROBE_BYTES / max(estimated_bytes(columns), 1)))
+        hashes = F.posexplode(F.array(*(F.xxhash64(*key) for key in self.keys)))
+        probed = columns.sample(share, seed=0).select(hashes.alias("key", "_key_hash"))
+        counts = probed.groupBy("key", "_key_hash").count()
+        sampled = counts.agg(F.sum("count") / len(self.keys)).scalar()
+        pieces = F.ceil(F.col("count") * all_pieces / sampled)
         is_hot = (F.col(PIECES) > 1) & (F.col("count") >= _MIN_SIGHTINGS)
-        hot = counts.withColumn(PIECES, pieces).where(is_hot).drop("count").toArrow()
-        return spark.createDataFrame(hot) if hot.num_rows else None
+        return counts.withColumn(PIECES, pieces).where(is_hot).toArrow()
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

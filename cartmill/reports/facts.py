@@ -13,7 +13,7 @@ from cartmill.functions.dates import utc_day
 from cartmill.functions.money import line_revenue, money_sum, sum_or_zero
 from cartmill.operators.dedup import distinct_within
 from cartmill.operators.joins import join_distinct
-from cartmill.schemas import MONEY_SUM
+from cartmill.schemas import CARTS, MONEY_SUM
 from cartmill.sources.records import first_deliveries
 
 
@@ -56,7 +56,7 @@ def buyer_totals(lines: DataFrame) -> DataFrame:
 def line_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each distinct line with its `category`, `brand` and `revenue`, at list price if need be."""
     details = products.select("product_id", "category", "brand", F.col("price").alias("list_price"))
-    joined = join_distinct(lines, details, "product_id")
+    joined = join_distinct(lines, details, "product_id", near_key=CARTS.key)
     return joined.withColumn("revenue", F.col("quantity") * F.coalesce("price", "list_price"))
 
 
