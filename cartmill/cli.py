@@ -31,6 +31,9 @@ _FLAGS = {
     "run_id": {"help": "name of the run; give it again to resume"},
     "min_price": {"type": float, "help": "only products priced above this are kept"},
     "count": {"type": int, "help": "length of each list"},
+    "min_gain": {"type": float, "help": "what a rule must add to a product's chance"},
+    "min_baskets": {"type": int, "help": "carts that must bear a rule out"},
+    "min_examples": {"type": int, "help": "buyers of each outcome that it takes to fit a model"},
     "seed": {"type": int, "help": "the same seed draws the same sample"},
     "cutoff": {"type": date.fromisoformat, "help": "first UTC day that is not learned from"},
     "jdbc_url": {"help": "the database to publish to"},

@@ -40,9 +40,7 @@ def estimate_ages(users: DataFrame, lines: DataFrame, products: DataFrame) -> Da
 
     estimates = wanted.withColumn("prediction", F.lit(mean_age).cast("double"))
     if examples:
-        ridge = LinearRegression(
-            labelCol="age", solver="normal", regParam=_RIDGE / examples, standardization=False
-        )
+        ridge = LinearRegression(labelCol="age", regParam=_RIDGE / examples, standardization=False)
         model = ridge.fit(training.dropna(subset="features"))
         modelled = model.transform(wanted.dropna(subset="features"))
         estimates = modelled.unionByName(estimates.where(F.isnull("features")))

@@ -25,46 +25,56 @@ _WEEKDAYS = [f"weekday_{number}" for number in range(_WEEK)]
 _HALF_LIFE_WEEKS = 8
 # With this many recent lines, a category's own trend and pattern weigh as much as the shop's.
 _SHOP_LINES = 20_000
+# Weeks before the first that has this share of a typical week's lines are a lead-in.
+_LEAD_IN_SHARE = 0.5
+# Added to the variance of the weeks, this damps a trend that rests on few of them.
+_TREND_DAMPING = 0.5
 
 
 @dataclass(frozen=True)
-class _Weeks:
-    """The whole weeks of the history: their number, and the moments of their weights."""
+class _Calendar:
+    """For each weekday, the total weight of its days, and the mean and variance of their weeks."""
 
-    count: int
-    total_weight: float
-    middle: float
-    variance: float
+    weight: list[float]
+    middle: list[float]
+    variance: list[float]
 
     @classmethod
-    def after(cls, first_day: int) -> _Weeks:
-        """The weeks after the history's first day, which is rarely a full one; one at least."""
-        count = max(1, (-first_day - 1) // _WEEK)
-        weeks = np.arange(-count, 0)
-        weights = 0.5 ** (-weeks / _HALF_LIFE_WEEKS)
-        middle = np.average(weeks, weights=weights)
-        variance = np.average((weeks - middle) ** 2, weights=weights)
-        return cls(count, float(weights.sum()), float(middle), float(variance))
-
-    def weight(self, week: Column) -> Column:
-        return F.when(week >= -self.count, F.pow(F.lit(0.5), -week / _HALF_LIFE_WEEKS)).otherwise(0)
+    def of(cls, shop_lines: dict[int, int]) -> _Calendar:
+        """Weigh every day from the first one with lines up to the cut-off.
+
+        A week of the lead-in counts only as the fraction of a week that its lines amount to. So a
+        stray early cart does not turn the empty weeks after it into steep growth.
+        """
+        first_day = min(shop_lines, default=-1)
+        days = np.arange(first_day // _WEEK * _WEEK, 0).reshape(-1, _WEEK)
+        weeks = days // _WEEK
+        lines = np.array([sum(shop_lines.get(day, 0) for day in week) for week in days.tolist()])
+        ordered = np.sort(lines)
+        typical = ordered[ordered.cumsum().searchsorted(ordered.sum() / 2)]
+        fullness = lines / max(_LEAD_IN_SHARE * typical, 1)
+        fullness[(fullness >= 1).argmax() :] = 1
+
+        weights = _recency(weeks) * fullness[:, None] * (days >= first_day)
+        total = np.where(weights.any(axis=0), weights.sum(axis=0), 1)
+        middle = (weights * weeks).sum(axis=0) / total
+        variance = (weights * (weeks - middle) ** 2).sum(axis=0) / total
+        return cls(total.tolist(), middle.tolist(), variance.tolist())
 
 
 def forecast_demand(
     raw_carts: DataFrame, products: DataFrame, cutoff: date, days: int = 14
 ) -> DataFrame:
-    """A `forecast` per category for each of the `days` from `cutoff` on, from the days before."""
+    """A `forecast` per category for each of the `days` from `cutoff` on, from all days before."""
     history = materialize(_daily_demand(raw_carts, products, cutoff))
-    (first_day,) = history.agg(F.min("day")).first()
-    weeks = _Weeks.after(first_day or 0)
-    sums = _weighted_sums(weeks)
+    calendar = _Calendar.of(dict(history.groupBy("day").agg(F.sum("lines")).collect()))
+    sums = _weighted_sums(calendar)
     shop = history.agg(*sums).first()
     categories = history.groupBy("category").agg(F.sum("lines").alias("history_lines"), *sums)
 
-    mean_week = F.col("weighted_lines") / weeks.total_weight
-    trend = 1 + _blended("growth", shop) * (_week() - weeks.middle)
+    trend = 1 + _blended("growth", shop) * (_week() - _of_weekday(calendar.middle))
     weekday_share = F.array(*(_blended(name, shop) for name in _WEEKDAYS))[_weekday()]
-    forecast = F.greatest(mean_week * trend * weekday_share, F.lit(0.0))
+    forecast = F.greatest(F.col("mean_week") * trend * weekday_share, F.lit(0.0))
     return categories.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1)))).select(
         "category",
         F.date_add(F.lit(cutoff), "day").alias("forecast_date"),
@@ -84,26 +94,35 @@ def _daily_demand(raw_carts: DataFrame, products: DataFrame, cutoff: date) -> Da
     )
 
 
-def _weighted_sums(weeks: _Weeks) -> list[Column]:
-    """Sums that, divided by `weighted_lines`, give the weekly `growth` and each weekday's share.
+def _weighted_sums(calendar: _Calendar) -> list[Column]:
+    """Sums that, divided by `mean_week`, give the weekly `growth` and each weekday's share.
 
-    The growth is the least-squares slope of the weeks' lines, relative to their mean. Two weeks are
-    too few to tell it from noise.
+    The growth is the damped least-squares slope of the weeks' lines, relative to their mean.
     """
-    lines = F.col("lines") * weeks.weight(_week())
-    slope = (_week() - weeks.middle) / weeks.variance if weeks.count > 2 else F.lit(0)
+    recent = F.col("lines") * _recency(_week())
+    lines = recent / _of_weekday(calendar.weight)
+    spread = _of_weekday(calendar.variance) + _TREND_DAMPING
     on_weekdays = (
         F.sum(F.when(_weekday() == number, lines).otherwise(0)).alias(name)
         for number, name in enumerate(_WEEKDAYS)
     )
-    growth = F.sum(lines * slope).alias("growth")
-    return [F.sum(lines).alias("weighted_lines"), growth, *on_weekdays]
+    growth = F.sum(lines * (_week() - _of_weekday(calendar.middle)) / spread).alias("growth")
+    return [F.sum(recent).alias("recent"), F.sum(lines).alias("mean_week"), growth, *on_weekdays]
 
 
 def _blended(name: str, shop: Row) -> Column:
     """A category's growth or weekday share, drawn towards that of the whole shop."""
-    usual = shop[name] / shop.weighted_lines if shop.weighted_lines else 0.0
-    return (F.col(name) + usual * _SHOP_LINES) / (F.col("weighted_lines") + _SHOP_LINES)
+    usual = shop[name] / shop.mean_week if shop.mean_week else 0.0
+    own = F.col("recent") * F.try_divide(name, "mean_week")
+    return (own + usual * _SHOP_LINES) / (F.col("recent") + _SHOP_LINES)
+
+
+def _recency(week: Column | np.ndarray) -> Column | np.ndarray:
+    return 0.5 ** (-week / _HALF_LIFE_WEEKS)
+
+
+def _of_weekday(values: list[float]) -> Column:
+    return F.lit(values)[_weekday()]
 
 
 def _week() -> Column:

@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartmill.baskets.pairs import MIN_BASKETS_TOGETHER
 from cartmill.models import (
     ages,
     categories,
@@ -36,13 +37,20 @@ def predict_missing_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def recommend_products(
-    spark: SparkSession, source_dir: str, *, cutoff: date = date(2025, 5, 12), count: int = 10
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    cutoff: date = date(2025, 5, 12),
+    count: int = 10,
+    min_gain: float = recommendations.MIN_GAIN,
+    min_baskets: int = MIN_BASKETS_TOGETHER,
 ) -> DataFrame:
     """Recommend to each buyer ten products that go with their purchases and are new to them.
 
     Returns `count` rows per buyer by `place`, or fewer if they have bought nearly everything.
     """
-    return recommendations.recommend(read_table(spark, source_dir, RAW_CARTS), cutoff, count)
+    raw_carts = read_table(spark, source_dir, RAW_CARTS)
+    return recommendations.recommend(raw_carts, cutoff, count, min_gain, min_baskets)
 
 
 def buyer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,13 +63,14 @@ def buyer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repeat_purchase_score(
-    spark: SparkSession, source_dir: str, *, cutoff: date = date(2025, 5, 5)
+    spark: SparkSession, source_dir: str, *, cutoff: date = date(2025, 5, 5), min_examples: int = 1
 ) -> DataFrame:
     """Estimate each buyer's chance of buying again in the four weeks from the cut-off.
 
     It follows from how often and how lately they bought. Returns one row per earlier buyer.
     """
-    return repeat_purchase.repeat_probabilities(read_table(spark, source_dir, RAW_CARTS), cutoff)
+    raw_carts = read_table(spark, source_dir, RAW_CARTS)
+    return repeat_purchase.repeat_probabilities(raw_carts, cutoff, min_examples)
 
 
 def category_demand_forecast(

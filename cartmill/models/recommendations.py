@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartmill.baskets.contents import Baskets
-from cartmill.baskets.pairs import frequent_pairs
+from cartmill.baskets.pairs import MIN_BASKETS_TOGETHER, frequent_pairs
 from cartmill.functions.dates import utc_midnight
 from cartmill.functions.money import ratio, sum_or_zero
 from cartmill.operators.joins import join_lookup
@@ -22,9 +22,9 @@ from cartmill.session import shuffle_partitions
 from cartmill.sources.records import cart_lines
 from cartmill.storage.scratch import materialize
 
-# A rule must add this much to a product's chance. A product's confidences add up to its mean
-# basket size, so it has at most fifty rules for each line of its mean basket.
-_MIN_GAIN = 0.02
+# By default a rule must add this much to a product's chance. A product's confidences add up to its
+# mean basket size, so it then has at most fifty rules for each line of its mean basket.
+MIN_GAIN = 0.02
 # Imagined carts without any companion, which temper the rules of rarely sold products.
 _PRIOR_CARTS = 10
 # Gains are added up in fixed point, so that the lists do not depend on the order of summing. Up to
@@ -33,14 +33,23 @@ _GAIN = "decimal(8,7)"
 _RANKS_PER_BLOCK = 1000
 
 
-def recommend(raw_carts: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
-    """Each buyer's `count` products, with `place` and `score`, from the carts before `cutoff`."""
+def recommend(
+    raw_carts: DataFrame,
+    cutoff: date,
+    count: int = 10,
+    min_gain: float = MIN_GAIN,
+    min_baskets: int = MIN_BASKETS_TOGETHER,
+) -> DataFrame:
+    """Each buyer's `count` products, with `place` and `score`, from the carts before `cutoff`.
+
+    A rule counts if `min_baskets` carts bear it out and it adds `min_gain` to a product's chance.
+    """
     known = raw_carts.where(F.col("fetched_at") < utc_midnight(cutoff))
     lines = cart_lines(known, []).dropna(subset=["user_id", "product_id"])
     purchases = materialize(lines.select("user_id", "product_id").distinct())
     buyers = materialize(purchases.groupBy("user_id").agg(F.count("*").alias("bought")))
     popular = _popularity(purchases, buyers.count())
-    rules = _rules(Baskets.of(lines), popular)
+    rules = _rules(Baskets.of(lines), popular, min_gain, min_baskets)
 
     suggested = join_lookup(purchases.toDF("user_id", "owned"), rules, "owned", "inner")
     scored = (
@@ -66,7 +75,7 @@ def _popularity(purchases: DataFrame, buyer_count: int) -> DataFrame:
     return materialize(ranked.select("product_id", "rank", share.alias("popularity")))
 
 
-def _rules(baskets: Baskets, popular: DataFrame) -> DataFrame:
+def _rules(baskets: Baskets, popular: DataFrame, min_gain: float, min_baskets: int) -> DataFrame:
     """By how much, as `gain`, an `owned` product raises the chance of another in the same cart."""
 
     def rule(owned: str, other: str) -> Column:
@@ -78,8 +87,8 @@ def _rules(baskets: Baskets, popular: DataFrame) -> DataFrame:
             (with_owned - anyway).cast(_GAIN).alias("gain"),
         )
 
-    rules = frequent_pairs(baskets).select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
-    strong = rules.where(F.col("gain") >= _MIN_GAIN)
+    both_ways = F.inline(F.array(rule("a", "b"), rule("b", "a")))
+    strong = frequent_pairs(baskets, min_baskets).select(both_ways).where(F.col("gain") >= min_gain)
     return materialize(join_lookup(strong, popular.drop("rank"), "product_id", "inner"))
 
 

@@ -19,17 +19,19 @@ from cartmill.storage.scratch import materialize
 _HORIZON_DAYS = 28
 
 
-def repeat_probabilities(raw_carts: DataFrame, cutoff: date) -> DataFrame:
-    """Each earlier buyer's `carts_before` the cut-off, and their `probability` of another."""
+def repeat_probabilities(raw_carts: DataFrame, cutoff: date, min_examples: int = 1) -> DataFrame:
+    """Each earlier buyer's `carts_before` the cut-off, and their `probability` of another.
+
+    Learning takes `min_examples` buyers who came back, and as many who did not.
+    """
     buyers = materialize(_activity(raw_carts, cutoff))
     was_buyer = F.isnotnull("earlier_last_day")
     came_back = F.col("last_day") >= -_HORIZON_DAYS
-    start, outcomes = buyers.agg(
-        F.min("first_day"), F.count_distinct(F.when(was_buyer, came_back))
-    ).first()
+    rarer_outcome = F.least(F.count_if(was_buyer & came_back), F.count_if(was_buyer & ~came_back))
+    start, of_each_outcome = buyers.agg(F.min("first_day"), rarer_outcome).first()
     days = max(-(start or 0), 1)
 
-    if outcomes < 2:
+    if of_each_outcome < max(min_examples, 1):
         # Too little history to learn from: take the pace so far as a Poisson rate.
         expected = F.greatest("carts_before", F.lit(1)) * _HORIZON_DAYS / (days + _HORIZON_DAYS)
         probability = 1 - F.exp(-expected)

@@ -2,37 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartmill.operators.joins import join_distinct
+from cartmill.operators.joins import join_distinct, join_lookup
+from cartmill.operators.ordered import sort_and_number
+from cartmill.schemas import CARTS, record
 from cartmill.storage.scratch import materialize
 
-_MAX_DIMENSIONS = 64
-
 
 def category_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """How many distinct `lines` each `user_id` has in each known `category`."""
     categories = products.select("product_id", "category").dropna()
-    categorized = join_distinct(lines.dropna(subset="user_id"), categories, "product_id", "inner")
+    bought = lines.dropna(subset="user_id")
+    categorized = join_distinct(bought, categories, "product_id", "inner", near_key=CARTS.key)
     return materialize(categorized.groupBy("user_id", "category").agg(F.count("*").alias("lines")))
 
 
 def taste_vectors(counts: DataFrame, prior_lines: int = 0) -> DataFrame:
     """Each buyer's `lines`, and `features` with the share of them in each category.
 
-    The best-selling categories have a dimension each; if there are more than fit, the rest share
-    the last. `prior_lines` are added to each buyer's total, so that few lines say little.
+    Every category has its own dimension, and the vectors are sparse. `prior_lines` are added to
+    each buyer's total, so that few lines say little.
     """
-    sales = counts.groupBy("category").agg(F.sum("lines").alias("lines"))
-    leading = sales.orderBy(F.desc("lines"), "category").limit(_MAX_DIMENSIONS).collect()
-    named = [row.category for row in leading[:-1]]
-    dimensions = [F.col("category") == name for name in named] + [~F.col("category").isin(named)]
-    shares = (
-        F.sum(F.when(holds, F.col("lines")).otherwise(0)) / (F.sum("lines") + prior_lines)
-        for holds in dimensions
-    )
-    return counts.groupBy("user_id").agg(
-        F.sum("lines").alias("lines"), array_to_vector(F.array(*shares)).alias("features")
+    categories = counts.select("category").distinct()
+    dimensions = materialize(sort_and_number(categories, "number", F.col("category")))
+    entry = F.struct((F.col("number") - 1).alias("index"), "lines")
+    buyers = (
+        join_lookup(counts, dimensions, "category", "inner")
+        .groupBy("user_id")
+        .agg(F.sum("lines").alias("lines"), F.sort_array(F.collect_list(entry)).alias("entries"))
     )
+    shares = F.transform("entries.lines", lambda own: own / (F.col("lines") + prior_lines))
+    features = _sparse_vector(dimensions.count(), F.col("entries.index"), shares)
+    return buyers.select("user_id", "lines", features.alias("features"))
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """No built-in function makes a sparse vector, but Spark reads one from its JSON form."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), record(vector=VectorUDT()))["vector"]

@@ -9,9 +9,12 @@ import numpy as np
 import pytest
 
 from cartmill.models import jobs
+from cartmill.models.demand import forecast_demand
+from cartmill.schemas import PRODUCTS, RAW_CARTS
+from cartmill.sources.tables import read_tables
 from tests.compare import assert_rows, records, rows, run_sql
 from tests.odd_shop import odd_tables
-from tests.shop import at, item, line, product, raw_cart, raw_product, user
+from tests.shop import at, frame, item, line, product, raw_cart, raw_product, user
 
 RAW_LINES = """(
     SELECT seq, user_id, make_timestamp(epoch_us(fetched_at))::DATE AS day,
@@ -172,12 +175,16 @@ def test_a_steady_weekly_pattern_is_forecast_as_it_is(spark, shop):
     assert_rows(jobs.category_demand_forecast(spark, source), expected)
 
 
+@pytest.mark.parametrize("stray_carts", [0, 1])
 @pytest.mark.parametrize("tables", ["sample_shop", "large_shop"])
-def test_the_forecast_beats_repeating_the_last_week(spark, request, tables):
+def test_the_forecast_beats_repeating_the_last_week(spark, request, tables, stray_carts):
     source = request.getfixturevalue(tables)
+    raw_carts, products = read_tables(spark, source, RAW_CARTS, PRODUCTS)
+    early = raw_cart(-1, 1, 1, [item(products.dropna().first().product_id)], fetched_at=at(-60))
+    raw_carts = raw_carts.union(frame(spark, RAW_CARTS, [early] * stray_carts))
     sql = f"SELECT category, day FROM {RAW_LINES} JOIN products_table ON id = product_id"
     demand, errors = Counter(rows(run_sql(sql, source))), Counter()
-    for category, day, _, forecast in rows(jobs.category_demand_forecast(spark, source)):
+    for category, day, _, forecast in rows(forecast_demand(raw_carts, products, date(2025, 5, 19))):
         last_week = demand[category, date(2025, 5, 12) + timedelta(day.weekday())]
         true = demand[category, day]
         errors.update(model=abs(forecast - true), naive=abs(last_week - true))
@@ -250,3 +257,33 @@ def test_planted_faults_are_the_most_unusual_carts(spark, shop):
     assert len(result) == 407
     assert {seq for seq, row in result.items() if row["needs_review"]} == set(range(401, 408))
     assert [result[seq]["main_reason"] for seq, *_ in faulty.values()] == list(faulty)
+
+
+def test_a_category_sold_only_on_the_first_day_still_has_a_forecast(spark, shop):
+    carts = [raw_cart(day, day, 1, [item(min(day, 1))], fetched_at=at(day)) for day in range(77)]
+    source = shop(raw_carts=carts, products_table=[product(0, "sleds"), product(1, "tents")])
+    forecasts = jobs.category_demand_forecast(spark, source).where("category = 'sleds'")
+    assert [forecast > 0 for *_, forecast in rows(forecasts)] == [True] * 14
+
+
+def rare_tastes(common_categories):
+    """One heavy buyer of many categories, and 160 who each buy in one of eight rare ones."""
+    heavy = [line(cart, 999, 8 + n) for n in range(common_categories) for cart in range(81)]
+    light = [line(cart, buyer, buyer % 8) for buyer in range(160) for cart in range(4)]
+    products = [product(n, f"category {n}") for n in range(8 + common_categories)]
+    return {"carts_table": heavy + light, "products_table": products}
+
+
+def test_segments_see_the_rarest_of_many_categories(spark, shop):
+    found = records(jobs.buyer_segments(spark, shop(**rare_tastes(63))))
+    assert len({row["segment"] for row in found}) == 8
+    # In a single segment, each of the 160 would be about 7/8 from the mean.
+    assert sum(row["distance"] for row in found) <= 0.2 * 160 * 7 / 8
+
+
+@pytest.mark.parametrize("common_categories", [63, 4200])
+def test_ages_are_learned_from_the_rarest_of_many_categories(spark, shop, common_categories):
+    users = [user(buyer, age=20 + 40 * (buyer % 2)) for buyer in range(160)]
+    source = shop(users_table=users, **rare_tastes(common_categories))
+    estimates = {buyer: age for buyer, _, age in rows(jobs.estimate_missing_ages(spark, source))}
+    assert estimates == pytest.approx({n: 20 + 40 * (n % 2) for n in range(0, 160, 5)}, abs=5)
