@@ -18,7 +18,7 @@ from cartmill.baskets.pairs import partner_counts
 from cartmill.errors import ConvergenceError
 from cartmill.operators.joins import join_lookup
 from cartmill.operators.skew import HotKeys
-from cartmill.storage.scratch import materialize
+from cartmill.storage.scratch import LatestOnly, materialize
 
 DAMPING = 0.85
 # If no product's equation is missed by more than this, no score is off by more than this share of
@@ -36,10 +36,10 @@ def page_rank(baskets: Baskets) -> DataFrame:
     error_sum, curvature_sum = F.sum(residual * residual / strength), F.sum(direction * response)
     progress = (error_sum, F.max(F.abs(residual)), F.sum(strength * solution))
 
-    state = _first_state(baskets)
+    states, state = LatestOnly(), _first_state(baskets)
     with _neighbour_sums(baskets) as neighbour_sums:
         for _ in range(_MAX_STEPS):
-            state = materialize(state.join(neighbour_sums(state), "product_id"))
+            state = states.store(state.join(neighbour_sums(state), "product_id"))
             error, curvature = state.agg(error_sum, curvature_sum).first()
             step = error / curvature if curvature else 0.0
             state = state.withColumns(

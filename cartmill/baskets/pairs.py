@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,20 +11,27 @@ from cartmill.baskets.contents import Baskets
 from cartmill.functions.money import ratio
 from cartmill.operators.joins import join_in_tiles, join_lookup
 from cartmill.operators.skew import HotKeys
-from cartmill.storage.scratch import materialize
+from cartmill.storage.scratch import materialize, materialized
 
 MIN_BASKETS_TOGETHER = 3
 PAIR = ["product_a", "product_b"]
+_LEADERS = ["leader_a", "leader_b"]
 
 
 def frequent_pairs(baskets: Baskets, min_baskets: int = MIN_BASKETS_TOGETHER) -> DataFrame:
-    """The pairs that are `together` in `min_baskets` or more, with `carts_a` and `carts_b`."""
-    if baskets.oversized is None:
-        counted = baskets.ordinary_companions().groupBy(PAIR).agg(F.count("*").alias("together"))
+    """The pairs that are `together` in `min_baskets` or more, with `carts_a` and `carts_b`.
+
+    A product in fewer baskets than that is in no such pair, and is taken out before any is formed.
+    """
+    counts = materialize(baskets.product_counts().where(F.col("carts") >= min_baskets))
+    members = join_lookup(baskets.members, counts.select("product_id"), "product_id", "left_semi")
+    with materialized(members) as stored:
+        pruned = Baskets.of(stored)
+    if pruned.oversized is None:
+        counted = pruned.ordinary_companions().groupBy(PAIR).agg(F.count("*").alias("together"))
     else:
-        counted = _count_with_oversized(baskets, min_baskets)
+        counted = _count_with_oversized(pruned, min_baskets)
     pairs = frequent = materialize(counted.where(F.col("together") >= min_baskets))
-    counts = materialize(baskets.product_counts().where(F.col("carts") >= min_baskets))
     for end in ("a", "b"):
         named = counts.toDF(f"product_{end}", f"carts_{end}")
         pairs = join_lookup(pairs, named, HotKeys(frequent, f"product_{end}"), "inner")
@@ -45,26 +54,46 @@ def association_strengths(baskets: Baskets) -> DataFrame:
 def partner_counts(baskets: Baskets) -> DataFrame:
     """Each `product_id` that shares a basket, with the number of distinct `neighbours` it has.
 
-    All others in a product's largest basket are its neighbours, so that basket counts by its size
-    and only neighbours from outside it are listed.
+    Products that are in just the same oversized baskets have the same neighbours there, so these
+    are counted once for all such twins. All others in the largest basket count by its size, and
+    only neighbours from outside it are listed.
     """
     pairs = baskets.ordinary_companions().select(PAIR)
     if baskets.oversized is None:
         ends = pairs.distinct().select(F.explode(F.array(*PAIR)).alias("product_id"))
         return ends.groupBy("product_id").agg(F.count("*").alias("neighbours"))
 
-    largest, others = baskets.split_oversized(1)
-    everyone = _as("product_b", baskets.oversized)
-    met_in_others = join_in_tiles(_as("product_a", others), everyone, "cart_id")
-    pairs = pairs.union(met_in_others.select(F.least(*PAIR), F.greatest(*PAIR)))
+    twins = _twins(baskets.oversized)
+    leaders = twins.where(F.col("product_id") == F.col("leader")).drop("leader")
+    places = materialize(join_lookup(baskets.oversized, leaders, "product_id", "inner"))
+    largest, others = replace(baskets, oversized=places).split_oversized(1)
+    everyone = _as("leader_b", places)
+
+    def outside_largest(met: DataFrame) -> DataFrame:
+        placed = join_lookup(met, _as("leader_a", largest), "leader_a")
+        return join_lookup(placed, everyone, everyone.columns, "left_anti")
+
+    met = join_in_tiles(_as("leader_a", others), everyone, "cart_id").select(_LEADERS).distinct()
+    beyond = materialize(outside_largest(materialize(met)).select(_LEADERS))
+    sized = join_lookup(beyond, leaders.toDF("leader_b", "twins"), "leader_b", "inner")
+    reach = (
+        largest.join(places, largest.columns)
+        .select(F.col("product_id").alias("leader"), (F.col("basket_size") - 1).alias("neighbours"))
+        .union(sized.select("leader_a", "twins"))
+        .groupBy("leader")
+        .agg(F.sum("neighbours").alias("neighbours"))
+    )
+
     both_ways = F.arrays_zip(F.array(*PAIR), F.array(*reversed(PAIR)))
-    listed = materialize(pairs.distinct()).select(F.inline(both_ways).alias(*PAIR))
-    placed = join_lookup(listed, _as("product_a", largest), "product_a")
-    outside = join_lookup(placed, everyone, everyone.columns, "left_anti")
-    inside = largest.join(baskets.oversized, largest.columns)
+    listed = ordinary = materialize(pairs.distinct()).select(F.inline(both_ways).alias(*PAIR))
+    for product, leader in zip(PAIR, _LEADERS, strict=True):
+        led = twins.drop("twins").toDF(product, leader)
+        listed = join_lookup(listed, led, HotKeys(ordinary, product))
+    elsewhere = join_lookup(outside_largest(materialize(listed)), beyond, _LEADERS, "left_anti")
     return (
-        inside.select("product_id", (F.col("basket_size") - 1).alias("neighbours"))
-        .union(outside.select("product_a", F.lit(1)))
+        join_lookup(twins, reach, "leader", "inner")
+        .select("product_id", "neighbours")
+        .union(elsewhere.select("product_a", F.lit(1)))
         .groupBy("product_id")
         .agg(F.sum("neighbours").alias("neighbours"))
         .where(F.col("neighbours") > 0)
@@ -100,5 +129,18 @@ def _count_with_oversized(baskets: Baskets, min_baskets: int) -> DataFrame:
     return proposed.union(confirmed).groupBy(PAIR).agg(F.sum("together").alias("together"))
 
 
+def _twins(members: DataFrame) -> DataFrame:
+    """Each `product_id`, the lowest one with the same carts as its `leader`, and how many have them.
+
+    Sets of carts are compared by a 128-bit digest, since a best seller's may be too many to gather.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "cart_id")) for half in (0, 1))
+    digests = materialize(members.groupBy("product_id").agg(F.array(*halves).alias("carts")))
+    groups = digests.groupBy("carts").agg(
+        F.min("product_id").alias("leader"), F.count("*").alias("twins")
+    )
+    return materialize(join_lookup(digests, groups, "carts", "inner").drop("carts"))
+
+
 def _as(name: str, members: DataFrame) -> DataFrame:
     return members.select("cart_id", F.col("product_id").alias(name))

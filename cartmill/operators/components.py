@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartmill.operators.joins import join_lookup
 from cartmill.operators.skew import HotKeys
-from cartmill.storage.scratch import materialize
+from cartmill.storage.scratch import LatestOnly, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,12 +20,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     leaders form the next, smaller graph. Even a long chain takes only logarithmically many steps,
     and no node's neighbours are ever gathered.
     """
-    edges = materialize(edges.toDF("a", "b"))
-    steps = []
+    graphs, steps = LatestOnly(), []
+    edges = graphs.store(edges.toDF("a", "b"))
     while not steps or not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(steps)))
         steps.append(leaders)
-        edges = materialize(_contract(edges, leaders))
+        edges = graphs.store(_contract(edges, leaders))
 
     members = reduce(_follow, reversed(steps))
     components = members.groupBy("leader").agg(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +31,20 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _stored_in(folder, rows)
 
 
+class LatestOnly:
+    """Materializes the steps of an iteration, letting go of each once the next one is stored."""
+
+    def __init__(self) -> None:
+        self._held = ExitStack()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        folder = TemporaryFolder(_shared_folder(rows.sparkSession))
+        stored = _stored_in(folder, rows)
+        self._held.close()
+        self._held.enter_context(folder)
+        return stored
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a reliable checkpoint, which keeps their partitions and order."""
     context = rows.sparkSession.sparkContext
