@@ -24,6 +24,11 @@ def split_record(record: Column) -> Column:
     return F.when(is_plain, F.split(record, ",")).when(record.rlike(_RECORD), fields)
 
 
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a record that begins with this line goes on, since it ends inside a quoted field."""
+    return line.contains('"') & line.rlike(rf'\A(?:(?:{_FIELD}),)*+"(?:[^"]++|"")*+\z')
+
+
 def unquote(field: Column) -> Column:
     """A field's text. An empty field, quoted or not, is null."""
     inner = field.substr(F.lit(2), F.length(field) - 2)

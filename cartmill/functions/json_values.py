@@ -27,13 +27,23 @@ from cartmill.session import session_settings
 _END_MARK = uuid.uuid4().hex
 _LAST_REPEATED_KEY_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
+# Spark's parser gives up on a longer string, however well-formed.
+_MAX_STRING_CHARS = 20_000_000
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_UP_TO_OVERLONG_STRING = rf'\G((?:[^"]++|"{_CHARACTER}{{0,{_MAX_STRING_CHARS}}}+")*+)"{_CHARACTER}*+"'
+
 
 def with_document(rows: DataFrame, text: Column, name: str) -> DataFrame:
     """Add the parsed `text` as the variant `name`; null unless it is exactly one JSON value.
 
     The parser stops after the first value. The text is therefore parsed inside an array that
     ends with a mark, which comes second only if the text held one value and nothing else.
+
+    A string of over 20 million characters is read as null. The parser's other limits stay: a text
+    with a number of over 1,000 digits, or nested 1,000 deep, counts as no JSON.
     """
+    shortened = F.regexp_replace(text, _UP_TO_OVERLONG_STRING, "$1 null ")
+    text = F.when(F.octet_length(text) > _MAX_STRING_CHARS, shortened).otherwise(text)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     with session_settings(rows.sparkSession, _LAST_REPEATED_KEY_WINS):
         parsed = rows.withColumn(name, wrapped)
@@ -58,7 +68,7 @@ def typed(value: Column, declared: DataType) -> Column:
     """Give the leaves of an unpacked value their declared types.
 
     A leaf of another JSON type, or out of range, becomes null. Amounts are rounded from their
-    decimal digits, halves away from zero.
+    decimal digits, halves away from zero; with an exponent or over 38 digits, from the first 15.
     """
     if isinstance(declared, StructType):
         return F.struct(*(typed(value[f.name], f.dataType).alias(f.name) for f in declared))

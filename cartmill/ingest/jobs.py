@@ -42,7 +42,7 @@ def land_raw_collections(
     """
     lake = output_folder(spark, output_dir)
     landing.land(read_responses(spark, source_dir), lake, strict=strict)
-    return landing.read_log(lake)
+    return landing.read_log(lake).drop("stored_at")
 
 
 def read_users_json(

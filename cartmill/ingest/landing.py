@@ -4,30 +4,35 @@
     landing/quarantine/part-*.txt        the same, with the outcome and the body as a string
     landing/log/part-*.txt               what became of each response, without its body
 
-Each response is one line, so that the files split among tasks however large they grow.
+Each response is one line, so that the files split among tasks however large they grow. A name that
+the file system cannot hold, for its length or a colon, gets `landing/by_digest/<its SHA-256>`.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+import hashlib
+import logging
+from contextlib import suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartmill.errors import BadDataError
+from cartmill.errors import BadDataError, StorageError
 from cartmill.schemas import API_RESPONSES, ID, INT, TEXT, record
 from cartmill.session import no_rows
 from cartmill.sources.responses import HTTP_OK, open_envelopes
 from cartmill.storage.folders import Folder
 
-_LANDING, _QUARANTINE, _LOG = "landing", "quarantine", "log"
+log = logging.getLogger(__name__)
+
+_LANDING, _QUARANTINE, _LOG, _BY_DIGEST = "landing", "quarantine", "log", "by_digest"
 _LOG_ENTRY = record(response_id=ID, collection=TEXT, outcome=TEXT, raw_key=TEXT, record_count=INT)
 _ORIGIN = ("response_id", "url", "fetched_at")
 _BODY_KEY = ',"body":'
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-# Names fit for a folder: short, printable ASCII without a colon, and not those of hidden files.
-_PLAIN_NAME = r"\A(?![_.])[\p{Print}&&[^:]]{1,75}\z"
+_RAW_KEY = "raw/%s.json"
 
 
 def land(responses: DataFrame, lake: Folder, *, strict: bool = False) -> None:
@@ -39,7 +44,7 @@ def land(responses: DataFrame, lake: Folder, *, strict: bool = False) -> None:
     is_landed = F.col("outcome") == "landed"
     quarantined = _as_json(*_ORIGIN, "status_code", "outcome", "body")
     lines = F.array(
-        F.when(is_landed, _line(_raw_folder(F.col("collection")), _landed_json())).otherwise(
+        F.when(is_landed, _line(F.sha2("collection", 256), _landed_json())).otherwise(
             _line(F.lit(_QUARANTINE), quarantined)
         ),
         _line(F.lit(_LOG), _as_json(*_LOG_ENTRY.fieldNames())),
@@ -47,20 +52,26 @@ def land(responses: DataFrame, lake: Folder, *, strict: bool = False) -> None:
     with lake.staging() as staged:
         zone = staged / _LANDING
         triaged.select(F.inline(lines)).write.partitionBy("target").text(zone.path)
-        for name in zone.names():
-            (zone / name).move_to(zone / unquote(name.removeprefix("target=")))
+        for name in (_LOG, _QUARANTINE):
+            if (written := zone / f"target={name}").exists():
+                written.move_to(zone / name)
+        landed = _read_json(zone / _LOG, _LOG_ENTRY).where(is_landed)
+        for (collection,) in landed.select("collection").distinct().toLocalIterator():
+            _name_folder(zone, collection)
         if strict and (zone / _QUARANTINE).exists():
             raise BadDataError(f"nothing was landed: see {(zone / _QUARANTINE).path}")
 
 
 def read_landed(lake: Folder, collection: str) -> DataFrame:
     """The landed responses of one collection, with the columns of `api_responses`."""
-    (folder,) = lake.spark.sql("VALUES (0)").select(_raw_folder(F.lit(collection))).first()
+    folder = lake / _LANDING / _BY_DIGEST / _digest(collection)
+    if not folder.exists():
+        folder = lake / _LANDING / (_RAW_KEY % collection)
     line = F.col("value")
     head = F.concat(F.substring_index(line, _BODY_KEY, 1), F.lit("}"))
     tail = F.substr(line, F.instr(line, _BODY_KEY) + len(_BODY_KEY))
     origin = F.from_json(head, API_RESPONSES.schema, _JSON_OPTIONS)
-    lines = _read_lines(lake / _LANDING / folder)
+    lines = _read_lines(folder)
     return lines.select(origin.alias("origin"), tail.alias("tail")).select(
         *(f"origin.{name}" for name in _ORIGIN),
         F.lit(HTTP_OK).alias("status_code"),
@@ -74,8 +85,14 @@ def read_quarantined(lake: Folder) -> DataFrame:
 
 
 def read_log(lake: Folder) -> DataFrame:
-    """Each response's `collection`, `outcome`, `raw_key` and `record_count`."""
-    return _read_json(lake / _LANDING / _LOG, _LOG_ENTRY)
+    """Each response's `collection`, `outcome`, `raw_key` and `record_count`.
+
+    A landed one is `stored_at` its raw key, unless the file system cannot hold that name.
+    """
+    digest = F.sha2("collection", 256)
+    is_unnamed = F.isnotnull("raw_key") & digest.isin((lake / _LANDING / _BY_DIGEST).names())
+    place = F.when(is_unnamed, F.concat(F.lit(f"{_BY_DIGEST}/"), digest)).otherwise(F.col("raw_key"))
+    return _read_json(lake / _LANDING / _LOG, _LOG_ENTRY).withColumn("stored_at", place)
 
 
 def _triage(responses: DataFrame) -> DataFrame:
@@ -83,15 +100,25 @@ def _triage(responses: DataFrame) -> DataFrame:
         *responses.columns,
         "collection",
         F.coalesce("fault", F.lit("landed")).alias("outcome"),
-        F.when(F.isnull("fault"), F.format_string("raw/%s.json", "collection")).alias("raw_key"),
+        F.when(F.isnull("fault"), F.format_string(_RAW_KEY, "collection")).alias("raw_key"),
         F.array_size(F.try_variant_get("content", "$", "array<variant>")).alias("record_count"),
     )
 
 
-def _raw_folder(collection: Column) -> Column:
-    """A collection's folder. It is named by a digest if its own name is not fit for one."""
-    name = F.when(collection.rlike(_PLAIN_NAME), collection).otherwise(F.sha2(collection, 256))
-    return F.format_string("raw/%s.json", name)
+def _name_folder(zone: Folder, collection: str) -> None:
+    """Move a collection's files, which were written under a digest of its name, to its raw key."""
+    written = zone / f"target={_digest(collection)}"
+    # Some file systems would take a colon, but Hadoop's readers then mistake it for a scheme's.
+    if ":" not in collection:
+        with suppress(StorageError, Py4JJavaError):
+            written.move_to(zone / (_RAW_KEY % collection))
+            return
+    log.warning("no folder can be named for the collection %r; see %s", collection, _BY_DIGEST)
+    written.move_to(zone / _BY_DIGEST / _digest(collection))
+
+
+def _digest(collection: str) -> str:
+    return hashlib.sha256(collection.encode()).hexdigest()
 
 
 def _landed_json() -> Column:
@@ -118,4 +145,5 @@ def _read_json(folder: Folder, schema: StructType) -> DataFrame:
 def _read_lines(folder: Folder) -> DataFrame:
     if not folder.exists():
         return no_rows(folder.spark, record(value=TEXT))
-    return folder.spark.read.text(folder.pattern)
+    # Given the folder itself, Spark would take one such as `_health.json` for hidden.
+    return folder.spark.read.text(f"{folder.pattern}/part-*")

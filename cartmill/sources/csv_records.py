@@ -5,13 +5,12 @@ A record that cannot be loaded gets a `reject_reason`, and keeps its text and pl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartmill.functions.csv_fields import parse_value, split_record, unquote
+from cartmill.functions.csv_fields import leaves_quote_open, parse_value, split_record, unquote
 from cartmill.operators.constraints import REJECT_REASON
-from cartmill.schemas import INT, TEXT, Table, record
-from cartmill.storage.csv_files import read_csv
+from cartmill.schemas import TEXT, Table
 from cartmill.storage.folders import Folder
 
 _ORIGIN = ("file_path", "line_no", "line_text")
@@ -19,7 +18,66 @@ _ORIGIN = ("file_path", "line_no", "line_text")
 
 def parse_csv_records(csv_lines: DataFrame, folder: str, table: Table) -> DataFrame:
     """The records of the files in `folder`, headers aside, from a table that has one per row."""
-    records = csv_lines.where(F.col("file_path").startswith(f"{folder}/") & (F.col("line_no") > 1))
+    is_in_folder = F.col("file_path").startswith(f"{folder}/")
+    return _parsed(csv_lines.where(is_in_folder & (F.col("line_no") > 1)), table)
+
+
+def parse_csv_files(folder: Folder, table: Table) -> DataFrame:
+    """The records of CSV files, judged as `parse_csv_records` does. A wrong header fails the read."""
+    names = F.transform(split_record(F.col("line_text")), unquote)
+    wrong_header = F.raise_error(F.concat("file_path", F.lit(f" is no file of {table.name}")))
+    is_record = F.when(F.col("line_no") > 1, True).when(names == F.lit(table.columns), False)
+    return _parsed(_records_in_files(folder).where(is_record.otherwise(wrong_header)), table)
+
+
+def _records_in_files(folder: Folder) -> DataFrame:
+    """Each record's `file_path`, `line_text`, and the `line_no` on which it starts.
+
+    Lines are joined where a quoted field holds a line end. If that gives no well-formed record,
+    the quote was a stray one, and each of the lines stands alone.
+    """
+    lines = _lines_in_files(folder).groupBy("file_path", "record").agg(
+        F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("lines")
+    )
+
+    def without_return(text: Column) -> Column:
+        return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+    joined = F.array_join("lines.text", "\n")
+    is_one_record = (F.size("lines") > 1) & F.isnotnull(split_record(without_return(joined)))
+    as_one = F.array(F.col("lines")[0].withField("text", joined))
+    records = lines.select(
+        "file_path", F.inline(F.when(is_one_record, as_one).otherwise(F.col("lines")))
+    )
+    return records.select("file_path", "line_no", without_return(F.col("text")).alias("line_text"))
+
+
+def _lines_in_files(folder: Folder) -> DataFrame:
+    """Each line, with the number of the `record` in its file that it belongs to.
+
+    A line ends inside or outside a quoted field. Some lines settle that whatever came before them,
+    some reverse it, and the others leave it; so windows can follow it through a file.
+    """
+    text = F.col("value")
+    lines = folder.spark.read.text(folder.pattern, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        text.alias("text"),
+        leaves_quote_open(text).cast("int").alias("opens"),
+        leaves_quote_open(F.concat(F.lit('"'), text)).cast("int").alias("stays_open"),
+    )
+    in_file = Window.partitionBy("file_path").orderBy("place")
+    opens, stays_open, reversals = F.col("opens"), F.col("stays_open"), F.col("reversals")
+    settled = F.last(F.when(opens == stays_open, opens + reversals), ignorenulls=True).over(in_file)
+    closed_before = F.count_if("is_closed").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        lines.withColumn("reversals", F.count_if(opens > stays_open).over(in_file))
+        .withColumn("is_closed", (F.coalesce(settled, F.lit(0)) + reversals) % 2 == 0)
+        .withColumns({"line_no": F.row_number().over(in_file), "record": closed_before})
+    )
+
+
+def _parsed(records: DataFrame, table: Table) -> DataFrame:
     fault = F.coalesce(
         F.when(F.isnull("_fields"), "malformed"),
         F.when(F.array_size("_fields") != len(table.columns), "wrong_field_count"),
@@ -32,20 +90,6 @@ def parse_csv_records(csv_lines: DataFrame, folder: str, table: Table) -> DataFr
     return _typed(texts, table)
 
 
-def parse_csv_files(folder: Folder, table: Table) -> DataFrame:
-    """The records of CSV files. A wrong header or number of fields fails the read."""
-    fields = read_csv(folder, record(**dict.fromkeys(table.columns, TEXT)))
-    texts = fields.withColumns(
-        {
-            REJECT_REASON: F.lit(None).cast(TEXT),
-            "file_path": F.col("_metadata.file_path"),
-            "line_no": F.lit(None).cast(INT),
-            "line_text": F.to_csv(F.struct(*table.columns), {"escape": '"'}),
-        }
-    )
-    return _typed(texts, table)
-
-
 def _typed(texts: DataFrame, table: Table) -> DataFrame:
     """Give the fields their types, and reject the records with a number that does not parse."""
     numbers = [field for field in table.schema if field.dataType != TEXT]

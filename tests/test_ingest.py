@@ -8,7 +8,9 @@ import pytest
 from cartmill.errors import BadDataError
 from cartmill.ingest import jobs, landing
 from cartmill.schemas import USERS
+from cartmill.session import session_settings
 from cartmill.sources.responses import USER_RECORDS
+from cartmill.storage.warehouse import Warehouse
 from tests.compare import assert_rows, rows
 from tests.shop import at, item, money, raw_cart, raw_product, raw_user, response
 
@@ -199,3 +201,72 @@ def test_clean_files_can_be_loaded_as_they_lie(spark, output, warehouse):
     assert_rows(result, [(1, "Ada\nEve", None, None, 28, None, "NA", "0123")])
     rejected = warehouse.rejected(USERS).select("line_text", "reject_reason")
     assert_rows(rejected, [(records[2], "bad_age")])
+
+
+def test_files_and_rows_of_the_same_records_load_alike(spark, shop, tmp_path):
+    texts = [
+        ",".join(USERS.columns),
+        '1,"Ada\n""Eve"",\r\n\n",,"\n",28,,NA,0123',
+        "2,short",
+        '3,"b"x,,,,,,',
+        '4,b"x,,,,,,',
+        '5,"never closed,,,,,,',
+        "6,Eve,,,,,,",
+        '7,"Eve",,,n/a,,,',
+        "",
+        '8,"open to the end',
+    ]
+    (tmp_path / "clean_data" / "users").mkdir(parents=True)
+    (tmp_path / "clean_data" / "users" / "all.csv").write_text("\r\n".join(texts))
+    lines = [(n, "clean_data/users/all.csv", n, text) for n, text in enumerate(texts, start=1)]
+    reasons = dict.fromkeys([3, 4, 5, 9], "malformed") | dict.fromkeys([2, 8], "wrong_field_count")
+
+    for name, source in {"files": str(tmp_path), "rows": shop(clean_csv_lines=lines)}.items():
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "40"}):
+            loaded = jobs.load_users_table(spark, source, str(tmp_path / name))
+        assert_rows(loaded.select("user_id", "first_name"), [(1, 'Ada\n"Eve",\r\n\n'), (6, "Eve")])
+        rejected = Warehouse.at(spark, str(tmp_path / name)).rejected(USERS)
+        assert_rows(
+            rejected.select("line_text", "reject_reason"),
+            [(texts[n], reason) for n, reason in (reasons | {7: "bad_age"}).items()],
+        )
+
+
+def test_a_file_with_another_header_is_not_loaded(spark, output):
+    (output / "clean_data" / "users").mkdir(parents=True)
+    (output / "clean_data" / "users" / "all.csv").write_text(",".join(reversed(USERS.columns)))
+    with pytest.raises(Exception, match="is no file of users_table"):
+        jobs.load_users_table(spark, str(output), str(output))
+
+
+def test_bodies_lie_under_their_raw_key_wherever_a_folder_can_have_it(spark, shop, output, warehouse):
+    possible, impossible = ["catégories", "_health", "", "n" * 200, "a?b=[1]%2F"], ["a:b", "n" * 400]
+    responses = [response(n, name, str(n)) for n, name in enumerate(possible + impossible)]
+    jobs.land_raw_collections(spark, shop(api_responses=responses), str(output))
+    for entry in landing.read_log(warehouse.folder).collect():
+        assert (entry.stored_at == entry.raw_key) == (entry.collection in possible)
+        (file,) = (output / "landing" / entry.stored_at).glob("part-*")
+        assert json.loads(file.read_text())["body"] == entry.response_id
+
+
+def test_a_huge_string_does_not_make_a_body_bad_but_the_parsers_other_limits_do(spark, shop):
+    outcomes = {
+        '"' + "x" * 21_000_000 + '"': "landed",
+        "7" * 900: "landed",
+        "[" * 900 + "]" * 900: "landed",
+        '"' + "x" * 21_000_000 + '\\x"': "bad_json",
+        "7" * 1200: "bad_json",
+        "[" * 1000 + "]" * 1000: "bad_json",
+    }
+    bodies = [f'{{"a": "1\\"", "ignored": {value}, "users": [{{"id": 1}}]}}' for value in outcomes]
+    source = shop(api_responses=[response(n, "users", body) for n, body in enumerate(bodies)])
+    landed = jobs.land_raw_collections(spark, source)
+    assert_rows(landed.select("response_id", "outcome"), enumerate(outcomes.values()))
+    assert jobs.read_users_json(spark, source).count() == 3
+
+
+def test_an_amount_with_an_exponent_is_exact_to_fifteen_digits_only(spark, shop):
+    amounts = ["1.0049999999999999999", "1.00499999999999e0", "1.0049999999999999999e0"]
+    body = '{"products": [%s]}' % ", ".join(f'{{"price": {amount}}}' for amount in amounts)
+    found = jobs.read_products_json(spark, shop(api_responses=[response(1, "products", body)]))
+    assert_rows(found.select("record_pos", "price"), enumerate(map(money, (1, 1, 1.01))))
