@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartmill.operators.joins import join_lookup
+from cartmill.operators.ordered import sort_globally
 from cartmill.operators.skew import HotKeys
 from cartmill.schemas import COUNT, FLAG, Table
 from cartmill.storage.warehouse import Warehouse
@@ -20,6 +21,8 @@ DELETED = "_deleted"
 _VERSION = "_version"
 # After this many upserts the table is written anew, without the rows that they replaced.
 REWRITE_AFTER = 50
+# Up to this many keys are looked up one by one in the files' indexes; more, by their range.
+_MAX_LISTED_KEYS = 256
 
 
 class KeyedTable:
@@ -48,8 +51,10 @@ class KeyedTable:
         versions = self._warehouse.versions(self._stored)
         if len(versions) > REWRITE_AFTER and version > versions[-1]:
             current = self._stamped(self._newest_rows(versions), versions[-1])
-            self._warehouse.replace(self._stored, current, version=versions[-1])
-        self._warehouse.append(self._stored, self._stamped(rows, version), version)
+            in_order = sort_globally(current, F.col(self.table.key[0]))
+            self._warehouse.replace(self._stored, in_order, version=versions[-1])
+        added = self._stamped(rows, version).sortWithinPartitions(self.table.key[0])
+        self._warehouse.append(self._stored, added, version)
 
     def last_change(self) -> tuple[DataFrame, DataFrame]:
         """The rows that the last upsert took out, and those that it put in."""
@@ -62,7 +67,7 @@ class KeyedTable:
         return rows.select(*self.table.columns, F.lit(version).alias(_VERSION), deleted)
 
     def _newest_rows(self, versions: Sequence[int], keys: DataFrame | None = None) -> DataFrame:
-        in_range = F.lit(True) if keys is None or not versions else self._range_of(keys)
+        in_range = F.lit(True) if keys is None or not versions else self._filter_for(keys)
         rows = self._warehouse.read_versions(self._stored, versions).where(in_range)
         hot_keys = HotKeys(rows, self.table.key)
         if keys is not None:
@@ -75,7 +80,17 @@ class KeyedTable:
             rows = join_lookup(rows, newest, hot_keys).where(is_current)
         return rows.where(~F.col(DELETED)).select(self.table.columns)
 
-    def _range_of(self, keys: DataFrame) -> Column:
-        """Literal bounds of the keys. Ids and hours grow with time, so scans skip old files."""
+    def _filter_for(self, keys: DataFrame) -> Column:
+        """A literal filter that the keys pass. Files are sorted, so scans skip the other pages."""
         leading = F.col(self.table.key[0])
+        values = keys.select(leading).distinct().limit(_MAX_LISTED_KEYS + 1).collect()
+        if len(values) <= _MAX_LISTED_KEYS:
+            return _any_of([leading == F.lit(value) for (value,) in values])
         return leading.between(*map(F.lit, keys.agg(F.min(leading), F.max(leading)).first()))
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced OR. Of a long `isin`, Spark would hand Parquet only the least and the greatest."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])

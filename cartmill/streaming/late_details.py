@@ -1,8 +1,8 @@
 """Carts paired with the registry records of their buyer that follow within a week.
 
 Spark's stream-stream join keeps all rows of a key in one task's state for good, and the guest
-checkout is one key with a large share of all carts. Here both sides are logged in a table, and
-each batch is joined with the part of the log that it can reach, with its hot keys salted.
+checkout is one key with a large share of all carts. Here both sides are logged in a folder for
+each week, and a batch is joined with the weeks that it can reach, with its hot keys salted.
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from cartmill.functions.dates import DAY, SECOND, period_number
 from cartmill.operators.joins import join_lookup
 from cartmill.schemas import COUNT, FLAG, ID, TEXT, Table, record
-from cartmill.storage.warehouse import Warehouse
+from cartmill.session import no_rows
+from cartmill.storage.folders import Folder
+from cartmill.storage.warehouse import Warehouse, conform
 
 _LONGEST_WAIT = 7 * DAY
 
@@ -42,21 +44,42 @@ def buyer_records(raw_carts: DataFrame, raw_users: DataFrame) -> DataFrame:
 
 
 def store_batch(warehouse: Warehouse, records: DataFrame, version: int) -> None:
-    """Log a batch's records, then store the pairs that they complete."""
-    warehouse.append(SEEN_RECORDS, records, version)
-    new = warehouse.read_versions(SEEN_RECORDS, [version])
-    old = warehouse.read_versions(SEEN_RECORDS, range(version))
+    """Log a batch's records, then store the pairs that they complete.
+
+    Only the folders of the weeks next to the batch's own are listed or read, however long the
+    stream has run and however late a record is. A repeated batch replaces what it logged before.
+    """
+    log, batch = warehouse.folder / SEEN_RECORDS.name, f"{version:010d}"
+    weeks = _log_by_week(conform(records, SEEN_RECORDS), log, batch)
+    near = [log / str(n) for n in {week + step for week in weeks for step in (-1, 0, 1)}]
+    new = _read(log, [log / str(week) / batch for week in weeks])
+    old = _read(log, [week / name for week in near for name in week.names() if name < batch])
     warehouse.append(LATE_DETAILS, _completed_pairs(new, old), version)
 
 
+def _log_by_week(records: DataFrame, log: Folder, batch: str) -> list[int]:
+    """Write the records to `<week>/<batch>` in the log, and return their weeks."""
+    week = period_number(F.col("micros"), _LONGEST_WAIT)
+    with log.staging() as written:
+        records.withColumn("week", week).write.partitionBy("week").parquet(written.path)
+        weeks = [int(name.removeprefix("week=")) for name in written.names()]
+        for number in weeks:
+            with (log / str(number)).staging() as staged:
+                (written / f"week={number}").move_to(staged / batch)
+    return weeks
+
+
+def _read(log: Folder, parts: list[Folder]) -> DataFrame:
+    if not parts:
+        return no_rows(log.spark, SEEN_RECORDS.schema)
+    return log.spark.read.schema(SEEN_RECORDS.schema).parquet(*(part.pattern for part in parts))
+
+
 def _completed_pairs(new: DataFrame, old: DataFrame) -> DataFrame:
     """The pairs of which at least one record is `new`."""
-    earliest, latest = new.agg(F.min("micros"), F.max("micros")).first()
-    # Literal bounds let the scan skip the log's other files by their statistics.
-    reach = ((earliest or 0) - _LONGEST_WAIT, (latest or 0) + _LONGEST_WAIT)
-    near, is_cart = old.where(F.col("micros").between(*reach)), F.col("is_cart")
-    with_new_carts = _pairs(new.where(is_cart), near.union(new).where(~is_cart))
-    return with_new_carts.union(_pairs(near.where(is_cart), new.where(~is_cart)))
+    is_cart = F.col("is_cart")
+    with_new_carts = _pairs(new.where(is_cart), old.union(new).where(~is_cart))
+    return with_new_carts.union(_pairs(old.where(is_cart), new.where(~is_cart)))
 
 
 def _pairs(carts: DataFrame, users: DataFrame) -> DataFrame:
