@@ -120,7 +120,7 @@ def reload_late_days(
     lines since. Returns each stored day's lines and revenue.
     """
     table = output_folder(spark, output_dir) / "daily_cart_lines"
-    records = late_days.with_lateness(read_table(spark, source_dir, RAW_CARTS))
+    records = late_days.with_lateness(read_table(spark, source_dir, RAW_CARTS), table)
     late_days.load_new_days(records, table)
     late_days.repair_days(records, table)
     return late_days.day_totals(late_days.read_days(table))

@@ -12,43 +12,55 @@ from pyspark.sql import functions as F
 
 from cartmill.functions.dates import utc_day, utc_midnight
 from cartmill.functions.money import line_revenue, money_sum
-from cartmill.operators.joins import join_lookup, measured
+from cartmill.operators.joins import join_lookup
 from cartmill.schemas import CARTS, DAY, FLAG, ID, INT
 from cartmill.session import no_rows
 from cartmill.sources.records import cart_lines, line_count
 from cartmill.storage.folders import Folder
+from cartmill.storage.scratch import materialize, materialized
 
 _DAILY_LINES = CARTS.extended(seq=ID, line_pos=INT, is_late=FLAG, pull_date=DAY)
 
 
-def with_lateness(raw_carts: DataFrame) -> DataFrame:
+def with_lateness(raw_carts: DataFrame, table: Folder) -> DataFrame:
     """Add each record's `pull_date`, and whether it `is_late`: it arrived after its day closed.
 
     A day closes when the first record of any later day arrives. Finding that takes each day's first
-    arrival, where a running maximum would take all records in order.
+    arrival, among these records and the table's, where a running maximum would take all in order.
     """
     records = raw_carts.withColumn("pull_date", utc_day("fetched_at"))
     later_days = Window.orderBy(F.desc("pull_date")).rowsBetween(Window.unboundedPreceding, -1)
-    days = records.groupBy("pull_date").agg(F.min(F.min("seq")).over(later_days).alias("closed_at"))
+    closed_at = F.min(F.min("seq")).over(later_days).alias("closed_at")
+    arrivals = records.select("pull_date", "seq").union(read_days(table).select("pull_date", "seq"))
+    days = arrivals.groupBy("pull_date").agg(closed_at)
     is_late = (F.col("seq") > F.col("closed_at")).eqNullSafe(True)
-    dated = join_lookup(records, measured(days), "pull_date", "inner")
+    dated = join_lookup(records, materialize(days), "pull_date", "inner")
     return dated.select(*records.columns, is_late.alias("is_late"))
 
 
 def load_new_days(records: DataFrame, table: Folder) -> None:
     """Store the days that the table lacks, each as it stood when it closed."""
-    is_stored = F.col("pull_date").isin(list(_stored_lines(table)))
-    _replace_days(records.where(~is_stored & ~F.col("is_late")), table)
+    is_stored = F.col("pull_date").isin(_days_of(read_days(table)))
+    _replace_days(_lines_of(records.where(~is_stored & ~F.col("is_late"))), table)
 
 
 def repair_days(records: DataFrame, table: Folder) -> None:
-    """Write the days again, whole, that have more lines than are stored. No other file changes."""
-    stored = _stored_lines(table)
-    due = records.groupBy("pull_date").agg(F.sum(line_count())).collect()
-    if days := [day for day, lines in due if lines > stored.get(day, 0)]:
-        # Late records are mostly recent, and a bound on the instant lets the scan skip old files.
-        recent = records.where(F.col("fetched_at") >= utc_midnight(min(days)))
-        _replace_days(recent.where(F.col("pull_date").isin(days)), table)
+    """Add the records that the table lacks, writing their days again. No other file changes.
+
+    The records may be all there ever were, or just the new ones. They are compared one by one only
+    on days whose checksum differs from the stored one.
+    """
+    records, lines = records.where(line_count() > 0), read_days(table)
+    stored = lines.where(F.col("line_pos") == 0)
+    doubtful = [day for day, *_ in _checksums(records) - _checksums(stored)]
+    if not doubtful:
+        return
+    is_doubtful = F.col("pull_date").isin(doubtful)
+    # Late records are mostly recent, and a bound on the instant lets the scan skip old files.
+    recent = records.where(is_doubtful & (F.col("fetched_at") >= utc_midnight(min(doubtful))))
+    with materialized(_lines_of(recent.join(stored.where(is_doubtful), "seq", "anti"))) as missing:
+        if days := _days_of(missing):
+            _replace_days(lines.where(F.col("pull_date").isin(days)).union(missing), table)
 
 
 def read_days(table: Folder) -> DataFrame:
@@ -67,12 +79,20 @@ def day_totals(daily_lines: DataFrame) -> DataFrame:
     )
 
 
-def _stored_lines(table: Folder) -> dict[date, int]:
-    return dict(read_days(table).groupBy("pull_date").count().collect())
+def _days_of(lines: DataFrame) -> list[date]:
+    return [row.pull_date for row in lines.select("pull_date").distinct().collect()]
+
+
+def _checksums(records: DataFrame) -> set[tuple[date, int, int]]:
+    sums = records.groupBy("pull_date").agg(F.count("*"), F.bit_xor(F.xxhash64("seq")))
+    return set(map(tuple, sums.collect()))
+
+
+def _lines_of(records: DataFrame) -> DataFrame:
+    return cart_lines(records).select(_DAILY_LINES.columns)
 
 
-def _replace_days(records: DataFrame, table: Folder) -> None:
+def _replace_days(lines: DataFrame, table: Folder) -> None:
     # Records arrive almost in order of time, so each task meets few days without a shuffle.
-    lines = cart_lines(records).select(_DAILY_LINES.columns)
     with table.staging() as staged:
         lines.write.partitionBy("pull_date").parquet(staged.path)

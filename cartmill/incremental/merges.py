@@ -1,4 +1,8 @@
-"""The base tables with new records merged in. Each row's `change` says what happened to it."""
+"""The base tables with new records merged in. Each row's `change` says what happened to it.
+
+The tables do not store when their rows were pulled. Any delivered record therefore replaces the
+stored row, even one from a later pull; deliver a late record along with the newer ones of its key.
+"""
 
 from __future__ import annotations
 

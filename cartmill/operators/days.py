@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartmill.operators.names import Names, as_list
 
 
-def fill_idle_days(figures: DataFrame, day: str, group: Names = ()) -> DataFrame:
-    """Add a row of zeros for each `day` that is missing between a group's first and its last.
+def fill_idle_days(
+    figures: DataFrame, day: str, group: Names = (), until: Column | None = None
+) -> DataFrame:
+    """Add a row of zeros for each `day` missing from a group's first to its last, or to `until`.
 
     `figures` has one row per group and day, so the window sees one row per calendar day at most.
     """
     group = as_list(group)
-    days_to_next = F.datediff(F.lead(day).over(Window.partitionBy(*group).orderBy(day)), day)
+    end = F.date_add(day if until is None else until, 1)
+    next_day = F.coalesce(F.lead(day).over(Window.partitionBy(*group).orderBy(day)), end)
     values = (name for name in figures.columns if name not in (*group, day))
     return (
-        figures.withColumn("_span", F.coalesce(days_to_next, F.lit(1)))
+        figures.withColumn("_span", F.datediff(next_day, day))
         .withColumn("_idle", F.explode(F.sequence(F.lit(0), F.col("_span") - 1)))
         .select(
             *group,

@@ -11,7 +11,9 @@ busy_days AS (
 ),
 calendar AS (
     SELECT collection, min(pull_date) AS first_day,
-        unnest(generate_series(min(pull_date), max(pull_date), INTERVAL 1 DAY))::DATE AS pull_date
+        unnest(
+            generate_series(min(pull_date), (SELECT max(pull_date) FROM busy_days), INTERVAL 1 DAY)
+        )::DATE AS pull_date
     FROM busy_days
     GROUP BY collection
 )

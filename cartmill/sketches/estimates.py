@@ -11,11 +11,11 @@ from pyspark.sql.types import BinaryType
 from cartmill.functions.dates import utc_day
 from cartmill.operators.joins import join_lookup
 from cartmill.operators.skew import HotKeys
-from cartmill.schemas import COUNT, DAY, Table, record
+from cartmill.schemas import COUNT, DAY, ID, Table, record
 
 DAILY_BUYERS = Table(
     "daily_buyer_sketches",
-    record(pull_date=DAY, records=COUNT, buyers=BinaryType()),
+    record(pull_date=DAY, records=COUNT, buyers=BinaryType(), last_seq=ID),
     key=("pull_date",),
 )
 
@@ -47,12 +47,32 @@ def distinct_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def daily_buyer_sketches(raw_carts: DataFrame) -> DataFrame:
-    """Each day's number of cart records with a buyer, and a sketch of those buyers."""
+def daily_buyer_sketches(raw_carts: DataFrame, stored: DataFrame) -> DataFrame:
+    """The `DAILY_BUYERS` of the days with new cart records, merged with their `stored` rows.
+
+    A record is new if it arrived after the last one that its day has counted.
+    """
+    dated = raw_carts.dropna(subset="user_id").withColumn("pull_date", utc_day("fetched_at"))
+    # One row per calendar day.
+    counted = F.broadcast(stored.select("pull_date", "last_seq"))
+    added = (
+        dated.join(counted, "pull_date", "left")
+        .where(F.isnull("last_seq") | (F.col("seq") > F.col("last_seq")))
+        .groupBy("pull_date")
+        .agg(F.count("*"), F.hll_sketch_agg("user_id", _HLL_BITS), F.max("seq"), F.lit(True))
+    )
     return (
-        raw_carts.dropna(subset="user_id")
-        .groupBy(utc_day("fetched_at").alias("pull_date"))
-        .agg(F.count("*").alias("records"), F.hll_sketch_agg("user_id", _HLL_BITS).alias("buyers"))
+        stored.withColumn("is_new", F.lit(False))
+        .union(added)
+        .groupBy("pull_date")
+        .agg(
+            F.sum("records").alias("records"),
+            F.hll_union_agg("buyers").alias("buyers"),
+            F.max("last_seq").alias("last_seq"),
+            F.bool_or("is_new").alias("has_changed"),
+        )
+        .where("has_changed")
+        .select(DAILY_BUYERS.columns)
     )
 
 

@@ -24,14 +24,15 @@ def approx_rolling_buyers(
 ) -> DataFrame:
     """Store a small sketch of each day's buyers, and estimate longer periods from those alone.
 
-    The days in the source replace their stored sketches and all others stay, so a later run needs
-    only the carts of recent, whole days.
+    New records are merged into their days' stored sketches, so a later run needs only the carts
+    that arrived since. Those that it is given again do not count twice.
 
     Returns one row per UTC day with carts: its distinct buyers, those of the last seven days and
     those of the season so far, each to within 5%.
     """
-    sketches = estimates.daily_buyer_sketches(read_table(spark, source_dir, RAW_CARTS))
     stored = KeyedTable(Warehouse.at(spark, output_dir), estimates.DAILY_BUYERS)
+    raw_carts = read_table(spark, source_dir, RAW_CARTS)
+    sketches = estimates.daily_buyer_sketches(raw_carts, stored.read())
     stored.upsert(sketches, stored.version + 1)
     return estimates.rolling_buyers(stored.read())
 
