@@ -95,7 +95,7 @@ def test_a_repair_rewrites_only_the_days_with_late_lines(spark, output, warehous
         raw_cart(n, n, 1, items, fetched_at=at(day)) for n, (day, items) in enumerate(arrivals)
     ]
     raw_carts, table = frame(spark, RAW_CARTS, carts), warehouse.folder
-    records = late_days.with_lateness(raw_carts)
+    records = late_days.with_lateness(raw_carts, table)
     late_days.load_new_days(records, table)
     loaded = set(output.glob("pull_date=*/*.parquet"))
     late_days.repair_days(records, table)
