@@ -74,9 +74,11 @@ def volumes(collections: Mapping[str, DataFrame]) -> DataFrame:
     first day is no guide at all: it brings everything that existed before. Every calendar runs to
     the last day of any collection, so one that has gone silent is flagged.
     """
-    counts = _dated(collections).groupBy("collection", "pull_date").agg(F.count("*").alias("records"))
+    counts = _dated(collections).groupBy("collection", "pull_date").count()
     last_day = F.max("pull_date").over(Window.partitionBy())
-    days = fill_idle_days(counts, "pull_date", "collection", until=last_day)
+    days = fill_idle_days(
+        counts.withColumnRenamed("count", "records"), "pull_date", "collection", until=last_day
+    )
     first_day = F.min("pull_date").over(Window.partitionBy("collection"))
     days = days.withColumn("guide", F.when(F.col("pull_date") > first_day, F.col("records")))
     same_weekday = Window.partitionBy("collection", F.weekday("pull_date")).orderBy("pull_date")

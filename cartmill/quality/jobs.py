@@ -24,6 +24,7 @@ from cartmill.schemas import (
     RAW_USERS,
     USERS,
 )
+from cartmill.sources.required_keys import missing_keys
 from cartmill.sources.tables import read_responses, read_table, read_tables
 
 
@@ -193,6 +194,15 @@ def json_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return source_health.key_census(read_responses(spark, source_dir))
 
 
+def missing_source_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the keys, nested ones too, that the parsers read but a response's records lack.
+
+    Returns one row per response and key. A `fatal` one stops a daily refresh that is run with
+    `require_keys`, before it replaces anything.
+    """
+    return missing_keys(read_responses(spark, source_dir))
+
+
 def _raw_collections(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     tables = {"users": RAW_USERS, "products": RAW_PRODUCTS, "carts": RAW_CARTS}
     return {name: read_table(spark, source_dir, table) for name, table in tables.items()}

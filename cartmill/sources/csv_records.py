@@ -23,7 +23,7 @@ def parse_csv_records(csv_lines: DataFrame, folder: str, table: Table) -> DataFr
 
 
 def parse_csv_files(folder: Folder, table: Table) -> DataFrame:
-    """The records of CSV files, judged as `parse_csv_records` does. A wrong header fails the read."""
+    """The records of CSV files, judged as by `parse_csv_records`. A wrong header fails the read."""
     names = F.transform(split_record(F.col("line_text")), unquote)
     wrong_header = F.raise_error(F.concat("file_path", F.lit(f" is no file of {table.name}")))
     is_record = F.when(F.col("line_no") > 1, True).when(names == F.lit(table.columns), False)
