@@ -1,4 +1,4 @@
-"""The command line: `list`, `query`, `register`, and one subcommand for each job."""
+"""The command line: `list`, `query`, `register`, `superseded`, and one subcommand for each job."""
 
 from __future__ import annotations
 
@@ -28,6 +28,8 @@ _FLAGS = {
     "sql": {"required": True, "help": "a query in Spark SQL"},
     "database": {"required": True, "help": "a database of Spark's catalog"},
     "strict": {"action": "store_true", "help": "fail on bad data instead of setting it aside"},
+    "require_keys": {"action": "store_true", "help": "fail if the source lacks keys that matter"},
+    "batches": {"type": int, "help": "into how many batches the records are cut"},
     "run_id": {"help": "name of the run; give it again to resume"},
     "min_price": {"type": float, "help": "only products priced above this are kept"},
     "count": {"type": int, "help": "length of each list"},
@@ -69,7 +71,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if result_dir:
         result.write.parquet(result_dir)
     else:
-        result.show(truncate=40)
+        result.show(truncate=name != "superseded" and 40)
     return 0
 
 
@@ -93,8 +95,17 @@ def register(spark: SparkSession, source_dir: str, database: str) -> DataFrame:
     return spark.sql("SHOW TABLES IN IDENTIFIER(?)", [database])
 
 
+def superseded(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the folders in `source_dir` whose tables a later refresh has replaced.
+
+    They can be removed once no reader has them open any more.
+    """
+    writes = Warehouse.at(spark, source_dir).list_writes(WAREHOUSE_TABLES)
+    return writes.where("superseded").drop("superseded")
+
+
 def _commands() -> dict[str, Job]:
-    return {"query": query, "register": register, **all_jobs()}
+    return {"query": query, "register": register, "superseded": superseded, **all_jobs()}
 
 
 def _parser() -> argparse.ArgumentParser:

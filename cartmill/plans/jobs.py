@@ -23,6 +23,7 @@ from cartmill.schemas import (
 )
 from cartmill.sources.tables import read_responses
 from cartmill.storage.csv_files import read_csv
+from cartmill.storage.scratch import materialize
 from cartmill.storage.warehouse import Warehouse
 
 
@@ -32,18 +33,22 @@ def daily_full_refresh(
     output_dir: str | None = None,
     *,
     strict: bool = False,
+    require_keys: bool = False,
     run_id: str | None = None,
 ) -> DataFrame:
     """The daily run: from API responses, through raw JSON and clean files, to all eight tables.
 
     Lands and parses the responses, writes the three clean datasets, loads the base tables from
     them and rebuilds the five derived tables. Each table is replaced as soon as its inputs are.
+    With `require_keys`, a fatal row of `missing_source_keys` stops the run before anything is.
 
     Returns each table's row count and sum of money as stored, to serve as control totals.
     """
     warehouse = Warehouse.at(spark, output_dir)
     responses = read_responses(spark, source_dir)
-    stages = refresh.stages_from_responses(warehouse, responses, strict=strict)
+    stages = refresh.stages_from_responses(
+        warehouse, responses, strict=strict, require_keys=require_keys
+    )
     run_stages(stages, Journal(warehouse.folder, run_id))
     return refresh.control_totals(WAREHOUSE_TABLES, warehouse.read)
 
@@ -106,6 +111,25 @@ def raw_to_category_summary(
     return _refresh_from_raw(spark, source_dir, output_dir, [target], run_id, strict).read(target)
 
 
+def free_superseded_writes(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish last season's tables, replace them with this season's, and free the first copies.
+
+    Only writes that this run made itself are freed; the command `superseded` lists those of earlier
+    runs. Returns each write of each table: its `run`, its `row_count`, whether it is `superseded`,
+    and the `rows_left` in storage.
+    """
+    warehouse = Warehouse.at(spark, output_dir)
+    for stages in (refresh.stages_from_base, refresh.stages_from_raw):
+        run_stages(stages(warehouse, source_dir), Journal(warehouse.folder, None))
+    published = materialize(warehouse.list_writes(WAREHOUSE_TABLES).drop("folder"))
+    for table in WAREHOUSE_TABLES:
+        warehouse.free_superseded(table)
+    left = warehouse.list_writes(WAREHOUSE_TABLES).withColumnRenamed("row_count", "rows_left")
+    return published.join(left.drop("superseded", "folder"), ["table_name", "run"])
+
+
 def export_derived_tables(
     spark: SparkSession,
     source_dir: str,

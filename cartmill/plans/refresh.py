@@ -17,6 +17,7 @@ from cartmill.exports import layouts
 from cartmill.functions.money import money_sum
 from cartmill.ingest import datasets, landing, loading
 from cartmill.marts import publishing
+from cartmill.operators.constraints import fail_on_any
 from cartmill.plans.stages import Stage
 from cartmill.schemas import (
     BASE_TABLES,
@@ -35,6 +36,7 @@ from cartmill.schemas import (
     USERS,
     Table,
 )
+from cartmill.sources.required_keys import missing_keys
 from cartmill.sources.responses import (
     CART_RECORDS,
     COLLECTIONS,
@@ -51,11 +53,16 @@ _LANDING = "landing"
 
 
 def stages_from_responses(
-    warehouse: Warehouse, responses: DataFrame, *, strict: bool = False
+    warehouse: Warehouse, responses: DataFrame, *, strict: bool = False, require_keys: bool = False
 ) -> list[Stage]:
     """Land the responses, parse and clean them, and replace all eight tables."""
     lake = warehouse.folder
 
+    def land() -> None:
+        if require_keys:
+            fail_on_any(missing_keys(responses).where("fatal"), "the source lacks keys")
+        landing.land(responses, lake, strict=strict)
+
     def parse(collection: Collection) -> Stage:
         def run() -> None:
             landed = landing.read_landed(lake, collection.name)
@@ -79,7 +86,7 @@ def stages_from_responses(
         return [files, Stage(table.name, load, [files.name])]
 
     return [
-        Stage(_LANDING, lambda: landing.land(responses, lake, strict=strict)),
+        Stage(_LANDING, land),
         *map(parse, COLLECTIONS),
         *clean_and_load(USERS, datasets.users_dataset, USER_RECORDS, CART_RECORDS),
         *clean_and_load(PRODUCTS, datasets.products_dataset, PRODUCT_RECORDS, CART_RECORDS),
@@ -106,6 +113,16 @@ def stages_from_raw(warehouse: Warehouse, source_dir: str, *, strict: bool = Fal
     ]
 
 
+def stages_from_base(warehouse: Warehouse, source_dir: str) -> list[Stage]:
+    """Replace all eight tables with copies of the base tables in `source_dir`, and what follows."""
+
+    def copy(table: Table) -> Stage:
+        rows = read_table(warehouse.spark, source_dir, table)
+        return Stage(table.name, lambda: loading.load_base_table(warehouse, table, rows))
+
+    return [*map(copy, BASE_TABLES), *_derived_stages(warehouse, strict=False)]
+
+
 def stages_to_exports(
     warehouse: Warehouse, source_dir: str, *, strict: bool = False
 ) -> list[Stage]:

@@ -95,14 +95,25 @@ class Folder:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
-class TemporaryFolder(Folder):
-    """A folder that is made here, under a new name, and goes when the application ends.
+class OwnFolder(Folder):
+    """A folder under a new name, so that all it ever holds was written by this run.
 
     This is the only kind of folder that the library ever removes.
     """
 
+    def __init__(self, parent: Folder, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex[:16]}"
+        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+
+    def remove(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A folder that is made here, and goes when the application ends."""
+
     def __init__(self, parent: Folder):
-        super().__init__(parent.spark, f"{parent.path}/cartmill-scratch-{uuid.uuid4().hex}")
+        super().__init__(parent, "cartmill-scratch")
         self.create()
         self._file_system.deleteOnExit(self._hadoop_path)
 
@@ -111,4 +122,4 @@ class TemporaryFolder(Folder):
 
     def __exit__(self, *_: object) -> None:
         self._file_system.cancelDeleteOnExit(self._hadoop_path)
-        self._file_system.delete(self._hadoop_path, True)
+        self.remove()

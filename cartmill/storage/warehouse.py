@@ -11,8 +11,8 @@ the previous version in place, and no folder has to be renamed or deleted.
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Collection, Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,15 +21,16 @@ from pyspark.sql.types import StructType
 
 from cartmill.errors import BadDataError, StorageError
 from cartmill.operators.constraints import REJECT_REASON, KeyCheck, check_key
-from cartmill.schemas import TEXT, Table
+from cartmill.schemas import COUNT, FLAG, INT, TEXT, Table, record
 from cartmill.session import no_rows
-from cartmill.storage.folders import Folder
+from cartmill.storage.folders import Folder, OwnFolder
 from cartmill.storage.scratch import output_folder
 
 log = logging.getLogger(__name__)
 
 _MARKERS = "_published"
 _ACCEPTED, _REJECTED = "rejected=false", "rejected=true"
+_WRITES = record(table_name=TEXT, run=INT, row_count=COUNT, superseded=FLAG, folder=TEXT)
 
 
 class _Write(NamedTuple):
@@ -42,11 +43,6 @@ class _Write(NamedTuple):
     is_whole: bool
     name: str
 
-    @classmethod
-    def new(cls, version: int, is_whole: bool) -> _Write:
-        kind = "whole" if is_whole else "added"
-        return cls(version, is_whole, f"{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
-
     @classmethod
     def named(cls, name: str) -> _Write:
         version, kind, _ = name.split("-")
@@ -63,6 +59,7 @@ class Warehouse:
     def __init__(self, folder: Folder):
         self.folder = folder
         self.spark = folder.spark
+        self._own_writes: dict[str, OwnFolder] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, output_dir: str | None) -> Warehouse:
@@ -124,7 +121,7 @@ class Warehouse:
         Nothing is published if `strict` is set and a row is rejected, or if `key_check` is
         "fail" and the key is null or repeated.
         """
-        write = _Write.new(version or self.version(table) + 1, is_whole=True)
+        write = self._new_write(table, version or self.version(table) + 1, is_whole=True)
         self._write(table, write, rows, strict)
         stored = self._scan(table, [write])
         if key_check:
@@ -135,10 +132,40 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame, version: int) -> None:
         """Add `rows` as `version`, unless the table has it; a writer may safely repeat itself."""
         if version > self.version(table):
-            write = _Write.new(version, is_whole=False)
+            write = self._new_write(table, version, is_whole=False)
             self._write(table, write, rows, strict=False)
             self._markers(table).mark(write.name)
 
+    def list_writes(self, tables: Sequence[Table]) -> DataFrame:
+        """Every published write of the tables: its version as `run`, and its `folder`.
+
+        `row_count` is what the folder holds now, and `superseded` says that a later write has
+        replaced it. Unfinished writes are not listed.
+        """
+        described = [no_rows(self.spark, _WRITES)]
+        for table in tables:
+            current = self._current_writes(table)
+            for write in map(_Write.named, self._markers(table).names()):
+                place = self._place(table, write)
+                rows = self._scan(table, [write] if place.exists() else [])
+                values = (table.name, write.version, F.count("*"), write not in current, place.path)
+                described.append(rows.agg(*map(F.lit, values)))
+        return reduce(DataFrame.union, described)
+
+    def free_superseded(self, table: Table) -> None:
+        """Remove the superseded whole writes that this object made; their markers stay."""
+        current = {write.name for write in self._current_writes(table)}
+        for name in self._markers(table).names():
+            if name not in current and name in self._own_writes:
+                self._own_writes.pop(name).remove()
+
+    def _new_write(self, table: Table, version: int, is_whole: bool) -> _Write:
+        kind = "whole" if is_whole else "added"
+        folder = OwnFolder(self.folder / table.name, f"{version:010d}-{kind}")
+        if is_whole:
+            self._own_writes[folder.name] = folder
+        return _Write.named(folder.name)
+
     def _write(self, table: Table, write: _Write, rows: DataFrame, strict: bool) -> None:
         place, typed = self._place(table, write), conform(rows, table)
         if REJECT_REASON not in typed.columns:
