@@ -7,12 +7,27 @@ one pulled last and, among those, the last to arrive. Records without an id are
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartmill.incremental import history, late_days, merges
 from cartmill.incremental.category_totals import CategorySummary
+from cartmill.incremental.live_warehouse import LiveWarehouse, row_changes
 from cartmill.ingest.datasets import products_dataset
-from cartmill.schemas import CARTS, PRODUCTS, RAW_CARTS, RAW_PRODUCTS, RAW_USERS, TEXT, USERS, Table
+from cartmill.schemas import (
+    CARTS,
+    PRODUCTS,
+    RAW_CARTS,
+    RAW_PRODUCTS,
+    RAW_USERS,
+    TEXT,
+    USERS,
+    WAREHOUSE_TABLES,
+    Table,
+)
 from cartmill.sources.tables import read_table, read_tables
 from cartmill.storage.scratch import output_folder
 from cartmill.storage.warehouse import Warehouse
@@ -60,6 +75,25 @@ def merge_cart_lines(
     return warehouse.replace(CARTS.extended(change=TEXT), merged)
 
 
+def incremental_warehouse_refresh(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, batches: int = 2
+) -> DataFrame:
+    """Keep all eight tables current, deriving again only what the raw records change.
+
+    The tables lie under `live` in the output folder. The records are applied in `batches`, by order
+    of arrival; one that is given again, or is older than what is stored, changes nothing. Returns
+    each table's rows before and after, and how many were added and removed.
+    """
+    live = LiveWarehouse(Warehouse(output_folder(spark, output_dir) / "live"))
+    live.start(*read_tables(spark, source_dir, USERS, PRODUCTS, CARTS))
+    before = [live.read(table) for table in WAREHOUSE_TABLES]
+    collections = read_tables(spark, source_dir, RAW_USERS, RAW_PRODUCTS, RAW_CARTS)
+    for batch in zip(*(_in_batches(records, batches) for records in collections), strict=True):
+        live.apply(*batch)
+    changes = map(row_changes, WAREHOUSE_TABLES, before, map(live.read, WAREHOUSE_TABLES))
+    return reduce(DataFrame.union, changes)
+
+
 def product_table_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Preview a full replace of products_table from the raw collections, without writing.
 
@@ -130,3 +164,10 @@ def _target(warehouse: Warehouse, source_dir: str, table: Table) -> DataFrame:
     if warehouse.has(table):
         return warehouse.read(table)
     return read_table(warehouse.spark, source_dir, table)
+
+
+def _in_batches(records: DataFrame, count: int) -> list[DataFrame]:
+    """The records in `count` equal ranges of `seq`."""
+    first, last = (seq or 0 for seq in records.agg(F.min("seq"), F.max("seq")).first())
+    cuts = [first + (last + 1 - first) * number // count for number in range(count + 1)]
+    return [records.where(F.col("seq").between(start, end - 1)) for start, end in pairwise(cuts)]

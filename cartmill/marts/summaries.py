@@ -51,7 +51,12 @@ def summarize_users(user_transactions: DataFrame) -> DataFrame:
 
 def summarize_categories(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's mean cart value over lines and items sold; an overlong one is rejected."""
-    summary = category_figures(category_tallies(lines, products))
+    return category_summary(category_tallies(lines, products))
+
+
+def category_summary(tallies: DataFrame) -> DataFrame:
+    """The rows of category_sales_summary, from each category's `LINE_TALLIES`."""
+    summary = category_figures(tallies)
     reason = overlong_text(CATEGORY_SALES_SUMMARY.text_columns)
     return summary.select(*CATEGORY_SALES_SUMMARY.columns, reason.alias(REJECT_REASON))
 

@@ -1,10 +1,46 @@
 """Jobs that are run again and again, on sources that hold only what is new."""
 
-from cartmill.incremental.jobs import reload_late_days
-from cartmill.quality.jobs import daily_volume_check
+import pytest
+
+from cartmill.cli import superseded
+from cartmill.errors import BadDataError, StorageError
+from cartmill.incremental import merges
+from cartmill.incremental.jobs import incremental_warehouse_refresh, reload_late_days
+from cartmill.incremental.live_warehouse import LiveWarehouse
+from cartmill.plans import refresh
+from cartmill.plans.jobs import daily_full_refresh, free_superseded_writes
+from cartmill.plans.stages import Journal, run_stages
+from cartmill.quality.jobs import daily_volume_check, missing_source_keys
+from cartmill.schemas import (
+    BASE_TABLES,
+    CART_DETAILS,
+    CARTS,
+    ENRICHED_TRANSACTIONS,
+    PRODUCTS,
+    RAW_CARTS,
+    RAW_PRODUCTS,
+    RAW_USERS,
+    USER_TRANSACTIONS,
+    USERS,
+    WAREHOUSE_TABLES,
+)
 from cartmill.sketches.jobs import approx_rolling_buyers
-from tests.compare import assert_matches_sql, assert_rows, records
-from tests.shop import at, item, money, raw_cart, raw_user
+from cartmill.sources.tables import read_tables
+from cartmill.storage.warehouse import Warehouse
+from tests.compare import assert_matches_sql, assert_rows, records, rows
+from tests.shop import (
+    at,
+    frame,
+    item,
+    line,
+    money,
+    product,
+    raw_cart,
+    raw_product,
+    raw_user,
+    response,
+    user,
+)
 
 
 def test_a_late_record_is_merged_into_its_days_sketch_once(spark, shop, output):
@@ -36,3 +72,89 @@ def test_a_collection_that_has_gone_silent_is_flagged(spark, shop):
     silent = [("users", at(day).date(), 0, 100.0, True) for day in range(35, 42)]
     assert_rows(days.where("is_unusual"), silent)
     assert_matches_sql(days, daily_volume_check, source)
+
+
+def test_live_tables_equal_a_rebuild_despite_a_failure(spark, odd_shop, warehouse, monkeypatch):
+    users, products, lines = base = read_tables(spark, odd_shop, *BASE_TABLES)
+    raw_users, raw_products, raw_carts = raw = read_tables(
+        spark, odd_shop, RAW_USERS, RAW_PRODUCTS, RAW_CARTS
+    )
+    warehouse.replace(USERS, merges.merge_users(users, raw_users, raw_carts))
+    warehouse.replace(PRODUCTS, merges.merge_products(products, raw_products))
+    warehouse.replace(CARTS, merges.merge_carts(lines, raw_carts))
+    rebuild = refresh.stages_from_base(warehouse, warehouse.folder.path)
+    run_stages(rebuild, Journal(warehouse.folder, None))
+
+    def fail(*_):
+        raise StorageError("made up for the test")
+
+    live = LiveWarehouse(Warehouse(warehouse.folder / "live"))
+    live.start(*base)
+    with monkeypatch.context() as patched, pytest.raises(StorageError):
+        patched.setattr("cartmill.marts.summaries.summarize_users", fail)
+        live.apply(*(collection.where("pmod(hash(seq), 2) = 1") for collection in raw))
+    live.apply(*(collection.where("pmod(hash(seq), 2) = 0") for collection in raw))
+
+    for table in WAREHOUSE_TABLES:
+        assert_rows(live.read(table), rows(warehouse.read(table)))
+    for table in (USER_TRANSACTIONS, ENRICHED_TRANSACTIONS, CART_DETAILS):
+        assert_rows(live.rejected(table), rows(warehouse.rejected(table)))
+
+
+def test_older_records_neither_overwrite_nor_revive_and_repeats_change_nothing(spark, shop, output):
+    source = shop(
+        users_table=[user(1)],
+        products_table=[product(1)],
+        carts_table=[line(1, 1, 1), line(1, 1, 1), line(2, 1, 1), line(3, 2, 1)],
+        raw_users=[raw_user(1, 1, fetched_at=at(1)), raw_user(2, 1, city="Old")],
+        raw_products=[raw_product(1, 1, 50, fetched_at=at(1)), raw_product(2, 1, 70)],
+        raw_carts=[raw_cart(1, 1, 2, [], fetched_at=at(1)), raw_cart(2, 1, 1, [item(1)])],
+    )
+    expected = [
+        ("users_table", 1, 2, 1, 0),
+        ("products_table", 1, 0, 0, 1),
+        ("carts_table", 4, 2, 0, 2),
+        ("user_transactions", 1, 2, 1, 0),
+        ("enriched_transactions", 2, 2, 2, 2),
+        ("user_summaries", 1, 2, 1, 0),
+        ("category_sales_summary", 1, 0, 0, 1),
+        ("cart_details", 1, 2, 1, 0),
+    ]
+    assert_rows(incremental_warehouse_refresh(spark, source, str(output)), expected)
+    again = incremental_warehouse_refresh(spark, source, str(output), batches=1)
+    assert_rows(again, [(name, after, after, 0, 0) for name, _, after, *_ in expected])
+
+
+def test_a_renamed_key_is_reported_and_can_stop_the_daily_run(spark, shop, output):
+    listed = {"id": None, "title": "Tent", "category": "tents", "brand": "Peak", "price": 60}
+    cart = {"id": 1, "user_id": 1, "total": 60, "products": None}
+    responses = [response(1, "products", [listed, 7]), response(2, "carts", [cart])]
+    source = shop(api_responses=responses)
+    harmless = [(1, key, "products", 2, 1, False) for key in listed]
+    assert_rows(missing_source_keys(spark, source), [*harmless, (2, "userId", "carts", 1, 1, True)])
+    with pytest.raises(BadDataError, match="userId"):
+        daily_full_refresh(spark, source, str(output), require_keys=True)
+    assert not list(output.glob("*/_published"))
+
+
+def test_both_seasons_are_listed_and_only_the_second_is_left(spark, shop):
+    source = shop(carts_table=[line(1, 1, 1)] * 2, raw_carts=[raw_cart(1, 1, 1, [item(1)])])
+    writes = rows(free_superseded_writes(spark, source))
+    assert len(writes) == 16
+    assert {("carts_table", 1, 2, True, 0), ("user_transactions", 1, 0, True, 0)} < set(writes)
+    assert {tuple(write[2:]) for write in writes if write[1] == 2} == {(1, False, 1)}
+
+
+def test_freeing_spares_what_other_runs_wrote_and_what_is_unfinished(spark, output, warehouse):
+    one, twice = frame(spark, USERS, [user(1)]), frame(spark, USERS, [user(1)] * 2)
+    Warehouse.at(spark, str(output)).replace(USERS, one)
+    warehouse.replace(USERS, one)
+    warehouse.replace(USERS, twice)
+    with pytest.raises(BadDataError):
+        warehouse.replace(USERS, twice, key_check="fail")
+
+    for _ in range(2):
+        warehouse.free_superseded(USERS)
+        assert sorted(int(path.name[:10]) for path in output.glob("users_table/0*")) == [1, 3, 4]
+    assert_rows(superseded(spark, str(output)).select("run", "row_count"), [(1, 1), (2, 0)])
+    assert warehouse.read(USERS).count() == 2
