@@ -130,7 +130,7 @@ def _count_with_oversized(baskets: Baskets, min_baskets: int) -> DataFrame:
 
 
 def _twins(members: DataFrame) -> DataFrame:
-    """Each `product_id`, the lowest one with the same carts as its `leader`, and how many have them.
+    """Each `product_id`, the number of `twins` in the same carts, and their lowest as `leader`.
 
     Sets of carts are compared by a 128-bit digest, since a best seller's may be too many to gather.
     """

@@ -30,7 +30,8 @@ _LAST_REPEATED_KEY_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 # Spark's parser gives up on a longer string, however well-formed.
 _MAX_STRING_CHARS = 20_000_000
 _CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
-_UP_TO_OVERLONG_STRING = rf'\G((?:[^"]++|"{_CHARACTER}{{0,{_MAX_STRING_CHARS}}}+")*+)"{_CHARACTER}*+"'
+_READABLE_STRING = f'"{_CHARACTER}{{0,{_MAX_STRING_CHARS}}}+"'
+_UP_TO_OVERLONG_STRING = rf'\G((?:[^"]++|{_READABLE_STRING})*+)"{_CHARACTER}*+"'
 
 
 def with_document(rows: DataFrame, text: Column, name: str) -> DataFrame:

@@ -91,7 +91,7 @@ def read_log(lake: Folder) -> DataFrame:
     """
     digest = F.sha2("collection", 256)
     is_unnamed = F.isnotnull("raw_key") & digest.isin((lake / _LANDING / _BY_DIGEST).names())
-    place = F.when(is_unnamed, F.concat(F.lit(f"{_BY_DIGEST}/"), digest)).otherwise(F.col("raw_key"))
+    place = F.coalesce(F.when(is_unnamed, F.concat(F.lit(f"{_BY_DIGEST}/"), digest)), "raw_key")
     return _read_json(lake / _LANDING / _LOG, _LOG_ENTRY).withColumn("stored_at", place)
 
 

@@ -239,8 +239,9 @@ def test_a_file_with_another_header_is_not_loaded(spark, output):
         jobs.load_users_table(spark, str(output), str(output))
 
 
-def test_bodies_lie_under_their_raw_key_wherever_a_folder_can_have_it(spark, shop, output, warehouse):
-    possible, impossible = ["catégories", "_health", "", "n" * 200, "a?b=[1]%2F"], ["a:b", "n" * 400]
+def test_bodies_lie_under_their_raw_key_if_a_folder_can_have_it(spark, shop, output, warehouse):
+    possible = ["catégories", "_health", "", "n" * 200, "a?b=[1]%2F"]
+    impossible = ["a:b", "n" * 400]
     responses = [response(n, name, str(n)) for n, name in enumerate(possible + impossible)]
     jobs.land_raw_collections(spark, shop(api_responses=responses), str(output))
     for entry in landing.read_log(warehouse.folder).collect():
