@@ -51,8 +51,12 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def filter_parts(values: pa.Array, offsets: np.ndarray, keep: np.ndarray) -> pa.ListArray:
     """Each part as a list of those of its values that `keep` marks."""
-    kept_offsets = offsets_of(sum_parts(keep, offsets)).astype(np.int32)
-    return pa.ListArray.from_arrays(kept_offsets, values.filter(keep))
+    return as_lists(values.filter(keep), sum_parts(keep, offsets))
+
+
+def as_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """The values, cut into consecutive lists of the given lengths."""
+    return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
 
 
 def to_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

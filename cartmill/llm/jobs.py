@@ -63,7 +63,7 @@ def source_mixing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List each document's emails, IP addresses, cards and phones, and the terms that reveal them."""
+    """List each document's emails, IP addresses, cards and phones, and terms that reveal them."""
     sanitised = sanitise(read_documents(spark, source_dir).select("doc_id", "text"))
     identifiers = F.filter("spans", lambda span: span["kind"].isin(*IDENTIFIERS))
     return _span_report(sanitised, identifiers, IDENTIFIERS)
@@ -108,7 +108,9 @@ def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give each document its SimHash fingerprint and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(
-        read_documents(spark, source_dir), shingle_words=SHINGLE_WORDS, max_distance=MAX_BIT_DISTANCE
+        read_documents(spark, source_dir),
+        shingle_words=SHINGLE_WORDS,
+        max_distance=MAX_BIT_DISTANCE,
     )
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 

@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartmill.llm.batches import offsets_of, runs_of
+from cartmill.llm.batches import as_lists, offsets_of, runs_of
 from cartmill.llm.expressions import places_below
 from cartmill.llm.vector_scan import ScanRules, Search, Vectors, as_matrix, unit_vectors
 from cartmill.operators.joins import join_lookup
@@ -52,8 +52,9 @@ class VectorIndex:
 
     # id, vector, rotated, list and segment.
     rows: DataFrame
-    # The random rotation, the centroids in rotated space, and the number of vectors in each list.
+    # The random rotation, and the centroids in rotated space.
     geometry: Broadcast[tuple[np.ndarray, np.ndarray]]
+    # The number of vectors in each list.
     sizes: np.ndarray
     segment_rows: int
 
@@ -87,9 +88,11 @@ class VectorIndex:
         sizes = np.zeros(len(centroids), np.int64)
         for number, size in listed.groupBy("list").count().collect():
             sizes[number] = size
-        layout = pa.table({"list": range(len(sizes)), "first": offsets_of(sizes)[:-1], "size": sizes})
+        layout = vectors.sparkSession.createDataFrame(
+            pa.table({"list": range(len(sizes)), "first": offsets_of(sizes)[:-1], "size": sizes})
+        )
         place = F.col("first") + F.pmod(F.xxhash64("id"), "size")
-        rows = listed.join(F.broadcast(vectors.sparkSession.createDataFrame(layout)), "list")
+        rows = listed.join(F.broadcast(layout), "list")
         segment = F.floor(place / segment_rows).alias("segment")
         return cls(rows.select(*listed.columns, segment), geometry, sizes, segment_rows)
 
@@ -106,9 +109,8 @@ class VectorIndex:
         home = routed.withColumns({"lists": F.slice("lists", 1, 1), "floor": F.lit(-math.inf)})
         at_home = materialize(self._scanned(home, count, rules))
         floors = _best(at_home, count).where(F.col("rank") == count).select("query_id", "score")
-        away = routed.join(floors.toDF("id", "floor"), "id", "left").withColumns(
-            {"lists": F.slice("lists", 2, len(self.sizes)), "floor": F.nvl("floor", F.lit(-math.inf))}
-        )
+        away = routed.withColumn("lists", F.slice("lists", 2, len(self.sizes)))
+        away = away.join(floors.toDF("id", "floor"), "id", "left").fillna(-math.inf, "floor")
         return _best(at_home.union(self._scanned(materialize(away), count, rules)), count)
 
     def search_exactly(self, queries: DataFrame, count: int) -> DataFrame:
@@ -138,9 +140,10 @@ class VectorIndex:
             for batch, nearness in _with_nearness(batches, geometry):
                 order = (-nearness).argsort(axis=1, kind="stable")
                 before = sizes[order].cumsum(axis=1) - sizes[order]
-                is_probed = ((np.arange(len(sizes)) < probes) | (before <= count)) & (sizes[order] > 0)
-                offsets = offsets_of(is_probed.sum(axis=1)).astype(np.int32)
-                yield batch.append_column("lists", pa.ListArray.from_arrays(offsets, order[is_probed]))
+                is_wanted = (np.arange(len(sizes)) < probes) | (before <= count)
+                is_probed = is_wanted & (sizes[order] > 0)
+                lists = as_lists(order[is_probed], is_probed.sum(axis=1))
+                yield batch.append_column("lists", lists)
 
         schema = "id long, vector array<double>, rotated array<float>, lists array<long>"
         return _padded(queries, len(geometry.value[0])).mapInArrow(route, schema)
@@ -159,9 +162,7 @@ class VectorIndex:
                 queries = np.arange(len(batch)).repeat(batch["lists"].value_lengths())[probe]
                 keys = segments * len(batch) + queries
                 stops, counts = np.unique(keys, return_counts=True)
-                own = pa.ListArray.from_arrays(
-                    offsets_of(counts).astype(np.int32), lists[probe][keys.argsort()]
-                )
+                own = as_lists(lists[probe][keys.argsort()], counts)
                 visitors = batch.drop_columns("lists").take(stops % len(batch))
                 segment = pa.array(stops // len(batch))
                 yield visitors.append_column("lists", own).append_column("segment", segment)
@@ -228,8 +229,7 @@ def _with_nearness(
     rotation, centroids = geometry.value
     for batch in _in_small_batches(batches):
         rotated = _rotated(batch["vector"], rotation)
-        offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(rotation)
-        column = pa.ListArray.from_arrays(offsets, rotated.ravel())
+        column = as_lists(rotated.ravel(), np.full(len(batch), len(rotation)))
         yield batch.append_column("rotated", column), rotated @ centroids.T
 
 

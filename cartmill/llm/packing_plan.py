@@ -99,8 +99,8 @@ class ConfigurationProgram:
             # All weights of a pattern move at once, so each takes only its share of the step.
             sharers = np.bincount(length, covers * pieces)[wanted] / coverage
             self._prices[wanted] += temperature * np.log(demand[wanted] / coverage) / sharers
-        useful = np.unique(column[covers >= _NEGLIGIBLE_SHARE * np.bincount(length, covers)[length]])
-        return {patterns[place]: usage[place] for place in useful}
+        is_useful = covers >= _NEGLIGIBLE_SHARE * np.bincount(length, covers)[length]
+        return {patterns[place]: usage[place] for place in np.unique(column[is_useful])}
 
 
 def dearest_patterns(prices: np.ndarray, demand: np.ndarray) -> list[Pattern]:

@@ -91,8 +91,8 @@ def sanitise(documents: DataFrame, rules: DisclosureRules = DisclosureRules()) -
     discloses of one is estimated from the documents that hold the term, the entity and both.
 
     Adds the `spans` that were replaced, by start. Their `kind` is that of an identifier, or
-    `generalised` or `removed` for a term. All other columns stay. A null text becomes empty. Ids are
-    not used, so each row counts as a document and is returned.
+    `generalised` or `removed` for a term. All other columns stay. A null text becomes empty. Ids
+    are not used, so each row counts as a document and is returned.
     """
     text = F.col("text")
     rows = set_aside(documents, text=whole_text()).withColumn("found", find_identifiers(text))

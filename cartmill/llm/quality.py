@@ -44,9 +44,7 @@ def apply_quality_rules(
     like any other. A null text becomes empty and fails. Rows with null or repeated ids are all
     judged and returned.
     """
-    rows = set_aside(
-        documents, **row_key(host, "text"), host=F.xxhash64(host), text=whole_text()
-    )
+    rows = set_aside(documents, **row_key(host, "text"), host=F.xxhash64(host), text=whole_text())
     with materialized(_hashed_lines(rows)) as lines:
         with materialized(_boilerplate(lines, rules)) as boilerplate:
             removals = materialize(_removals(lines, boilerplate))
@@ -78,9 +76,7 @@ def _hashed_lines(rows: DataFrame) -> DataFrame:
     )
     worded = lines.where(F.col("line").rlike(WORD)).withColumn("words", words_of(F.col("line")))
     normalised = F.regexp_replace(F.lower(F.array_join("words", " ")), "[0-9]+", "0")
-    return worded.withColumns(
-        {"line": F.xxhash64("host", normalised), "words": F.size("words")}
-    )
+    return worded.withColumns({"line": F.xxhash64("host", normalised), "words": F.size("words")})
 
 
 def _boilerplate(lines: DataFrame, rules: QualityRules) -> DataFrame:

@@ -64,7 +64,8 @@ class _Encoder:
         ids, lengths = [np.empty(0, "<u4")], []
         for first in range(0, len(texts), _GROUPS_AT_ONCE):
             some = texts[first : first + _GROUPS_AT_ONCE].to_pylist()
-            lists = [e.ids for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            lists = [encoding.ids for encoding in encodings]
             ids.append(np.fromiter(chain.from_iterable(lists), "<u4"))
             lengths += map(len, lists)
         return np.concatenate(ids), offsets_of(np.array(lengths, np.int64))
@@ -127,7 +128,8 @@ def _encodes_words_apart(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
         and model.get("type") == "BPE"
-        and not any(map(model.get, ("unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not model.get("unk_token")
+        and not any(map(model.get, ("continuing_subword_prefix", "end_of_word_suffix")))
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         and all("!" <= letter <= "~" for token in added for letter in token["content"])
     )

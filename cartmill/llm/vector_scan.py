@@ -80,7 +80,8 @@ class Search:
 
         # A query without a radius gets one from the candidates that look best so far.
         new = np.flatnonzero(np.isinf(self._radii(rows)))
-        likely = partial[new].argsort(axis=1, kind="stable")[:, : _SEEDS_PER_NEIGHBOUR * self._count]
+        seeds = _SEEDS_PER_NEIGHBOUR * self._count
+        likely = partial[new].argsort(axis=1, kind="stable")[:, :seeds]
         row, column = new.repeat(likely.shape[1]), likely.ravel()
         is_other = np.isfinite(partial[row, column])
         self._admit(rows[row[is_other]], candidates, columns[column[is_other]])

@@ -60,8 +60,8 @@ def test_every_notice_is_recognised_inside_other_text(spark):
     texts = [f"{prose(1, 7)} {wording} {prose(2, 7)}" for _, wording in NOTICES]
     found = by_id(scan_licenses(frame(spark, numbered(texts)), {}))
     for doc_id, (label, _) in enumerate(NOTICES):
-        row = found[doc_id]
-        assert row["matches"] == [{"start": 7, "end": row["n_words"] - 7, "label": label, "score": 1}]
+        end = found[doc_id]["n_words"] - 7
+        assert found[doc_id]["matches"] == [{"start": 7, "end": end, "label": label, "score": 1}]
 
 
 def test_edits_are_bridged_but_scattered_or_reordered_parts_are_no_match(spark, any_size):

@@ -51,7 +51,8 @@ def test_the_unigram_scores_are_those_of_plain_counting(spark, corpus):
 
 
 def test_the_next_bytes_probabilities_sum_to_one_with_and_without_the_memo(spark):
-    shape, data = ModelShape(table_bits=16), np.frombuffer(b"the cat sat on the mat " * 40, np.uint8)
+    shape = ModelShape(table_bits=16)
+    data = np.frombuffer(b"the cat sat on the mat " * 40, np.uint8)
     grams = shape.grams(data, np.array([0, len(data)]))
     counted = spark.createDataFrame([(int(gram), 1) for gram in grams], "gram long, count long")
     model = train_mixer(counted, shape)

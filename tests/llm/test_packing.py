@@ -55,8 +55,8 @@ def test_pieces_are_the_tokenizers_ids_and_fill_few_sequences(spark, corpus):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_any_spacing_gives_the_tokenizers_own_ids(spark, name):
-    parts = [" ", " ", " ", "\n", "\t", "\xa0", "\u2003", "\u3000", "\x85", "\x1c", "a", "the", "'s"]
-    parts += ["'", "1", "!", "é", "\u2014", "\u3042", "\U0001f600", "<|endoftext|>", "\x7f"]
+    parts = [" ", " ", " ", "\n", "\t", "\xa0", "\u2003", "\u3000", "\x85", "\x1c", "a", "the"]
+    parts += ["'s", "'", "1", "!", "é", "\u2014", "\u3042", "\U0001f600", "<|endoftext|>", "\x7f"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(5000)]
     file = str(Path(default_tokenizer_file()).with_name(name))

@@ -59,8 +59,8 @@ def test_identifiers_are_found_and_clean_documents_left_alone(spark, corpus):
 
 
 def test_random_fragments_match_as_the_plain_patterns_do(spark, tmp_path):
-    parts = ["a", "_", "@", ".", ".", "-", " ", "+", "+1", "(", "0", "25", "255", "256", "007", "\n"]
-    parts += ["x@y.z", "1.2.3", "4111 1111 1111 1111", "555-0100", "\U0001f600", "\ufeff", "\u0663"]
+    parts = ["a", "_", "@", ".", ".", "-", " ", "+", "+1", "(", "0", "25", "255", "256", "007"]
+    parts += ["\n", "x@y.z", "1.2.3", "4111 1111 1111 1111", "555-0100", "\U0001f600", "\ufeff", "\u0663"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(4000)]
     assert_identifiers_are_found(spark, write_documents(tmp_path, numbered(texts)))
@@ -93,7 +93,8 @@ def test_revealing_terms_are_generalised_if_that_suffices_and_else_removed(spark
 
 
 def test_revealing_terms_can_be_taken_from_every_document(spark):
-    found = by_id(sanitise(frame(spark, mentions_of_one_person()), DisclosureRules(everywhere=True)))
+    rules = DisclosureRules(everywhere=True)
+    found = by_id(sanitise(frame(spark, mentions_of_one_person()), rules))
     assert found[2]["text"] == "Only [REMOVED] knows"
     assert not any(row["spans"] for doc_id, row in found.items() if doc_id > 2)
 

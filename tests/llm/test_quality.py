@@ -65,7 +65,8 @@ def test_neither_copies_nor_a_rare_line_of_a_large_host_are_boilerplate(spark):
 def test_careless_rows_are_each_returned_once_with_their_columns(spark, any_size):
     clean = careless_documents()
     documents = frame(spark, [{**row, "text": "Menu\n" + row["text"]} for row in clean])
-    found = apply_quality_rules(with_clashing_columns(documents), QualityRules(max_line_documents=2))
+    rules = QualityRules(max_line_documents=2)
+    found = apply_quality_rules(with_clashing_columns(documents), rules)
     assert_rows(
         found.select("doc_id", "text", "n_removed_words", "kept", "line", "row_id"),
         [(row["doc_id"], row["text"], 1, True, "mine", "mine") for row in clean],

@@ -10,8 +10,6 @@ import re
 import zlib
 from urllib.parse import quote
 
-import pytest
-
 from cartmill.llm import jobs
 from cartmill.llm.layers import Layer
 from cartmill.llm.secret_scan import find_secrets, redact_secrets
@@ -88,12 +86,10 @@ def test_wrapped_secrets_are_traced_to_their_place_and_redacted(spark):
         assert found[doc_id]["text"] == "\U0001f600 first\nsee [REDACTED] here"
 
 
-@pytest.mark.parametrize(
-    "text",
-    ["files/" + in_base64(SECRET), base64.encodebytes(f"{'. ' * 25}{SECRET}".encode()).decode().strip()],
-)
-def test_base64_is_read_behind_a_prefix_and_across_lines(text):
-    assert find_secrets(text) == [(0, len(text), "assign", ("base64",))]
+def test_base64_is_read_behind_a_prefix_and_across_lines():
+    in_lines = base64.encodebytes(f"{'. ' * 25}{SECRET}".encode()).decode().strip()
+    for text in ("files/" + in_base64(SECRET), in_lines):
+        assert find_secrets(text) == [(0, len(text), "assign", ("base64",))]
 
 
 def test_harmless_and_broken_encodings_are_no_findings():

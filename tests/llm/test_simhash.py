@@ -66,7 +66,8 @@ def test_one_document_stays_of_a_chain_of_small_edits(spark):
     expected = brute_force(documents)
     leaders = {doc_id: int(value, 16) for doc_id, value, group in expected if doc_id == group}
     assert any(not is_close(int(value, 16), leaders[group]) for _, value, group in expected)
-    assert by_id(drop_near_duplicates(frame(spark, documents))) == {n: documents[n] for n in leaders}
+    staying = drop_near_duplicates(frame(spark, documents))
+    assert by_id(staying) == {n: documents[n] for n in leaders}
 
 
 def test_careless_rows_are_grouped_and_exactly_one_of_each_group_stays(spark):

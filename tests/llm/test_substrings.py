@@ -66,9 +66,8 @@ def test_the_merged_sketch_misses_no_repeat_and_clears_most_other_items():
     answers = pa.concat_tables(
         sketch.merge(parts.filter(pc.field("shard") == shard)) for shard in parts["shard"].unique()
     )
-    suspects = np.stack(
-        [sketch.may_repeat(own, answers.filter(pc.field("block") == n)) for n, own in enumerate(hashes)]
-    )
+    by_block = [answers.filter(pc.field("block") == block) for block in range(4)]
+    suspects = np.stack(list(map(sketch.may_repeat, hashes, by_block)))
 
     values, counts = np.unique(hashes, return_counts=True)
     repeats = np.isin(hashes, values[counts > 1])
