@@ -64,9 +64,8 @@ def source_mixing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """List each document's emails, IP addresses, cards and phones, and terms that reveal them."""
-    sanitised = sanitise(read_documents(spark, source_dir).select("doc_id", "text"))
-    identifiers = F.filter("spans", lambda span: span["kind"].isin(*IDENTIFIERS))
-    return _span_report(sanitised, identifiers, IDENTIFIERS)
+    documents = read_documents(spark, source_dir).select("doc_id", "text")
+    return _span_report(sanitise(documents), IDENTIFIERS)
 
 
 def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,10 +81,15 @@ def substring_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List each document's credentials. The counts are of those in plain sight."""
+    """List each document's credentials: by kind if they are in plain sight, else as `encoded`."""
+
+    def named(span: Column) -> Column:
+        kind = F.when(F.size(span["encodings"]) == 0, span["kind"]).otherwise("encoded")
+        return span.withField("kind", kind).dropFields("encodings")
+
     scanned = redact_secrets(read_documents(spark, source_dir))
-    in_plain_sight = F.filter("spans", lambda span: F.size(span["encodings"]) == 0)
-    return _span_report(scanned, in_plain_sight, SECRETS)
+    spans = F.array_distinct(F.transform("spans", named))
+    return _span_report(scanned.withColumn("spans", spans), SECRETS)
 
 
 def nearest_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -130,8 +134,9 @@ def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _span_report(scanned: DataFrame, base: Column, kinds: Iterable[str]) -> DataFrame:
-    """Counts and a digest of the spans that patterns alone find, and the list of all spans."""
+def _span_report(scanned: DataFrame, kinds: Iterable[str]) -> DataFrame:
+    """Counts and a digest of the kinds that patterns alone find, and the list of all spans."""
+    base = F.filter("spans", lambda span: span["kind"].isin(*kinds))
     return scanned.withColumn("base", base).select(
         "doc_id",
         *(count_kind(F.col("base"), kind).alias(f"n_{kind}") for kind in kinds),

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import zstandard
 
 _URL_ESCAPE = "%[0-9A-Fa-f]{2}"
 # Full-width ASCII, and characters that show as nothing. UTF-16 puts a NUL beside each letter.
@@ -29,6 +30,7 @@ _COMPRESSIONS = {
     "zlib": ("\x78[\x01\x5e\x9c\xda]", zlib.decompressobj),
     "bzip2": ("BZh[1-9]1AY&SY", bz2.BZ2Decompressor),
     "xz": ("\xfd7zXZ\x00", lambda: lzma.LZMADecompressor(memlimit=128 << 20)),
+    "zstd": ("[(]\xb5/\xfd", lambda: _ZstdUnpacker()),
 }
 _FULL_WIDTH_OFFSET = 0xFEE0
 _PACKED_BYTES_AT_ONCE = 4096
@@ -96,7 +98,7 @@ class Layer:
                     some = packed[end : end + _PACKED_BYTES_AT_ONCE]
                     try:
                         data += unpacker.decompress(some, max_bytes + 1)
-                    except (zlib.error, lzma.LZMAError, OSError):
+                    except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
                         break
                     end += len(some) - len(unpacker.unused_data)
                 if data:
@@ -104,6 +106,22 @@ class Layer:
                     yield Layer(_as_text(data), *span, (*self.encodings, name))
 
 
+class _ZstdUnpacker:
+    """Takes a limit as the other formats do, by being fed slowly: four bytes can hold 128 KB."""
+
+    def __init__(self) -> None:
+        self._stream = zstandard.ZstdDecompressor().decompressobj()
+        self.eof, self.unused_data = False, b""
+
+    def decompress(self, packed: bytes, max_bytes: int) -> bytearray:
+        data = bytearray()
+        while packed and not self._stream.eof and len(data) < max_bytes:
+            data += self._stream.decompress(packed[:64])
+            packed = packed[64:]
+        self.eof, self.unused_data = self._stream.eof, self._stream.unused_data + packed
+        return data
+
+
 def _numbered_character(escape: str) -> str:
     number = int(escape.strip("\\%uUx{}"), 16)
     return chr(number) if number <= 0x10FFFF else ""

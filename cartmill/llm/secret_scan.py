@@ -49,9 +49,9 @@ def redact_secrets(
 ) -> DataFrame:
     """Put the placeholder for each secret in `text`, and add their `spans` in the original.
 
-    Spans are ordered by start and then by kind. Each lists the `encodings` that hid it, outermost
-    first: none for a secret in plain sight. A secret inside base64 or compressed data takes all of
-    that data with it.
+    Each span lists the `encodings` that hid it, outermost first: none for a secret in plain sight.
+    Spans are ordered by start, then plain before encoded, then by kind. A secret inside base64 or
+    compressed data takes all of that data with it.
 
     What unfolds beyond 4 MB plus `max_expansion` times its document, such as a decompression bomb,
     is not let through unread but redacted as `opaque`. A null text becomes empty. Every row is
@@ -92,7 +92,7 @@ def find_secrets(text: str, max_expansion: int = 64) -> list[tuple[int, int, str
                 met.add(identity)
                 worklist.append(inner)
     kinds = [*SECRETS, OPAQUE]
-    ordered = sorted(found, key=lambda span: (span[0], kinds.index(span[2]), span[1]))
+    ordered = sorted(found, key=lambda s: (s[0], bool(found[s]), kinds.index(s[2]), s[1]))
     return [(*span, found[span]) for span in ordered]
 
 

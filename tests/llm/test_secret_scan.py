@@ -10,6 +10,9 @@ import re
 import zlib
 from urllib.parse import quote
 
+import pytest
+import zstandard
+
 from cartmill.llm import jobs
 from cartmill.llm.layers import Layer
 from cartmill.llm.secret_scan import find_secrets, redact_secrets
@@ -46,7 +49,7 @@ def assert_plain_secrets_are_found(spark, folder):
         listed, row = [span[2] for span in spans], found[given["doc_id"]]
         assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert all(row[f"n_{kind}"] == sum(s.startswith(kind) for s in listed) for kind in KINDS)
-        assert set(listed) <= set(row["spans"].split(","))
+        assert [span for span in row["spans"].split(",") if span.startswith(tuple(KINDS))] == listed
     return found
 
 
@@ -73,6 +76,7 @@ WRAPPED = {
     "base64 gzip": in_base64(gzip.compress(SECRET.encode() * 3)),
     "base64 zlib base64": in_base64(zlib.compress(in_base64(SECRET * 3).encode())),
     "base64 bzip2 xz": in_base64(bz2.compress(lzma.compress(SECRET.encode() * 9))),
+    "base64 zstd": in_base64(zstandard.compress(b"token=" + b"x" * 200)),
     "url gzip": quote(gzip.compress(SECRET.encode() * 3, mtime=0)),
 }
 
@@ -103,8 +107,9 @@ def test_a_layer_that_unpacks_to_itself_is_read_once(monkeypatch):
     assert find_secrets("loop") == [(0, 4, "assign", ("gzip",))]
 
 
-def test_a_decompression_bomb_is_not_let_through():
-    bomb = in_base64(bz2.compress(b" " * (30 << 20) + SECRET.encode()))
+@pytest.mark.parametrize("codec", [gzip, bz2, zstandard])
+def test_a_decompression_bomb_is_not_let_through(codec):
+    bomb = in_base64(codec.compress(b" " * (30 << 20)))
     assert [span[:3] for span in find_secrets(bomb)] == [(0, len(bomb), "opaque")]
 
 
