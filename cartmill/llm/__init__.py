@@ -1,7 +1,8 @@
 """Preparing text corpora for training language models.
 
 Unless an operator says otherwise, it takes a DataFrame with `doc_id` and `text`, reads a null text
-as an empty one, returns one row for each row that it is given, and so none for an empty table.
+as an empty one and a long one to its end, and returns one row for each row that it is given: none
+for an empty table. Other columns never disturb it, whatever their names.
 """
 
 import sys

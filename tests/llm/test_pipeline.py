@@ -6,6 +6,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from cartmill.llm.__main__ import main
 from cartmill.llm.tokens import default_tokenizer_file
 from cartmill.storage.scratch import materialize
 from tests.compare import records
@@ -61,3 +62,8 @@ def test_the_whole_pipeline_packs_each_document_three_times_at_most(spark, corpu
     copies = Counter(piece["doc_id"] for piece in pieces)
     assert set(copies.values()) <= {1, 2, 3}
     assert bool(copies) == bool(stored_documents(corpus))
+
+
+def test_a_job_runs_from_the_command_line(spark, data_dir, output):
+    main(["secret_scan", "--source-dir", str(data_dir / "sf0.001"), "--result", str(output)])
+    assert spark.read.parquet(str(output)).count() == len(stored_documents(data_dir / "sf0.001"))
