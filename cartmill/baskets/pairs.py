@@ -23,15 +23,20 @@ def frequent_pairs(baskets: Baskets, min_baskets: int = MIN_BASKETS_TOGETHER) ->
 
     A product in fewer baskets than that is in no such pair, and is taken out before any is formed.
     """
-    counts = materialize(baskets.product_counts().where(F.col("carts") >= min_baskets))
-    members = join_lookup(baskets.members, counts.select("product_id"), "product_id", "left_semi")
+    common = baskets.product_counts().where(F.col("carts") >= min_baskets).select("product_id")
+    members = join_lookup(baskets.members, materialize(common), "product_id", "left_semi")
     with materialized(members) as stored:
-        pruned = Baskets.of(stored)
-    if pruned.oversized is None:
-        counted = pruned.ordinary_companions().groupBy(PAIR).agg(F.count("*").alias("together"))
+        return counted_pairs(Baskets.of(stored), min_baskets)
+
+
+def counted_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
+    """The `frequent_pairs` of baskets from which the rare products are gone already."""
+    if baskets.oversized is None:
+        counted = baskets.ordinary_companions().groupBy(PAIR).agg(F.count("*").alias("together"))
     else:
-        counted = _count_with_oversized(pruned, min_baskets)
+        counted = _count_with_oversized(baskets, min_baskets)
     pairs = frequent = materialize(counted.where(F.col("together") >= min_baskets))
+    counts = materialize(baskets.product_counts().where(F.col("carts") >= min_baskets))
     for end in ("a", "b"):
         named = counts.toDF(f"product_{end}", f"carts_{end}")
         pairs = join_lookup(pairs, named, HotKeys(frequent, f"product_{end}"), "inner")

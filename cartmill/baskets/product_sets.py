@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartmill.baskets.contents import MEMBERSHIP, Baskets
-from cartmill.baskets.pairs import PAIR, baskets_holding, frequent_pairs
+from cartmill.baskets.pairs import PAIR, baskets_holding, counted_pairs
 from cartmill.functions.money import ratio
 from cartmill.operators.joins import join_lookup
 from cartmill.storage.scratch import materialize
@@ -60,7 +60,7 @@ def _frequent_twos(baskets: Baskets, min_baskets: int) -> tuple[DataFrame, DataF
     """
     a, b = map(F.col, PAIR)
     a_is_rarer = F.col("carts_a") <= F.col("carts_b")
-    pairs = frequent_pairs(baskets, min_baskets).select(
+    pairs = counted_pairs(baskets, min_baskets).select(
         *PAIR,
         F.array(F.when(a_is_rarer, a).otherwise(b)).alias("stem"),
         F.when(a_is_rarer, b).otherwise(a).alias("product_id"),
