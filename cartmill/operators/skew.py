@@ -6,9 +6,7 @@ import math
 from dataclasses import dataclass
 from functools import cached_property
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cartmill.operators.names import Names, as_list
@@ -89,8 +87,10 @@ class HotKeys:
     @cached_property
     def _pieces_by_hash(self) -> DataFrame | None:
         """One row per hot key, or None if there is none."""
-        hot = self._probe.hot_values(self.key)
-        return self._rows.sparkSession.createDataFrame(hot) if hot else None
+        values = ", ".join(f"({h}L, {pieces}L)" for h, pieces in self._probe.hot_values(self.key))
+        if not values:
+            return None
+        return self._rows.sparkSession.sql(f"VALUES {values}").toDF("_key_hash", PIECES)
 
 
 @dataclass(frozen=True)
@@ -100,24 +100,23 @@ class _Probe:
     rows: DataFrame | None
     keys: list[list[str]]
 
-    def hot_values(self, key: list[str]) -> pa.Table | None:
-        if self._all_hot_values is None:
-            return None
-        own = self._all_hot_values.filter(pc.field("key") == self.keys.index(key))
-        return own.select(["_key_hash", PIECES])
+    def hot_values(self, key: list[str]) -> list[tuple[int, int]]:
+        """The hash of each hot value of the key, and over how many tasks to spread it."""
+        own = (row for row in self._all_hot_values if row.key == self.keys.index(key))
+        return [(row["_key_hash"], row[PIECES]) for row in own]
 
     @cached_property
-    def _all_hot_values(self) -> pa.Table | None:
+    def _all_hot_values(self) -> list[Row]:
         """Each hot value holds more than one of `all_pieces` equal shares.
 
         So a key has fewer of them than that, however many rows there are: few enough to collect and
         to broadcast.
         """
         if self.rows is None:
-            return None
+            return []
         spark = self.rows.sparkSession
         if estimated_bytes(self.rows) <= min(_TRIVIAL_BYTES, _broadcast_limit(spark)):
-            return None
+            return []
         all_pieces = math.ceil(shuffle_partitions(spark) / _HOT_SHARE_OF_PARTITION)
         columns = self.rows.select(*dict.fromkeys(name for key in self.keys for name in key))
         share = min(1.0, max(_MIN_PROBE_SHARE, _PROBE_BYTES / max(estimated_bytes(columns), 1)))
@@ -127,7 +126,7 @@ class _Probe:
         sampled = counts.agg(F.sum("count") / len(self.keys)).scalar()
         pieces = F.ceil(F.col("count") * all_pieces / sampled)
         is_hot = (F.col(PIECES) > 1) & (F.col("count") >= _MIN_SIGHTINGS)
-        return counts.withColumn(PIECES, pieces).where(is_hot).toArrow()
+        return counts.withColumn(PIECES, pieces).where(is_hot).collect()
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
