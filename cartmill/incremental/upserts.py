@@ -7,6 +7,7 @@ keep the rows of each key's highest version.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ _VERSION = "_version"
 REWRITE_AFTER = 50
 # Up to this many keys are looked up one by one in the files' indexes; more, by their range.
 _MAX_LISTED_KEYS = 256
+_PAGE_ROWS = 500
 
 
 class KeyedTable:
@@ -31,7 +33,9 @@ class KeyedTable:
     def __init__(self, warehouse: Warehouse, table: Table):
         self.table = table
         self._warehouse = warehouse
-        self._stored = table.extended(**{_VERSION: COUNT, DELETED: FLAG})
+        self._stored = replace(table, page_rows=_PAGE_ROWS).extended(
+            **{_VERSION: COUNT, DELETED: FLAG}
+        )
 
     @property
     def version(self) -> int:

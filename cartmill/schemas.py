@@ -53,6 +53,8 @@ class Table:
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
+    # Rows in a Parquet page, the least that a scan can skip.
+    page_rows: int = 20_000
 
     @property
     def columns(self) -> list[str]:

@@ -168,12 +168,13 @@ class Warehouse:
 
     def _write(self, table: Table, write: _Write, rows: DataFrame, strict: bool) -> None:
         place, typed = self._place(table, write), conform(rows, table)
+        options = {"parquet.page.row.count.limit": table.page_rows}
         if REJECT_REASON not in typed.columns:
-            typed.write.parquet((place / _ACCEPTED).path)
+            typed.write.options(**options).parquet((place / _ACCEPTED).path)
             return
 
         sorted_out = typed.withColumn("rejected", F.isnotnull(REJECT_REASON))
-        sorted_out.write.parquet(place.path, partitionBy="rejected")
+        sorted_out.write.options(**options).parquet(place.path, partitionBy="rejected")
         (place / _ACCEPTED).create()
         if (quarantine := place / _REJECTED).exists():
             if strict:

@@ -76,7 +76,7 @@ def test_looking_up_scattered_keys_reads_a_few_pages_of_a_large_table(spark, war
     with work_done(spark) as work:
         found = totals.read(frame(spark, "id long", [(n,) for n in wanted]))
         assert_rows(found, [(n, 1) for n in wanted])
-    assert work["read"] < 300_000
+    assert work["read"] < 10_000
 
 
 def test_a_batch_opens_only_the_logged_weeks_next_to_its_own(spark, warehouse, output):
