@@ -55,6 +55,8 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id:
 
 class _Encoder:
     def __init__(self, definition: str):
+        # A task has one core. Each further thread would keep its own cache, past the task's end.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -76,6 +78,7 @@ class _WordwiseEncoder(_Encoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
+        self._tokenizer.model._resize_cache(0)
         vocabulary = self._tokenizer.get_vocab()
         self._bytes_of_id = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._bytes_of_id[list(vocabulary.values())] = [len(token) for token in vocabulary]
