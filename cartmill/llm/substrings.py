@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -37,23 +39,32 @@ def remove_repeated_passages(
     of the blocks changes the result. Only the other windows are shuffled and grouped, by 128-bit
     fingerprints of their words.
 
-    Null texts and those shorter than a window lose nothing. Rows with the same id are ordered by
-    text, and null ids come last; so a repeated row is a repeat like any other.
+    Null texts and those shorter than a window lose nothing. Null ids come last, and rows with the
+    same id in an arbitrary but repeatable order; so a repeated row is a repeat like any other.
     """
     texts = texts_of(documents)
     total = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
     sketch = ShardedSketch(width=math.ceil(total * counters_per_byte))
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(total / block_bytes)))
     # All three passes read the same shuffle of the texts.
-    blocks = texts.withColumn("block", block.cast("int")).groupBy("block")
+    dealt = texts.withColumn("block", block.cast("int"))
+    blocks = dealt.mapInArrow(_compressed, "doc_id long, block int, text binary").groupBy("block")
 
     repeats = _later_occurrences(_suspects(blocks, sketch, window))
     return blocks.cogroup(repeats.groupBy("block")).applyInArrow(
-        lambda rows, found: _Block(rows, window).without(found["place"].to_numpy()),
+        lambda rows, found: _Block(rows, window).without(pc.list_flatten(found["places"])),
         "doc_id long, n_words long, n_removed long, text string",
     )
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spark's default shuffle codec does little for prose."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    for batch in batches:
+        packed = [compress(text.as_buffer()) for text in batch["text"]]
+        yield batch.drop_columns("text").append_column("text", pa.array(packed, pa.binary()))
+
+
 def _suspects(blocks: GroupedData, sketch: ShardedSketch, window: int) -> DataFrame:
     """The windows that the merged sketch estimates to be repeated."""
 
@@ -75,7 +86,7 @@ def _suspects(blocks: GroupedData, sketch: ShardedSketch, window: int) -> DataFr
 
 
 def _later_occurrences(suspects: DataFrame) -> DataFrame:
-    """All occurrences of each window but its first.
+    """Per block, the `places` of all occurrences of a window but the first in the corpus.
 
     An echo is known to repeat an earlier one of its own block, and is left out of the comparison.
     So even the commonest window brings only one row per block into its group.
@@ -83,7 +94,8 @@ def _later_occurrences(suspects: DataFrame) -> DataFrame:
     apart = F.when(F.col("is_echo"), F.col("block"))
     order = Window.partitionBy("high", "low", apart).orderBy(F.asc_nulls_last("doc_id"), "block")
     ranked = suspects.withColumn("occurrence", F.row_number().over(order))
-    return ranked.where(F.col("is_echo") | (F.col("occurrence") > 1)).select("block", "place")
+    later = ranked.where(F.col("is_echo") | (F.col("occurrence") > 1))
+    return later.groupBy("block").agg(F.collect_list("place").alias("places"))
 
 
 class _Block:
@@ -91,10 +103,11 @@ class _Block:
 
     def __init__(self, rows: pa.Table, window: int):
         ordered = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        texts = map(zstandard.ZstdDecompressor().decompress, ordered["text"].to_pylist())
         self.number = rows["block"][0].as_py()
         self._window = window
         self._ids = ordered["doc_id"]
-        self._words, self._offsets = split_words(ordered["text"].combine_chunks())
+        self._words, self._offsets = split_words(pa.array(texts, pa.string()))
 
     def fingerprints(self) -> tuple[np.ndarray, np.ndarray]:
         """Where each window starts, and two 64-bit sums of its words' hashes, weighted by place."""
@@ -127,9 +140,9 @@ class _Block:
             }
         )
 
-    def without(self, starts: np.ndarray) -> pa.Table:
+    def without(self, places: pa.ChunkedArray) -> pa.Table:
         """The documents without the windows that start at the given places."""
-        edges = np.zeros(len(self._words) + 1, np.int32)
+        starts, edges = places.to_numpy(), np.zeros(len(self._words) + 1, np.int32)
         edges[starts] += 1
         edges[starts + self._window] -= 1
         is_removed = edges.cumsum()[:-1] > 0
