@@ -7,18 +7,17 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartmill.llm.corpus import ROW_KEY, put_back, row_key, set_aside, whole_text, with_notes
-from cartmill.llm.expressions import ascii_lower, bind, covered_by, windows_of, words_of
+from cartmill.llm.expressions import ascii_lower, bind, covered_by, words_of
 from cartmill.llm.license_notices import NOTICES
 from cartmill.operators.joins import join_lookup
 from cartmill.storage.scratch import materialize
 
-# After lower-casing, a word is a run of ASCII letters and digits and of all other characters.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# After lower-casing, a word is a run of ASCII letters, digits and characters beyond ASCII.
+_WORD = r"[a-z0-9\x80-\x{10FFFF}]++"
 
 
 @dataclass(frozen=True)
@@ -54,11 +53,9 @@ def scan_licenses(
     stay, unless they have the name of a result.
     """
     rows = set_aside(documents, **row_key("text"), text=whole_text())
-    labels, wordings = [[pair[side] for pair in templates] for side in (0, 1)]
-    known = documents.sparkSession.createDataFrame(
-        pa.table({"template": range(len(templates)), "label": labels, "text": wordings}),
-        "template long, label string, text string",
-    )
+    listed = F.posexplode(F.lit([list(pair) for pair in templates]).cast("array<array<string>>"))
+    known = documents.sparkSession.range(0, 1, 1, 1).select(listed.alias("template", "pair"))
+    known = known.withColumns({"label": F.col("pair")[0], "text": F.col("pair")[1]})
     spans = _verified_spans(_diagonals(_votes(rows, known, rules.gram_words)), rules)
     matches = spans.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("match")).alias("matches"))
 
@@ -79,14 +76,14 @@ def _votes(rows: DataFrame, templates: DataFrame, gram_words: int) -> DataFrame:
     """Each pair of places, in a document and in a template, where the same k-gram starts."""
 
     def grams(texts: DataFrame, *kept: Column | str) -> DataFrame:
-        rolling = bind(_words(F.col("text")), lambda words: windows_of(words, gram_words))
-        placed = texts.select(*kept, F.posexplode(rolling).alias("place", "gram"))
+        count = F.greatest(F.size("words") - gram_words + 1, F.lit(0))
+        shifted = [F.slice("words", 1 + step, count) for step in range(gram_words)]
+        rolling = F.posexplode(F.arrays_zip(*shifted)).alias("place", "gram")
+        placed = texts.withColumn("words", _words(F.col("text"))).select(*kept, rolling)
         return placed.withColumn("hash", F.xxhash64("gram"))
 
-    sized = templates.withColumn("length", F.size(_words(F.col("text"))))
-    index = grams(sized, "template", "label", "length").withColumnsRenamed(
-        {"place": "template_place", "gram": "template_gram"}
-    )
+    index = grams(templates, "template", "label", F.size("words").alias("length"))
+    index = index.withColumnsRenamed({"place": "template_place", "gram": "template_gram"})
     same_words = F.col("gram") == F.col("template_gram")
     return join_lookup(
         grams(rows, *ROW_KEY), materialize(index), "hash", "inner", condition=same_words
