@@ -18,9 +18,11 @@ from cartmill.llm.vector_scan import ScanRules, Search, Vectors, as_matrix, unit
 from cartmill.operators.joins import join_lookup
 from cartmill.operators.ordered import top_per_group
 from cartmill.operators.skew import HotKeys
+from cartmill.session import shuffle_partitions
 from cartmill.storage.scratch import materialize, materialized
 
 _K_MEANS_STEPS = 8
+_MIN_SEGMENT_ROWS = 256
 _QUERIES_PER_TASK = 1 << 14
 _ROWS_AT_ONCE = 512
 _NEVER_ABANDON = ScanRules(block_dimensions=1 << 30, margin=0)
@@ -69,8 +71,9 @@ class VectorIndex:
     ) -> VectorIndex:
         """Index all `usable_vectors`. Shorter ones are filled up with zeros.
 
-        The centroids are fitted to a seeded sample of at most `sample_rows`. There are √n of them,
-        but at most one for every 16 sampled rows, which bounds what is broadcast.
+        There are √n centroids, fitted to a seeded sample of 32 rows for each but of `sample_rows` at
+        most. Each needs 16 sampled rows, which bounds what is broadcast. Segments hold about
+        `segment_rows`, or fewer if that would leave partitions idle.
         """
         with materialized(vectors) as stored:
             count, dimensions = stored.agg(F.count("*"), F.max(F.size("vector"))).first()
@@ -79,7 +82,8 @@ class VectorIndex:
             rotation = np.linalg.qr(random.standard_normal((dimensions or 1,) * 2)).Q
             centroids = rotation[:1]
             if count:
-                sample = _sample(whole, count, sample_rows, seed).toArrow()["vector"]
+                sampled = min(sample_rows, 32 * math.isqrt(count))
+                sample = _sample(whole, count, sampled, seed).toArrow()["vector"]
                 lists = max(1, min(math.isqrt(count), len(sample) // 16))
                 centroids = _k_means(_rotated(sample, rotation), lists)
             geometry = vectors.sparkSession.sparkContext.broadcast((rotation, centroids))
@@ -93,6 +97,8 @@ class VectorIndex:
         )
         place = F.col("first") + F.pmod(F.xxhash64("id"), "size")
         rows = listed.join(F.broadcast(layout), "list")
+        even_share = math.ceil(count / shuffle_partitions(vectors.sparkSession))
+        segment_rows = min(segment_rows, max(even_share, _MIN_SEGMENT_ROWS))
         segment = F.floor(place / segment_rows).alias("segment")
         return cls(rows.select(*listed.columns, segment), geometry, sizes, segment_rows)
 
