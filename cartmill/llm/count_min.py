@@ -1,73 +1,112 @@
 """A count-min sketch (Cormode and Muthukrishnan, 2005) that no machine ever holds whole.
 
 It tells items that are certainly unique from those that may repeat, so its counters stop at 2. Each
-block of the input sketches its own items, sparsely. The counters are cut into shards, each merged
-by one task, which answers every block with one bit for each counter that the block had touched.
+block of the input sketches its own items, sparsely, as a sorted list of the counters it raises.
+There are as many shards of counters as blocks. A shard merges its part of every block's sketch, and
+answers with one bit per listed counter.
+
+With millions of blocks, such parts would be tiny. They then travel in two or three hops, as in a
+butterfly network: each task merges what it receives and passes it on to a bounded number of others,
+and the answers come back the same way. So every task handles about one block's worth of counters,
+however large the input is and however common an item.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
 
-from cartmill.llm.batches import runs_of, scramble
+from cartmill.llm.batches import offsets_of, runs_of, scramble
 
-PARTS_SCHEMA = "block int, shard long, size int, counters binary"
-ANSWERS_SCHEMA = "block int, shard long, size int, is_shared binary"
+PARTS_SCHEMA = "sender int, receiver int, size int, counters binary"
+_ANSWERS_SCHEMA = "sender int, receiver int, size int, is_shared binary"
 
 
 @dataclass(frozen=True)
 class ShardedSketch:
+    blocks: int
     width: int
     depth: int = 2
-    shard_counters: int = 1 << 24
+    # No task sends parts to more others than this.
+    max_fan_out: int = 2048
 
     def parts(self, block: int, hashes: np.ndarray) -> pa.Table:
-        """A block's sketch: for each shard, the counters that it raises, listed once or twice."""
-        counters = np.sort(self._counters(hashes), axis=None)
-        shards, counters = np.divmod(counters[_at_most_twice(counters)], self.shard_counters)
-        runs = list(runs_of(shards))
+        """A block's sketch of its items' hashes, cut up for the first hop."""
+        return self._parts(block, self._counters(hashes), hop=1)
+
+    def merge(self, parts: DataFrame, hop: int = 1) -> DataFrame:
+        """Add up all parts, and answer each `sender` which of its counters have reached 2."""
+        received = parts.groupBy("receiver")
+        if hop == self._hops:
+            return received.applyInArrow(lambda own: _answers(own, None), _ANSWERS_SCHEMA)
+
+        def pass_on(own: pa.Table) -> pa.Table:
+            return self._parts(own["receiver"][0].as_py(), _unpacked(own), hop + 1)
+
+        further = self.merge(received.applyInArrow(pass_on, PARTS_SCHEMA), hop + 1)
+        return received.cogroup(further.groupBy("sender")).applyInArrow(_answers, _ANSWERS_SCHEMA)
+
+    def may_repeat(self, hashes: np.ndarray, answers: pa.Table) -> np.ndarray:
+        """Which of the hashes that a block sketched have an estimated count of 2 or more."""
+        return _are_shared(self._counters(hashes), answers).reshape(self.depth, -1).all(axis=0)
+
+    @property
+    def _hops(self) -> int:
+        return next(hops for hops in count(1) if self.max_fan_out**hops >= self.blocks)
+
+    def _counters(self, hashes: np.ndarray) -> np.ndarray:
+        """Each hash's counter in the first row, then in the next. The rows are laid end to end."""
+        rows = [scramble(hashes + row) % self.width + row * self.width for row in range(self.depth)]
+        return np.concatenate(rows).view(np.int64)
+
+    def _parts(self, sender: int, counters: np.ndarray, hop: int) -> pa.Table:
+        """Each hop replaces one digit of the sender's number by that of the counter's shard."""
+        base = math.ceil(self.blocks ** (1 / self._hops))
+        shard_size = -(-self.depth * self.width // base**self._hops)
+        unit = base ** (self._hops - hop)
+        ordered = np.sort(counters)
+        ordered = ordered[_at_most_twice(ordered)]
+        receivers = sender + (ordered // (shard_size * unit) % base - sender // unit % base) * unit
+        runs = list(runs_of(receivers))
         return pa.table(
             {
-                "block": pa.array([block] * len(runs), pa.int32()),
-                "shard": pa.array([shards[first] for first, _ in runs], pa.int64()),
+                "sender": pa.array([sender] * len(runs), pa.int32()),
+                "receiver": pa.array([receivers[first] for first, _ in runs], pa.int32()),
                 "size": pa.array([end - first for first, end in runs], pa.int32()),
-                "counters": pa.array([_packed(counters[slice(*run)]) for run in runs], pa.binary()),
+                "counters": pa.array(_packed(ordered[slice(*run)] for run in runs), pa.binary()),
             }
         )
 
-    def merge(self, parts: pa.Table) -> pa.Table:
-        """Add up all parts of one shard, and tell each which of its counters reached 2."""
-        raised = list(map(_unpacked, parts["counters"].to_pylist(), parts["size"].to_pylist()))
-        totals = np.zeros(self.shard_counters, np.uint8)
-        for counters in raised:
-            totals[counters] = np.minimum(totals[counters] + 1, 2)
-            totals[counters[1:][counters[1:] == counters[:-1]]] = 2
-        answers = [np.packbits(totals[counters] == 2).tobytes() for counters in raised]
-        return parts.drop_columns("counters").append_column("is_shared", pa.array(answers))
 
-    def may_repeat(self, hashes: np.ndarray, answers: pa.Table) -> np.ndarray:
-        """Which of the hashes that a block sketched have an estimated count of 2 or more."""
-        if not len(hashes):
-            return np.zeros(0, bool)
-        listed = np.concatenate(
+def _answers(parts: pa.Table, further_answers: pa.Table | None) -> pa.Table:
+    is_shared = _are_shared(_unpacked(parts), further_answers)
+    by_part = np.split(is_shared, offsets_of(parts["size"].to_numpy())[1:-1])
+    bits = pa.array([np.packbits(own).tobytes() for own in by_part])
+    return parts.drop_columns("counters").append_column("is_shared", bits)
+
+
+def _are_shared(counters: np.ndarray, answers: pa.Table | None) -> np.ndarray:
+    """Which counters reached 2: by the answers if they were passed on, and else by themselves."""
+    order = counters.argsort()
+    ordered, is_shared = counters[order], np.ones(len(counters), bool)
+    if answers is None:
+        is_first = np.diff(ordered, prepend=-1, append=-1) != 0
+        is_shared[order] = ~(is_first[:-1] & is_first[1:])
+    elif len(counters):
+        is_shared[order[_at_most_twice(ordered)]] = np.concatenate(
             [
                 np.unpackbits(np.frombuffer(answer["is_shared"], np.uint8), count=answer["size"])
-                for answer in answers.sort_by("shard").to_pylist()
+                for answer in answers.sort_by("receiver").to_pylist()
             ]
         )
-        counters = self._counters(hashes).ravel()
-        order = counters.argsort()
-        is_shared = np.ones(len(counters), bool)
-        is_shared[order[_at_most_twice(counters[order])]] = listed
-        return is_shared.reshape(self.depth, -1).all(axis=0)
-
-    def _counters(self, hashes: np.ndarray) -> np.ndarray:
-        """Each hash's counter in each row. The rows are laid end to end."""
-        rows = [scramble(hashes + row) % self.width + row * self.width for row in range(self.depth)]
-        return np.stack(rows).view(np.int64)
+    return is_shared
 
 
 def _at_most_twice(ordered: np.ndarray) -> np.ndarray:
@@ -76,12 +115,20 @@ def _at_most_twice(ordered: np.ndarray) -> np.ndarray:
     return keep
 
 
-def _packed(ordered: np.ndarray) -> bytes:
-    """The gaps between ascending counters, a byte plane at a time, so that their zeros compress."""
-    planes = np.diff(ordered, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+def _packed(parts: Iterable[np.ndarray]) -> Iterator[bytes]:
+    """The gaps between ascending counters. Each byte plane is compressed by its own statistics."""
+    compressor = zstandard.ZstdCompressor(level=1)
+    for counters in parts:
+        planes = np.diff(counters, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T
+        stream, packed = compressor.compressobj(planes.size), b""
+        for plane in planes:
+            packed += stream.compress(plane.tobytes())
+            packed += stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        yield packed + stream.flush()
 
 
-def _unpacked(packed: bytes, size: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, 4 * size, "zstd"), np.uint8).reshape(4, -1)
-    return planes.T.copy().view("<u4").cumsum(dtype=np.uint32)
+def _unpacked(parts: pa.Table) -> np.ndarray:
+    """The counters of all parts, one part after the other."""
+    unpacked = map(zstandard.ZstdDecompressor().decompress, parts["counters"].to_pylist())
+    planes = (np.frombuffer(part, np.uint8).reshape(8, -1) for part in unpacked)
+    return np.concatenate([own.T.copy().view("<i8").cumsum() for own in planes])

@@ -15,7 +15,7 @@ from xxhash import xxh3_128_digest
 
 from cartmill.llm.batches import filter_parts, split_words, sum_parts
 from cartmill.llm.corpus import texts_of
-from cartmill.llm.count_min import ANSWERS_SCHEMA, PARTS_SCHEMA, ShardedSketch
+from cartmill.llm.count_min import PARTS_SCHEMA, ShardedSketch
 
 # What a row takes besides its text, so that blocks of empty texts are bounded too.
 _ROW_BYTES = 32
@@ -44,8 +44,8 @@ def remove_repeated_passages(
     """
     texts = texts_of(documents)
     total = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
-    sketch = ShardedSketch(width=math.ceil(total * counters_per_byte))
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(total / block_bytes)))
+    sketch = ShardedSketch(math.ceil(total / block_bytes), math.ceil(total * counters_per_byte))
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(sketch.blocks))
     # All three passes read the same shuffle of the texts.
     dealt = texts.withColumn("block", block.cast("int"))
     blocks = dealt.mapInArrow(_compressed, "doc_id long, block int, text binary").groupBy("block")
@@ -78,9 +78,8 @@ def _suspects(blocks: GroupedData, sketch: ShardedSketch, window: int) -> DataFr
         is_suspect = sketch.may_repeat(fingerprints[:, 0], answers)
         return block.occurrences(places[is_suspect], fingerprints[is_suspect])
 
-    shards = blocks.applyInArrow(sketched, PARTS_SCHEMA).groupBy("shard")
-    answers = shards.applyInArrow(lambda parts: sketch.merge(parts), ANSWERS_SCHEMA)
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
+    answers = sketch.merge(blocks.applyInArrow(sketched, PARTS_SCHEMA))
+    return blocks.cogroup(answers.groupBy("sender")).applyInArrow(
         suspected, "high long, low long, doc_id long, block int, place int, is_echo boolean"
     )
 

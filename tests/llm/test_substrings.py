@@ -57,16 +57,16 @@ def test_a_repeated_row_is_a_repeat_and_null_ids_come_last(spark, block_bytes):
     assert Counter(rows(found.select("doc_id", "n_removed"))) == Counter(expected)
 
 
-def test_the_merged_sketch_misses_no_repeat_and_clears_most_other_items():
-    hashes = np.random.default_rng(0).integers(0, 2**63, (4, 5000)).astype(np.uint64)
-    hashes[1:, :100], hashes[2, 100:400] = hashes[0, :100], 7
-    sketch = ShardedSketch(width=8 * hashes.size, shard_counters=50_000)
+@pytest.mark.parametrize("max_fan_out", [2, 4, 100])
+def test_the_merged_sketch_misses_no_repeat_and_clears_most_other_items(spark, max_fan_out):
+    hashes = np.random.default_rng(0).integers(0, 2**63, (7, 5000)).astype(np.uint64)
+    hashes[1:, :100], hashes[2, 100:400], hashes[6, -50:] = hashes[0, :100], 7, hashes[1, -50:]
+    sketch = ShardedSketch(blocks=7, width=8 * hashes.size, max_fan_out=max_fan_out)
 
     parts = pa.concat_tables(sketch.parts(block, own) for block, own in enumerate(hashes))
-    answers = pa.concat_tables(
-        sketch.merge(parts.filter(pc.field("shard") == shard)) for shard in parts["shard"].unique()
-    )
-    by_block = [answers.filter(pc.field("block") == block) for block in range(4)]
+    assert len(parts) <= 7 * max_fan_out
+    answers = sketch.merge(spark.createDataFrame(parts)).toArrow()
+    by_block = [answers.filter(pc.field("sender") == block) for block in range(7)]
     suspects = np.stack(list(map(sketch.may_repeat, hashes, by_block)))
 
     values, counts = np.unique(hashes, return_counts=True)
