@@ -61,6 +61,16 @@ def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + value)
 
 
+def is_in_sorted(value: Column, ordered: Column) -> Column:
+    """`array_contains` by binary search. Bind `ordered` first."""
+
+    def advance(place: Column, step: Column) -> Column:
+        further = place + _power_of_two(step)
+        return F.when(F.get(ordered, further) <= value, further).otherwise(place)
+
+    return F.get(ordered, F.aggregate(F.reverse(_doublings(ordered)), F.lit(0), advance)) == value
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Running totals of integers under an associative `combine` whose neutral element is 0.
 
@@ -69,13 +79,19 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """
 
     def reach_back(totals: Column, step: Column) -> Column:
-        stride = F.call_function("shiftleft", F.lit(1), step)
+        stride = _power_of_two(step)
         return F.transform(
             totals, lambda own, i: combine(own, F.coalesce(F.get(totals, i - stride), F.lit(0)))
         )
 
-    def scan(start: Column) -> Column:
-        steps = F.ceil(F.log2(F.size(start))).cast("int")
-        return F.aggregate(places_below(steps), start, reach_back)
+    start = values.cast("array<int>")
+    return bind(start, lambda own: F.aggregate(_doublings(own), own, reach_back))
+
+
+def _doublings(values: Column) -> Column:
+    """The exponents of the powers of two below the array's length."""
+    return places_below(F.ceil(F.log2(F.size(values))).cast("int"))
+
 
-    return bind(values.cast("array<int>"), scan)
+def _power_of_two(exponent: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1), exponent)

@@ -3,13 +3,23 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartmill.llm.corpus import ROW_KEY, put_back, row_key, set_aside, whole_text, with_notes
-from cartmill.llm.expressions import WORD, array_sum, bind, covered_by, windows_of, words_of
+from cartmill.llm.corpus import put_back, set_aside, whole_text
+from cartmill.llm.expressions import (
+    WORD,
+    array_sum,
+    bind,
+    covered_by,
+    is_in_sorted,
+    windows_of,
+    words_of,
+)
 from cartmill.operators.joins import join_lookup
+from cartmill.operators.skew import HotKeys
 from cartmill.storage.scratch import materialize, materialized
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -44,14 +54,17 @@ def apply_quality_rules(
     like any other. A null text becomes empty and fails. Rows with null or repeated ids are all
     judged and returned.
     """
-    rows = set_aside(documents, **row_key(host, "text"), host=F.xxhash64(host), text=whole_text())
-    with materialized(_hashed_lines(rows)) as lines:
-        with materialized(_boilerplate(lines, rules)) as boilerplate:
-            removals = materialize(_removals(lines, boilerplate))
-
-    measured = rows.withColumn("measures", _measures(F.col("text"), rules.repeat_window))
-    judged = with_notes(measured, removals).select("*", "measures.*")
-    judged = judged.fillna(0, ["n_removed_lines", "n_removed_words"])
+    rows = set_aside(documents, host=F.xxhash64(host), text=whole_text())
+    # Behind a generator the text is read once, even if the caller then filters by the results.
+    read = rows.select("*", F.inline(F.array(_reading(F.col("text"), rules.repeat_window))))
+    joined = join_lookup(read, _boilerplate(rows, rules), HotKeys(rows, "host"))
+    removed = _lines_among(F.col("lines"), F.col("boilerplate"))
+    judged = joined.withColumn("removed", F.explode(F.array(removed))).withColumns(
+        {
+            "n_removed_lines": F.size("removed").cast("long"),
+            "n_removed_words": array_sum(F.col("removed.words")),
+        }
+    )
 
     words, left = F.col("n_words"), F.col("n_words") - F.col("n_removed_words")
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
@@ -65,42 +78,46 @@ def apply_quality_rules(
         "n_removed_words",
         base_failed=base_failed,
         kept=~base_failed & ~is_depleted,
-        text=_without_lines(F.col("text"), F.col("removed_lines")),
+        text=_without_lines(F.col("text"), F.col("removed.number")),
     )
 
 
-def _hashed_lines(rows: DataFrame) -> DataFrame:
-    """One narrow row for each line that has a word."""
+def _line_hashes(text: Column) -> Column:
+    """A hash of each normalised line; null for a line without words."""
+    unspaced = reduce(lambda own, space: F.replace(own, F.lit(space)), " \t\v\f\r", F.lower(text))
+    lines = F.split(F.regexp_replace(unspaced, "[0-9]++", "0"), "\n")
+    return F.transform(lines, lambda line: F.when(line != "", F.xxhash64(line)))
+
+
+def _boilerplate(rows: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each `host` that has lines above both limits, with the array of their hashes.
+
+    Each is in `max_line_share` of the host's documents, so at 1% there are no more of them than a
+    hundred of its average documents have lines.
+    """
     lines = rows.withColumn("text_hash", F.xxhash64("text")).select(
-        *ROW_KEY, "host", "text_hash", F.posexplode(F.split("text", "\n")).alias("number", "line")
-    )
-    worded = lines.where(F.col("line").rlike(WORD)).withColumn("words", words_of(F.col("line")))
-    normalised = F.regexp_replace(F.lower(F.array_join("words", " ")), "[0-9]+", "0")
-    return worded.withColumns({"line": F.xxhash64("host", normalised), "words": F.size("words")})
-
-
-def _boilerplate(lines: DataFrame, rules: QualityRules) -> DataFrame:
-    """The line hashes that are above both limits on their host."""
-    documents = F.count_distinct("text_hash")
-    hosts = lines.groupBy("host").agg(documents.alias("host_documents"))
-    counted = lines.groupBy("host", "line").agg(documents.alias("documents"))
-    common = materialize(counted.where(F.col("documents") > rules.max_line_documents))
-    is_widespread = F.col("documents") > rules.max_line_share * F.col("host_documents")
-    return join_lookup(common, hosts, "host", "inner").where(is_widespread).select("line")
-
-
-def _removals(lines: DataFrame, boilerplate: DataFrame) -> DataFrame:
-    """The lines that go from each document that loses any."""
-    removed = join_lookup(lines, boilerplate, "line", "left_semi")
-    gathered = removed.groupBy(*ROW_KEY).agg(
-        F.collect_set(F.struct("number", "words")).alias("removed")
-    )
-    return gathered.select(
-        *ROW_KEY,
-        F.col("removed.number").alias("removed_lines"),
-        F.size("removed").cast("long").alias("n_removed_lines"),
-        array_sum(F.col("removed.words")).alias("n_removed_words"),
+        "host", "text_hash", F.explode(F.array_compact(_line_hashes(F.col("text")))).alias("line")
     )
+    with materialized(lines) as stored:
+        documents = F.count_distinct("text_hash")
+        hosts = stored.groupBy("host").agg(documents.alias("host_documents"))
+        counted = stored.groupBy("host", "line").agg(documents.alias("documents"))
+        common = materialize(counted.where(F.col("documents") > rules.max_line_documents))
+        return materialize(
+            join_lookup(common, hosts, "host", "inner")
+            .where(F.col("documents") > rules.max_line_share * F.col("host_documents"))
+            .groupBy("host")
+            .agg(F.collect_list("line").alias("boilerplate"))
+        )
+
+
+def _lines_among(lines: Column, hashes: Column) -> Column:
+    """The lines with one of the hashes, which may be null for none."""
+
+    def matching(shared: Column) -> Column:
+        return F.filter(lines, lambda line: is_in_sorted(line["hash"], shared))
+
+    return bind(F.sort_array(F.array_intersect(F.nvl(hashes, F.array()), lines["hash"])), matching)
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
@@ -108,13 +125,18 @@ def _without_lines(text: Column, numbers: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-    return F.when(numbers.isNull(), text).otherwise(bind(F.split(text, "\n"), others))
+    return F.when(F.size(numbers) == 0, text).otherwise(bind(F.split(text, "\n"), others))
 
 
-def _measures(text: Column, repeat_window: int) -> Column:
+def _reading(text: Column, repeat_window: int) -> Column:
+    """The `MEASURES` of a text, and its `lines`, each with its `number`, `hash` and `words`."""
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
-    def measure(words: Column) -> Column:
+    def measure(by_line: Column, words: Column) -> Column:
+        def described(digest: Column, number: Column) -> Column:
+            size = F.size(by_line[number])
+            return F.struct(number.alias("number"), digest.alias("hash"), size.alias("words"))
+
         values = (
             F.size(words),
             F.length(F.array_join(words, "")),
@@ -122,9 +144,15 @@ def _measures(text: Column, repeat_window: int) -> Column:
             bind(worded_lines, _count_copies),
             _words_in_repeats(words, repeat_window),
         )
-        return F.struct(*(value.cast("long").alias(name) for name, value in zip(MEASURES, values)))
+        return F.struct(
+            *(value.cast("long").alias(name) for name, value in zip(MEASURES, values)),
+            F.transform(_line_hashes(text), described).alias("lines"),
+        )
 
-    return bind(words_of(text), measure)
+    return bind(
+        F.transform(F.split(text, "\n"), lambda line: words_of(line)),
+        lambda by_line: bind(F.flatten(by_line), lambda words: measure(by_line, words)),
+    )
 
 
 def _words_in_repeats(words: Column, length: int) -> Column:
