@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from cartmill.session import session_settings
 
 # The odd number nearest to 2 ** 64 over the golden ratio.
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
+def small_batches(rows: DataFrame) -> AbstractContextManager[None]:
+    """Inside the block, Spark hands tasks a few MB at once. It holds several copies of a batch."""
+    return session_settings(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"})
+
+
 def in_slices(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most `text_bytes` of `text`, plus one document."""
     for batch in batches:
@@ -20,6 +29,8 @@ def in_slices(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa
             starts = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
             for first, end in runs_of(starts // text_bytes):
                 yield batch.slice(first, end - first)
+        # Workers live on after their task, and Arrow's allocator would keep all it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def runs_of(values: np.ndarray) -> Iterator[tuple[int, int]]:

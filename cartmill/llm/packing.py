@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartmill.llm.batches import small_batches
 from cartmill.llm.corpus import put_back, set_aside
 from cartmill.llm.packing_plan import Pattern, plan_sequences
 from cartmill.storage.scratch import materialize
@@ -26,7 +27,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Other columns stay, unless they have the name of a result.
     """
     length, draw = F.col("length").cast("long"), F.xxhash64("doc_id", "piece")
-    stored = materialize(set_aside(pieces, length=length, draw=draw))
+    with small_batches(pieces):
+        stored = materialize(set_aside(pieces, length=length, draw=draw))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     histogram = dict(stored.groupBy(fitting).count().collect())
 

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartmill.llm.batches import offsets_of, runs_of
+from cartmill.llm.batches import offsets_of, runs_of, small_batches
 from cartmill.llm.corpus import ROW_KEY, put_back, row_key, set_aside, whole_text
 from cartmill.llm.expressions import ascii_lower, bind, windows_of, words_of
 from cartmill.operators.components import connected_components
@@ -47,7 +47,7 @@ def near_duplicate_groups(
     the result. Texts without words have the fingerprint zero, and so link with each other. Rows
     with null or repeated ids are all returned; a null id names only a component that has no other.
     """
-    marked = materialize(fingerprint_documents(documents, shingle_words))
+    marked = fingerprint_documents(documents, shingle_words)
     firsts = _first_rows(marked, max_distance, bucket_size)
     return join_lookup(marked, firsts, "fingerprint").select(
         "doc_id", "fingerprint", F.col("first.doc_id").alias("component_id")
@@ -58,7 +58,7 @@ def drop_near_duplicates(
     documents: DataFrame, *, shingle_words: int = 3, max_distance: int = 2, bucket_size: int = 256
 ) -> DataFrame:
     """One unchanged row for each of the `near_duplicate_groups`: that with the smallest id."""
-    marked = materialize(fingerprint_documents(documents, shingle_words))
+    marked = fingerprint_documents(documents, shingle_words)
     firsts = _first_rows(marked, max_distance, bucket_size)
     staying = firsts.where("holds_first").select([f"first.{name}" for name in ROW_KEY])
     rows = top_per_group(set_aside(documents, **row_key("text")), ROW_KEY, 1, "row_id")
@@ -87,7 +87,9 @@ def fingerprint_documents(documents: DataFrame, shingle_words: int = 3) -> DataF
         *(value.alias(name) for name, value in row_key("text").items()),
         bind(words_of(bind(whole_text(), ascii_lower)), hashes).alias("hashes"),
     )
-    return hashed.mapInArrow(vote, "doc_id long, row_id long, row_digest long, fingerprint long")
+    schema = "doc_id long, row_id long, row_digest long, fingerprint long"
+    with small_batches(hashed):
+        return materialize(hashed.mapInArrow(vote, schema))
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
