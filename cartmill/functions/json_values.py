@@ -27,11 +27,20 @@ from cartmill.session import session_settings
 _END_MARK = uuid.uuid4().hex
 _LAST_REPEATED_KEY_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
-# Spark's parser gives up on a longer string, however well-formed.
-_MAX_STRING_CHARS = 20_000_000
+# Spark's parser gives up on a longer string or number, however well-formed.
+_MAX_STRING_CHARS, _MAX_NUMBER_CHARS = 20_000_000, 1000
 _CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
-_READABLE_STRING = f'"{_CHARACTER}{{0,{_MAX_STRING_CHARS}}}+"'
-_UP_TO_OVERLONG_STRING = rf'\G((?:[^"]++|{_READABLE_STRING})*+)"{_CHARACTER}*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# The parser also reads an amount with an exponent, or over 38 digits, as a double.
+_MANY_DIGITS = "[0-9.]{17}(?:[0-9.]*+[eE]|[0-9.]{20})"
+# Patterns of the values that it cannot take as they are, and what it is given instead. Cutting a
+# fraction to 15 characters makes its double exact, and changes no amount's rounding.
+_STAND_INS = {
+    r"(-?(?:0\.0*+|(?=[0-9]{1,13}\.))[0-9.]{15})[0-9]++([eE][+-]?[0-9]++)?": "$2$3",
+    rf"(?=[0-9eE.+-]{{{_MAX_NUMBER_CHARS}}}){_NUMBER}": " 1e99 ",
+    rf'"{_CHARACTER}{{{_MAX_STRING_CHARS + 1},}}+"': " null ",
+}
+_TOKENS_BEFORE = r'\G((?>[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|[0-9eE.+-]++)*?)'
 
 
 def with_document(rows: DataFrame, text: Column, name: str) -> DataFrame:
@@ -40,12 +49,10 @@ def with_document(rows: DataFrame, text: Column, name: str) -> DataFrame:
     The parser stops after the first value. The text is therefore parsed inside an array that
     ends with a mark, which comes second only if the text held one value and nothing else.
 
-    A string of over 20 million characters is read as null. The parser's other limits stay: a text
-    with a number of over 1,000 digits, or nested 1,000 deep, counts as no JSON.
+    A string of over 20 million characters is read as null. A text nested 1,000 deep is beyond the
+    parser, and counts as no JSON.
     """
-    shortened = F.regexp_replace(text, _UP_TO_OVERLONG_STRING, "$1 null ")
-    text = F.when(F.octet_length(text) > _MAX_STRING_CHARS, shortened).otherwise(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), _tamed(text), F.lit(f',"{_END_MARK}"]')))
     with session_settings(rows.sparkSession, _LAST_REPEATED_KEY_WINS):
         parsed = rows.withColumn(name, wrapped)
     is_whole = F.try_variant_get(name, "$[1]", "string") == _END_MARK
@@ -69,7 +76,7 @@ def typed(value: Column, declared: DataType) -> Column:
     """Give the leaves of an unpacked value their declared types.
 
     A leaf of another JSON type, or out of range, becomes null. Amounts are rounded from their
-    decimal digits, halves away from zero; with an exponent or over 38 digits, from the first 15.
+    decimal digits, halves away from zero.
     """
     if isinstance(declared, StructType):
         return F.struct(*(typed(value[f.name], f.dataType).alias(f.name) for f in declared))
@@ -100,6 +107,15 @@ def json_type(value: Column | str) -> Column:
     )
 
 
+def _tamed(text: Column) -> Column:
+    """The text with `_STAND_INS` for its extreme values. Few texts have any, or are rewritten."""
+    rewritten = text
+    for extreme, stand_in in _STAND_INS.items():
+        rewritten = F.regexp_replace(rewritten, _TOKENS_BEFORE + extreme, f"$1{stand_in}")
+    is_extreme = (F.octet_length(text) > _MAX_STRING_CHARS) | text.rlike(_MANY_DIGITS)
+    return F.when(is_extreme, rewritten).otherwise(text)
+
+
 def _with_variant_leaves(declared: DataType) -> DataType:
     if isinstance(declared, StructType):
         return StructType([StructField(f.name, _with_variant_leaves(f.dataType)) for f in declared])

@@ -250,13 +250,14 @@ def test_bodies_lie_under_their_raw_key_if_a_folder_can_have_it(spark, shop, out
         assert json.loads(file.read_text())["body"] == entry.response_id
 
 
-def test_a_huge_string_does_not_make_a_body_bad_but_the_parsers_other_limits_do(spark, shop):
+def test_huge_values_do_not_make_a_body_bad_but_extreme_nesting_does(spark, shop):
     outcomes = {
         '"' + "x" * 21_000_000 + '"': "landed",
-        "7" * 900: "landed",
+        "[" + '1, "1", ' * 100_000 + "7" * 1200 + "]": "landed",
         "[" * 900 + "]" * 900: "landed",
         '"' + "x" * 21_000_000 + '\\x"': "bad_json",
-        "7" * 1200: "bad_json",
+        "0" + "7" * 1200: "bad_json",
+        "7" * 1200 + ".": "bad_json",
         "[" * 1000 + "]" * 1000: "bad_json",
     }
     bodies = [f'{{"a": "1\\"", "ignored": {value}, "users": [{{"id": 1}}]}}' for value in outcomes]
@@ -266,8 +267,15 @@ def test_a_huge_string_does_not_make_a_body_bad_but_the_parsers_other_limits_do(
     assert jobs.read_users_json(spark, source).count() == 3
 
 
-def test_an_amount_with_an_exponent_is_exact_to_fifteen_digits_only(spark, shop):
-    amounts = ["1.0049999999999999999", "1.00499999999999e0", "1.0049999999999999999e0"]
-    body = '{"products": [%s]}' % ", ".join(f'{{"price": {amount}}}' for amount in amounts)
-    found = jobs.read_products_json(spark, shop(api_responses=[response(1, "products", body)]))
-    assert_rows(found.select("record_pos", "price"), enumerate(map(money, (1, 1, 1.01))))
+def test_amounts_of_many_digits_are_rounded_as_written_and_such_texts_left_alone(spark, shop):
+    amounts = {
+        "1.0049999999999999999e0": "1.00",
+        "-1.004" + "9" * 1200: "-1.00",
+        "0.0000100499999999999999999E+5": "1.00",
+        "99999999.994" + "9" * 40: "99999999.99",
+        "1.005" + "0" * 40: "1.01",
+    }
+    listed = ", ".join(f'{{"title": "{amount}", "price": {amount}}}' for amount in amounts)
+    source = shop(api_responses=[response(1, "products", f'{{"products": [{listed}]}}')])
+    found = jobs.read_products_json(spark, source).select("title", "price")
+    assert_rows(found, [(written, money(rounded)) for written, rounded in amounts.items()])
