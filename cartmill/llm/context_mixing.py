@@ -30,10 +30,11 @@ _KNOTS = 2 * _MAX_LOGIT + 2
 _PRIOR_COUNT = 0.2
 _MAX_COUNT = 32767
 _LEARNING_RATE = 0.05
+_STRETCH_BYTES = 1 << 19
 _GRAMS_PER_SHARD = 1 << 16
 _GRAMS_PER_STEP = 256
-_GRAMS_AT_ONCE = 1 << 13
-_MEMO_BITS = 21
+_GRAMS_AT_ONCE = 1 << 11
+_MEMO_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -45,22 +46,26 @@ class ModelShape:
     # Passes of online learning over the training grams.
     passes: int = 2
 
-    def grams(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The gram of each byte of the texts. Zeros stand for what precedes a text."""
+    def grams(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """The gram of each byte, a stretch at a time. Zeros stand for what precedes a text."""
         longest = self.orders[-1]
         padded = np.concatenate([np.zeros(7, np.uint8), data])
-        grams = np.ndarray(len(data), ">u8", padded, strides=(1,)).astype(np.uint64)
-        grams &= _low_bytes(longest + 1)
-        for place in range(longest):
-            grams[offsets[:-1][np.diff(offsets) > place] + place] &= _low_bytes(place + 1)
-        return grams
+        windows = np.ndarray(len(data), ">u8", padded, strides=(1,))
+        for first in range(0, len(data), _STRETCH_BYTES):
+            grams = windows[first : first + _STRETCH_BYTES] & _low_bytes(longest + 1)
+            for place in range(longest):
+                early = offsets[:-1][np.diff(offsets) > place] + place - first
+                grams[early[(early >= 0) & (early < len(grams))]] &= _low_bytes(place + 1)
+            yield grams
 
     def slots(self, grams: np.ndarray) -> np.ndarray:
         """For each bit of the grams' last bytes, the slot of its context in each order."""
         contexts = [(grams >> 8 & _low_bytes(order)) << 3 | order for order in self.orders]
-        bases = (scramble(np.stack(contexts, axis=1)) >> 64 - self.table_bits).astype(np.int64)
-        slots = bases.repeat(8, axis=0) + _bits_so_far(grams)[:, None]
-        return slots & (1 << self.table_bits) - 1
+        bases = (scramble(np.stack(contexts, axis=1)) >> 64 - self.table_bits).astype(np.int32)
+        slots = bases.repeat(8, axis=0)
+        slots += _bits_so_far(grams)[:, None]
+        slots &= (1 << self.table_bits) - 1
+        return slots
 
 
 @dataclass(frozen=True)
@@ -175,11 +180,13 @@ def _count_table(shards: GroupedData, shape: ModelShape) -> np.ndarray:
 
     def count(shard: pa.Table) -> pa.Table:
         grams, counts = _grams_in_random_order(shard)
-        slots, which = np.unique(shape.slots(grams).ravel(), return_inverse=True)
-        outcomes = _outcomes(grams).repeat(len(shape.orders))
-        times = counts.repeat(8 * len(shape.orders))
+        outcomes, times = _outcomes(grams), counts.repeat(8)
+        return pa.concat_tables(tally(slots, outcomes, times) for slots in shape.slots(grams).T)
+
+    def tally(slots: np.ndarray, outcomes: np.ndarray, times: np.ndarray) -> pa.Table:
+        slots, which = np.unique(slots, return_inverse=True)
         sums = np.bincount(2 * which + outcomes, times, 2 * len(slots)).astype(np.int64)
-        return pa.table({"slot": slots.astype(np.int32), "zeros": sums[::2], "ones": sums[1::2]})
+        return pa.table({"slot": slots, "zeros": sums[::2], "ones": sums[1::2]})
 
     scale = F.least(F.lit(1.0), _MAX_COUNT / F.greatest(F.sum("zeros"), F.sum("ones")))
     scaled = [F.ceil(F.sum(name) * scale - 1e-6).cast("short") for name in ("zeros", "ones")]

@@ -10,7 +10,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartmill.llm.batches import filter_parts, in_slices, split_words, sum_parts, to_bytes
+from cartmill.llm.batches import (
+    filter_parts,
+    in_slices,
+    small_batches,
+    split_words,
+    sum_parts,
+    to_bytes,
+)
 from cartmill.llm.context_mixing import ContextMixer, GramCosts, ModelShape, train_mixer
 from cartmill.llm.corpus import whole_text
 from cartmill.operators.joins import join_lookup
@@ -19,10 +26,9 @@ from cartmill.storage.scratch import materialize, materialized
 _SMOOTHING = 0.1
 # Ends every text. UTF-8 never uses this byte.
 _END_BYTE = 0xFF
-_WORD_SLICE_BYTES = 8 << 20
-_GRAM_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 20
 # A task adds up its counts whenever they take this much, and sends them if half of it remains.
-_TALLY_BYTES = 48 << 20
+_TALLY_BYTES = 16 << 20
 # Longer words are never among the common ones that are broadcast.
 _COMMON_WORD_BYTES = 32
 
@@ -50,9 +56,8 @@ def score_documents(
         whole_text().alias("text"),
     )
     training = texts.where(~F.col("held_out")).select("text")
-    model = train_mixer(_gram_counts(training, shape), shape)
-
-    with materialized(_word_counts(training)) as vocabulary:
+    with small_batches(texts), materialized(_word_counts(training)) as vocabulary:
+        model = train_mixer(_gram_counts(training, shape), shape)
         ends = training.count()
         words, distinct = vocabulary.agg(F.sum("count"), F.count("*")).first()
         scored = _scored(texts, model, _common_words(vocabulary, common_words))
@@ -77,26 +82,24 @@ def score_documents(
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
-    def count(batch: pa.RecordBatch) -> pa.Table:
-        counted = pc.value_counts(_words(batch)[0])
-        return pa.table({"key": counted.field("values"), "count": counted.field("counts")})
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for batch in in_slices(batches, _SLICE_BYTES):
+            counted = pc.value_counts(_words(batch)[0])
+            yield pa.table({"key": counted.field("values"), "count": counted.field("counts")})
 
-    partial = texts.mapInArrow(
-        lambda batches: _added_up(map(count, in_slices(batches, _WORD_SLICE_BYTES))),
-        "key string, count long",
-    )
+    partial = texts.mapInArrow(lambda batches: _added_up(count(batches)), "key string, count long")
     return partial.groupBy(F.col("key").alias("word")).agg(F.sum("count").alias("count"))
 
 
 def _gram_counts(texts: DataFrame, shape: ModelShape) -> DataFrame:
-    def count(batch: pa.RecordBatch) -> pa.Table:
-        grams, counts = np.unique(shape.grams(*_spelled(*_words(batch))), return_counts=True)
-        return pa.table({"key": grams.view(np.int64), "count": counts})
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for batch in in_slices(batches, _SLICE_BYTES):
+            for stretch in shape.grams(*_spelled(*_words(batch))):
+                grams, counts = np.unique(stretch, return_counts=True)
+                yield pa.table({"key": grams.view(np.int64), "count": counts})
 
-    return texts.mapInArrow(
-        lambda batches: _added_up(map(count, in_slices(batches, _GRAM_SLICE_BYTES))),
-        "key long, count long",
-    ).toDF("gram", "count")
+    partial = texts.mapInArrow(lambda batches: _added_up(count(batches)), "key long, count long")
+    return partial.toDF("gram", "count")
 
 
 def _added_up(tallies: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
@@ -115,6 +118,8 @@ def _added_up(tallies: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
                 yield from waiting.pop().to_batches()
     if waiting:
         yield from merged(waiting).to_batches()
+        waiting.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def _common_words(vocabulary: DataFrame, limit: int) -> pa.Table:
@@ -136,9 +141,10 @@ def _scored(texts: DataFrame, model: ContextMixer, common: pa.Table) -> DataFram
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         costs = GramCosts(model)
         gains = np.append(_gain(shared.value["count"].to_numpy()), 0.0)
-        for batch in in_slices(batches, 2 * _GRAM_SLICE_BYTES):
+        for batch in in_slices(batches, _SLICE_BYTES):
             words, offsets = _words(batch)
             data, byte_offsets = _spelled(words, offsets)
+            bits = np.concatenate([*map(costs.bits, model.shape.grams(data, byte_offsets))])
             places = pc.index_in(words, shared.value["word"]).fill_null(-1).to_numpy()
             yield pa.record_batch(
                 {
@@ -146,7 +152,7 @@ def _scored(texts: DataFrame, model: ContextMixer, common: pa.Table) -> DataFram
                     "held_out": batch["held_out"],
                     "n_tokens": np.diff(offsets) + 1,
                     "n_bytes": np.diff(byte_offsets),
-                    "bits": sum_parts(costs.bits(model.shape.grams(data, byte_offsets)), byte_offsets),
+                    "bits": sum_parts(bits, byte_offsets),
                     "known": sum_parts(places >= 0, offsets),
                     "gain": sum_parts(gains[places], offsets),
                     "rare": filter_parts(words, offsets, places < 0),

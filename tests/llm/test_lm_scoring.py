@@ -53,7 +53,7 @@ def test_the_unigram_scores_are_those_of_plain_counting(spark, corpus):
 def test_the_next_bytes_probabilities_sum_to_one_with_and_without_the_memo(spark):
     shape = ModelShape(table_bits=16)
     data = np.frombuffer(b"the cat sat on the mat " * 40, np.uint8)
-    grams = shape.grams(data, np.array([0, len(data)]))
+    (grams,) = shape.grams(data, np.array([0, len(data)]))
     counted = spark.createDataFrame([(int(gram), 1) for gram in grams], "gram long, count long")
     model = train_mixer(counted, shape)
     memo = GramCosts(model)
@@ -65,8 +65,10 @@ def test_the_next_bytes_probabilities_sum_to_one_with_and_without_the_memo(spark
     assert probabilities[ord("t")] > 0.95
 
 
-def test_no_gram_reaches_into_the_text_before():
-    grams = ModelShape(orders=(2,)).grams(np.frombuffer(b"abcde", np.uint8), np.array([0, 1, 5]))
+def test_grams_reach_across_stretches_but_not_into_the_text_before(monkeypatch):
+    monkeypatch.setattr("cartmill.llm.context_mixing._STRETCH_BYTES", 2)
+    texts = np.frombuffer(b"abcde", np.uint8), np.array([0, 1, 5])
+    grams = np.concatenate([*ModelShape(orders=(2,)).grams(*texts)])
     assert grams.tolist() == [int.from_bytes(gram) for gram in (b"a", b"b", b"bc", b"bcd", b"cde")]
 
 
