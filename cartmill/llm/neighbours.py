@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartmill.llm.batches import as_lists, offsets_of, runs_of
 from cartmill.llm.expressions import places_below
-from cartmill.llm.vector_scan import ScanRules, Search, Vectors, as_matrix, unit_vectors
+from cartmill.llm.vector_scan import ScanRules, Search, Vectors, as_matrix, rotated, unit_vectors
 from cartmill.operators.joins import join_lookup
 from cartmill.operators.ordered import top_per_group
 from cartmill.operators.skew import HotKeys
@@ -36,10 +36,9 @@ def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataF
     """
     vector = F.col("vector")
     is_finite = F.forall(vector, lambda number: F.abs(number) < math.inf)
-    typed = rows.select(
-        F.col(id_column).cast("long").alias("id"),
-        F.col(vector_column).cast("array<double>").alias("vector"),
-    )
+    typed = rows.select(F.col(id_column).cast("long"), vector_column).toDF("id", "vector")
+    if _vector_type(typed) != "array<float>":
+        typed = typed.withColumn("vector", vector.cast("array<double>"))
     usable = typed.where(F.isnotnull("id") & is_finite & F.exists(vector, lambda x: x != 0))
     return top_per_group(usable, "id", 1, vector).drop("place")
 
@@ -52,7 +51,7 @@ class VectorIndex:
     spans as many as it needs.
     """
 
-    # id, vector, rotated, list and segment.
+    # id, vector, list and segment. Tasks rotate the vectors, so that only one copy is shuffled.
     rows: DataFrame
     # The random rotation, and the centroids in rotated space.
     geometry: Broadcast[tuple[np.ndarray, np.ndarray]]
@@ -85,7 +84,7 @@ class VectorIndex:
                 sampled = min(sample_rows, 32 * math.isqrt(count))
                 sample = _sample(whole, count, sampled, seed).toArrow()["vector"]
                 lists = max(1, min(math.isqrt(count), len(sample) // 16))
-                centroids = _k_means(_rotated(sample, rotation), lists)
+                centroids = _k_means(rotated(as_matrix(sample), rotation), lists)
             geometry = vectors.sparkSession.sparkContext.broadcast((rotation, centroids))
             listed = materialize(_listed(whole, geometry))
 
@@ -139,7 +138,7 @@ class VectorIndex:
         return math.ceil(found.agg(needed).first()[0] or 1)
 
     def _routed(self, queries: DataFrame, count: int, probes: int) -> DataFrame:
-        """Add to each query its `rotated` form and the `lists` to probe, the nearest first."""
+        """Add to each query the `lists` to probe, the nearest first."""
         geometry, sizes = self.geometry, self.sizes
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +150,7 @@ class VectorIndex:
                 lists = as_lists(order[is_probed], is_probed.sum(axis=1))
                 yield batch.append_column("lists", lists)
 
-        schema = "id long, vector array<double>, rotated array<float>, lists array<long>"
+        schema = f"id long, vector {_vector_type(queries)}, lists array<long>"
         return _padded(queries, len(geometry.value[0])).mapInArrow(route, schema)
 
     def _visits(self, routed: DataFrame) -> DataFrame:
@@ -173,15 +172,14 @@ class VectorIndex:
                 segment = pa.array(stops // len(batch))
                 yield visitors.append_column("lists", own).append_column("segment", segment)
 
-        return routed.select("id", "vector", "rotated", "floor", "lists").mapInArrow(
-            visit,
-            "id long, vector array<double>, rotated array<float>, floor double, "
-            "lists array<long>, segment long",
+        query = f"id long, vector {_vector_type(routed)}, floor double"
+        return routed.select("id", "vector", "floor", "lists").mapInArrow(
+            visit, f"{query}, lists array<long>, segment long"
         )
 
     def _scanned(self, routed: DataFrame, count: int, rules: ScanRules) -> DataFrame:
         """Each query's best in each segment. Many visitors of one are split into parties."""
-        visits = self._visits(routed)
+        visits, geometry = self._visits(routed), self.geometry
         parties = F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("parties")
         crowds = materialize(visits.groupBy("segment").agg(parties))
         asking = join_lookup(visits, crowds, "segment", "inner").select(
@@ -192,13 +190,15 @@ class VectorIndex:
         )
 
         def scan(queries: pa.Table, segment: pa.Table) -> pa.Table:
-            return _scan_segment(queries, segment, count, rules)
+            return _scan_segment(queries, segment, geometry.value[0], count, rules)
 
         pairs = asking.groupBy("segment", "party").cogroup(copies.groupBy("segment", "party"))
         return pairs.applyInArrow(scan, "query_id long, id long, score double")
 
 
-def _scan_segment(queries: pa.Table, segment: pa.Table, count: int, rules: ScanRules) -> pa.Table:
+def _scan_segment(
+    queries: pa.Table, segment: pa.Table, rotation: np.ndarray, count: int, rules: ScanRules
+) -> pa.Table:
     if not queries.num_rows or not segment.num_rows:
         return pa.schema({"query_id": "int64", "id": "int64", "score": "float64"}).empty_table()
     queries = queries.sort_by("id")
@@ -207,8 +207,8 @@ def _scan_segment(queries: pa.Table, segment: pa.Table, count: int, rules: ScanR
     wanted = probed.flatten().to_numpy()
     askers = np.arange(len(probed)).repeat(probed.value_lengths())
 
-    search = Search(Vectors.of(queries, rules), queries["floor"].to_numpy(), count, rules)
-    candidates, lists = Vectors.of(segment, rules), segment["list"].to_numpy()
+    search = Search(Vectors.of(queries, rotation, rules), queries["floor"].to_numpy(), count, rules)
+    candidates, lists = Vectors.of(segment, rotation, rules), segment["list"].to_numpy()
     for first, end in runs_of(lists):
         search.scan(askers[wanted == lists[first]], candidates, range(first, end))
     return search.results()
@@ -224,19 +224,16 @@ def _listed(vectors: DataFrame, geometry: Broadcast) -> DataFrame:
         for batch, nearness in _with_nearness(batches, geometry):
             yield batch.append_column("list", pa.array(nearness.argmax(axis=1)))
 
-    schema = "id long, vector array<double>, rotated array<float>, list long"
-    return vectors.mapInArrow(assign, schema)
+    return vectors.mapInArrow(assign, f"id long, vector {_vector_type(vectors)}, list long")
 
 
 def _with_nearness(
     batches: Iterator[pa.RecordBatch], geometry: Broadcast
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Batches with their `rotated` vectors added, and the cosine of each to each centroid."""
+    """Batches, and the cosine of each of their vectors to each centroid."""
     rotation, centroids = geometry.value
     for batch in _in_small_batches(batches):
-        rotated = _rotated(batch["vector"], rotation)
-        column = as_lists(rotated.ravel(), np.full(len(batch), len(rotation)))
-        yield batch.append_column("rotated", column), rotated @ centroids.T
+        yield batch, rotated(as_matrix(batch["vector"]), rotation) @ centroids.T
 
 
 def _in_small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,8 +242,8 @@ def _in_small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             yield batch.slice(first, _ROWS_AT_ONCE)
 
 
-def _rotated(vectors: pa.Array | pa.ChunkedArray, rotation: np.ndarray) -> np.ndarray:
-    return (unit_vectors(as_matrix(vectors)) @ rotation).astype(np.float32)
+def _vector_type(vectors: DataFrame) -> str:
+    return vectors.schema["vector"].dataType.simpleString()
 
 
 def _k_means(points: np.ndarray, count: int) -> np.ndarray:
@@ -269,5 +266,5 @@ def _sample(vectors: DataFrame, count: int, most: int, seed: int) -> DataFrame:
 
 
 def _padded(vectors: DataFrame, dimensions: int) -> DataFrame:
-    zeros = F.array_repeat(F.lit(0.0), dimensions - F.size("vector"))
+    zeros = F.array_repeat(F.lit(0).cast("float"), dimensions - F.size("vector"))
     return vectors.select("id", F.concat("vector", zeros).alias("vector"))

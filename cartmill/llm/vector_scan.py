@@ -37,10 +37,11 @@ class Vectors:
     blocks: list[np.ndarray]
 
     @classmethod
-    def of(cls, rows: pa.Table, rules: ScanRules) -> Vectors:
-        rotated, step = as_matrix(rows["rotated"]), rules.block_dimensions
-        blocks = [rotated[:, at : at + step].copy() for at in range(0, rotated.shape[1], step)]
-        return cls(rows["id"].to_numpy(), rescaled(as_matrix(rows["vector"])), blocks)
+    def of(cls, rows: pa.Table, rotation: np.ndarray, rules: ScanRules) -> Vectors:
+        originals, step = as_matrix(rows["vector"]), rules.block_dimensions
+        whole = rotated(originals, rotation)
+        blocks = [whole[:, at : at + step].copy() for at in range(0, len(rotation), step)]
+        return cls(rows["id"].to_numpy(), _rescaled(originals), blocks)
 
 
 class Search:
@@ -109,7 +110,7 @@ class Search:
 
     def _admit(self, rows: np.ndarray, candidates: Vectors, columns: np.ndarray) -> None:
         """Score pairs exactly, and keep each query's best, ties going to the smaller id."""
-        scores = cosines(self._queries.originals[rows], candidates.originals[columns])
+        scores = _cosines(self._queries.originals[rows], candidates.originals[columns])
         touched, arrivals = np.unique(rows, return_counts=True)
         owners = np.concatenate([rows, touched.repeat(self._count)])
         scores = np.concatenate([scores, self._scores[touched].ravel()])
@@ -120,25 +121,29 @@ class Search:
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """One or more vectors of equal length as the rows of a matrix."""
+    """One or more vectors of equal length as the rows of a matrix of doubles."""
     whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return whole.flatten().to_numpy().reshape(len(whole), -1)
+    return whole.flatten().to_numpy().reshape(len(whole), -1).astype(np.float64, copy=False)
 
 
-def rescaled(vectors: np.ndarray) -> np.ndarray:
-    """Scale each vector by a power of two, which changes no cosine but lets no square overflow."""
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+def rotated(vectors: np.ndarray, rotation: np.ndarray) -> np.ndarray:
+    return (unit_vectors(vectors) @ rotation).astype(np.float32)
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
-    scaled = rescaled(vectors)
+    scaled = _rescaled(vectors)
     return scaled / np.sqrt(_squares(scaled))[:, None]
 
 
-def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Row by row, so that equal vectors get equal scores wherever they are scanned."""
     return (left * right).sum(axis=1) / np.sqrt((left**2).sum(axis=1) * (right**2).sum(axis=1))
 
 
+def _rescaled(vectors: np.ndarray) -> np.ndarray:
+    """Scale each vector by a power of two, which changes no cosine but lets no square overflow."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
 def _squares(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors)

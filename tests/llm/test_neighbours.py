@@ -75,11 +75,11 @@ def test_without_queries_or_candidates_nothing_is_found(spark, tmp_path, vectors
 def test_the_hypothesis_test_spares_most_dimensions_and_few_neighbours_are_lost():
     random = np.random.default_rng(0)
     matrix = unit_vectors(random.normal(size=(4000, 12)) @ random.normal(size=(12, 256)))
-    listed = matrix.tolist()
-    stored, rules = pa.table({"id": range(4000), "vector": listed, "rotated": listed}), ScanRules()
+    stored = pa.table({"id": range(4000), "vector": matrix.tolist()})
+    layout = np.eye(256), ScanRules()
 
-    search = Search(Vectors.of(stored[:50], rules), np.full(50, -np.inf), 5, rules)
-    search.scan(np.arange(50), Vectors.of(stored, rules), range(4000))
+    search = Search(Vectors.of(stored[:50], *layout), np.full(50, -np.inf), 5, ScanRules())
+    search.scan(np.arange(50), Vectors.of(stored, *layout), range(4000))
 
     assert search.dimensions_read < 0.15 * 50 * matrix.size
     assert recall(rows(search.results()), matrix, range(50)) >= 0.98
