@@ -70,8 +70,8 @@ class VectorIndex:
     ) -> VectorIndex:
         """Index all `usable_vectors`. Shorter ones are filled up with zeros.
 
-        There are √n centroids, fitted to a seeded sample of 32 rows for each but of `sample_rows` at
-        most. Each needs 16 sampled rows, which bounds what is broadcast. Segments hold about
+        The √n centroids are fitted to a seeded sample: 32 rows for each, but `sample_rows` at most.
+        A centroid needs 16 sampled rows, which bounds what is broadcast. Segments hold about
         `segment_rows`, or fewer if that would leave partitions idle.
         """
         with materialized(vectors) as stored:
@@ -199,10 +199,12 @@ class VectorIndex:
 def _scan_segment(
     queries: pa.Table, segment: pa.Table, rotation: np.ndarray, count: int, rules: ScanRules
 ) -> pa.Table:
+    """Each query's best `count`. A vector with more earlier copies than that loses every tie."""
     if not queries.num_rows or not segment.num_rows:
         return pa.schema({"query_id": "int64", "id": "int64", "score": "float64"}).empty_table()
     queries = queries.sort_by("id")
     segment = segment.sort_by([("list", "ascending"), ("id", "ascending")])
+    segment = segment.filter(_earlier_copies(segment["vector"]) <= count)
     probed = queries["lists"].combine_chunks()
     wanted = probed.flatten().to_numpy()
     askers = np.arange(len(probed)).repeat(probed.value_lengths())
@@ -214,6 +216,16 @@ def _scan_segment(
     return search.results()
 
 
+def _earlier_copies(vectors: pa.ChunkedArray) -> np.ndarray:
+    """For each vector, how many equal ones come before it."""
+    matrix = as_matrix(vectors)
+    contents = matrix.view(f"V{matrix[0].nbytes}").ravel()
+    order = contents.argsort(kind="stable")
+    earlier = np.empty(len(order), np.int64)
+    earlier[order] = np.arange(len(order)) - contents.searchsorted(contents[order], sorter=order)
+    return earlier
+
+
 def _best(found: DataFrame, count: int) -> DataFrame:
     ranked = top_per_group(found, "query_id", count, F.desc("score"), "id")
     return ranked.select("query_id", F.col("place").alias("rank"), "id", "score")

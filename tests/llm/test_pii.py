@@ -60,7 +60,8 @@ def test_identifiers_are_found_and_clean_documents_left_alone(spark, corpus):
 
 def test_random_fragments_match_as_the_plain_patterns_do(spark, tmp_path):
     parts = ["a", "_", "@", ".", ".", "-", " ", "+", "+1", "(", "0", "25", "255", "256", "007"]
-    parts += ["\n", "x@y.z", "1.2.3", "4111 1111 1111 1111", "555-0100", "\U0001f600", "\ufeff", "\u0663"]
+    parts += ["\n", "x@y.z", "1.2.3", "4111 1111 1111 1111", "555-0100"]
+    parts += ["\U0001f600", "\ufeff", "\u0663"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(4000)]
     assert_identifiers_are_found(spark, write_documents(tmp_path, numbered(texts)))
