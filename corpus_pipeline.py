@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input
 tables. All but the last return the columns that they were given, with `n_chars` kept true to a text
-that they change. No documents in give no rows out.
+that they change. Further columns pass through whatever their names, texts of any length are read
+whole, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -21,32 +22,44 @@ from cartmill.storage.scratch import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip boilerplate lines, and drop the short, repetitive and depleted documents."""
+    """Strip boilerplate lines, and drop the short, repetitive and depleted documents.
+
+    A null or empty text is too short. Repeated rows and null ids are judged like any others.
+    """
     judged = apply_quality_rules(_for_editing(docs))
     return _edited(judged.where("kept"), docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    Null ids come last, and of repeated rows one stays. Null and empty texts form one group.
+    """
     return drop_near_duplicates(
         docs, shingle_words=jobs.SHINGLE_WORDS, max_distance=jobs.MAX_BIT_DISTANCE
     )
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact credentials, plain or encoded. Every document stays."""
+    """Redact credentials, plain or encoded. Every row stays, and a null text becomes empty."""
     return _edited(redact_secrets(_for_editing(docs)), docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, under its own id, to give each source its weight."""
+    """Take each document up to three times, under its own id, to give each source its weight.
+
+    The null source is the last one, a null text has no words, and repeated rows are drawn together.
+    """
     sizes = mixing.document_sizes(docs)
     weights = mixing.weights_in_turn(sizes, jobs.SOURCE_WEIGHTS)
     return mixing.take_mix(docs, mixing.plan_mix(sizes, weights, max_epochs=jobs.MAX_EPOCHS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, and return its pieces with their token ids and places in sequences."""
+    """Tokenise every row, and return its pieces with their token ids and places in sequences.
+
+    Each repeat of a row is packed by itself, and a null or empty text is the end id alone.
+    """
     pieces = cut_pieces(docs, default_tokenizer_file(), jobs.SEQUENCE_TOKENS, jobs.END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), jobs.SEQUENCE_TOKENS).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
