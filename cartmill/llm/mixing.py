@@ -16,7 +16,10 @@ from cartmill.storage.scratch import materialize, materialized
 
 
 def document_sizes(documents: DataFrame) -> DataFrame:
-    """`doc_id`, `source` and the `size` in words, stored so that texts are read only once."""
+    """`doc_id`, `source` and the `size` in words, stored so that texts are read only once.
+
+    A null text has the size 0.
+    """
     return materialize(
         documents.select("doc_id", "source", count_words(whole_text()).alias("size"))
     )

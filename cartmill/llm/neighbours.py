@@ -109,6 +109,7 @@ class VectorIndex:
         Returns `query_id`, `rank` from 1, `id`, and as `score` the exact cosine. Ties go to the
         smaller id. A query searches its `probes` nearest lists, and more if those hold too few.
         The nearest list is searched first, so that all others start with a radius to test against.
+        An index of fewer vectors returns them all, and an empty one nothing.
         """
         routed = materialize(self._routed(queries, count, probes))
         home = routed.withColumns({"lists": F.slice("lists", 1, 1), "floor": F.lit(-math.inf)})
