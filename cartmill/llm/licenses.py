@@ -18,6 +18,7 @@ from cartmill.storage.scratch import materialize
 
 # After lower-casing, a word is a run of ASCII letters, digits and characters beyond ASCII.
 _WORD = r"[a-z0-9\x80-\x{10FFFF}]++"
+_BAND = (*ROW_KEY, "template", "label", "length", "band")
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,7 @@ class MatchRules:
     # Diagonals merge across an insertion or a deletion of up to this many words, but of no more
     # than a quarter of the template.
     max_shift: int = 12
-    # The share of the template, and of the matched span, that must be common to both.
+    # The share of the template, and of the matched span, that both must have in the same order.
     min_score: float = 0.75
     # Shorter templates must match whole, since one word of them can name another license.
     min_words_to_edit: int = 12
@@ -47,7 +48,8 @@ def scan_licenses(
 
     Every k-gram that a document shares with a template votes for a diagonal: its place in the
     document less that in the template. A copy puts all its votes on one diagonal, and each edit
-    moves the rest to one nearby.
+    moves the rest to one nearby. Each band of neighbouring diagonals is then verified by aligning
+    its words with the template's, and gives one match at most.
 
     A null text has no words. Rows with null or repeated ids are all returned, and other columns
     stay, unless they have the name of a result.
@@ -56,7 +58,8 @@ def scan_licenses(
     listed = F.posexplode(F.lit([list(pair) for pair in templates]).cast("array<array<string>>"))
     known = documents.sparkSession.range(0, 1, 1, 1).select(listed.alias("template", "pair"))
     known = known.withColumns({"label": F.col("pair")[0], "text": F.col("pair")[1]})
-    spans = _verified_spans(_diagonals(_votes(rows, known, rules.gram_words)), rules)
+    bands = _bands(_diagonals(_votes(rows, known, rules.gram_words)), rules)
+    spans = _verified_spans(_shared_runs(bands, rules.gram_words), rules)
     matches = spans.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("match")).alias("matches"))
 
     def facts(words: Column) -> Column:
@@ -94,30 +97,81 @@ def _diagonals(votes: DataFrame) -> DataFrame:
     """The votes of each diagonal; no diagonal has more of them than its template has words."""
     diagonal = (F.col("place") - F.col("template_place")).alias("diagonal")
     return votes.groupBy(*ROW_KEY, "template", "label", "length", diagonal).agg(
-        F.min("place").alias("first"),
-        F.max("place").alias("last"),
-        F.collect_set("template_place").alias("votes"),
+        F.collect_set("template_place").alias("votes")
     )
 
 
-def _verified_spans(diagonals: DataFrame, rules: MatchRules) -> DataFrame:
-    """Merge neighbouring diagonals into bands, and keep those that have enough of the template."""
+def _bands(diagonals: DataFrame, rules: MatchRules) -> DataFrame:
+    """Give neighbouring diagonals one `band`, and drop bands with too few words for a match."""
     in_order = Window.partitionBy(*ROW_KEY, "template").orderBy("diagonal")
     shift = F.col("diagonal") - F.lag("diagonal").over(in_order)
     is_far = shift > F.least(F.lit(rules.max_shift), F.col("length") / 4)
-    banded = diagonals.withColumn("is_far", is_far).withColumn(
-        "band", F.count_if("is_far").over(in_order)
+    voted = F.sum(covered_by(F.col("votes"), rules.gram_words)).over(Window.partitionBy(*_BAND))
+    return (
+        diagonals.withColumn("is_far", is_far)
+        .withColumn("band", F.count_if("is_far").over(in_order))
+        .withColumn("voted", voted)
+        .where(F.col("voted") / F.col("length") >= _needed_score(rules))
     )
-    bands = banded.groupBy(*ROW_KEY, "template", "label", "length", "band").agg(
-        F.min("first").alias("start"),
-        (F.max("last") + rules.gram_words).alias("end"),
-        covered_by(F.flatten(F.collect_list("votes")), rules.gram_words).alias("common"),
+
+
+def _shared_runs(bands: DataFrame, gram_words: int) -> DataFrame:
+    """Each run of common words: its first `word` in the template, and its `start` and `end`.
+
+    A template's word counts on its strongest diagonal alone. So a band has no more runs than the
+    template has words, however often the document echoes some of them.
+    """
+    covered = F.flatten(F.transform("votes", lambda at: F.sequence(at, at + gram_words - 1)))
+    weighed = bands.withColumn("strength", F.struct(F.size("votes"), -F.col("diagonal")))
+    placed = (
+        weighed.withColumn("word", F.explode(F.array_distinct(covered)))
+        .groupBy(*_BAND, "word")
+        .agg(F.max_by("diagonal", "strength").alias("diagonal"))
     )
-    span = F.col("end") - F.col("start")
-    score = F.least("common", span) / F.greatest("length", span)
-    needed = F.when(F.col("length") < rules.min_words_to_edit, 1.0).otherwise(rules.min_score)
-    match = F.struct("start", "end", "label", score.alias("score"))
-    return bands.where(score >= needed).select(*ROW_KEY, match.alias("match"))
+    along_diagonal = Window.partitionBy(*_BAND, "diagonal").orderBy("word")
+    place = F.col("word") + F.col("diagonal")
+    return (
+        placed.withColumn("run", F.col("word") - F.row_number().over(along_diagonal))
+        .groupBy(*_BAND, "diagonal", "run")
+        .agg(
+            F.min("word").alias("word"), F.min(place).alias("start"), F.max(place + 1).alias("end")
+        )
+    )
+
+
+def _verified_spans(runs: DataFrame, rules: MatchRules) -> DataFrame:
+    """Each band's best chain of runs that document and template have in the same order."""
+
+    def extend(chains: Column, run: Column) -> Column:
+        def chain(common: Column, start: Column) -> Column:
+            return F.struct(common.alias("common"), start.alias("start"), run["end"].alias("end"))
+
+        def continued(earlier: Column) -> Column:
+            gain = run["end"] - F.greatest(run["start"], earlier["end"])
+            return F.when(gain > 0, chain(earlier["common"] + gain, earlier["start"]))
+
+        alone = chain(run["end"] - run["start"], run["start"])
+        best = F.greatest(alone, F.array_max(F.transform(chains, continued)))
+        return F.array_append(chains, best)
+
+    def scored(chain: Column) -> Column:
+        score = chain["common"] / F.greatest("length", chain["end"] - chain["start"])
+        return F.struct(score.alias("score"), chain.alias("chain"))
+
+    in_order = F.sort_array(F.collect_list(F.struct("word", "start", "end")))
+    none = F.array().cast("array<struct<common: int, start: int, end: int>>")
+    best = F.array_max(F.transform(F.aggregate(in_order, none, extend), scored))
+    match = F.struct("best.chain.start", "best.chain.end", "label", "best.score")
+    return (
+        runs.groupBy(*_BAND)
+        .agg(best.alias("best"))
+        .where(F.col("best.score") >= _needed_score(rules))
+        .select(*ROW_KEY, match.alias("match"))
+    )
+
+
+def _needed_score(rules: MatchRules) -> Column:
+    return F.when(F.col("length") < rules.min_words_to_edit, 1.0).otherwise(rules.min_score)
 
 
 def _mentions(words: Column, phrases: Mapping[str, str]) -> Column:

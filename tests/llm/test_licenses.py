@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -81,6 +82,30 @@ def test_edits_are_bridged_but_scattered_or_reordered_parts_are_no_match(spark,
     assert [match["start"] for match in found[3]["matches"]] == list(range(0, 30_000, 60))
 
 
+def test_echoes_hide_no_copy_and_only_words_in_order_count(spark):
+    wording = prose("license", 40).split()
+    swapped = [wording[place ^ 4] for place in range(40)]
+    texts = [wording + wording[-3:] * 20_000, swapped, swapped[:8] + wording[8:]]
+    documents = frame(spark, numbered(map(" ".join, texts)))
+    found = by_id(scan_licenses(documents, {}, [("own", " ".join(wording))]))
+    assert found[0]["matches"] == [{"start": 0, "end": 40, "label": "own", "score": 1}]
+    assert found[1]["matches"] == []
+    assert [match["score"] for match in found[2]["matches"]] == [36 / 40]
+
+
+def test_a_long_template_is_scored_by_the_words_that_edits_leave(spark):
+    wording, draw = [f"w{n}" for n in range(3000)], random.Random(0)
+    texts = [list(wording) for _ in range(10)]
+    for own in texts:
+        for at in range(2950, 0, -50):
+            own[at : at + draw.randrange(6)] = ["new"] * draw.randrange(6)
+    documents = frame(spark, numbered(map(" ".join, texts)))
+    found = by_id(scan_licenses(documents, {}, [("own", " ".join(wording))]))
+    for n, own in enumerate(texts):
+        score = (len(own) - own.count("new")) / max(len(own), 3000)
+        assert [tuple(m.values()) for m in found[n]["matches"]] == [(0, len(own), "own", score)]
+
+
 def test_careless_rows_each_get_their_own_matches(spark, any_size):
     notice = "Released under the MIT License"
     given = [(1, notice), (1, notice), (1, "no notice"), (None, notice), (None, None)]
