@@ -6,38 +6,85 @@ import binascii
 import bz2
 import html
 import lzma
+import math
 import re
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import zstandard
 
 _URL_ESCAPE = "%[0-9A-Fa-f]{2}"
+# Web forms write a space as a plus. Beside an escape, a plus is read both ways.
+_FORM_SPACE = rf"\+{_URL_ESCAPE}|{_URL_ESCAPE}\+"
 # Full-width ASCII, and characters that show as nothing. UTF-16 puts a NUL beside each letter.
 _DISGUISED = "[\uff01-\uff5e\x00\xad\u200b-\u200d\u2060\ufeff]"
-_UNICODE_ESCAPE = (
-    r"[\\%]u[0-9A-Fa-f]{4}|\\U00[0-9A-Fa-f]{6}|\\u\{[0-9A-Fa-f]{1,6}\}|\\x[0-9A-Fa-f]{2}|\\[\\/\"']"
-    r"|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};|&(?:amp|quot|apos|equals|colon);|" + _DISGUISED
+# The same in UTF-8, as URL escapes and binary data leave them: one character for each byte.
+_DISGUISED_BYTES = (
+    "\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e]|\xc2\xad|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf"
+)
+_UNICODE_ESCAPE = "|".join(
+    [
+        r"[\\%]u[0-9A-Fa-f]{4}|\\U00[0-9A-Fa-f]{6}|\\u\{[0-9A-Fa-f]{1,6}\}",
+        r"\\x[0-9A-Fa-f]{2}|\\[\\/\"'nr]",
+        "&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};|&(?:amp|quot|apos|equals|colon);",
+        _DISGUISED_BYTES,
+        _DISGUISED,
+    ]
 )
 # Fewer digits than this hold under 16 bytes, the length of the shortest secret.
 _BASE64_RUN = "[A-Za-z0-9+/_-]{22,}"
 _BASE64_WRAPPED = _BASE64_RUN + r"(?:(?<=[A-Za-z0-9+/]{60})\r?\n[A-Za-z0-9+/]+)*={0,2}"
-# How the streams of each format begin, and what unpacks them.
-_COMPRESSIONS = {
-    "gzip": ("\x1f\x8b\x08", lambda: zlib.decompressobj(wbits=31)),
-    "zlib": ("\x78[\x01\x5e\x9c\xda]", zlib.decompressobj),
-    "bzip2": ("BZh[1-9]1AY&SY", bz2.BZ2Decompressor),
-    "xz": ("\xfd7zXZ\x00", lambda: lzma.LZMADecompressor(memlimit=128 << 20)),
-    "zstd": ("[(]\xb5/\xfd", lambda: _ZstdUnpacker()),
-}
 _FULL_WIDTH_OFFSET = 0xFEE0
 _PACKED_BYTES_AT_ONCE = 4096
 
+
+@dataclass(frozen=True)
+class _Compression:
+    # The pattern with which its streams begin.
+    signature: str
+    new_unpacker: Callable[[], Any]
+    # Where the unpacker starts, given all bytes and the place of the signature.
+    data_start: Callable[[bytes, int], int] = lambda _, start: start
+    # A short signature also turns up by chance, and what unpacks before an error is then noise.
+    salvage: bool = True
+
+    def unpack(
+        self, packed: bytes, start: int, max_bytes: int, damaged_from: float = math.inf
+    ) -> tuple[bytearray, int]:
+        """What the stream at `start` holds as far as it is sound, and where that part ends."""
+        unpacker, data, end = self.new_unpacker(), bytearray(), self.data_start(packed, start)
+        while end < len(packed) and not unpacker.eof and len(data) <= max_bytes:
+            some = packed[end : end + (_PACKED_BYTES_AT_ONCE if end < damaged_from else 1)]
+            try:
+                data += unpacker.decompress(some, max_bytes + 1)
+            except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
+                # An error loses the output of its whole call, so those bytes are fed again singly.
+                if self.salvage and len(some) > 1:
+                    return self.unpack(packed, start, max_bytes, damaged_from=end)
+                break
+            end += len(some) - len(unpacker.unused_data)
+        return data, end
+
+
+_COMPRESSIONS = {
+    "gzip": _Compression("\x1f\x8b\x08", lambda: zlib.decompressobj(wbits=31)),
+    "zlib": _Compression("\x78[\x01\x5e\x9c\xda]", zlib.decompressobj, salvage=False),
+    "bzip2": _Compression("BZh[1-9]1AY&SY", bz2.BZ2Decompressor),
+    "xz": _Compression("\xfd7zXZ\x00", lambda: lzma.LZMADecompressor(memlimit=128 << 20)),
+    "zstd": _Compression("[(]\xb5/\xfd", lambda: _ZstdUnpacker()),
+    "zip": _Compression(
+        "PK\x03\x04[\x00-\xff]{4}\x08\x00",
+        lambda: zlib.decompressobj(wbits=-15),
+        lambda packed, start: _after_zip_header(packed, start),
+    ),
+}
+
 # A text without a match of this has no layer to take off.
 ANY_ENCODING = "|".join(
-    [_URL_ESCAPE, _UNICODE_ESCAPE, _BASE64_RUN, *(start for start, _ in _COMPRESSIONS.values())]
+    [_URL_ESCAPE, _UNICODE_ESCAPE, _BASE64_RUN, *(c.signature for c in _COMPRESSIONS.values())]
 )
 
 
@@ -67,16 +114,19 @@ class Layer:
     def unwrap(self, max_chars: int) -> Iterator[Layer]:
         """Every layer directly inside this one. Unpacking stops soon after `max_chars`."""
         yield from self._unescaped("url", _URL_ESCAPE, _numbered_character)
+        yield from self._unescaped("form", rf"{_URL_ESCAPE}|\+", _form_character, _FORM_SPACE)
         yield from self._unescaped("unicode", _UNICODE_ESCAPE, _unicode_character)
         for run in re.finditer(_BASE64_WRAPPED, self.text):
             for data in _base64_readings(run[0]):
                 yield Layer(_as_text(data), *self.origin(*run.span()), (*self.encodings, "base64"))
         yield from self._unpacked(max_chars)
 
-    def _unescaped(self, name: str, escape: str, decode: Callable[[str], str]) -> Iterator[Layer]:
-        """Each line with such escapes, whole, as a secret may be only partly escaped."""
-        pattern, end = re.compile(escape), 0
-        while found := pattern.search(self.text, end):
+    def _unescaped(
+        self, name: str, escape: str, decode: Callable[[str], str], sign: str | None = None
+    ) -> Iterator[Layer]:
+        """Each line with an escape or their `sign`, whole: a secret may be only partly escaped."""
+        pattern, wanted, end = re.compile(escape), re.compile(sign or escape), 0
+        while found := wanted.search(self.text, end):
             start = done = self.text.rfind("\n", 0, found.start()) + 1
             end = self.text.find("\n", found.end()) + 1 or len(self.text)
             pieces, stays = [], np.ones(end - start + 1, bool)
@@ -89,18 +139,11 @@ class Layer:
             yield Layer(text, *self.origin(start, end), (*self.encodings, name), places)
 
     def _unpacked(self, max_bytes: int) -> Iterator[Layer]:
-        """What each compressed stream holds, as far as it is sound."""
+        """What each compressed stream holds."""
         packed = self.text.encode("latin-1", "replace")
-        for name, (beginning, new_unpacker) in _COMPRESSIONS.items():
-            for match in re.finditer(beginning, self.text):
-                unpacker, data, end = new_unpacker(), bytearray(), match.start()
-                while end < len(packed) and not unpacker.eof and len(data) <= max_bytes:
-                    some = packed[end : end + _PACKED_BYTES_AT_ONCE]
-                    try:
-                        data += unpacker.decompress(some, max_bytes + 1)
-                    except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
-                        break
-                    end += len(some) - len(unpacker.unused_data)
+        for name, compression in _COMPRESSIONS.items():
+            for match in re.finditer(compression.signature, self.text):
+                data, end = compression.unpack(packed, match.start(), max_bytes)
                 if data:
                     span = self.origin(match.start(), end)
                     yield Layer(_as_text(data), *span, (*self.encodings, name))
@@ -122,6 +165,16 @@ class _ZstdUnpacker:
         return data
 
 
+def _after_zip_header(packed: bytes, start: int) -> int:
+    """An entry's header has 30 bytes, which end with the lengths of its name and extra field."""
+    lengths = (packed[start + at : start + at + 2] for at in (26, 28))
+    return start + 30 + sum(int.from_bytes(length, "little") for length in lengths)
+
+
+def _form_character(escape: str) -> str:
+    return " " if escape == "+" else _numbered_character(escape)
+
+
 def _numbered_character(escape: str) -> str:
     number = int(escape.strip("\\%uUx{}"), 16)
     return chr(number) if number <= 0x10FFFF else ""
@@ -129,10 +182,12 @@ def _numbered_character(escape: str) -> str:
 
 def _unicode_character(escape: str) -> str:
     """The one character that an escape or a disguise stands for, or none."""
+    if len(escape) > 1 and not escape.isascii():
+        escape = escape.encode("latin-1").decode()
     if len(escape) == 1:
         return chr(ord(escape) - _FULL_WIDTH_OFFSET) if "\uff01" <= escape <= "\uff5e" else ""
     if len(escape) == 2:
-        return escape[1]
+        return {"n": "\n", "r": "\r"}.get(escape[1], escape[1])
     return html.unescape(escape) if escape[0] == "&" else _numbered_character(escape)
 
 

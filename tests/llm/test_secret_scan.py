@@ -4,11 +4,14 @@ import base64
 import bz2
 import gzip
 import hashlib
+import io
+import json
 import lzma
 import random
 import re
+import zipfile
 import zlib
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 import pytest
 import zstandard
@@ -36,6 +39,14 @@ def in_base64(data):
     return base64.b64encode(data if isinstance(data, bytes) else data.encode()).decode()
 
 
+def zipped(*contents):
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        for number, content in enumerate(contents):
+            archive.writestr(zipfile.ZipInfo(f"{number}.txt"), content, zipfile.ZIP_DEFLATED)
+    return packed.getvalue()
+
+
 def assert_plain_secrets_are_found(spark, folder):
     documents, found = stored_documents(folder), by_id(jobs.secret_scan(spark, folder))
     assert len(found) == len(documents)
@@ -78,6 +89,9 @@ WRAPPED = {
     "base64 bzip2 xz": in_base64(bz2.compress(lzma.compress(SECRET.encode() * 9))),
     "base64 zstd": in_base64(zstandard.compress(b"token=" + b"x" * 200)),
     "url gzip": quote(gzip.compress(SECRET.encode() * 3, mtime=0)),
+    "url unicode": quote("\u200b".join(SECRET).replace("=", "\uff1d").replace("t", "\uff54")),
+    "form": quote_plus(SECRET.replace("=", " = ")),
+    "base64 zip": in_base64(zipped("nothing to see", SECRET * 3)),
 }
 
 
@@ -96,6 +110,24 @@ def test_base64_is_read_behind_a_prefix_and_across_lines():
         assert find_secrets(text) == [(0, len(text), "assign", ("base64",))]
 
 
+def test_lines_of_base64_are_joined_inside_a_json_string():
+    text = json.dumps(base64.encodebytes(f"{'. ' * 25}{SECRET}".encode()).decode().strip())
+    assert find_secrets(text) == [(1, len(text) - 1, "assign", ("unicode", "base64"))]
+
+
+def test_a_wrong_checksum_hides_nothing():
+    # Deliberately corrupted for the test.
+    text = in_base64(gzip.compress(SECRET.encode() * 3)[:-8] + bytes(8))
+    assert find_secrets(text) == [(0, len(text), "assign", ("base64", "gzip"))]
+
+
+def test_formulas_and_random_data_are_no_findings():
+    draw = random.Random(0)
+    formulas = "".join(draw.choices(["x^", *"23cks{}+-= "], k=200_000))
+    assert not find_secrets(formulas)
+    assert not find_secrets(in_base64(draw.randbytes(50_000)))
+
+
 def test_harmless_and_broken_encodings_are_no_findings():
     packed = gzip.compress(b"nothing to see " * 9)
     texts = [in_base64(packed), in_base64(packed[:20]), "100%25 \\U00ffffff &#0; x^2 \\ud800 %"]
