@@ -16,6 +16,7 @@ from xxhash import xxh3_128_digest
 from cartmill.llm.batches import filter_parts, split_words, sum_parts
 from cartmill.llm.corpus import texts_of
 from cartmill.llm.count_min import PARTS_SCHEMA, ShardedSketch
+from cartmill.storage.scratch import materialize
 
 # What a row takes besides its text, so that blocks of empty texts are bounded too.
 _ROW_BYTES = 32
@@ -40,14 +41,11 @@ def remove_repeated_passages(
     fingerprints of their words.
 
     Null texts and those shorter than a window lose nothing. Null ids come last, and rows with the
-    same id in an arbitrary but repeatable order; so a repeated row is a repeat like any other.
+    same id in an arbitrary order; so a repeated row is a repeat like any other.
     """
-    texts = texts_of(documents)
-    total = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
+    dealt, total = deal_into_blocks(texts_of(documents), block_bytes)
     sketch = ShardedSketch(math.ceil(total / block_bytes), math.ceil(total * counters_per_byte))
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(sketch.blocks))
     # All three passes read the same shuffle of the texts.
-    dealt = texts.withColumn("block", block.cast("int"))
     blocks = dealt.mapInArrow(_compressed, "doc_id long, block int, text binary").groupBy("block")
 
     repeats = _later_occurrences(_suspects(blocks, sketch, window))
@@ -57,6 +55,23 @@ def remove_repeated_passages(
     )
 
 
+def deal_into_blocks(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The rows, each with the number of a `block` of about `block_bytes`, and their total bytes.
+
+    Rows are dealt by a hash of id and text. If the repeats of one row would overfill a block, all
+    are first stored with a number and dealt by that, which no task that runs again can change.
+    """
+    drawn = texts.withColumn("draw", F.xxhash64("doc_id", "text"))
+    size = F.octet_length("text") + _ROW_BYTES
+    sizes = drawn.groupBy("draw").agg(F.sum(size).alias("together"), F.max(size).alias("once"))
+    total, repeated = sizes.agg(F.sum("together"), F.max(F.col("together") - F.col("once"))).first()
+    if total and repeated > block_bytes:
+        drawn = materialize(texts.withColumn("draw", F.xxhash64(F.monotonically_increasing_id())))
+    total = total or 1
+    block = F.pmod("draw", F.lit(math.ceil(total / block_bytes))).cast("int")
+    return drawn.select("doc_id", "text", block.alias("block")), total
+
+
 def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spark's default shuffle codec does little for prose."""
     compress = zstandard.ZstdCompressor(level=1).compress

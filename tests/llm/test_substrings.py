@@ -9,12 +9,14 @@ import pytest
 from cartmill.job_list import equivalent_sql
 from cartmill.llm import jobs
 from cartmill.llm.count_min import ShardedSketch
-from cartmill.llm.substrings import remove_repeated_passages
+from cartmill.llm.substrings import deal_into_blocks, remove_repeated_passages
 from tests.compare import assert_rows, rows
 from tests.llm.corpus import (
     careless_documents,
+    document,
     frame,
     numbered,
+    prose,
     run_sql,
     with_clashing_columns,
     words,
@@ -57,6 +59,16 @@ def test_a_repeated_row_is_a_repeat_and_null_ids_come_last(spark, block_bytes):
     assert Counter(rows(found.select("doc_id", "n_removed"))) == Counter(expected)
 
 
+@pytest.mark.parametrize("hot_id", [None, -1])
+def test_a_row_that_is_a_third_of_the_table_fills_no_block(spark, hot_id):
+    repeated = [document(hot_id, prose("hot", 20))] * 1000
+    documents = frame(spark, numbered(prose(n, 20) for n in range(2000)) + repeated)
+    dealt, _ = deal_into_blocks(documents, block_bytes=15_000)
+    assert max(size for _, size in rows(dealt.groupBy("block").count())) < 150
+    found = remove_repeated_passages(documents, block_bytes=15_000).where("n_removed > 0")
+    assert_rows(found, [(hot_id, 20, 20, "")] * 999)
+
+
 @pytest.mark.parametrize("max_fan_out", [2, 4, 100])
 def test_the_merged_sketch_misses_no_repeat_and_clears_most_other_items(spark, max_fan_out):
     hashes = np.random.default_rng(0).integers(0, 2**63, (7, 5000)).astype(np.uint64)
