@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cartmill.llm.batches import small_batches
 from cartmill.llm.corpus import put_back, set_aside
 from cartmill.llm.packing_plan import Pattern, plan_sequences
+from cartmill.operators.skew import PIECES, HotKeys
 from cartmill.storage.scratch import materialize
 
 _SLOT_COLUMNS = ("slot_length", "first_rank", "end_rank", "first_sequence", "each", "first_offset")
@@ -27,8 +28,10 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Other columns stay, unless they have the name of a result.
     """
     length, draw = F.col("length").cast("long"), F.xxhash64("doc_id", "piece")
+    # Stored, the row numbers stay the same whichever tasks are run again.
+    numbered = set_aside(pieces, length=length, draw=draw, row=F.monotonically_increasing_id())
     with small_batches(pieces):
-        stored = materialize(set_aside(pieces, length=length, draw=draw))
+        stored = materialize(numbered)
     fitting = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     histogram = dict(stored.groupBy(fitting).count().collect())
 
@@ -83,18 +86,21 @@ def _ranked(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame:
     """Number the pieces of each length from 0.
 
     Full pieces can be most of the table. The n pieces of a length are dealt into √n lanes, so that
-    neither numbering a lane nor adding up the lanes gives a task more than about √n rows.
+    neither numbering a lane nor adding up the lanes gives a task more than about √n rows. Pieces
+    are dealt by their id, and those of an id that very many rows have by their row number.
     """
     lanes = [math.isqrt(histogram.get(n, 1)) for n in range(max(histogram, default=0) + 1)]
     lanes_of_length = F.expr(f"array({', '.join(map(str, lanes))})[int(length)]")
-    dealt = pieces.withColumn("lane", F.pmod("draw", lanes_of_length))
+    draw = F.when(F.col(PIECES) > 1, F.xxhash64("row")).otherwise(F.col("draw"))
+    marked = HotKeys(pieces, "draw").with_pieces(pieces)
+    dealt = marked.withColumn("lane", F.pmod(draw, lanes_of_length))
     up_to_lane = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     before = (
         dealt.groupBy("length", "lane")
         .count()
         .select("length", "lane", (up_to_lane - F.col("count")).alias("before"))
     )
-    in_lane = Window.partitionBy("length", "lane").orderBy("draw")
+    in_lane = Window.partitionBy("length", "lane").orderBy("draw", "row")
     return dealt.join(before, ["length", "lane"]).withColumn(
         "rank", F.col("before") + F.row_number().over(in_lane) - 1
     )

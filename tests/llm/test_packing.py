@@ -13,6 +13,7 @@ from cartmill.llm import jobs
 from cartmill.llm.packing import assemble_sequences, pack_pieces
 from cartmill.llm.packing_plan import best_fit, dearest_patterns, fewest_sequences, plan_sequences
 from cartmill.llm.tokens import cut_pieces, default_tokenizer_file
+from cartmill.session import session_settings
 from tests.compare import records
 from tests.llm.corpus import (
     careless_documents,
@@ -83,6 +84,17 @@ def test_repeated_rows_are_all_packed_and_come_back_from_their_sequences(spark,
     assert Counter(unpacked) == Counter(zip((d["doc_id"] for d in documents), ids))
 
 
+def test_pieces_of_one_id_are_numbered_by_many_tasks(spark, as_if_large):
+    pieces = spark.range(30_000).selectExpr(
+        "IF(id % 3 = 0, NULL, id) AS doc_id", "0 AS piece", "4 AS length"
+    )
+    many_tasks = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, many_tasks):
+        packed = records(pack_pieces(pieces, 8).selectExpr("*", "spark_partition_id() AS task"))
+    assert count_sequences(packed, 8) == 15_000
+    assert max(Counter(piece["task"] for piece in packed).values()) < 3000
+
+
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(ValueError, match="from 1 to 8"):
         pack_pieces(spark.sql("SELECT 1 AS doc_id, 0 AS piece, 9 AS length"), 8)
