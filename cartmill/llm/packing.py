@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -16,7 +17,16 @@ from cartmill.llm.packing_plan import Pattern, plan_sequences
 from cartmill.operators.skew import PIECES, HotKeys
 from cartmill.storage.scratch import materialize
 
-_SLOT_COLUMNS = ("slot_length", "first_rank", "end_rank", "first_sequence", "each", "first_offset")
+
+class _Slots(NamedTuple):
+    """A run of the pieces of one length, which are dealt in turn to the sequences of a pattern."""
+
+    slot_length: int
+    first_rank: int
+    end_rank: int
+    first_sequence: int
+    sequences: int
+    first_offset: int
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -24,8 +34,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Needs `doc_id`, `piece`, and a `length` from 1 to `capacity`, as `cut_pieces` gives them. The
     plan is made for the whole table from the histogram of lengths alone, and the n-th piece of a
-    length then takes the plan's n-th slot of that length. Repeated rows each get their own slot.
-    Other columns stay, unless they have the name of a result.
+    length then takes the plan's n-th slot of that length. Repeated rows each get their own slot,
+    in different sequences if their pattern has enough. Other columns stay, unless they have the
+    name of a result.
     """
     length, draw = F.col("length").cast("long"), F.xxhash64("doc_id", "piece")
     # Stored, the row numbers stay the same whichever tasks are run again.
@@ -36,8 +47,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     histogram = dict(stored.groupBy(fitting).count().collect())
 
     # The plan's size depends on the capacity alone, so its slots can be broadcast.
-    schema = pa.schema((name, pa.int64()) for name in _SLOT_COLUMNS)
-    runs = [dict(zip(_SLOT_COLUMNS, run)) for run in _slots(plan_sequences(histogram, capacity))]
+    schema = pa.schema((name, pa.int64()) for name in _Slots._fields)
+    runs = [run._asdict() for run in _slots(plan_sequences(histogram, capacity))]
     slots = pieces.sparkSession.createDataFrame(pa.Table.from_pylist(runs, schema))
     rank = F.col("rank")
     is_own_slot = [
@@ -45,12 +56,12 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         rank >= F.col("first_rank"),
         rank < F.col("end_rank"),
     ]
-    place = rank - F.col("first_rank")
+    place, sequences = rank - F.col("first_rank"), F.col("sequences")
     return put_back(
         _ranked(stored, histogram).join(F.broadcast(slots), is_own_slot),
         pieces,
-        sequence_id=F.col("first_sequence") + F.call_function("div", place, F.col("each")),
-        offset=F.col("first_offset") + place % F.col("each") * F.col("length"),
+        sequence_id=F.col("first_sequence") + place % sequences,
+        offset=F.col("first_offset") + F.call_function("div", place, sequences) * F.col("length"),
     )
 
 
@@ -69,15 +80,15 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _slots(plan: Counter[Pattern]) -> Iterator[tuple[int, ...]]:
-    """For each length of each pattern, the run of that length's pieces that goes there."""
+def _slots(plan: Counter[Pattern]) -> Iterator[_Slots]:
+    """The slots for each length of each pattern."""
     taken, first_sequence = Counter(), 0
     for pattern, sequences in sorted(plan.items()):
         offset = 0
         for length, each in pattern:
             first_rank = taken[length]
             taken[length] += sequences * each
-            yield length, first_rank, taken[length], first_sequence, each, offset
+            yield _Slots(length, first_rank, taken[length], first_sequence, sequences, offset)
             offset += length * each
         first_sequence += sequences
 

@@ -84,6 +84,13 @@ def test_repeated_rows_are_all_packed_and_come_back_from_their_sequences(spark,
     assert Counter(unpacked) == Counter(zip((d["doc_id"] for d in documents), ids))
 
 
+def test_repeats_of_a_document_go_into_different_sequences(spark):
+    pieces = spark.range(900).selectExpr("id DIV 3 AS doc_id", "0 AS piece", "2 AS length")
+    packed = records(pack_pieces(pieces, 8))
+    assert count_sequences(packed, 8) == 225
+    assert len({(piece["doc_id"], piece["sequence_id"]) for piece in packed}) == 900
+
+
 def test_pieces_of_one_id_are_numbered_by_many_tasks(spark, as_if_large):
     pieces = spark.range(30_000).selectExpr(
         "IF(id % 3 = 0, NULL, id) AS doc_id", "0 AS piece", "4 AS length"
