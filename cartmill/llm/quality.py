@@ -40,6 +40,10 @@ class QualityRules:
     # A document is depleted if that leaves it less than this share of its words, or too few.
     min_share_left: float = 0.25
 
+    def __post_init__(self) -> None:
+        if self.max_line_share <= 0:
+            raise ValueError("max_line_share must be positive: it bounds each host's boilerplate")
+
 
 def apply_quality_rules(
     documents: DataFrame, rules: QualityRules = QualityRules(), host: str = "source"

@@ -1,6 +1,8 @@
 import random
 from importlib import resources
 
+import pytest
+
 from cartmill.llm import jobs
 from cartmill.llm.quality import QualityRules, apply_quality_rules
 from tests.compare import assert_rows, records, rows
@@ -62,6 +64,11 @@ def test_neither_copies_nor_a_rare_line_of_a_large_host_are_boilerplate(spark):
     assert {(row["kept"], row["n_removed_lines"]) for row in found} == {(True, 0)}
 
 
+def test_rules_that_leave_a_hosts_boilerplate_unbounded_are_refused():
+    with pytest.raises(ValueError, match="max_line_share"):
+        QualityRules(max_line_share=0)
+
+
 def test_careless_rows_are_each_returned_once_with_their_columns(spark, any_size):
     clean = careless_documents()
     documents = frame(spark, [{**row, "text": "Menu\n" + row["text"]} for row in clean])
