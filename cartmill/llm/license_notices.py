@@ -26,6 +26,18 @@ NOTICES = (
         "must retain the above copyright notice, this list of conditions and the following "
         "disclaimer.",
     ),
+    (
+        "bsd-3-clause",
+        "nor the names of its contributors may be used to endorse or promote products derived from "
+        "this software without specific prior written permission.",
+    ),
+    (
+        "zlib",
+        "Permission is granted to anyone to use this software for any purpose, including "
+        "commercial applications, and to alter it and redistribute it freely, subject to the "
+        "following restrictions:",
+    ),
+    ("bsl-1.0", "Boost Software License, Version 1.0"),
     (
         "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
@@ -54,6 +66,11 @@ NOTICES = (
     ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
     ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
+    ("cc0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
+    ("cc-by-4.0", "creativecommons.org/licenses/by/4.0"),
+    ("cc-by-sa", "creativecommons.org/licenses/by-sa"),
+    ("cc-by-nc", "creativecommons.org/licenses/by-nc"),
+    ("cc-by-nd", "creativecommons.org/licenses/by-nd"),
     ("apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
     ("mit", "SPDX-License-Identifier: MIT"),
     ("bsd", "SPDX-License-Identifier: BSD"),
