@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -76,12 +77,15 @@ class ContextMixer:
     # The mixing weights of every gate, and then the knots of the probability map.
     parameters: np.ndarray
 
-    def bits(self, grams: np.ndarray) -> np.ndarray:
-        """Minus the binary logarithm of the probability of each gram's last byte."""
+    def bits(self, grams: np.ndarray, leave_out: bool = False) -> np.ndarray:
+        """Minus the binary logarithm of the probability of each gram's last byte.
+
+        With `leave_out`, each gram is taken to have been counted once less.
+        """
         costs = [np.empty(0)]
         for first in range(0, len(grams), _GRAMS_AT_ONCE):
             some = grams[first : first + _GRAMS_AT_ONCE]
-            mixed = self._apply(*self._mixer_inputs(some, leave_out=False))
+            mixed = self._apply(*self._mixer_inputs(some, leave_out))
             refined = mixed + self._apply(*self._map_inputs(some, mixed))
             nats = np.logaddexp(0, np.where(_outcomes(some), -refined, refined))
             costs.append(nats.reshape(-1, 8).sum(axis=1) / np.log(2))
@@ -137,16 +141,16 @@ class ContextMixer:
 class GramCosts:
     """`ContextMixer.bits` behind a memo of fixed size, for a task that meets grams many times."""
 
-    def __init__(self, model: ContextMixer):
-        self._model = model
+    def __init__(self, model: ContextMixer, leave_out: bool = False):
+        self._compute = partial(model.bits, leave_out=leave_out)
         self._grams = np.zeros(1 << _MEMO_BITS, np.uint64)
-        self._bits = np.full(1 << _MEMO_BITS, model.bits(self._grams[:1]), np.float32)
+        self._bits = np.full(1 << _MEMO_BITS, self._compute(self._grams[:1]), np.float32)
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
         places = self._places(grams)
         bits, missed = self._bits[places], np.flatnonzero(self._grams[places] != grams)
         new, which = np.unique(grams[missed], return_inverse=True)
-        new_bits = self._model.bits(new)
+        new_bits = self._compute(new)
         bits[missed] = new_bits[which]
         places, kept = np.unique(self._places(new), return_index=True)
         self._grams[places], self._bits[places] = new[kept], new_bits[kept]

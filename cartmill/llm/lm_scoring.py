@@ -46,6 +46,10 @@ def score_documents(
     yardstick is a smoothed word unigram model: `base_score` is its log10 probability of the text's
     `n_tokens`, of which `n_known` are among the `train_tokens`.
 
+    The model learns rare contexts by heart, so junk that it was trained on costs little more than
+    prose. Filter by `unseen_bits_per_byte`, for which each byte of a training text is left out of
+    its own counts. For a held-out text it equals `bits_per_byte`.
+
     Only the `common_words` most frequent counts are broadcast. All other words are looked up by a
     join, so that number never changes the result. A null text is the end alone. Rows with null or
     repeated ids all count and are all returned; where `held_out` is null, the row is learned from.
@@ -68,6 +72,7 @@ def score_documents(
     tokens, types = (words or 0) + ends, distinct + (ends > 0)
     unknown_token = float(np.log10(_SMOOTHING / (tokens + _SMOOTHING * (types + 1))))
     gain = F.col("gain") + F.col("rare_gain") + float(_gain(ends))
+    unseen_bits = F.when(F.col("held_out"), F.col("bits")).otherwise(F.col("left_out_bits"))
     complete = scored.join(rare, "row", "left").fillna(0, ["rare_known", "rare_gain"])
     return complete.select(
         "doc_id",
@@ -78,6 +83,7 @@ def score_documents(
         (F.col("n_tokens") * unknown_token + gain).alias("base_score"),
         (F.col("bits") * -float(np.log10(2))).alias("score"),
         (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
+        (unseen_bits / F.col("n_bytes")).alias("unseen_bits_per_byte"),
     )
 
 
@@ -139,12 +145,15 @@ def _scored(texts: DataFrame, model: ContextMixer, common: pa.Table) -> DataFram
     shared = texts.sparkSession.sparkContext.broadcast(common)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        costs = GramCosts(model)
+        costs = {"bits": GramCosts(model), "left_out_bits": GramCosts(model, leave_out=True)}
         gains = np.append(_gain(shared.value["count"].to_numpy()), 0.0)
         for batch in in_slices(batches, _SLICE_BYTES):
             words, offsets = _words(batch)
             data, byte_offsets = _spelled(words, offsets)
-            bits = np.concatenate([*map(costs.bits, model.shape.grams(data, byte_offsets))])
+            bits = {
+                name: np.concatenate([*map(own.bits, model.shape.grams(data, byte_offsets))])
+                for name, own in costs.items()
+            }
             places = pc.index_in(words, shared.value["word"]).fill_null(-1).to_numpy()
             yield pa.record_batch(
                 {
@@ -152,7 +161,7 @@ def _scored(texts: DataFrame, model: ContextMixer, common: pa.Table) -> DataFram
                     "held_out": batch["held_out"],
                     "n_tokens": np.diff(offsets) + 1,
                     "n_bytes": np.diff(byte_offsets),
-                    "bits": sum_parts(bits, byte_offsets),
+                    **{name: sum_parts(own, byte_offsets) for name, own in bits.items()},
                     "known": sum_parts(places >= 0, offsets),
                     "gain": sum_parts(gains[places], offsets),
                     "rare": filter_parts(words, offsets, places < 0),
@@ -162,7 +171,7 @@ def _scored(texts: DataFrame, model: ContextMixer, common: pa.Table) -> DataFram
     return texts.mapInArrow(
         score,
         "doc_id long, held_out boolean, n_tokens long, n_bytes long, bits double, "
-        "known long, gain double, rare array<string>",
+        "left_out_bits double, known long, gain double, rare array<string>",
     )
 
 

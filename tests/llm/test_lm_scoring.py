@@ -1,5 +1,6 @@
 import math
 import random
+import string
 import zlib
 from collections import Counter
 from dataclasses import replace
@@ -88,6 +89,17 @@ def test_learning_pays_on_held_out_text_and_scrambled_text_costs_more(spark, sma
     assert learned < 0.97 * bits_per_byte(replace(ModelShape(), passes=0))[0]
 
 
+def test_junk_stands_out_even_if_the_model_has_learned_from_it(spark, small_corpus):
+    # Random characters, made up for the test.
+    draw = random.Random(0)
+    junk = [document(-n, "".join(draw.choices(string.printable, k=1500))) for n in (9, 10)]
+    found = by_id(score_documents(frame(spark, small_corpus + junk), F.expr(EVERY_TENTH)))
+    unseen = {doc_id: row["unseen_bits_per_byte"] for doc_id, row in found.items()}
+    assert unseen[-10] == found[-10]["bits_per_byte"]
+    assert unseen[-9] == pytest.approx(unseen[-10], rel=0.05)
+    assert np.median([*unseen.values()]) < 3 < 6 < unseen[-9]
+
+
 def test_scores_depend_on_neither_held_out_texts_nor_partitions_nor_the_broadcast(
     spark, small_corpus
 ):
