@@ -26,12 +26,11 @@ class DisclosureRules:
     threshold: float = 0.8
     # They co-occur in a document if the term is within this many characters of a mention.
     context_chars: int = 100
-    # It takes this many different contexts to show a connection; copies of one passage do not.
+    # It takes this many different texts to show a connection. Two places in one text do not, nor do
+    # copies of one passage.
     min_contexts: int = 2
     # A revealing term is generalised to this many characters, or removed if those reveal too.
     stem_chars: int = 3
-    # Whether revealing terms also go from documents that hold no personal data themselves.
-    everywhere: bool = False
 
 
 @dataclass(frozen=True)
@@ -88,7 +87,8 @@ def sanitise(documents: DataFrame, rules: DisclosureRules = DisclosureRules()) -
     """Replace the personal data in `text`, and the terms from which it could be inferred.
 
     Emails, IP addresses, card numbers and phone numbers are the protected entities. How much a term
-    discloses of one is estimated from the documents that hold the term, the entity and both.
+    discloses of one is estimated from the documents that hold the term, the entity and both. A
+    revealing term goes from every document, also from those that hold no identifier.
 
     Adds the `spans` that were replaced, by start. Their `kind` is that of an identifier, or
     `generalised` or `removed` for a term. All other columns stay. A null text becomes empty. Ids
@@ -96,23 +96,21 @@ def sanitise(documents: DataFrame, rules: DisclosureRules = DisclosureRules()) -
     """
     text = F.col("text")
     rows = set_aside(documents, text=whole_text()).withColumn("found", find_identifiers(text))
-    is_exposed = F.lit(rules.everywhere) | (F.size("found") > 0)
     # Stored, the row numbers stay the same whichever tasks are run again.
-    exposed = materialize(rows.where(is_exposed).withColumn("row", F.monotonically_increasing_id()))
-    masked = exposed.select("row", "found", blank_spans(text, F.col("found")).alias("text"))
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    masked = rows.select("row", "found", blank_spans(text, F.col("found")).alias("text"))
 
-    with materialized(_mentions(masked, rules.context_chars)) as mentions:
+    exposed = masked.where(F.size("found") > 0)
+    with materialized(_mentions(exposed, rules.context_chars)) as mentions:
         revealing = materialize(_revealing_forms(texts_of(documents), mentions, rules))
     terms = materialize(_term_spans(masked, revealing, rules.stem_chars))
 
     no_spans = F.array().cast(_SPANS_TYPE)
     identifiers = F.transform("found", lambda span: span.dropFields("entity"))
     spans = F.sort_array(F.concat(identifiers, F.coalesce("terms", no_spans)))
-    marked = exposed.join(terms, "row", "left").withColumn("spans", spans)
+    marked = rows.join(terms, "row", "left").withColumn("spans", spans)
     replaced = replace_spans(text, F.col("spans"), lambda span: span["replacement"])
-    return put_back(marked, documents, "spans", text=replaced).union(
-        put_back(rows.where(~is_exposed), documents, spans=no_spans, text=text)
-    )
+    return put_back(marked, documents, "spans", text=replaced)
 
 
 def find_identifiers(text: Column) -> Column:
@@ -164,11 +162,10 @@ def _revealing_forms(texts: DataFrame, mentions: DataFrame, rules: DisclosureRul
         _forms(F.col("context"), rules.stem_chars).alias("forms"),
     ).withColumn("form", F.explode_outer("forms"))
     pairs = materialize(
-        sightings.groupBy("entity", "form")
-        .agg(
-            F.count_distinct("row").alias("with_both"),
-            F.count_distinct("passage").alias("contexts"),
-        )
+        sightings.groupBy("entity", "form", "row")
+        .agg(F.min("passage").alias("passage"))
+        .groupBy("entity", "form")
+        .agg(F.count("*").alias("with_both"), F.count_distinct("passage").alias("contexts"))
         .where(F.col("contexts") >= rules.min_contexts)
     )
     entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
@@ -195,7 +192,7 @@ def _documents_per_form(texts: DataFrame, wanted: DataFrame, stem_chars: int) ->
 
 def _term_spans(masked: DataFrame, revealing: DataFrame, stem_chars: int) -> DataFrame:
     """The spans of the revealing `terms` in each `row` that has any."""
-    form, stem = F.col("form"), F.col("stem")
+    text, form, stem = F.col("text"), F.col("form"), F.col("stem")
     risky_stems = revealing.select(form.alias("stem"), F.lit(True).alias("stem_reveals"))
     stemmed = revealing.withColumn("stem", _stem(form, stem_chars))
     can_generalise = F.isnull("stem_reveals") & (F.length(form) > stem_chars)
@@ -204,9 +201,14 @@ def _term_spans(masked: DataFrame, revealing: DataFrame, stem_chars: int) -> Dat
         F.when(can_generalise, "generalised").otherwise("removed").alias("kind"),
         F.when(can_generalise, stem).otherwise("[REMOVED]").alias("replacement"),
     )
-    terms = masked.select("row", F.explode(locate(F.col("text"), _TERM)).alias("match"))
+    treatments = materialize(treatments)
+    # Placing terms costs far more than listing them, so it is done where there is one to replace.
+    listed = masked.select("row", F.explode(F.array_distinct(words_of(text, _TERM))).alias("form"))
+    held = join_lookup(listed.withColumn("form", F.lower(form)), treatments, "form", "left_semi")
+    holders = masked.join(materialize(held.select("row").distinct()), "row", "left_semi")
+    terms = holders.select("row", F.explode(locate(text, _TERM)).alias("match"))
     treated = join_lookup(
-        terms.withColumn("form", F.lower("match.value")), materialize(treatments), "form", "inner"
+        terms.withColumn("form", F.lower("match.value")), treatments, "form", "inner"
     )
     span = _span(F.col("match"), len(IDENTIFIERS), F.col("kind"), F.col("replacement"))
     return treated.groupBy("row").agg(F.collect_list(span).alias("terms"))

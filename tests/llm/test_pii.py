@@ -5,7 +5,7 @@ import random
 import re
 
 from cartmill.llm import jobs
-from cartmill.llm.pii import DisclosureRules, sanitise
+from cartmill.llm.pii import sanitise
 from tests.compare import records
 from tests.llm.corpus import (
     by_id,
@@ -90,16 +90,23 @@ def test_revealing_terms_are_generalised_if_that_suffices_and_else_removed(spark
     assert found[0]["text"] == "Write to [REMOVED] mar… at [EMAIL] today"
     assert found[1]["text"] == "[EMAIL] is for mar…, [REMOVED]"
     assert [span["kind"] for span in found[0]["spans"]] == ["removed", "generalised", "email"]
-    assert not any(row["spans"] for doc_id, row in found.items() if doc_id > 1)
+    assert found[2]["text"] == "Only [REMOVED] knows"
+    assert not any(row["spans"] for doc_id, row in found.items() if doc_id > 2)
 
 
-def test_revealing_terms_can_be_taken_from_every_document(spark):
-    rules = DisclosureRules(everywhere=True)
-    found = by_id(sanitise(frame(spark, mentions_of_one_person()), rules))
-    assert found[2]["text"] == "Only [REMOVED] knows"
+def test_the_report_lists_revealing_terms_in_documents_without_an_identifier(spark, tmp_path):
+    found = by_id(jobs.personal_data(spark, write_documents(tmp_path, mentions_of_one_person())))
+    assert found[2]["spans"] == "removed:5:12"
     assert not any(row["spans"] for doc_id, row in found.items() if doc_id > 2)
 
 
+def test_two_places_in_one_text_show_no_connection_even_if_it_is_copied(spark):
+    twice = f"Quince at q@example.org {prose('between', 60)} q@example.org has quince"
+    texts = [twice, twice, "A quince tree", *(prose(n, 5) for n in range(300))]
+    found = by_id(sanitise(frame(spark, numbered(texts))))
+    assert {span["kind"] for row in found.values() for span in row["spans"]} == {"email"}
+
+
 def test_overlaps_are_replaced_once_and_careless_rows_keep_their_columns(spark):
     text = "\ufeff\U0001f600 10.0.0.1@example.org\ufeff, +1 (202) 555-0100."
     rows = [document(1, text), document(1, text), document(None, text), document(None, None)]
