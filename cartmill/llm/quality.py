@@ -25,6 +25,8 @@ from cartmill.storage.scratch import materialize, materialized
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _SYMBOL = "[#*$%&|<>]"
+_TEXT_KEY = ["host", "text_hash"]
+_LINE_KEY = ["host", "line"]
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,8 @@ class QualityRules:
     max_line_share: float = 0.01
     # A document is depleted if that leaves it less than this share of its words, or too few.
     min_share_left: float = 0.25
+    # In more documents than this a line is widespread: boilerplate whatever its share of the host.
+    widespread_documents: int = 100
 
     def __post_init__(self) -> None:
         if self.max_line_share <= 0:
@@ -52,6 +56,8 @@ def apply_quality_rules(
 
     Lines are compared without regard to case, spacing and numbers. Documents with the same text
     count as one, since copies are for deduplication to remove and must not all be rejected here.
+    Likewise, a line that is widespread but below the share may be the body of a group of near
+    copies: if most of its documents would be depleted, one of them keeps it.
 
     Adds the `MEASURES` of the original text, `base_failed`, `n_removed_lines`, `n_removed_words`
     and `kept`, replacing columns of those names; all other columns stay. The null host is a host
@@ -59,11 +65,34 @@ def apply_quality_rules(
     judged and returned.
     """
     rows = set_aside(documents, host=F.xxhash64(host), text=whole_text())
+    rows = rows.withColumn("text_hash", F.xxhash64("text"))
+    boilerplate, holders = _repeated_lines(rows, rules)
+    hot_hosts, hot_texts = HotKeys(rows, "host"), HotKeys(rows, _TEXT_KEY)
+
+    def judge(held: DataFrame, how: str) -> DataFrame:
+        listed = materialize(held.groupBy(_TEXT_KEY).agg(F.collect_set("line").alias("widespread")))
+        noted = join_lookup(rows, listed, hot_texts, how)
+        return _judged(join_lookup(noted, boilerplate, hot_hosts), rules)
+
+    return put_back(
+        judge(_unspared(holders, judge(holders, "inner")), "left"),
+        documents,
+        *MEASURES,
+        "n_removed_lines",
+        "n_removed_words",
+        "base_failed",
+        "kept",
+        text=_without_lines(F.col("text"), F.col("removed.number")),
+    )
+
+
+def _judged(rows: DataFrame, rules: QualityRules) -> DataFrame:
+    """Measure each text, and judge it without its `boilerplate` and `widespread` lines."""
     # Behind a generator the text is read once, even if the caller then filters by the results.
     read = rows.select("*", F.inline(F.array(_reading(F.col("text"), rules.repeat_window))))
-    joined = join_lookup(read, _boilerplate(rows, rules), HotKeys(rows, "host"))
-    removed = _lines_among(F.col("lines"), F.col("boilerplate"))
-    judged = joined.withColumn("removed", F.explode(F.array(removed))).withColumns(
+    hashes = F.concat(*(F.nvl(F.col(name), F.array()) for name in ("boilerplate", "widespread")))
+    removed = _lines_among(F.col("lines"), hashes)
+    judged = read.withColumn("removed", F.explode(F.array(removed))).withColumns(
         {
             "n_removed_lines": F.size("removed").cast("long"),
             "n_removed_words": array_sum(F.col("removed.words")),
@@ -74,16 +103,29 @@ def apply_quality_rules(
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
     base_failed = (words < rules.min_words) | is_repetitive
     is_depleted = (left < rules.min_words) | (left < rules.min_share_left * words)
-    return put_back(
-        judged,
-        documents,
-        *MEASURES,
-        "n_removed_lines",
-        "n_removed_words",
-        base_failed=base_failed,
-        kept=~base_failed & ~is_depleted,
-        text=_without_lines(F.col("text"), F.col("removed.number")),
-    )
+    return judged.withColumns({"base_failed": base_failed, "kept": ~base_failed & ~is_depleted})
+
+
+def _unspared(holders: DataFrame, trial: DataFrame) -> DataFrame:
+    """The `holders` that lose their line, given a `trial` in which all of them did.
+
+    A line is a body if most of its sound texts were depleted. The one with the most words is
+    spared, and keeps all its body lines.
+    """
+    verdicts = trial.where(~F.col("base_failed")).select(*_TEXT_KEY, "n_words", "kept").distinct()
+    with materialized(verdicts) as sound:
+        bodies = materialize(
+            join_lookup(holders, sound, _TEXT_KEY, "inner")
+            .groupBy(_LINE_KEY)
+            .agg(
+                F.avg(F.col("kept").cast("int")).alias("share_kept"),
+                F.max(F.struct("n_words", "text_hash"))["text_hash"].alias("text_hash"),
+            )
+            .where(F.col("share_kept") < 0.5)
+        )
+    chosen = join_lookup(holders, bodies.select(_TEXT_KEY), _TEXT_KEY, "left_semi")
+    spared = materialize(join_lookup(chosen, bodies.select(_LINE_KEY), _LINE_KEY, "left_semi"))
+    return holders.join(spared, holders.columns, "left_anti")
 
 
 def _line_hashes(text: Column) -> Column:
@@ -93,35 +135,37 @@ def _line_hashes(text: Column) -> Column:
     return F.transform(lines, lambda line: F.when(line != "", F.xxhash64(line)))
 
 
-def _boilerplate(rows: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each `host` that has lines above both limits, with the array of their hashes.
+def _repeated_lines(rows: DataFrame, rules: QualityRules) -> tuple[DataFrame, DataFrame]:
+    """Each host's array of lines above both limits, and the texts of each other widespread `line`.
 
-    Each is in `max_line_share` of the host's documents, so at 1% there are no more of them than a
-    hundred of its average documents have lines.
+    A line of the array is in `max_line_share` of the host's documents, so at 1% there are no more
+    of them than a hundred of its average documents have lines. The widespread ones have no such
+    bound, so they are joined.
     """
-    lines = rows.withColumn("text_hash", F.xxhash64("text")).select(
-        "host", "text_hash", F.explode(F.array_compact(_line_hashes(F.col("text")))).alias("line")
-    )
-    with materialized(lines) as stored:
+    hashes = F.array_distinct(F.array_compact(_line_hashes(F.col("text"))))
+    with materialized(rows.select(*_TEXT_KEY, F.explode(hashes).alias("line"))) as stored:
         documents = F.count_distinct("text_hash")
         hosts = stored.groupBy("host").agg(documents.alias("host_documents"))
-        counted = stored.groupBy("host", "line").agg(documents.alias("documents"))
+        counted = stored.groupBy(_LINE_KEY).agg(documents.alias("documents"))
         common = materialize(counted.where(F.col("documents") > rules.max_line_documents))
-        return materialize(
-            join_lookup(common, hosts, "host", "inner")
-            .where(F.col("documents") > rules.max_line_share * F.col("host_documents"))
-            .groupBy("host")
-            .agg(F.collect_list("line").alias("boilerplate"))
+        common = materialize(join_lookup(common, hosts, "host", "inner"))
+        has_share = F.col("documents") > rules.max_line_share * F.col("host_documents")
+        arrays = common.where(has_share).groupBy("host").agg(F.collect_list("line"))
+        is_widespread = ~has_share & (F.col("documents") > rules.widespread_documents)
+        widespread = materialize(common.where(is_widespread).select(_LINE_KEY))
+        return (
+            materialize(arrays.toDF("host", "boilerplate")),
+            materialize(join_lookup(stored, widespread, _LINE_KEY, "left_semi")),
         )
 
 
 def _lines_among(lines: Column, hashes: Column) -> Column:
-    """The lines with one of the hashes, which may be null for none."""
+    """The lines with one of the hashes."""
 
     def matching(shared: Column) -> Column:
         return F.filter(lines, lambda line: is_in_sorted(line["hash"], shared))
 
-    return bind(F.sort_array(F.array_intersect(F.nvl(hashes, F.array()), lines["hash"])), matching)
+    return bind(F.sort_array(F.array_intersect(hashes, lines["hash"])), matching)
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

@@ -64,6 +64,23 @@ def test_neither_copies_nor_a_rare_line_of_a_large_host_are_boilerplate(spark):
     assert {(row["kept"], row["n_removed_lines"]) for row in found} == {(True, 0)}
 
 
+def test_a_widespread_line_goes_below_the_share_and_one_near_copy_stays_whole(spark, any_size):
+    footer, body = prose("footer", 30), f"{prose('upper', 30)}\n{prose('lower', 30)}"
+    texts = [
+        f"{prose(0, 5)}\n{footer}",
+        *(f"{prose(n, 30)}\n{footer}" for n in range(1, 101)),
+        *(f"{body}\n{prose(n, 2)}" for n in range(101, 202)),
+        *(prose(n, 2) for n in range(202, 10_200)),
+    ]
+
+    found = by_id(apply_quality_rules(frame(spark, numbered(texts))))
+
+    assert not found[0]["kept"] and not found[0]["base_failed"]
+    assert all(found[n]["kept"] and found[n]["text"] == prose(n, 30) for n in range(1, 101))
+    (spared,) = (n for n in range(101, 202) if found[n]["kept"])
+    assert found[spared]["text"] == texts[spared]
+
+
 def test_rules_that_leave_a_hosts_boilerplate_unbounded_are_refused():
     with pytest.raises(ValueError, match="max_line_share"):
         QualityRules(max_line_share=0)
