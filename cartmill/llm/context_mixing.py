@@ -1,26 +1,27 @@
 """A byte-level language model by logistic context mixing (Mahoney, 2005), trained on Spark.
 
-Each bit is predicted from hashed contexts of several lengths. The predictions are mixed as logits,
+Each bit is predicted from contexts of several lengths. The predictions are mixed as logits,
 with weights that a gate chooses, and an adaptive probability map refines the result.
 
 All that the model sees of a text is its grams: each byte with the few before it, in one integer. So
-training and scoring work on distinct grams, of which there are far fewer than bytes.
+training and scoring work on distinct grams, of which there are far fewer than bytes. Every context
+has its own counts, which stay in Spark tables and reach a task beside the grams that need them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartmill.llm.batches import scramble
-from cartmill.storage.scratch import materialized
+from cartmill.llm.batches import from_bytes, scramble, to_bytes
+from cartmill.operators.joins import join_lookup
+from cartmill.operators.skew import HotKeys
+from cartmill.storage.scratch import checkpoint, materialize, materialized
 
 # The gate is the bit's position, and how many of these counts the longest context has reached.
 _GATE_COUNTS = (1, 2, 4, 8, 32, 128, 1024)
@@ -29,21 +30,17 @@ _GATES = (len(_GATE_COUNTS) + 2) * 8
 _MAX_LOGIT = 12
 _KNOTS = 2 * _MAX_LOGIT + 2
 _PRIOR_COUNT = 0.2
-_MAX_COUNT = 32767
 _LEARNING_RATE = 0.05
 _STRETCH_BYTES = 1 << 19
 _GRAMS_PER_SHARD = 1 << 16
 _GRAMS_PER_STEP = 256
 _GRAMS_AT_ONCE = 1 << 11
-_MEMO_BITS = 20
 
 
 @dataclass(frozen=True)
 class ModelShape:
     # The context lengths in bytes, ascending and at most 7.
     orders: tuple[int, ...] = (0, 1, 2, 3, 4)
-    # All contexts are hashed into 2 ** table_bits slots of four bytes, whatever the corpus's size.
-    table_bits: int = 23
     # Passes of online learning over the training grams.
     passes: int = 2
 
@@ -59,39 +56,32 @@ class ModelShape:
                 grams[early[(early >= 0) & (early < len(grams))]] &= _low_bytes(place + 1)
             yield grams
 
-    def slots(self, grams: np.ndarray) -> np.ndarray:
-        """For each bit of the grams' last bytes, the slot of its context in each order."""
-        contexts = [(grams >> 8 & _low_bytes(order)) << 3 | order for order in self.orders]
-        bases = (scramble(np.stack(contexts, axis=1)) >> 64 - self.table_bits).astype(np.int32)
-        slots = bases.repeat(8, axis=0)
-        slots += _bits_so_far(grams)[:, None]
-        slots &= (1 << self.table_bits) - 1
-        return slots
-
 
 @dataclass(frozen=True)
 class ContextMixer:
     shape: ModelShape
-    # For each slot, how often a 0 and a 1 followed.
-    counts: Broadcast[np.ndarray]
     # The mixing weights of every gate, and then the knots of the probability map.
     parameters: np.ndarray
 
-    def bits(self, grams: np.ndarray, leave_out: bool = False) -> np.ndarray:
+    def bits(self, grams: np.ndarray, followers: np.ndarray, leave_out: bool = False) -> np.ndarray:
         """Minus the binary logarithm of the probability of each gram's last byte.
 
+        `followers` tells, by gram, bit and order, how often a 0 and a 1 followed the context.
         With `leave_out`, each gram is taken to have been counted once less.
         """
         costs = [np.empty(0)]
         for first in range(0, len(grams), _GRAMS_AT_ONCE):
             some = grams[first : first + _GRAMS_AT_ONCE]
-            mixed = self._apply(*self._mixer_inputs(some, leave_out))
+            own = followers[first : first + _GRAMS_AT_ONCE]
+            mixed = self._apply(*self._mixer_inputs(some, own, leave_out))
             refined = mixed + self._apply(*self._map_inputs(some, mixed))
             nats = np.logaddexp(0, np.where(_outcomes(some), -refined, refined))
             costs.append(nats.reshape(-1, 8).sum(axis=1) / np.log(2))
         return np.concatenate(costs)
 
-    def learn(self, grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def learn(
+        self, grams: np.ndarray, counts: np.ndarray, followers: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The parameters after one online pass (AdaGrad), and how much data bore on each."""
         learner = replace(self, parameters=self.parameters.astype(np.float64))
         size = len(self.parameters)
@@ -99,7 +89,8 @@ class ContextMixer:
         for first in range(0, len(grams), _GRAMS_PER_STEP):
             some = grams[first : first + _GRAMS_PER_STEP]
             times = counts[first : first + _GRAMS_PER_STEP].repeat(8)
-            mixing = learner._mixer_inputs(some, leave_out=True)
+            own = followers[first : first + _GRAMS_PER_STEP]
+            mixing = learner._mixer_inputs(some, own, leave_out=True)
             mixed = learner._apply(*mixing)
             mapping = learner._map_inputs(some, mixed)
             refined = mixed + learner._apply(*mapping)
@@ -114,13 +105,15 @@ class ContextMixer:
     def _apply(self, places: np.ndarray, inputs: np.ndarray) -> np.ndarray:
         return np.einsum("ij,ij->i", self.parameters[places], inputs, dtype=np.float64)
 
-    def _mixer_inputs(self, grams: np.ndarray, leave_out: bool) -> tuple[np.ndarray, np.ndarray]:
+    def _mixer_inputs(
+        self, grams: np.ndarray, followers: np.ndarray, leave_out: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
         """For each bit, the places of its gate's weights and the logit that each order predicts.
 
         In training, a bit is left out of its own counts. Otherwise the longest context would always
         seem right, and the mixer would trust it on new text too.
         """
-        counts = self.counts.value.take(self.shape.slots(grams), axis=0).astype(np.float32)
+        counts = followers.reshape(-1, len(self.shape.orders), 2)
         zeros, ones = counts[..., 0], counts[..., 1]
         if leave_out:
             is_one = _outcomes(grams)[:, None]
@@ -139,75 +132,117 @@ class ContextMixer:
 
 
 class GramCosts:
-    """`ContextMixer.bits` behind a memo of fixed size, for a task that meets grams many times."""
-
-    def __init__(self, model: ContextMixer, leave_out: bool = False):
-        self._compute = partial(model.bits, leave_out=leave_out)
-        self._grams = np.zeros(1 << _MEMO_BITS, np.uint64)
-        self._bits = np.full(1 << _MEMO_BITS, self._compute(self._grams[:1]), np.float32)
-
-    def bits(self, grams: np.ndarray) -> np.ndarray:
-        places = self._places(grams)
-        bits, missed = self._bits[places], np.flatnonzero(self._grams[places] != grams)
-        new, which = np.unique(grams[missed], return_inverse=True)
-        new_bits = self._compute(new)
-        bits[missed] = new_bits[which]
-        places, kept = np.unique(self._places(new), return_index=True)
-        self._grams[places], self._bits[places] = new[kept], new_bits[kept]
-        return bits
-
-    @staticmethod
-    def _places(grams: np.ndarray) -> np.ndarray:
-        return (scramble(grams) >> 64 - _MEMO_BITS).view(np.int64)
-
-
-def train_mixer(gram_counts: DataFrame, shape: ModelShape) -> ContextMixer:
-    """Train on every `gram` of a corpus, each with a `count`; a gram may have several rows.
-
-    The grams are dealt by hash into shards of bounded size. Their bit counts are summed into the
-    table. Then each shard learns weights online, and these are averaged after every pass (McDonald,
-    Hall and Mann, 2010). The model does not depend on how the corpus was partitioned.
+    """Finds grams in a part of the table of `gram_costs`."""
+
+    def __init__(self, costs: pa.Table):
+        grams = _grams_of(costs)
+        order = grams.argsort()
+        self._grams = grams[order]
+        # The place -1 costs nothing.
+        self.columns = {
+            name: np.append(costs[name].to_numpy()[order], np.float32(0))
+            for name in ("bits", "left_out_bits")
+        }
+        # A guess by hash spares most grams the binary search.
+        self._guess_bits = len(grams).bit_length() + 1
+        self._guesses = np.zeros(1 << self._guess_bits, np.int32)
+        by_uses = costs["uses"].to_numpy()[order].argsort()
+        self._guesses[self._hashes(self._grams[by_uses])] = by_uses
+
+    def places(self, grams: np.ndarray) -> np.ndarray:
+        """Each gram's place in the `columns`, or -1."""
+        if not len(self._grams):
+            return np.full(len(grams), -1)
+        places = self._guesses[self._hashes(grams)]
+        missed = np.flatnonzero(self._grams[places] != grams)
+        found = self._grams.searchsorted(grams[missed], "right") - 1
+        places[missed] = np.where(self._grams[found] == grams[missed], found, -1)
+        return places
+
+    def _hashes(self, grams: np.ndarray) -> np.ndarray:
+        return (scramble(grams) >> 64 - self._guess_bits).view(np.int64)
+
+
+def gram_costs(gram_counts: DataFrame, shape: ModelShape) -> DataFrame:
+    """Train a model, and give each distinct `gram` its `uses`, `bits` and `left_out_bits`.
+
+    A gram comes with its `count` in the training texts, which may be 0, and its `uses` in all
+    texts; it may have several rows. The grams are dealt by hash into shards of bounded size. Each
+    shard learns weights online, and these are averaged after every pass (McDonald, Hall and Mann,
+    2010). The costs do not depend on how the corpus was partitioned.
     """
-    with materialized(gram_counts.groupBy("gram").agg(F.sum("count").alias("count"))) as grams:
-        shard = F.pmod(F.xxhash64("gram"), F.lit(grams.count() // _GRAMS_PER_SHARD + 1))
-        shards = grams.withColumn("shard", shard).groupBy("shard")
-        counts = grams.sparkSession.sparkContext.broadcast(_count_table(shards, shape))
-        weights = np.full(_GATES * len(shape.orders), 1 / len(shape.orders))
-        model = ContextMixer(shape, counts, np.concatenate([weights, np.zeros(256 * _KNOTS)]))
-        for _ in range(shape.passes):
-            model = replace(model, parameters=_learned_parameters(shards, model))
-        return model
-
-
-def _count_table(shards: GroupedData, shape: ModelShape) -> np.ndarray:
-    """The counts of every slot. Those too large for two bytes are scaled down in proportion."""
+    sums = (F.sum(name).alias(name) for name in ("count", "uses"))
+    with materialized(gram_counts.groupBy("gram").agg(*sums)) as grams:
+        is_trained, digest = F.col("count") > 0, F.xxhash64("gram")
+        sizes = grams.agg(F.count_if(is_trained), F.count_if(~is_trained)).first()
+        trained, others = (size // _GRAMS_PER_SHARD + 1 for size in sizes)
+        shard = F.when(is_trained, F.pmod(digest, trained))
+        shard = shard.otherwise(trained + F.pmod(digest, others)).cast("int")
+        described = _with_followers(grams, shape, trained + others)
+        shards = checkpoint(described.repartitionById(trained + others, shard))
+
+    weights = np.full(_GATES * len(shape.orders), 1 / len(shape.orders))
+    model = ContextMixer(shape, np.concatenate([weights, np.zeros(256 * _KNOTS)]))
+    for _ in range(shape.passes):
+        model = replace(model, parameters=_learned_parameters(shards.where(is_trained), model))
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _whole(batches):
+            inputs = _grams_of(shard), _followers_of(shard, shape)
+            costs = shard.select(["gram", "uses"])
+            for name, leave_out in (("bits", False), ("left_out_bits", True)):
+                bits = model.bits(*inputs, leave_out).astype(np.float32)
+                costs = costs.append_column(name, pa.array(bits))
+            yield from costs.to_batches()
+
+    schema = "gram long, uses long, bits float, left_out_bits float"
+    return materialize(shards.mapInArrow(price, schema))
+
+
+def _with_followers(grams: DataFrame, shape: ModelShape, shards: int) -> DataFrame:
+    """Join to each gram the counts of its contexts, in a column for each order."""
+    endings = {f"ending_{order}": _last_bytes(order + 1) for order in shape.orders}
+    joined = keyed = grams.withColumns(endings)
+    for order, ending, hot_keys in zip(shape.orders, endings, HotKeys.together(keyed, *endings)):
+        counts = _followers(keyed.select(F.col(ending).alias("gram"), "count"), shards)
+        joined = join_lookup(joined, counts.toDF(ending, f"followers_{order}"), hot_keys)
+    return joined.drop(*endings)
+
+
+def _followers(endings: DataFrame, shards: int) -> DataFrame:
+    """For each bit of each distinct `gram` of one length, the 0s and 1s after the same context."""
 
     def count(shard: pa.Table) -> pa.Table:
-        grams, counts = _grams_in_random_order(shard)
-        outcomes, times = _outcomes(grams), counts.repeat(8)
-        return pa.concat_tables(tally(slots, outcomes, times) for slots in shape.slots(grams).T)
-
-    def tally(slots: np.ndarray, outcomes: np.ndarray, times: np.ndarray) -> pa.Table:
-        slots, which = np.unique(slots, return_inverse=True)
-        sums = np.bincount(2 * which + outcomes, times, 2 * len(slots)).astype(np.int64)
-        return pa.table({"slot": slots, "zeros": sums[::2], "ones": sums[1::2]})
-
-    scale = F.least(F.lit(1.0), _MAX_COUNT / F.greatest(F.sum("zeros"), F.sum("ones")))
-    scaled = [F.ceil(F.sum(name) * scale - 1e-6).cast("short") for name in ("zeros", "ones")]
-    counted = shards.applyInArrow(count, "slot int, zeros long, ones long")
-    slots, zeros, ones = counted.groupBy("slot").agg(*scaled).toArrow().columns
-    table = np.zeros((1 << shape.table_bits, 2), np.int16)
-    table[slots.to_numpy()] = np.stack([zeros.to_numpy(), ones.to_numpy()], axis=1)
-    return table
-
-
-def _learned_parameters(shards: GroupedData, model: ContextMixer) -> np.ndarray:
-    def learn(shard: pa.Table) -> pa.Table:
-        values, evidence = model.learn(*_grams_in_random_order(shard))
-        places = np.flatnonzero(evidence)
-        return pa.table({"place": places, "value": values[places], "evidence": evidence[places]})
-
-    learned = shards.applyInArrow(learn, "place long, value double, evidence double")
+        shard = shard.take(_grams_of(shard).argsort())
+        grams, below = _grams_of(shard), np.append(0, shard["count"].to_numpy().cumsum())
+        counts = np.empty((len(grams), 8, 2), np.float32)
+        for bit in range(8):
+            # Sorted, the grams that agree before this bit are a run, with its 0s before its 1s.
+            start, half = grams >> 8 - bit << 8 - bit, 128 >> bit
+            first, middle = below[grams.searchsorted([start, start + half])]
+            end = below[grams.searchsorted(start + (2 * half - 1), "right")]
+            counts[:, bit, 0], counts[:, bit, 1] = middle - first, end - middle
+        packed = from_bytes(counts.ravel(), 16 * np.arange(len(grams) + 1))
+        return pa.table({"gram": shard["gram"], "followers": packed.cast(pa.binary())})
+
+    # However common a context is, it has at most 256 distinct grams.
+    shard = F.pmod(F.xxhash64(F.shiftright("gram", 8)), shards)
+    summed = endings.groupBy("gram").agg(F.sum("count").alias("count")).withColumn("shard", shard)
+    return materialize(summed.groupBy("shard").applyInArrow(count, "gram long, followers binary"))
+
+
+def _learned_parameters(shards: DataFrame, model: ContextMixer) -> np.ndarray:
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _whole(batches):
+            shard = shard.take(scramble(_grams_of(shard)).argsort())
+            followers = _followers_of(shard, model.shape)
+            values, evidence = model.learn(_grams_of(shard), shard["count"].to_numpy(), followers)
+            places = np.flatnonzero(evidence)
+            yield pa.record_batch(
+                {"place": places, "value": values[places], "evidence": evidence[places]}
+            )
+
+    learned = shards.mapInArrow(learn, "place long, value double, evidence double")
     # Single precision hides the order in which the shards were added up.
     mean = (F.sum(F.col("value") * F.col("evidence")) / F.sum("evidence")).cast("float")
     places, values = learned.groupBy("place").agg(mean).toArrow().columns
@@ -216,10 +251,23 @@ def _learned_parameters(shards: GroupedData, model: ContextMixer) -> np.ndarray:
     return parameters
 
 
-def _grams_in_random_order(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    grams = shard["gram"].to_numpy().view(np.uint64)
-    order = scramble(grams).argsort()
-    return grams[order], shard["count"].to_numpy()[order]
+def _whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A task's rows as one table, unless it has none."""
+    if filled := [batch for batch in batches if batch.num_rows]:
+        yield pa.Table.from_batches(filled)
+
+
+def _grams_of(rows: pa.Table) -> np.ndarray:
+    return rows["gram"].to_numpy().view(np.uint64)
+
+
+def _followers_of(shard: pa.Table, shape: ModelShape) -> np.ndarray:
+    packed = (to_bytes(shard[f"followers_{order}"].combine_chunks())[0] for order in shape.orders)
+    return np.stack([own.view(np.float32).reshape(-1, 8, 2) for own in packed], axis=2)
+
+
+def _last_bytes(count: int) -> Column:
+    return F.col("gram").bitwiseAND(int(_low_bytes(count).astype(np.int64)))
 
 
 def _outcomes(grams: np.ndarray) -> np.ndarray:

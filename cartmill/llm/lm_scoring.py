@@ -18,7 +18,7 @@ from cartmill.llm.batches import (
     sum_parts,
     to_bytes,
 )
-from cartmill.llm.context_mixing import ContextMixer, GramCosts, ModelShape, train_mixer
+from cartmill.llm.context_mixing import GramCosts, ModelShape, gram_costs
 from cartmill.llm.corpus import whole_text
 from cartmill.operators.joins import join_lookup
 from cartmill.storage.scratch import materialize, materialized
@@ -38,6 +38,7 @@ def score_documents(
     held_out: Column,
     shape: ModelShape = ModelShape(),
     common_words: int = 1 << 18,
+    common_grams: int = 1 << 20,
 ) -> DataFrame:
     """Score every text under two models that learn from all rows but those `held_out`.
 
@@ -50,9 +51,10 @@ def score_documents(
     prose. Filter by `unseen_bits_per_byte`, for which each byte of a training text is left out of
     its own counts. For a held-out text it equals `bits_per_byte`.
 
-    Only the `common_words` most frequent counts are broadcast. All other words are looked up by a
-    join, so that number never changes the result. A null text is the end alone. Rows with null or
-    repeated ids all count and are all returned; where `held_out` is null, the row is learned from.
+    Only the most frequent `common_words` and `common_grams` are broadcast. All others are looked up
+    by a join, so those numbers never change the result. A null text is the end alone. Rows with
+    null or repeated ids all count and are all returned; where `held_out` is null, the row is
+    learned from.
     """
     texts = documents.select(
         F.col("doc_id").cast("long"),
@@ -61,19 +63,27 @@ def score_documents(
     )
     training = texts.where(~F.col("held_out")).select("text")
     with small_batches(texts), materialized(_word_counts(training)) as vocabulary:
-        model = train_mixer(_gram_counts(training, shape), shape)
+        learned = _gram_counts(training, shape).withColumn("count", F.col("uses"))
+        others = _gram_counts(texts.where("held_out").select("text"), shape)
+        costs = gram_costs(learned.union(others.withColumn("count", F.lit(0))), shape)
         ends = training.count()
         words, distinct = vocabulary.agg(F.sum("count"), F.count("*")).first()
-        scored = _scored(texts, model, _common_words(vocabulary, common_words))
+        short = vocabulary.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
+        common = _commonest(short, "count", common_words)
+        scored = _scored(texts, shape, _commonest(costs, "uses", common_grams), common)
         # Stored, the row numbers stay the same whichever tasks are run again.
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
         rare = materialize(_rare_word_gains(scored, vocabulary))
+        rare_costs = materialize(_rare_gram_costs(scored, costs))
 
     tokens, types = (words or 0) + ends, distinct + (ends > 0)
     unknown_token = float(np.log10(_SMOOTHING / (tokens + _SMOOTHING * (types + 1))))
     gain = F.col("gain") + F.col("rare_gain") + float(_gain(ends))
     unseen_bits = F.when(F.col("held_out"), F.col("bits")).otherwise(F.col("left_out_bits"))
     complete = scored.join(rare, "row", "left").fillna(0, ["rare_known", "rare_gain"])
+    complete = complete.join(rare_costs, "row", "left").withColumns(
+        {name: F.col(name) + F.zeroifnull(f"rare_{name}") for name in ("bits", "left_out_bits")}
+    )
     return complete.select(
         "doc_id",
         "held_out",
@@ -105,7 +115,7 @@ def _gram_counts(texts: DataFrame, shape: ModelShape) -> DataFrame:
                 yield pa.table({"key": grams.view(np.int64), "count": counts})
 
     partial = texts.mapInArrow(lambda batches: _added_up(count(batches)), "key long, count long")
-    return partial.toDF("gram", "count")
+    return partial.toDF("gram", "uses")
 
 
 def _added_up(tallies: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
@@ -128,32 +138,32 @@ def _added_up(tallies: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
     pa.default_memory_pool().release_unused()
 
 
-def _common_words(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """At most `limit` short words: all above the lowest count that admits no more than that."""
-    short = vocabulary.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
+def _commonest(rows: DataFrame, count: str, limit: int) -> pa.Table:
+    """At most `limit` rows: all above the lowest `count` that admits no more than that."""
     # Counts fall into a few hundred grades at most.
-    grade = F.floor(4 * F.log2("count"))
+    grade = F.floor(4 * F.log2(count))
     admitted, lowest = 0, float("inf")
-    for level, words in sorted(short.groupBy(grade).count().collect(), reverse=True):
-        if (admitted := admitted + words) <= limit:
+    for level, size in sorted(rows.groupBy(grade).count().collect(), reverse=True):
+        if (admitted := admitted + size) <= limit:
             lowest = level
-    return short.where(grade >= lowest).toArrow().combine_chunks()
+    return rows.where(grade >= lowest).toArrow().combine_chunks()
 
 
-def _scored(texts: DataFrame, model: ContextMixer, common: pa.Table) -> DataFrame:
-    """Each text's `bits`, the `gain` of its common words, and its `rare` words for a later join."""
+def _scored(texts: DataFrame, shape: ModelShape, costs: pa.Table, common: pa.Table) -> DataFrame:
+    """The `bits` and `gain` of each text's common grams and words, and its rare ones for a join."""
     shared = texts.sparkSession.sparkContext.broadcast(common)
+    shared_costs = texts.sparkSession.sparkContext.broadcast(costs)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        costs = {"bits": GramCosts(model), "left_out_bits": GramCosts(model, leave_out=True)}
+        known_costs = GramCosts(shared_costs.value)
         gains = np.append(_gain(shared.value["count"].to_numpy()), 0.0)
         for batch in in_slices(batches, _SLICE_BYTES):
             words, offsets = _words(batch)
             data, byte_offsets = _spelled(words, offsets)
-            bits = {
-                name: np.concatenate([*map(own.bits, model.shape.grams(data, byte_offsets))])
-                for name, own in costs.items()
-            }
+            grams = np.concatenate([*shape.grams(data, byte_offsets)])
+            found = known_costs.places(grams)
+            bits = {name: own[found] for name, own in known_costs.columns.items()}
+            rare_grams = filter_parts(pa.array(grams.view(np.int64)), byte_offsets, found < 0)
             places = pc.index_in(words, shared.value["word"]).fill_null(-1).to_numpy()
             yield pa.record_batch(
                 {
@@ -165,13 +175,15 @@ def _scored(texts: DataFrame, model: ContextMixer, common: pa.Table) -> DataFram
                     "known": sum_parts(places >= 0, offsets),
                     "gain": sum_parts(gains[places], offsets),
                     "rare": filter_parts(words, offsets, places < 0),
+                    "rare_grams": rare_grams,
                 }
             )
 
     return texts.mapInArrow(
         score,
         "doc_id long, held_out boolean, n_tokens long, n_bytes long, bits double, "
-        "left_out_bits double, known long, gain double, rare array<string>",
+        "left_out_bits double, known long, gain double, rare array<string>, "
+        "rare_grams array<long>",
     )
 
 
@@ -185,6 +197,12 @@ def _rare_word_gains(scored: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
+def _rare_gram_costs(scored: DataFrame, costs: DataFrame) -> DataFrame:
+    grams = scored.select("row", F.explode("rare_grams").alias("gram"))
+    sums = (F.sum(name).alias(f"rare_{name}") for name in ("bits", "left_out_bits"))
+    return join_lookup(grams, costs, "gram", "inner").groupBy("row").agg(*sums)
+
+
 def _gain(counts: np.ndarray | int) -> np.ndarray:
     """By how much a token's log10 probability exceeds that of an unknown one."""
     return np.log10(1 + counts / _SMOOTHING)

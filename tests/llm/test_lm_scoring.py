@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartmill.llm import jobs
-from cartmill.llm.context_mixing import GramCosts, ModelShape, train_mixer
+from cartmill.llm.context_mixing import GramCosts, ModelShape, gram_costs
 from cartmill.llm.lm_scoring import score_documents
 from tests.compare import records
 from tests.llm.corpus import (
@@ -19,6 +19,7 @@ from tests.llm.corpus import (
     careless_documents,
     document,
     frame,
+    numbered,
     stored_documents,
     with_clashing_columns,
     words,
@@ -51,21 +52,43 @@ def test_the_unigram_scores_are_those_of_plain_counting(spark, corpus):
         assert -math.inf < row["score"] < 0
 
 
-def test_the_next_bytes_probabilities_sum_to_one_with_and_without_the_memo(spark):
-    shape = ModelShape(table_bits=16)
+def test_the_next_bytes_probabilities_sum_to_one_in_the_table_and_its_lookup(spark):
+    shape = ModelShape()
     data = np.frombuffer(b"the cat sat on the mat " * 40, np.uint8)
     (grams,) = shape.grams(data, np.array([0, len(data)]))
-    counted = spark.createDataFrame([(int(gram), 1) for gram in grams], "gram long, count long")
-    model = train_mixer(counted, shape)
-    memo = GramCosts(model)
-    for context in (b"e ca", b"\x00\x00\x00\x00", b"qqqq", b"e ca"):
-        continuations = np.arange(256, dtype=np.uint64) + (int.from_bytes(context) << 8)
-        probabilities = 2 ** -model.bits(continuations)
+    contexts = (b"e ca", b"\x00\x00\x00\x00", b"qqqq", b"e ca")
+    asked = [np.arange(256, dtype=np.uint64) + (int.from_bytes(own) << 8) for own in contexts]
+    counts = [(int(gram), 1, 1) for gram in grams] + [(int(gram), 0, 1) for gram in np.ravel(asked)]
+    counted = spark.createDataFrame(counts, "gram long, count long, uses long")
+    costs = gram_costs(counted, shape).toArrow()
+    by_gram, lookup = {row["gram"]: row["bits"] for row in costs.to_pylist()}, GramCosts(costs)
+    for continuations in asked:
+        bits = np.array([by_gram[int(gram)] for gram in continuations])
+        probabilities = 2**-bits
         assert probabilities.sum() == pytest.approx(1)
-        assert memo.bits(continuations) == pytest.approx(model.bits(continuations))
+        assert lookup.columns["bits"][lookup.places(continuations)] == pytest.approx(bits)
     assert probabilities[ord("t")] > 0.95
 
 
+def test_no_context_takes_the_counts_of_another(spark, as_if_large):
+    # Random characters, made up for the test.
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(string.ascii_lowercase, k=5000)) for _ in range(20)]
+
+    def steps(text):
+        data = bytes(4) + text.encode() + b"\xff"
+        grams = (int.from_bytes(data[at : at + 5]) for at in range(len(data) - 4))
+        return [(shift, gram >> shift) for gram in grams for shift in range(8)]
+
+    counts = Counter(step for n, text in enumerate(texts) if n % 10 for step in steps(text))
+    documents, shape = frame(spark, numbered(texts)), ModelShape(orders=(4,), passes=0)
+    found = by_id(score_documents(documents, F.expr(EVERY_TENTH), shape))
+    for n, text in enumerate(texts):
+        seen = ((counts[shift, bits], counts[shift, bits ^ 1]) for shift, bits in steps(text))
+        expected = sum(math.log10((same + 0.2) / (same + other + 0.4)) for same, other in seen)
+        assert found[n]["score"] == pytest.approx(expected, rel=1e-6)
+
+
 def test_grams_reach_across_stretches_but_not_into_the_text_before(monkeypatch):
     monkeypatch.setattr("cartmill.llm.context_mixing._STRETCH_BYTES", 2)
     texts = np.frombuffer(b"abcde", np.uint8), np.array([0, 1, 5])
@@ -105,7 +128,7 @@ def test_scores_depend_on_neither_held_out_texts_nor_partitions_nor_the_broadcas
 ):
     usual = by_id(score_documents(frame(spark, small_corpus, 1), F.expr(EVERY_TENTH)))
     more = frame(spark, [*small_corpus, document(-10, "the other " * 5000)], 5)
-    changed = by_id(score_documents(more, F.expr(EVERY_TENTH), common_words=50))
+    changed = by_id(score_documents(more, F.expr(EVERY_TENTH), common_words=50, common_grams=500))
     for doc_id, row in usual.items():
         assert changed[doc_id] == pytest.approx(row, rel=1e-6)
 
