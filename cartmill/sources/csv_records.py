@@ -5,11 +5,12 @@ A record that cannot be loaded gets a `reject_reason`, and keeps its text and pl
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartmill.functions.csv_fields import leaves_quote_open, parse_value, split_record, unquote
 from cartmill.operators.constraints import REJECT_REASON
+from cartmill.operators.ordered import OrderedRows
 from cartmill.schemas import TEXT, Table
 from cartmill.storage.folders import Folder
 
@@ -39,24 +40,19 @@ def _records_in_files(folder: Folder) -> DataFrame:
     lines = _lines_in_files(folder).groupBy("file_path", "record").agg(
         F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("lines")
     )
-
-    def without_return(text: Column) -> Column:
-        return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-
-    joined = F.array_join("lines.text", "\n")
-    is_one_record = (F.size("lines") > 1) & F.isnotnull(split_record(without_return(joined)))
-    as_one = F.array(F.col("lines")[0].withField("text", joined))
-    records = lines.select(
-        "file_path", F.inline(F.when(is_one_record, as_one).otherwise(F.col("lines")))
+    return lines.select(
+        "file_path",
+        F.col("lines")[0]["line_no"].cast("int").alias("line_no"),
+        _without_return(F.array_join("lines.text", "\n")).alias("line_text"),
     )
-    return records.select("file_path", "line_no", without_return(F.col("text")).alias("line_text"))
 
 
 def _lines_in_files(folder: Folder) -> DataFrame:
-    """Each line, with the number of the `record` in its file that it belongs to.
+    """Each line, with the `record` that it belongs to: the number of that record's last line.
 
     A line ends inside or outside a quoted field. Some lines settle that whatever came before them,
-    some reverse it, and the others leave it; so windows can follow it through a file.
+    some reverse it, and the others leave it; so scans can follow it through the slices of a file.
+    Whether open lines make a well-formed record depends only on the line that closes them.
     """
     text = F.col("value")
     lines = folder.spark.read.text(folder.pattern, lineSep="\n").select(
@@ -66,15 +62,26 @@ def _lines_in_files(folder: Folder) -> DataFrame:
         leaves_quote_open(text).cast("int").alias("opens"),
         leaves_quote_open(F.concat(F.lit('"'), text)).cast("int").alias("stays_open"),
     )
-    in_file = Window.partitionBy("file_path").orderBy("place")
     opens, stays_open, reversals = F.col("opens"), F.col("stays_open"), F.col("reversals")
-    settled = F.last(F.when(opens == stays_open, opens + reversals), ignorenulls=True).over(in_file)
-    closed_before = F.count_if("is_closed").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        lines.withColumn("reversals", F.count_if(opens > stays_open).over(in_file))
-        .withColumn("is_closed", (F.coalesce(settled, F.lit(0)) + reversals) % 2 == 0)
-        .withColumns({"line_no": F.row_number().over(in_file), "record": closed_before})
+    settled = F.when(opens == stays_open, opens + reversals)
+    is_closed = (F.coalesce(settled, "settled_before", F.lit(0)) + reversals) % 2 == 0
+    ends_record = F.isnotnull(split_record(F.concat(F.lit('"'), _without_return(F.col("text")))))
+    end = F.when(is_closed, F.when(ends_record, F.col("line_no")).otherwise(0))
+    # A scan sees the columns of earlier ones only after a `where`.
+    scanned = (
+        OrderedRows.of(lines, "place", "file_path")
+        .running_sum(line_no=F.lit(1), reversals=(opens > stays_open).cast("int"))
+        .where(F.lit(True))
+        .previous(settled_before=settled)
+        .where(F.lit(True))
+        .following(end=end)
     )
+    record = F.when(~is_closed & (F.col("end") > 0), F.col("end")).otherwise(F.col("line_no"))
+    return scanned.rows.withColumn("record", record)
+
+
+def _without_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def _parsed(records: DataFrame, table: Table) -> DataFrame:
