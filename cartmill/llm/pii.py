@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartmill.llm.corpus import put_back, set_aside, texts_of, whole_text
-from cartmill.llm.expressions import array_sum, bind, words_of
+from cartmill.llm.expressions import array_sum, bind, windows_of, words_of
 from cartmill.llm.spans import Cutter, blank_spans, locate, replace_spans, with_cutter
 from cartmill.operators.joins import join_lookup
 from cartmill.operators.skew import HotKeys, is_small
 from cartmill.storage.scratch import materialize, materialized
 
 _TERM = r"[\p{L}\p{N}]++"
+_PHRASE_TERMS = 3
 _SPANS_TYPE = "array<struct<start: int, order: int, end: int, kind: string, replacement: string>>"
 
 
@@ -24,10 +25,10 @@ class DisclosureRules:
     # A term reveals an entity if their pointwise mutual information is at least this share of the
     # entity's information content. At 1, the term never occurs without the entity.
     threshold: float = 0.8
-    # They co-occur in a document if the term is within this many characters of a mention.
+    # A mention's passage reaches this many characters to either side.
     context_chars: int = 100
-    # It takes this many different texts to show a connection. Two places in one text do not, nor do
-    # copies of one passage.
+    # A term and an entity co-occur anywhere in a document, and it takes this many different texts
+    # to show a connection. Near copies are different only if the term is in passages that differ.
     min_contexts: int = 2
     # A revealing term is generalised to this many characters, or removed if those reveal too.
     stem_chars: int = 3
@@ -102,7 +103,7 @@ def sanitise(documents: DataFrame, rules: DisclosureRules = DisclosureRules()) -
 
     exposed = masked.where(F.size("found") > 0)
     with materialized(_mentions(exposed, rules.context_chars)) as mentions:
-        revealing = materialize(_revealing_forms(texts_of(documents), mentions, rules))
+        revealing = materialize(_revealing_forms(texts_of(documents), exposed, mentions, rules))
     terms = materialize(_term_spans(masked, revealing, rules.stem_chars))
 
     no_spans = F.array().cast(_SPANS_TYPE)
@@ -153,24 +154,39 @@ def _mentions(masked: DataFrame, reach: int) -> DataFrame:
     return masked.select("row", F.inline(mentions))
 
 
-def _revealing_forms(texts: DataFrame, mentions: DataFrame, rules: DisclosureRules) -> DataFrame:
+def _revealing_forms(
+    texts: DataFrame, exposed: DataFrame, mentions: DataFrame, rules: DisclosureRules
+) -> DataFrame:
     """Every `form`, a term or a stem, that discloses too much of some entity."""
-    sightings = mentions.select(
-        "row",
-        "entity",
-        F.xxhash64("context").alias("passage"),
-        _forms(F.col("context"), rules.stem_chars).alias("forms"),
-    ).withColumn("form", F.explode_outer("forms"))
-    pairs = materialize(
-        sightings.groupBy("entity", "form", "row")
-        .agg(F.min("passage").alias("passage"))
-        .groupBy("entity", "form")
-        .agg(F.count("*").alias("with_both"), F.count_distinct("passage").alias("contexts"))
-        .where(F.col("contexts") >= rules.min_contexts)
+    # Entities that occur in the very same documents are a cohort, and are counted once.
+    entities = materialize(
+        mentions.select("entity", "row")
+        .distinct()
+        .groupBy("entity")
+        .agg(F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("row")).alias("cohort"))
+        .where(F.col("with_entity") >= rules.min_contexts)
     )
-    entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
+    repeated, key = join_lookup(mentions, entities, "entity", "inner"), ["cohort", "with_entity"]
+    worded = exposed.select("row", words_of(F.col("text"), _TERM).alias("terms"))
+
+    def each_form(terms: str) -> Column:
+        return F.explode(_forms(F.col(terms), rules.stem_chars)).alias("form")
+
+    with materialized(repeated.select(*key, "row").distinct().join(worded, "row")) as holders:
+        passage = F.xxhash64("context").alias("passage")
+        near = repeated.select(*key, "row", each_form("context"), passage)
+        anywhere = _with_family(holders).select(*key, "row", each_form("terms"), "family")
+        contexts = F.greatest(F.count_distinct("passage"), F.count_distinct("family"))
+        pairs = materialize(
+            near.unionByName(anywhere, allowMissingColumns=True)
+            .groupBy(*key, "form", "row")
+            .agg(F.min("passage").alias("passage"), F.min("family").alias("family"))
+            .groupBy(*key, "form")
+            .agg(F.count("*").alias("with_both"), contexts.alias("contexts"))
+            .where(F.col("contexts") >= rules.min_contexts)
+        )
     counted = join_lookup(
-        join_lookup(pairs, entities, "entity", "inner"),
+        pairs,
         _documents_per_form(texts, materialize(pairs.select("form").distinct()), rules.stem_chars),
         HotKeys(pairs, "form"),
         "inner",
@@ -181,6 +197,27 @@ def _revealing_forms(texts: DataFrame, mentions: DataFrame, rules: DisclosureRul
     return counted.where(reveals).select("form").distinct()
 
 
+def _with_family(holders: DataFrame) -> DataFrame:
+    """Add a `family` that the near copies among a cohort's documents share.
+
+    Each phrase is credited to the first text that has it, by hash, and a document belongs to the
+    text that is credited with most of its phrases.
+    """
+    own = F.xxhash64("terms")
+    windows = F.array_distinct(windows_of(F.col("terms"), _PHRASE_TERMS, F.xxhash64))
+    phrases = holders.withColumn("own", own).select(
+        "cohort", "row", "own", F.explode(windows).alias("phrase")
+    )
+    firsts = phrases.groupBy("cohort", "phrase").agg(F.min("own").alias("first"))
+    families = (
+        join_lookup(phrases, materialize(firsts), ["cohort", "phrase"], "inner")
+        .groupBy("cohort", "row")
+        .agg(F.mode("first", deterministic=True).alias("family"))
+    )
+    joined = holders.join(families, ["cohort", "row"], "left")
+    return joined.withColumn("family", F.coalesce("family", own))
+
+
 def _documents_per_form(texts: DataFrame, wanted: DataFrame, stem_chars: int) -> DataFrame:
     """In how many documents of the whole corpus each form occurs; at least each `wanted` one."""
     terms = words_of(F.col("text"), _TERM)

@@ -107,6 +107,17 @@ def test_two_places_in_one_text_show_no_connection_even_if_it_is_copied(spark):
     assert {span["kind"] for row in found.values() for span in row["spans"]} == {"email"}
 
 
+def test_a_name_far_from_the_address_goes_but_the_words_of_near_copies_stay(spark):
+    signature = f"{prose('signature', 20)} zm@example.org"
+    letters = [f"Zqxelda writes:\n{prose(n, 60)}\n{signature}" for n in (0, 1)]
+    copies = [f"{first} {prose('copy', 60)} c@example.org" for first in ("one", "two")]
+    others = (f"Someone writes {prose(n, 5)} {prose('signature', 20)}" for n in range(2, 300))
+    found = by_id(sanitise(frame(spark, numbered([*letters, "Zqxelda knows", *copies, *others]))))
+    assert all(found[n]["text"].startswith("[REMOVED] ") for n in range(3))
+    assert [len(found[n]["spans"]) for n in range(5)] == [2, 2, 1, 1, 1]
+    assert not any(row["spans"] for doc_id, row in found.items() if doc_id > 4)
+
+
 def test_overlaps_are_replaced_once_and_careless_rows_keep_their_columns(spark):
     text = "\ufeff\U0001f600 10.0.0.1@example.org\ufeff, +1 (202) 555-0100."
     rows = [document(1, text), document(1, text), document(None, text), document(None, None)]
