@@ -7,7 +7,6 @@ one pulled last and, among those, the last to arrive. Records without an id are
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartmill.incremental import history, late_days, merges
 from cartmill.incremental.category_totals import CategorySummary
-from cartmill.incremental.live_warehouse import LiveWarehouse, row_changes
+from cartmill.incremental.live_warehouse import LiveWarehouse
 from cartmill.ingest.datasets import products_dataset
 from cartmill.schemas import (
     CARTS,
@@ -25,7 +24,6 @@ from cartmill.schemas import (
     RAW_USERS,
     TEXT,
     USERS,
-    WAREHOUSE_TABLES,
     Table,
 )
 from cartmill.sources.tables import read_table, read_tables
@@ -86,12 +84,11 @@ def incremental_warehouse_refresh(
     """
     live = LiveWarehouse(Warehouse(output_folder(spark, output_dir) / "live"))
     live.start(*read_tables(spark, source_dir, USERS, PRODUCTS, CARTS))
-    before = [live.read(table) for table in WAREHOUSE_TABLES]
+    before = live.snapshot()
     collections = read_tables(spark, source_dir, RAW_USERS, RAW_PRODUCTS, RAW_CARTS)
     for batch in zip(*(_in_batches(records, batches) for records in collections), strict=True):
         live.apply(*batch)
-    changes = map(row_changes, WAREHOUSE_TABLES, before, map(live.read, WAREHOUSE_TABLES))
-    return reduce(DataFrame.union, changes)
+    return live.changes_since(before)
 
 
 def product_table_diff(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,25 +1,33 @@
 """All eight warehouse tables, kept current batch by batch instead of being rebuilt.
 
 Base rows remember when they were pulled, and a removed product or emptied cart leaves a row that
-says so; an older record that arrives later therefore changes nothing. The line tables are derived
-again cart by cart, since whether a line is rejected depends only on the lines of its own cart.
+says so; an older record that arrives later therefore changes nothing. A line is derived again only
+if its cart was delivered or the details that it shows are different now. Lines that share a key
+share their cart and their details, so they are always judged together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import partial, reduce
+from typing import NamedTuple, TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartmill.errors import StorageError
 from cartmill.functions.money import sum_or_zero
 from cartmill.incremental.category_totals import CATEGORY_TOTALS
 from cartmill.incremental.totals import TotalledTable
-from cartmill.incremental.upserts import DELETED, KeyedTable
+from cartmill.incremental.upserts import DELETED, KeyedTable, LineTable
 from cartmill.marts import summaries, transactions
-from cartmill.operators.constraints import REJECT_REASON, check_key
+from cartmill.operators.constraints import REJECT_REASON, check_key, overlong_text
 from cartmill.operators.dedup import keep_last
-from cartmill.operators.joins import join_lookup
+from cartmill.operators.joins import join_lookup, measured
+from cartmill.operators.skew import HotKeys, is_small
 from cartmill.schemas import (
     BASE_TABLES,
     CART_DETAILS,
@@ -35,6 +43,7 @@ from cartmill.schemas import (
     USER_SUMMARIES,
     USER_TRANSACTIONS,
     USERS,
+    WAREHOUSE_TABLES,
     Table,
 )
 from cartmill.session import no_rows
@@ -43,10 +52,24 @@ from cartmill.sources.records import RECENCY
 from cartmill.storage.scratch import materialized
 from cartmill.storage.warehouse import Warehouse
 
-_LINE_TABLES = (USER_TRANSACTIONS, ENRICHED_TRANSACTIONS, CART_DETAILS)
-# Lines without a cart id are derived along with cart 0.
-_CART = "cart_group"
+# Each line table, with the columns by which its rows are replaced.
+_LINE_TABLES = {
+    USER_TRANSACTIONS: ("cart_id", "user_id"),
+    ENRICHED_TRANSACTIONS: ("cart_id", "product_id"),
+    CART_DETAILS: ("cart_id",),
+}
 _IS_GONE, _HELD_FOR = "is_gone", "held_for"
+# Whether the row's user, product or cart was stored already when the row was written.
+_REPLACES = "replaces"
+
+_Result = TypeVar("_Result")
+
+
+class Snapshot(NamedTuple):
+    """The eight tables as they stood, and the version of each stored one by name."""
+
+    rows: dict[Table, DataFrame]
+    versions: dict[str, int]
 
 
 class LiveWarehouse:
@@ -54,26 +77,26 @@ class LiveWarehouse:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        pulled = {"fetched_at": INSTANT, "seq": ID, _IS_GONE: FLAG}
-        judged = {_CART: ID, _HELD_FOR: TEXT}
+        pulled = {"fetched_at": INSTANT, "seq": ID, _IS_GONE: FLAG, _REPLACES: FLAG}
+        judged = {_HELD_FOR: TEXT, _REPLACES: FLAG}
         stored = [
-            *(replace(table.extended(**pulled), key=table.key[:1]) for table in BASE_TABLES),
-            *(replace(table.extended(**judged), key=(_CART,)) for table in _LINE_TABLES),
-            USER_SUMMARIES,
-            CATEGORY_TOTALS,
+            KeyedTable(warehouse, USERS.extended(**pulled)),
+            KeyedTable(warehouse, PRODUCTS.extended(**pulled)),
+            LineTable(warehouse, replace(CARTS.extended(**pulled), key=("cart_id",)), _REPLACES),
+            *(
+                LineTable(warehouse, replace(table.extended(**judged), key=key))
+                for table, key in _LINE_TABLES.items()
+            ),
+            KeyedTable(warehouse, USER_SUMMARIES),
+            KeyedTable(warehouse, CATEGORY_TOTALS),
         ]
-        self._stored = {table.name: KeyedTable(warehouse, table) for table in stored}
+        self._stored = {keyed.table.name: keyed for keyed in stored}
 
     def read(self, table: Table) -> DataFrame:
         """One of the eight tables as it stands."""
         if table == CATEGORY_SALES_SUMMARY:
             return self._warehouse.read(table)
-        rows = self._stored[table.name].read()
-        if table in BASE_TABLES:
-            rows = rows.where(~F.col(_IS_GONE).eqNullSafe(True))
-        if table in _LINE_TABLES:
-            rows = rows.where(F.isnull(_HELD_FOR))
-        return rows.select(table.columns)
+        return _visible(table, self._stored[table.name].read())
 
     def rejected(self, table: Table) -> DataFrame:
         """The quarantine of a line table, or of the category summary."""
@@ -82,11 +105,44 @@ class LiveWarehouse:
         rows = self._stored[table.name].read().dropna(subset=_HELD_FOR)
         return rows.select(*table.columns, F.col(_HELD_FOR).alias(REJECT_REASON))
 
+    def snapshot(self) -> Snapshot:
+        """The tables as they stand, which later batches leave readable."""
+        rows = {table: self.read(table) for table in WAREHOUSE_TABLES}
+        return Snapshot(rows, {name: stored.version for name, stored in self._stored.items()})
+
+    def changes_since(self, before: Snapshot) -> DataFrame:
+        """The `row_changes` of every table."""
+
+        def changes(table: Table) -> DataFrame:
+            stored, old, new = self._stored.get(table.name), before.rows[table], self.read(table)
+            is_large = isinstance(stored, LineTable)
+            change = stored.change_since(before.versions[table.name]) if is_large else None
+            if change is None:
+                return row_changes(table, old, new)
+            # The lines of a cart that was new cannot equal any earlier line.
+            left, entered = change
+            compared = _visible(table, left), _visible(table, entered.where(_REPLACES))
+            return row_changes(table, old, new, compared)
+
+        each = self._side_by_side(*(partial(changes, table) for table in WAREHOUSE_TABLES))
+        return reduce(DataFrame.union, each)
+
     def start(self, users: DataFrame, products: DataFrame, lines: DataFrame) -> None:
         """Store these base tables and what derives from them, unless there are tables already."""
-        keyed = users.dropna(subset=USERS.key), products.dropna(subset=PRODUCTS.key), lines
-        for table, rows in zip(BASE_TABLES, keyed, strict=True):
-            self._stored[table.name].upsert(self._padded(table, rows), 1)
+        carts = self._stored[CARTS.name]
+        if carts.version and not carts.read().where(F.isnull(_REPLACES)).isEmpty():
+            place = self._warehouse.folder.path
+            raise StorageError(f"the tables in {place} have an older layout; use a new folder")
+
+        def store(table: Table, rows: DataFrame) -> None:
+            first = self._padded(table, rows.withColumn(_REPLACES, F.lit(False)))
+            self._stored[table.name].upsert(first, 1)
+
+        self._side_by_side(
+            partial(store, USERS, users.dropna(subset=USERS.key)),
+            partial(store, PRODUCTS, products.dropna(subset=PRODUCTS.key)),
+            partial(store, CARTS, lines),
+        )
         self._catch_up()
 
     def apply(self, raw_users: DataFrame, raw_products: DataFrame, raw_carts: DataFrame) -> None:
@@ -95,27 +151,35 @@ class LiveWarehouse:
         version = self._warehouse.version(CATEGORY_SALES_SUMMARY) + 1
 
         users = keep_last(records.flat_users(raw_users), "user_id", RECENCY)
-        self._merge(USERS, users.join(records.buyer_ids(raw_carts), "user_id", "full"), version)
+        users = users.join(records.buyer_ids(raw_carts), "user_id", "full")
 
         priced = records.flat_products(raw_products).dropna(subset="price")
         products = keep_last(priced, "product_id", RECENCY)
-        is_cheap = F.col("price") <= MIN_PRODUCT_PRICE
-        self._merge(PRODUCTS, products.withColumn(_IS_GONE, is_cheap), version)
+        products = products.withColumn(_IS_GONE, F.col("price") <= MIN_PRODUCT_PRICE)
 
         items = records.line_items().alias("products")
         carts = records.newest_deliveries(raw_carts, "user_id", "total", items)
-        lines = records.cart_lines(carts, keep_empty=True)
-        self._merge(CARTS, lines.withColumn(_IS_GONE, F.isnull("line_pos")), version)
+        self._side_by_side(
+            partial(self._merge, USERS, users, version),
+            partial(self._merge, PRODUCTS, products, version),
+            partial(self._merge, CARTS, carts.withColumnRenamed("id", "cart_id"), version),
+        )
         self._catch_up()
 
-    def _merge(self, table: Table, rows: DataFrame, version: int) -> None:
-        """Upsert the rows whose key is unknown, or was last pulled before they were."""
+    def _merge(self, table: Table, newest: DataFrame, version: int) -> None:
+        """Of one record per key, upsert those whose key is unknown or was last pulled earlier."""
         stored = self._stored[table.name]
         (key,), pulled = stored.table.key, F.struct(*RECENCY)
-        with materialized(self._padded(table, rows.dropna(subset=key))) as new:
-            known = stored.read(new.select(key).distinct()).select(key, pulled.alias("known"))
+        new = newest.dropna(subset=key)
+        with materialized(new.select(key)) as keys:
+            pulls = stored.read(keys if is_small(keys) else None).select(key, *RECENCY).distinct()
+            joined = join_lookup(new, pulls.select(key, pulled.alias("known")), HotKeys.none(key))
             is_newer = F.isnull("known") | (pulled > F.col("known"))
-            stored.upsert(join_lookup(new, known.distinct(), key).where(is_newer), version)
+            rows = joined.where(is_newer).withColumn(_REPLACES, F.isnotnull("known"))
+            if table == CARTS:
+                lines = records.cart_lines(rows, keep_empty=True)
+                rows = lines.withColumn(_IS_GONE, F.isnull("line_pos"))
+            stored.upsert(self._padded(table, rows), version)
 
     def _catch_up(self) -> None:
         """Bring every table to the version of the base table that is furthest ahead."""
@@ -125,54 +189,109 @@ class LiveWarehouse:
         for table in BASE_TABLES:
             self._stored[table.name].upsert(self._no_rows(table), version)
 
-        lines = _with_cart_group(self.read(CARTS))
-        with materialized(self._carts_touched(lines, USERS)) as carts:
-            touched = join_lookup(lines, carts, _CART, "left_semi")
-            judged = transactions.with_buyer_details(touched, self.read(USERS))
-            self._replace_lines(USER_TRANSACTIONS, carts, judged, version)
-            left, entered = self._stored[USER_TRANSACTIONS.name].last_change()
-            details = transactions.line_details(entered.where(F.isnull(_HELD_FOR)))
-            self._replace_lines(CART_DETAILS, carts, details, version)
-        with materialized(left.union(entered).select("user_id").dropna().distinct()) as buyers:
-            bought = join_lookup(self.read(USER_TRANSACTIONS), buyers, "user_id", "left_semi")
-            with materialized(summaries.summarize_users(bought)) as summary:
-                check_key(summary, USER_SUMMARIES, "fail")
-                self._replace(USER_SUMMARIES, buyers, summary, version)
-        with materialized(self._carts_touched(lines, PRODUCTS)) as carts:
-            touched = join_lookup(lines, carts, _CART, "left_semi")
-            enriched = transactions.enriched_lines(touched, self.read(PRODUCTS))
-            self._replace_lines(ENRICHED_TRANSACTIONS, carts, enriched, version)
-        self._correct_categories(version)
-
-    def _carts_touched(self, lines: DataFrame, details: Table) -> DataFrame:
-        """The carts that the last batch changed, or for whose lines it changed the `details`."""
-        _, changed = self._stored[details.name].last_change()
-        _, delivered = self._stored[CARTS.name].last_change()
-        affected = join_lookup(lines, changed.select(*details.key), details.key, "left_semi")
-        return affected.select(_CART).union(_with_cart_group(delivered).select(_CART)).distinct()
-
-    def _replace_lines(self, table: Table, carts: DataFrame, rows: DataFrame, version: int) -> None:
-        judged = _with_cart_group(rows).withColumnRenamed(REJECT_REASON, _HELD_FOR)
-        with materialized(judged) as new:
-            check_key(new.where(F.isnull(_HELD_FOR)), table, "fail")
-            self._replace(table, carts, new, version)
-
-    def _replace(self, table: Table, keys: DataFrame, rows: DataFrame, version: int) -> None:
-        """Leave the table no rows of those keys but these."""
-        removals = keys.withColumn(DELETED, F.lit(True))
-        additions = rows.withColumn(DELETED, F.lit(False))
-        changes = additions.unionByName(removals, allowMissingColumns=True)
-        self._stored[table.name].upsert(changes, version)
-
-    def _correct_categories(self, version: int) -> None:
+        self._side_by_side(
+            partial(self._follow_users, version), partial(self._follow_products, version)
+        )
+        summary = summaries.category_summary(self._stored[CATEGORY_TOTALS.name].read())
+        self._warehouse.replace(CATEGORY_SALES_SUMMARY, summary, key_check="fail", version=version)
+
+    def _follow_users(self, version: int) -> None:
+        self._derive_lines(USER_TRANSACTIONS, USERS, transactions.with_buyer_details, version)
+        self._side_by_side(
+            partial(self._derive_cart_details, version), partial(self._summarize_buyers, version)
+        )
+
+    def _follow_products(self, version: int) -> None:
         def tally(lines: DataFrame) -> DataFrame:
             categorized = lines.dropna(subset="category")
             return categorized.groupBy("category").agg(*summaries.line_tallies())
 
+        self._derive_lines(ENRICHED_TRANSACTIONS, PRODUCTS, transactions.enriched_lines, version)
         totals = self._stored[CATEGORY_TOTALS.name]
         TotalledTable(self._stored[ENRICHED_TRANSACTIONS.name], totals, tally).catch_up()
-        summary = summaries.category_summary(totals.read())
-        self._warehouse.replace(CATEGORY_SALES_SUMMARY, summary, key_check="fail", version=version)
+
+    def _derive_lines(
+        self,
+        table: Table,
+        details: Table,
+        derive: Callable[[DataFrame, DataFrame], DataFrame],
+        version: int,
+    ) -> None:
+        """Derive the lines that the last batch delivered, and those whose `details` it changed."""
+        carts, lookup = self._stored[CARTS.name], measured(self.read(details))
+
+        def derived(lines: DataFrame, replaces: bool) -> DataFrame:
+            return derive(_visible(CARTS, lines), lookup).withColumn(_REPLACES, F.lit(replaces))
+
+        delivered = carts.last_added()
+        new = derived(delivered.where(~F.col(_REPLACES)), replaces=False)
+        if version == 1:
+            self._replace(table, [], new, version)
+            return
+        with materialized(_differing(*self._last_change(details), details.key)) as changed:
+            affected = join_lookup(carts.last_kept(), changed, details.key, "left_semi")
+            again = derived(affected.union(delivered.where(_REPLACES)), replaces=True)
+            self._replace(table, [self._amended_carts(), changed], new.union(again), version)
+
+    def _derive_cart_details(self, version: int) -> None:
+        """Derive the delivered carts, and those with lines that entered or left quarantine."""
+
+        def accepted(users: DataFrame) -> DataFrame:
+            return users.where(F.isnull(overlong_text(USERS.text_columns))).select(*USERS.key)
+
+        def derived(lines: DataFrame, replaces: bool) -> DataFrame:
+            return transactions.line_details(lines).withColumn(_REPLACES, F.lit(replaces))
+
+        judged = self._stored[USER_TRANSACTIONS.name]
+        entered = judged.last_added()
+        new = derived(_visible(CART_DETAILS, entered.where(~F.col(_REPLACES))), replaces=False)
+        if version == 1:
+            self._replace(CART_DETAILS, [], new, version)
+            return
+        buyers = measured(_differing(*map(accepted, self._last_change(USERS)), USERS.key))
+        moved = join_lookup(entered.where(_REPLACES), buyers, "user_id", "left_semi")
+        touched = moved.select("cart_id").dropna().union(self._amended_carts()).distinct()
+        with (
+            materialized(touched) as carts,
+            materialized(_visible(CART_DETAILS, judged.read(carts))) as lines,
+        ):
+            self._replace(CART_DETAILS, [carts], new.union(derived(lines, replaces=True)), version)
+
+    def _summarize_buyers(self, version: int) -> None:
+        lines = self.read(USER_TRANSACTIONS)
+        if version == 1:
+            self._replace(USER_SUMMARIES, [], summaries.summarize_users(lines), version)
+            return
+        left, entered = self._stored[USER_TRANSACTIONS.name].last_change()
+        with materialized(left.union(entered).select("user_id").dropna().distinct()) as buyers:
+            bought = join_lookup(lines, buyers, "user_id", "left_semi")
+            self._replace(USER_SUMMARIES, [buyers], summaries.summarize_users(bought), version)
+
+    def _replace(self, table: Table, keys: list[DataFrame], rows: DataFrame, version: int) -> None:
+        """Leave the table no rows of those keys but these, provided that their key holds."""
+
+        def validate(written: DataFrame) -> None:
+            check_key(_visible(table, written.where(~F.col(DELETED))), table, "fail")
+
+        changes = rows.withColumnRenamed(REJECT_REASON, _HELD_FOR).withColumn(DELETED, F.lit(False))
+        for removed in keys:
+            removals = removed.withColumn(DELETED, F.lit(True))
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        self._stored[table.name].upsert(self._padded(table, changes), version, validate)
+
+    def _amended_carts(self) -> DataFrame:
+        """The stored carts that the last batch replaced."""
+        return self._stored[CARTS.name].last_added().where(_REPLACES).select("cart_id").distinct()
+
+    def _last_change(self, table: Table) -> list[DataFrame]:
+        return [_visible(table, rows) for rows in self._stored[table.name].last_change()]
+
+    def _side_by_side(self, *steps: Callable[[], _Result]) -> list[_Result]:
+        """Run independent steps at once. All have ended before an error is raised."""
+        inheriting = inheritable_thread_target(self._warehouse.spark)
+        with ThreadPoolExecutor(len(steps)) as pool:
+            running = [pool.submit(inheriting(step)) for step in steps]
+        return [step.result() for step in running]
 
     def _padded(self, table: Table, rows: DataFrame) -> DataFrame:
         return self._no_rows(table).unionByName(rows, allowMissingColumns=True)
@@ -181,19 +300,44 @@ class LiveWarehouse:
         return no_rows(self._warehouse.spark, self._stored[table.name].table.schema)
 
 
-def row_changes(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
-    """How many rows a table had and has, and how many came and went, copies paired one to one."""
-    both = before.withColumn("was", F.lit(True)).union(after.withColumn("was", F.lit(False)))
-    old, new = F.col("old"), F.col("new")
-    copies = both.groupBy(table.columns).agg(
-        F.count_if("was").alias("old"), F.count_if(~F.col("was")).alias("new")
-    )
-    counts = {"before": old, "after": new, "added": new - old, "removed": old - new}
-    return copies.agg(
+def row_changes(
+    table: Table,
+    before: DataFrame,
+    after: DataFrame,
+    change: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
+    """How many rows a table had and has, and how many came and went, copies paired one to one.
+
+    Given a `change`, only that is compared: the rows that were taken out, and all that were put in
+    and could equal one of them.
+    """
+    left, entered = change or (before, after)
+    both = left.withColumn("loss", F.lit(1)).union(entered.withColumn("loss", F.lit(-1)))
+    parts = [
+        before.agg(F.count("*").alias("before")),
+        after.agg(F.count("*").alias("after")),
+        both.groupBy(table.columns).agg(F.sum("loss").alias("loss")).select("loss"),
+    ]
+    had, has, loss = sum_or_zero("before"), sum_or_zero("after"), F.col("loss")
+    removed = sum_or_zero(F.when(loss > 0, loss))
+    counts = {"before": had, "after": has, "added": has - had + removed, "removed": removed}
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).agg(
         F.lit(table.name).alias("table_name"),
-        *(sum_or_zero(F.when(n > 0, n)).alias(f"rows_{name}") for name, n in counts.items()),
+        *(count.alias(f"rows_{name}") for name, count in counts.items()),
     )
 
 
-def _with_cart_group(lines: DataFrame) -> DataFrame:
-    return lines.withColumn(_CART, F.coalesce("cart_id", F.lit(0)))
+def _visible(table: Table, stored: DataFrame) -> DataFrame:
+    """The stored rows that are in the table: neither marks of a removal nor in quarantine."""
+    if table in BASE_TABLES:
+        stored = stored.where(~F.col(_IS_GONE).eqNullSafe(True))
+    if table in _LINE_TABLES:
+        stored = stored.where(F.isnull(_HELD_FOR))
+    return stored.select(table.columns)
+
+
+def _differing(old: DataFrame, new: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """The keys whose rows are not the same on both sides."""
+    both = old.withColumn("gain", F.lit(-1)).union(new.withColumn("gain", F.lit(1)))
+    gains = both.groupBy(old.columns).agg(F.sum("gain").alias("gain"))
+    return gains.where(F.col("gain") != 0).select(*key).distinct()

@@ -6,13 +6,13 @@ keep the rows of each key's highest version.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartmill.operators.joins import join_lookup
+from cartmill.operators.joins import join_lookup, measured
 from cartmill.operators.ordered import sort_globally
 from cartmill.operators.skew import HotKeys
 from cartmill.schemas import COUNT, FLAG, Table
@@ -46,19 +46,21 @@ class KeyedTable:
         """The current rows, or those of them whose key is among `keys`."""
         return self._newest_rows(self._warehouse.versions(self._stored), keys)
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
+    def upsert(
+        self, rows: DataFrame, version: int, validate: Callable[[DataFrame], None] | None = None
+    ) -> None:
         """Let `rows` replace all stored rows with the same non-null key.
 
         A row whose `_deleted` column is true only removes. A `version` that the table has already
-        is ignored.
+        is ignored. Nothing is published if `validate` raises on the rows as written.
         """
         versions = self._warehouse.versions(self._stored)
         if len(versions) > REWRITE_AFTER and version > versions[-1]:
             current = self._stamped(self._newest_rows(versions), versions[-1])
             in_order = sort_globally(current, F.col(self.table.key[0]))
             self._warehouse.replace(self._stored, in_order, version=versions[-1])
-        added = self._stamped(rows, version).sortWithinPartitions(self.table.key[0])
-        self._warehouse.append(self._stored, added, version)
+        added = self._arranged(self._stamped(rows, version))
+        self._warehouse.append(self._stored, added, version, validate)
 
     def last_change(self) -> tuple[DataFrame, DataFrame]:
         """The rows that the last upsert took out, and those that it put in."""
@@ -66,6 +68,9 @@ class KeyedTable:
         keys = self._warehouse.read_versions(self._stored, [last]).select(*self.table.key)
         return self._newest_rows(earlier, keys.distinct()), self._newest_rows([last])
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.table.key[0])
+
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED)
         return rows.select(*self.table.columns, F.lit(version).alias(_VERSION), deleted)
@@ -93,6 +98,77 @@ class KeyedTable:
         return leading.between(*map(F.lit, keys.agg(F.min(leading), F.max(leading)).first()))
 
 
+class LineTable(KeyedTable):
+    """A large table that is scanned rather than looked up, and whose upserts mostly add rows.
+
+    Only a row whose `replaces` column is true takes out earlier rows: all that have its non-null
+    value in any one column of the key. So readers join the replaced keys, not all that were added.
+    """
+
+    def __init__(self, warehouse: Warehouse, table: Table, replaces: str = DELETED):
+        super().__init__(warehouse, table)
+        self._stored = replace(self._stored, page_rows=table.page_rows)
+        self._replaces = replaces
+        self._replaced_keys: dict[tuple[str | int, ...], DataFrame] = {}
+
+    def last_added(self) -> DataFrame:
+        """The rows that the last upsert put in."""
+        return self._newest_rows([self.version])
+
+    def last_kept(self) -> DataFrame:
+        """The rows that the last upsert left in place."""
+        versions = self._warehouse.versions(self._stored)
+        return self._outlasting(versions[:-1], versions[1:])
+
+    def last_change(self) -> tuple[DataFrame, DataFrame]:
+        *earlier, last = self._warehouse.versions(self._stored)
+        return self._change(earlier, [last])
+
+    def change_since(self, version: int) -> tuple[DataFrame, DataFrame] | None:
+        """The rows taken out and put in after `version`; None if the table was rewritten since."""
+        versions = self._warehouse.versions(self._stored)
+        if version not in versions:
+            return None
+        cut = versions.index(version) + 1
+        return self._change(versions[:cut], versions[cut:])
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _change(self, earlier: Sequence[int], later: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+        stored = self._warehouse.read_versions(self._stored, earlier)
+        rows = self._newest_rows(earlier).withColumn("_left", F.lit(False))
+        for name in self.table.key if earlier and later else ():
+            rows = join_lookup(rows, self._replaced(name, later), HotKeys(stored, name))
+            rows = rows.withColumn("_left", F.col("_left") | F.isnotnull("_newest")).drop("_newest")
+        return rows.where("_left").drop("_left"), self._newest_rows(later)
+
+    def _newest_rows(self, versions: Sequence[int], keys: DataFrame | None = None) -> DataFrame:
+        earlier = self._outlasting(versions[:-1], versions[1:], keys)
+        return earlier.union(self._outlasting(versions[-1:], [], keys))
+
+    def _outlasting(
+        self, versions: Sequence[int], later: Sequence[int], keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of `versions`, or of their `keys`, that none of the `later` ones replaced."""
+        rows = stored = self._warehouse.read_versions(self._stored, versions).where(~F.col(DELETED))
+        if keys is not None:
+            rows = join_lookup(rows, keys, keys.columns, "left_semi")
+        is_older = F.col(_VERSION) < F.col("_newest")
+        for name in self.table.key if later else ():
+            replaced, hot_keys = self._replaced(name, later), HotKeys(stored, name)
+            rows = join_lookup(rows, replaced, hot_keys, "left_anti", condition=is_older)
+        return rows.select(self.table.columns)
+
+    def _replaced(self, name: str, versions: Sequence[int]) -> DataFrame:
+        """The values of a key column that `versions` replace, each with the `_newest` that does."""
+        if (name, *versions) not in self._replaced_keys:
+            rows = self._warehouse.read_versions(self._stored, versions).where(self._replaces)
+            keys = rows.dropna(subset=name).groupBy(name).agg(F.max(_VERSION).alias("_newest"))
+            self._replaced_keys[name, *versions] = measured(keys)
+        return self._replaced_keys[name, *versions]
+
+
 def _any_of(conditions: Sequence[Column]) -> Column:
     """A balanced OR. Of a long `isin`, Spark would hand Parquet only the least and the greatest."""
     if len(conditions) <= 1:

@@ -11,7 +11,7 @@ the previous version in place, and no folder has to be renamed or deleted.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -129,11 +129,22 @@ class Warehouse:
         self._markers(table).mark(write.name)
         return stored
 
-    def append(self, table: Table, rows: DataFrame, version: int) -> None:
-        """Add `rows` as `version`, unless the table has it; a writer may safely repeat itself."""
+    def append(
+        self,
+        table: Table,
+        rows: DataFrame,
+        version: int,
+        validate: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Add `rows` as `version`, unless the table has it; a writer may safely repeat itself.
+
+        `validate` is given the rows as written. If it raises, they are not published.
+        """
         if version > self.version(table):
             write = self._new_write(table, version, is_whole=False)
             self._write(table, write, rows, strict=False)
+            if validate:
+                validate(self._scan(table, [write]))
             self._markers(table).mark(write.name)
 
     def list_writes(self, tables: Sequence[Table]) -> DataFrame:

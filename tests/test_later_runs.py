@@ -6,7 +6,7 @@ from cartmill.cli import superseded
 from cartmill.errors import BadDataError, StorageError
 from cartmill.incremental import merges
 from cartmill.incremental.jobs import incremental_warehouse_refresh, reload_late_days
-from cartmill.incremental.live_warehouse import LiveWarehouse
+from cartmill.incremental.live_warehouse import LiveWarehouse, row_changes
 from cartmill.plans import refresh
 from cartmill.plans.jobs import daily_full_refresh, free_superseded_writes
 from cartmill.plans.stages import Journal, run_stages
@@ -90,6 +90,7 @@ def test_live_tables_equal_a_rebuild_despite_a_failure(spark, odd_shop, warehous
 
     live = LiveWarehouse(Warehouse(warehouse.folder / "live"))
     live.start(*base)
+    start = live.snapshot()
     with monkeypatch.context() as patched, pytest.raises(StorageError):
         patched.setattr("cartmill.marts.summaries.summarize_users", fail)
         live.apply(*(collection.where("pmod(hash(seq), 2) = 1") for collection in raw))
@@ -99,6 +100,8 @@ def test_live_tables_equal_a_rebuild_despite_a_failure(spark, odd_shop, warehous
         assert_rows(live.read(table), rows(warehouse.read(table)))
     for table in (USER_TRANSACTIONS, ENRICHED_TRANSACTIONS, CART_DETAILS):
         assert_rows(live.rejected(table), rows(warehouse.rejected(table)))
+    in_full = (row_changes(table, old, warehouse.read(table)) for table, old in start.rows.items())
+    assert_rows(live.changes_since(start), [row for counts in in_full for row in rows(counts)])
 
 
 def test_older_records_neither_overwrite_nor_revive_and_repeats_change_nothing(spark, shop, output):

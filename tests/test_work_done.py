@@ -8,13 +8,25 @@ import pytest
 
 from cartmill.baskets.contents import Baskets
 from cartmill.baskets.pairs import frequent_pairs, partner_counts
+from cartmill.incremental.live_warehouse import LiveWarehouse
 from cartmill.incremental.upserts import KeyedTable
 from cartmill.marts import jobs as marts
 from cartmill.reports import jobs as reports
-from cartmill.schemas import CARTS, COUNT, ID, RAW_CARTS, RAW_USERS, Table, record
+from cartmill.schemas import (
+    BASE_TABLES,
+    CARTS,
+    COUNT,
+    ID,
+    RAW_CARTS,
+    RAW_PRODUCTS,
+    RAW_USERS,
+    Table,
+    record,
+)
+from cartmill.sources.tables import read_tables
 from cartmill.streaming import late_details
 from tests.compare import assert_rows
-from tests.shop import at, frame, line, product, raw_cart, raw_user, user
+from tests.shop import at, frame, line, product, raw_cart, raw_product, raw_user, user
 
 
 @contextmanager
@@ -79,6 +91,25 @@ def test_looking_up_scattered_keys_reads_a_few_pages_of_a_large_table(spark, war
     assert work["read"] < 10_000
 
 
+def test_a_changed_product_rewrites_its_own_lines_and_a_repeated_record_none(
+    spark, shop, warehouse, output
+):
+    source = shop(
+        users_table=[user(1)],
+        carts_table=[line(cart, 1, n) for cart in range(20) for n in range(10)],
+        raw_products=[raw_product(1, 1, 70), raw_product(2, 1, 70, fetched_at=at(1))],
+    )
+    users, products, carts = read_tables(spark, source, RAW_USERS, RAW_PRODUCTS, RAW_CARTS)
+    live = LiveWarehouse(warehouse)
+    live.start(*read_tables(spark, source, *BASE_TABLES))
+    for seq in (1, 2):
+        live.apply(users, products.where(f"seq = {seq}"), carts)
+
+    writes = sorted(output.glob("enriched_transactions/0*/rejected=false"))
+    written = [spark.read.parquet(str(path)).where("NOT _deleted").count() for path in writes]
+    assert written == [200, 20, 0]
+
+
 def test_a_batch_opens_only_the_logged_weeks_next_to_its_own(spark, warehouse, output):
     def store(version, carts=(), users=()):
         raw = frame(spark, RAW_CARTS, carts), frame(spark, RAW_USERS, users)
