@@ -8,7 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartmill.llm.corpus import put_back, set_aside, texts_of, whole_text
+from cartmill.llm.corpus import (
+    ROW_KEY,
+    put_back,
+    row_key,
+    set_aside,
+    texts_of,
+    whole_text,
+    with_notes,
+)
 from cartmill.llm.expressions import array_sum, bind, windows_of, words_of
 from cartmill.llm.spans import Cutter, blank_spans, locate, replace_spans, with_cutter
 from cartmill.operators.joins import join_lookup
@@ -93,23 +101,23 @@ def sanitise(documents: DataFrame, rules: DisclosureRules = DisclosureRules()) -
 
     Adds the `spans` that were replaced, by start. Their `kind` is that of an identifier, or
     `generalised` or `removed` for a term. All other columns stay. A null text becomes empty. Ids
-    are not used, so each row counts as a document and is returned.
+    may repeat or be null; each row counts as a document and is returned.
     """
     text = F.col("text")
-    rows = set_aside(documents, text=whole_text()).withColumn("found", find_identifiers(text))
-    # Stored, the row numbers stay the same whichever tasks are run again.
-    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-    masked = rows.select("row", "found", blank_spans(text, F.col("found")).alias("text"))
-
-    exposed = masked.where(F.size("found") > 0)
-    with materialized(_mentions(exposed, rules.context_chars)) as mentions:
-        revealing = materialize(_revealing_forms(texts_of(documents), exposed, mentions, rules))
-    terms = materialize(_term_spans(masked, revealing, rules.stem_chars))
+    rows = set_aside(documents, text=whole_text(), **row_key("text"))
+    # Only texts with an identifier are stored, so that their row numbers stay the same whichever
+    # tasks are run again. The others are read from the input each time.
+    holders = _masked(rows).where(F.size("found") > 0)
+    with materialized(holders.withColumn("row", F.monotonically_increasing_id())) as exposed:
+        with materialized(_mentions(exposed, rules.context_chars)) as mentions:
+            revealing = materialize(_revealing_forms(texts_of(documents), exposed, mentions, rules))
+        terms = materialize(_term_spans(rows, exposed, revealing, rules.stem_chars))
 
     no_spans = F.array().cast(_SPANS_TYPE)
     identifiers = F.transform("found", lambda span: span.dropFields("entity"))
     spans = F.sort_array(F.concat(identifiers, F.coalesce("terms", no_spans)))
-    marked = rows.join(terms, "row", "left").withColumn("spans", spans)
+    searched = rows.withColumn("found", find_identifiers(text))
+    marked = with_notes(searched, terms).withColumn("spans", spans)
     replaced = replace_spans(text, F.col("spans"), lambda span: span["replacement"])
     return put_back(marked, documents, "spans", text=replaced)
 
@@ -137,6 +145,13 @@ def find_identifiers(text: Column) -> Column:
     return F.sort_array(bind(text, of_all_kinds))
 
 
+def _masked(rows: DataFrame) -> DataFrame:
+    """Each row's key, the identifiers `found` in it, and its `text` with blanks in their place."""
+    text = F.col("text")
+    searched = rows.withColumn("found", find_identifiers(text))
+    return searched.select(*ROW_KEY, "found", blank_spans(text, F.col("found")).alias("text"))
+
+
 def _mentions(masked: DataFrame, reach: int) -> DataFrame:
     """Each mention's `row` and `entity`, and the whole terms of its `context`."""
     padding = F.lit(" " * (reach + 1))
@@ -227,8 +242,10 @@ def _documents_per_form(texts: DataFrame, wanted: DataFrame, stem_chars: int) ->
     return forms.groupBy("form").agg(F.count("*").alias("with_form"))
 
 
-def _term_spans(masked: DataFrame, revealing: DataFrame, stem_chars: int) -> DataFrame:
-    """The spans of the revealing `terms` in each `row` that has any."""
+def _term_spans(
+    rows: DataFrame, exposed: DataFrame, revealing: DataFrame, stem_chars: int
+) -> DataFrame:
+    """The spans of the revealing `terms`, for each `ROW_KEY` that has any."""
     text, form, stem = F.col("text"), F.col("form"), F.col("stem")
     risky_stems = revealing.select(form.alias("stem"), F.lit(True).alias("stem_reveals"))
     stemmed = revealing.withColumn("stem", _stem(form, stem_chars))
@@ -239,16 +256,19 @@ def _term_spans(masked: DataFrame, revealing: DataFrame, stem_chars: int) -> Dat
         F.when(can_generalise, stem).otherwise("[REMOVED]").alias("replacement"),
     )
     treatments = materialize(treatments)
+    # Blanking an identifier can leave a part of a word, which only the masked text has as a term.
+    texts = rows.select("row_id", text).union(exposed.select("row_id", text))
     # Placing terms costs far more than listing them, so it is done where there is one to replace.
-    listed = masked.select("row", F.explode(F.array_distinct(words_of(text, _TERM))).alias("form"))
-    held = join_lookup(listed.withColumn("form", F.lower(form)), treatments, "form", "left_semi")
-    holders = masked.join(materialize(held.select("row").distinct()), "row", "left_semi")
-    terms = holders.select("row", F.explode(locate(text, _TERM)).alias("match"))
+    listed = texts.withColumn("term", F.explode(F.array_distinct(words_of(text, _TERM))))
+    forms = listed.select("row_id", F.lower("term").alias("form"))
+    held = join_lookup(forms, treatments, "form", "left_semi").select("row_id").distinct()
+    holders = _masked(join_lookup(rows, materialize(held), "row_id", "left_semi"))
+    terms = holders.select(*ROW_KEY, F.explode(locate(text, _TERM)).alias("match"))
     treated = join_lookup(
         terms.withColumn("form", F.lower("match.value")), treatments, "form", "inner"
     )
     span = _span(F.col("match"), len(IDENTIFIERS), F.col("kind"), F.col("replacement"))
-    return treated.groupBy("row").agg(F.collect_list(span).alias("terms"))
+    return treated.groupBy(*ROW_KEY).agg(F.collect_set(span).alias("terms"))
 
 
 def _forms(terms: Column, stem_chars: int) -> Column:

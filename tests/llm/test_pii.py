@@ -6,6 +6,7 @@ import re
 
 from cartmill.llm import jobs
 from cartmill.llm.pii import sanitise
+from cartmill.storage.folders import Folder
 from tests.compare import records
 from tests.llm.corpus import (
     by_id,
@@ -118,6 +119,21 @@ def test_a_name_far_from_the_address_goes_but_the_words_of_near_copies_stay(spar
     assert not any(row["spans"] for doc_id, row in found.items() if doc_id > 4)
 
 
+def test_texts_without_an_identifier_are_not_stored(spark, tmp_path, monkeypatch):
+    texts = ["Write to zm@example.org", *(prose(n, 300) for n in range(200))]
+    scratch = Folder(spark, str(tmp_path))
+    monkeypatch.setattr("cartmill.storage.scratch._shared_folder", lambda _: scratch)
+    assert len(records(sanitise(frame(spark, numbered(texts))))) == len(texts)
+    stored = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+    assert 0 < stored < sum(map(len, texts)) / 10
+
+
+def test_a_repeated_row_gets_each_term_span_once(spark):
+    rows = mentions_of_one_person()
+    found = records(sanitise(frame(spark, [*rows, rows[0]])).where("doc_id = 0"))
+    assert [len(row["spans"]) for row in found] == [3, 3]
+
+
 def test_overlaps_are_replaced_once_and_careless_rows_keep_their_columns(spark):
     text = "\ufeff\U0001f600 10.0.0.1@example.org\ufeff, +1 (202) 555-0100."
     rows = [document(1, text), document(1, text), document(None, text), document(None, None)]
