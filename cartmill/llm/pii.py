@@ -107,7 +107,7 @@ def sanitise(documents: DataFrame, rules: DisclosureRules = DisclosureRules()) -
     rows = set_aside(documents, text=whole_text(), **row_key("text"))
     # Only texts with an identifier are stored, so that their row numbers stay the same whichever
     # tasks are run again. The others are read from the input each time.
-    holders = _masked(rows).where(F.size("found") > 0)
+    holders = _masked(rows, rules.stem_chars).where(F.size("found") > 0)
     with materialized(holders.withColumn("row", F.monotonically_increasing_id())) as exposed:
         with materialized(_mentions(exposed, rules.context_chars)) as mentions:
             revealing = materialize(_revealing_forms(texts_of(documents), exposed, mentions, rules))
@@ -145,11 +145,17 @@ def find_identifiers(text: Column) -> Column:
     return F.sort_array(bind(text, of_all_kinds))
 
 
-def _masked(rows: DataFrame) -> DataFrame:
-    """Each row's key, the identifiers `found` in it, and its `text` with blanks in their place."""
-    text = F.col("text")
+def _masked(rows: DataFrame, stem_chars: int) -> DataFrame:
+    """Each row's key, the identifiers `found` in it, and its `text` with blanks in their place.
+
+    A blank can cut a word. The forms that only the masked text has are its `offcuts`.
+    """
+    text, masked = F.col("text"), F.col("masked")
     searched = rows.withColumn("found", find_identifiers(text))
-    return searched.select(*ROW_KEY, "found", blank_spans(text, F.col("found")).alias("text"))
+    offcuts = F.array_except(*(_forms(words_of(t, _TERM), stem_chars) for t in (masked, text)))
+    return searched.withColumn("masked", blank_spans(text, F.col("found"))).select(
+        *ROW_KEY, "found", masked.alias("text"), offcuts.alias("offcuts")
+    )
 
 
 def _mentions(masked: DataFrame, reach: int) -> DataFrame:
@@ -200,9 +206,10 @@ def _revealing_forms(
             .agg(F.count("*").alias("with_both"), contexts.alias("contexts"))
             .where(F.col("contexts") >= rules.min_contexts)
         )
+    wanted = materialize(pairs.select("form").distinct())
     counted = join_lookup(
         pairs,
-        _documents_per_form(texts, materialize(pairs.select("form").distinct()), rules.stem_chars),
+        _documents_per_form(texts, exposed, wanted, rules.stem_chars),
         HotKeys(pairs, "form"),
         "inner",
     )
@@ -233,10 +240,14 @@ def _with_family(holders: DataFrame) -> DataFrame:
     return joined.withColumn("family", F.coalesce("family", own))
 
 
-def _documents_per_form(texts: DataFrame, wanted: DataFrame, stem_chars: int) -> DataFrame:
+def _documents_per_form(
+    texts: DataFrame, exposed: DataFrame, wanted: DataFrame, stem_chars: int
+) -> DataFrame:
     """In how many documents of the whole corpus each form occurs; at least each `wanted` one."""
     terms = words_of(F.col("text"), _TERM)
     forms = texts.select(F.explode(_forms(terms, stem_chars)).alias("form"))
+    # Offcuts count towards co-occurrence, so they have to count as occurrences too.
+    forms = forms.union(exposed.select(F.explode("offcuts")))
     if is_small(wanted):
         forms = forms.join(F.broadcast(wanted), "form", "left_semi")
     return forms.groupBy("form").agg(F.count("*").alias("with_form"))
@@ -256,13 +267,12 @@ def _term_spans(
         F.when(can_generalise, stem).otherwise("[REMOVED]").alias("replacement"),
     )
     treatments = materialize(treatments)
-    # Blanking an identifier can leave a part of a word, which only the masked text has as a term.
-    texts = rows.select("row_id", text).union(exposed.select("row_id", text))
     # Placing terms costs far more than listing them, so it is done where there is one to replace.
-    listed = texts.withColumn("term", F.explode(F.array_distinct(words_of(text, _TERM))))
+    listed = rows.withColumn("term", F.explode(F.array_distinct(words_of(text, _TERM))))
     forms = listed.select("row_id", F.lower("term").alias("form"))
+    forms = forms.union(exposed.select("row_id", F.explode("offcuts")))
     held = join_lookup(forms, treatments, "form", "left_semi").select("row_id").distinct()
-    holders = _masked(join_lookup(rows, materialize(held), "row_id", "left_semi"))
+    holders = _masked(join_lookup(rows, materialize(held), "row_id", "left_semi"), stem_chars)
     terms = holders.select(*ROW_KEY, F.explode(locate(text, _TERM)).alias("match"))
     treated = join_lookup(
         terms.withColumn("form", F.lower("match.value")), treatments, "form", "inner"

@@ -134,6 +134,13 @@ def test_a_repeated_row_gets_each_term_span_once(spark):
     assert [len(row["spans"]) for row in found] == [3, 3]
 
 
+def test_a_term_that_only_stands_against_an_identifier_is_counted(spark):
+    card = "4111 1111 1111 1111"
+    texts = [f"Zqxelda{card} pays", f"Ask {card}Zqxelda", *(prose(n, 5) for n in range(300))]
+    found = by_id(sanitise(frame(spark, numbered(texts))))
+    assert [found[n]["text"] for n in (0, 1)] == ["[REMOVED][CARD] pays", "Ask [CARD][REMOVED]"]
+
+
 def test_overlaps_are_replaced_once_and_careless_rows_keep_their_columns(spark):
     text = "\ufeff\U0001f600 10.0.0.1@example.org\ufeff, +1 (202) 555-0100."
     rows = [document(1, text), document(1, text), document(None, text), document(None, None)]
